@@ -1,0 +1,33 @@
+"""Quick answers from sketches. Those on the archive take its rows as listed, repeats included."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.operators import sketches
+from emberline.operators.cleaning import deduplicate
+from emberline.operators.features import calendar_parts, classify_risk, parse_dates
+from emberline.schema import ID
+from emberline.sources.tables import read_as_stored, read_table
+
+
+def approx_summary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles, risk cuts and axis caps of six readings, each within 0.025% of its true rank."""
+    return sketches.approx_quantiles(read_table(spark, data_dir, "detections"))
+
+
+def approx_risk_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk level of each distinct detection without brightness, from estimated power quantiles."""
+    powers = deduplicate(read_as_stored(spark, data_dir, "power_detections").select(ID, "frp"))
+    cuts = sketches.approx_power_cuts(powers)
+    shown = {name: F.lit(cut).cast("double") for name, cut in zip(("q33", "q66"), cuts)}
+    return classify_risk(powers.withColumns(shown), cuts)
+
+
+def approx_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated burning extent and peak power per month, per year and overall."""
+    return sketches.approx_period_profile(calendar_parts(parse_dates(read_table(spark, data_dir, "detections"))))
+
+
+def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small cells with a thousandth or more of all detections: giant fires and fixed heat sources."""
+    return sketches.approx_hot_cells(read_table(spark, data_dir, "detections"))

@@ -1,0 +1,57 @@
+"""The risk forest: its input, its predictions, and what it can do without the reading that defines risk."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.models import forest, validation
+from emberline.operators.versions import crew_findings
+from emberline.plans import inputs
+from emberline.runtime.scratch import spill
+from emberline.schema import FOREST_FEATURES, HIGH, ID, LOW, MEDIUM, RISK, SENSOR_READINGS
+from emberline.sources.tables import read_table
+
+FEATURES_WITHOUT_LEAK = tuple(name for name in FOREST_FEATURES if name != "brightness")
+
+
+def _labelled(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    prepared = inputs.prepared(spark, data_dir, *SENSOR_READINGS, "acq_date", "acq_time", "daynight")
+    return forest.classifier_input(prepared, keep=keep)
+
+
+def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven features and the encoded risk level of every complete prepared detection."""
+    return forest.encode_target(_labelled(spark, data_dir))
+
+
+def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's level and class probabilities for the fifth of the archive held out from its training."""
+    _, predictions = validation.fit_and_test(_labelled(spark, data_dir), FOREST_FEATURES)
+    levels = {"p_alto": HIGH, "p_baixo": LOW, "p_medio": MEDIUM}
+    chances = [f"coalesce(probabilities['{level}'], 0D) AS {name}" for name, level in levels.items()]
+    return predictions.selectExpr(ID, RISK, "prediction", *chances)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest relies on each feature."""
+    trained, _ = validation.fit_and_test(_labelled(spark, data_dir), FOREST_FEATURES)
+    return trained.importances(spark)
+
+
+def predict_risk_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions made without brightness, beside the baseline of always guessing the commonest."""
+    trained, predictions = validation.fit_and_test(_labelled(spark, data_dir), FEATURES_WITHOUT_LEAK)
+    baseline = F.lit(trained.commonest_class).cast("string").alias("baseline")
+    return predictions.select(ID, RISK, baseline, "prediction")
+
+
+def backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest trained on earlier years, without brightness, does in each month of the latest year."""
+    return validation.backtest_latest_year(_labelled(spark, data_dir, "ano"), FEATURES_WITHOUT_LEAK)
+
+
+def predict_confirmed_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a forest trained on what crews found, beside the brightness rule's level."""
+    findings = crew_findings(read_table(spark, data_dir, "triage_calls"))
+    visited = spill(_labelled(spark, data_dir).join(findings, ID))
+    _, predictions = validation.fit_and_test(visited, FOREST_FEATURES, "confirmed_level")
+    return predictions.select(ID, "confirmed_level", RISK, "prediction")

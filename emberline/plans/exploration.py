@@ -1,0 +1,99 @@
+"""Statistics of the archive as listed: repeats count once, and nothing is filled unless stated."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.operators import counts, distributions, reports
+from emberline.operators.cleaning import impute
+from emberline.operators.features import derive_features
+from emberline.operators.metrics import weighted_metrics
+from emberline.plans import inputs
+from emberline.runtime.scratch import spill
+from emberline.schema import SENSOR_READINGS, SUMMARY_READINGS
+
+
+def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the four main readings."""
+    return distributions.summary_stats(inputs.detections(spark, data_dir, *SUMMARY_READINGS))
+
+
+def brightness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brightness in 80 equal bins, as counts and densities."""
+    return distributions.histogram(inputs.detections(spark, data_dir, "brightness"))
+
+
+def brightness_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth density curve of all brightness readings, at 300 points."""
+    return distributions.kernel_density(inputs.detections(spark, data_dir, "brightness"))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between the six numeric readings."""
+    return distributions.correlation_matrix(inputs.detections(spark, data_dir, *SENSOR_READINGS))
+
+
+def frp_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of fire power for each risk level."""
+    return distributions.box_stats(inputs.featured(spark, data_dir, "brightness", "frp"))
+
+
+def frp_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detections whose fire power is unusually high or low for their risk level."""
+    return distributions.box_outliers(inputs.featured(spark, data_dir, "brightness", "frp"))
+
+
+def frp_upper_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 97th percentile of fire power, at which charts cut their power axis."""
+    return distributions.upper_quantile(inputs.detections(spark, data_dir, "frp"))
+
+
+def counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per month of the year, with the peak marked."""
+    return counts.counts_by_month(inputs.featured(spark, data_dir, "acq_date"))
+
+
+def counts_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per southern season, with the peak marked."""
+    return counts.counts_by_season(inputs.featured(spark, data_dir, "acq_date"))
+
+
+def counts_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per risk level, with their shares."""
+    return counts.counts_by_risk(inputs.featured(spark, data_dir, "brightness"))
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections per calendar month, with the busiest marked."""
+    return counts.monthly_series(inputs.featured(spark, data_dir, "acq_date"))
+
+
+def monthly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months fires peak, and what share of them is high risk."""
+    return counts.monthly_risk_profile(inputs.featured(spark, data_dir, "acq_date", "brightness"))
+
+
+def season_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons crossed with risk levels, to find when fires of each intensity are commonest."""
+    return counts.season_risk_table(inputs.featured(spark, data_dir, "acq_date", "brightness", "frp"))
+
+
+def weekday_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week and the day fires are seen, and how strong they are, with subtotals."""
+    rows = inputs.featured(spark, data_dir, "acq_date", "acq_time", "brightness", "frp")
+    return counts.weekday_period_profile(rows)
+
+
+def risk_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fallback risk rule on fire power agrees with the brightness rule."""
+    return counts.risk_rule_agreement(inputs.detections(spark, data_dir, "brightness", "frp"))
+
+
+def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's total, peak month, peak season and share of high risk, with nulls filled."""
+    rows = spill(inputs.detections(spark, data_dir, "acq_date", "brightness").drop("detection_id"))
+    return reports.insight_summary(derive_features(impute(rows)))
+
+
+def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections by risk, the quality of the desks' risk calls, and detections by season, in one table."""
+    quality = weighted_metrics(inputs.calls(spark, data_dir))
+    return reports.dashboard(inputs.featured(spark, data_dir, "acq_date", "brightness"), quality)

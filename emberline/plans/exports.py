@@ -1,0 +1,36 @@
+"""Checking, reading and writing CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.runtime.scratch import scratch_folder
+from emberline.sources import exports
+from emberline.sources.csv_tables import write_csv
+from emberline.sources.tables import read_as_stored, read_table, write_table
+
+
+def export_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each downloaded file's usable and unusable lines, and the date, risk and feature columns it offers."""
+    return exports.file_shapes(read_table(spark, data_dir, "export_lines"))
+
+
+def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each column of each downloaded file is numeric or text, judged from all of its values."""
+    return exports.column_types(read_table(spark, data_dir, "export_lines"))
+
+
+def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all downloaded files as one typed table. Unreadable lines are stored apart."""
+    records, rejected = exports.parse_exports(read_table(spark, data_dir, "export_lines"))
+    write_table(rejected, scratch_folder(spark, "rejected_lines"))
+    return records
+
+
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the downloaded files that cannot be read, each with the reason, to repair or re-download."""
+    _, rejected = exports.parse_exports(read_table(spark, data_dir, "export_lines"), kinds={})
+    return rejected
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second sensor's table, free-text remarks and all, as read back from the CSV files it was put in."""
+    return write_csv(read_as_stored(spark, data_dir, "power_detections"), scratch_folder(spark, "csv"))

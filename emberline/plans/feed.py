@@ -1,0 +1,56 @@
+"""Batch work on the feed: merging it, counting it, preparing and scoring it, and watching it for drift."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.jobs.archive import Archive
+from emberline.jobs.monthly_risk import MonthlyRiskCounts
+from emberline.jobs.score import prepare_feed, score_feed
+from emberline.jobs.train import train_forest, train_zones
+from emberline.models.forest import classifier_input
+from emberline.models.preparation import Preparation
+from emberline.operators.drift import drift_report
+from emberline.operators.versions import VERSION, latest_deliveries
+from emberline.plans import inputs
+from emberline.runtime.parallel import side_by_side
+from emberline.runtime.scratch import cached, scratch_folder
+from emberline.schema import DETECTION_COLUMNS, ID, SCALED_COLUMNS
+from emberline.sources.tables import read_table
+
+
+def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored archive after the feed's new and corrected detections are merged in."""
+    archive = Archive(spark, scratch_folder(spark, "archive"))
+    archive.create(read_table(spark, data_dir, "detections"))
+    archive.merge(read_table(spark, data_dir, "detection_feed"))
+    return archive.read().drop("received_at")
+
+
+def refresh_monthly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly risk counts before and after the feed, with what it took back and added."""
+    archive = read_table(spark, data_dir, "detections")
+    counts = MonthlyRiskCounts(spark, scratch_folder(spark, "monthly_risk"))
+    counts.create(archive)
+    counts.apply(read_table(spark, data_dir, "detection_feed"), archive)
+    return counts.read()
+
+
+def prepare_feed_with_archive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's detections prepared with the stored fill values, codes and ranges of the archive."""
+    run = inputs.new_run(spark)
+    with cached(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)) as archive:
+        Preparation.fit(archive).save(run.model("preparation"))
+    return prepare_feed(run, read_table(spark, data_dir, "detection_feed"))
+
+
+def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted risk and the zone of each detection in the feed, from models saved for the archive."""
+    run = inputs.prepared_run(spark, data_dir)
+    prepared = run.read_prepared()
+    side_by_side(spark, [lambda: train_forest(run, classifier_input(prepared)), lambda: train_zones(run, prepared)])
+    return score_feed(run, read_table(spark, data_dir, "detection_feed"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed's readings differ from the archive's, to tell when ranges and models need refitting."""
+    feed = read_table(spark, data_dir, "detection_feed").select(ID, *VERSION, *SCALED_COLUMNS)
+    return drift_report(inputs.detections(spark, data_dir, *SCALED_COLUMNS), latest_deliveries(feed))

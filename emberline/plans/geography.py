@@ -1,0 +1,35 @@
+"""Where fires burn: by grid cell, by watched area and as single fires."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.operators import areas, events, grids
+from emberline.plans import inputs
+from emberline.sources.tables import read_table
+
+_POSITION = ("latitude", "longitude")
+
+
+def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detection map from all rows: counts and intensity per cell, at three zoom levels."""
+    return grids.heat_map(inputs.detections(spark, data_dir, *_POSITION, "brightness", "frp"))
+
+
+def critical_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local fire season: the three consecutive months with most fires in each one-degree cell."""
+    return grids.critical_months(inputs.featured(spark, data_dir, *_POSITION, "acq_date"))
+
+
+def priority_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten half-degree cells with most high-risk fires, set against the month before."""
+    return grids.priority_cells(inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness"))
+
+
+def area_month_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts per watched area and risk level, set against the year before."""
+    rows = inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness", "frp")
+    return areas.area_month_risk(rows, read_table(spark, data_dir, "watch_areas"))
+
+
+def fire_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections that touch in space and time grouped into fires, with their duration, extent and power."""
+    return events.fire_events(inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness", "frp"))

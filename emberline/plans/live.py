@@ -1,0 +1,66 @@
+"""The streaming jobs, each run over all of the feed that has arrived, with its stored result."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.jobs.train import train_forest
+from emberline.models.forest import classifier_input
+from emberline.plans import inputs
+from emberline.runtime.scratch import scratch_folder
+from emberline.schema import ID
+from emberline.sources.tables import read_table, table_path
+from emberline.streaming import activity, deliveries, detections, zones
+from emberline.streaming.feed import DELIVERY, read_feed
+
+
+def _feed_and_folder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    return read_feed(spark, table_path(data_dir, "detection_feed")), scratch_folder(spark, "stream")
+
+
+def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery landed once, as ok, late, or quarantined for a bad time or position."""
+    landed = deliveries.ingest(*_feed_and_folder(spark, data_dir)).catch_up()
+    return landed.select(DELIVERY, ID, "received_at", "acquired_at", "status")
+
+
+def stream_score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery scored on arrival by a forest trained on the archive."""
+    run = inputs.prepared_run(spark, data_dir)
+    train_forest(run, classifier_input(run.read_prepared()))
+    return deliveries.score_risk(*_feed_and_folder(spark, data_dir), run).catch_up()
+
+
+def stream_latest_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each detection, as corrections arrive out of order."""
+    return detections.latest_detections(*_feed_and_folder(spark, data_dir)).catch_up()
+
+
+def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per high-risk detection, withdrawn if a correction lowers the risk."""
+    return detections.high_risk_alerts(*_feed_and_folder(spark, data_dir)).catch_up()
+
+
+def stream_hourly_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per hour of acquisition and risk level, with late deliveries added to their own hour."""
+    return activity.hourly_risk_counts(*_feed_and_folder(spark, data_dir)).catch_up()
+
+
+def stream_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rolling 24-hour view of incoming reports for each watched area."""
+    areas = read_table(spark, data_dir, "watch_areas")
+    return activity.area_activity(*_feed_and_folder(spark, data_dir), areas).catch_up()
+
+
+def stream_cell_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each small cell keeps burning: episodes that end after a quiet day."""
+    return activity.cell_episodes(*_feed_and_folder(spark, data_dir)).catch_up()
+
+
+def stream_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per hand-set zone, in which a correction moves a detection to its new zone."""
+    return zones.zone_totals(*_feed_and_folder(spark, data_dir), inputs.given_zones(spark, data_dir)).catch_up()
+
+
+def stream_adapt_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-set centres after following the feed, with recent deliveries weighing most."""
+    start = inputs.given_zones(spark, data_dir)
+    return zones.adaptive_centres(*_feed_and_folder(spark, data_dir), start).catch_up()

@@ -1,0 +1,48 @@
+"""The steps of preparation and what they learn, one by one."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.models.preparation import Preparation, parameter_table
+from emberline.operators import cleaning
+from emberline.plans import inputs
+from emberline.runtime.scratch import cached, spill
+from emberline.schema import DETECTION_COLUMNS, ID
+from emberline.sources.tables import read_as_stored, read_table
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's number of rows and its column names, as a first check of a load."""
+    return cleaning.table_shape(read_as_stored(spark, data_dir, "detections"))
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many archive rows are repeats. Rows are equal exactly if their ids are, so only ids are read."""
+    return cleaning.duplicate_report(read_table(spark, data_dir, "detections").select(ID))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values of each column that has any, once repeats are removed."""
+    return cleaning.null_profile(inputs.detections(spark, data_dir, *DETECTION_COLUMNS))
+
+
+def preparation_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill value and the range that preparation learns for each column of the archive."""
+    return parameter_table(spark, cleaning.profile_columns(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)))
+
+
+def clean_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive without repeats and with nulls filled, in its own columns: no parsing and no features."""
+    return cleaning.impute(spill(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)))
+
+
+def derive_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar, time-of-day and risk features that are null, not a default, where their input is bad."""
+    features = inputs.featured(spark, data_dir, "acq_date", "acq_time", "brightness", strict=True)
+    return features.drop("acq_time", "brightness")
+
+
+def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each code in the prepared table's five encoded columns stands for, and how many rows have it."""
+    sources = ["acq_date", "acq_time", "brightness", "daynight", "satellite"]
+    with cached(inputs.detections(spark, data_dir, *sources)) as rows:
+        return Preparation.fit(rows).dictionary

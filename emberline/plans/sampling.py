@@ -1,0 +1,32 @@
+"""Repeatable samples and splits of the archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.operators import sampling
+from emberline.operators.cleaning import complete_cases
+from emberline.plans import inputs
+from emberline.runtime.scratch import spill
+from emberline.schema import ID, RISK
+from emberline.sources.tables import read_table
+
+
+def sample_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A uniform sample of exactly 10,000 distinct detections."""
+    return sampling.sample_capped(read_table(spark, data_dir, "detections"), 10_000)
+
+
+def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A uniform sample of 30,000 points for the detection map."""
+    return sampling.map_points(read_table(spark, data_dir, "detections"))
+
+
+def sample_systematic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fiftieth brightness reading, in order of id."""
+    readings = complete_cases(inputs.detections(spark, data_dir, "brightness"), ["brightness"])
+    return sampling.sample_systematic(readings)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detection marked for training or testing, 80 to 20, with an exact quota for each risk level."""
+    levels = spill(inputs.featured(spark, data_dir, "brightness").select(ID, RISK))
+    return sampling.stratified_split(levels, RISK)

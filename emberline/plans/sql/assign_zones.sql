@@ -1,0 +1 @@
+SELECT detection_id, zone_id, sq_distance FROM {{assigned}}

@@ -1,0 +1 @@
+SELECT DISTINCT unnest([actual, predicted]) AS name FROM {{judged_calls}}

@@ -1,0 +1,79 @@
+"""The four stages of the analysis, alone and end to end."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.jobs.evaluate import evaluate
+from emberline.jobs.explore import all_figures, explore
+from emberline.jobs.full_run import run_stages
+from emberline.jobs.prepare import prepare_exports, prepare_table
+from emberline.jobs.train import train
+from emberline.plans import inputs
+from emberline.runtime.frames import present
+from emberline.schema import FOREST_FEATURES, ZONE_FEATURES
+from emberline.sources.tables import read_as_stored, read_table
+
+
+def prepare_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as the stored prepared table: no repeats, nulls filled, features, codes and scaled columns."""
+    return prepare_table(inputs.new_run(spark), read_as_stored(spark, data_dir, "detections"))
+
+
+def prepare_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve standard columns of all downloaded files, prepared together and handed over as CSV."""
+    return prepare_exports(inputs.new_run(spark), read_table(spark, data_dir, "export_lines"))
+
+
+def prepare_export_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded files prepared with every column they have; extra ones are typed from their values."""
+    return prepare_exports(inputs.new_run(spark), read_table(spark, data_dir, "export_lines"), all_columns=True)
+
+
+def prepare_without_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table of the sensor without brightness, whose risk level comes from power quantiles."""
+    return prepare_table(inputs.new_run(spark), read_as_stored(spark, data_dir, "power_detections"))
+
+
+def explore_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exploration tables of the prepared archive, and list every figure in them."""
+    return all_figures(explore(inputs.prepared_run(spark, data_dir)))
+
+
+def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the risk forest and the three zones on the prepared archive, and report their quality."""
+    return train(inputs.prepared_run(spark, data_dir))
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each figure that training reported, beside the same figure recomputed from the saved models."""
+    run = inputs.prepared_run(spark, data_dir)
+    train(run)
+    return evaluate(run)
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis from the downloaded files, down to its headline figures and model quality."""
+    prepare = partial(prepare_exports, lines=read_table(spark, data_dir, "export_lines"))
+    return run_stages(inputs.new_run(spark), prepare).drop("peak_month_n", "peak_season_n")
+
+
+def run_all_without_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis of the sensor without brightness, and how each stage adapted to its columns."""
+    run = inputs.new_run(spark)
+    insight = run_stages(run, partial(prepare_table, raw=read_as_stored(spark, data_dir, "power_detections")))
+    prepared = run.read_prepared()
+    lists = {
+        "skipped": run.read_report("explore")["skipped"],
+        "forest_features": present(prepared, FOREST_FEATURES),
+        "cluster_features": present(prepared, ZONE_FEATURES),
+    }
+    top_feature = run.read("train", "feature_importance").agg(F.max_by("feature", "position"))
+    return insight.select(
+        "total", "peak_month", "peak_season", "pct_high",
+        *(F.lit(names).cast("array<string>").alias(title) for title, names in lists.items()),
+        run.read("evaluate", "forest_metrics").select("n").scalar().alias("n_test"),
+        "accuracy",
+        top_feature.scalar().alias("top_feature"),
+    )

@@ -1,0 +1,41 @@
+"""The risk levels that dispatch desks called, against those that crews found."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.functions.calendar import month_start
+from emberline.operators import metrics
+from emberline.operators.versions import crew_findings
+from emberline.plans import inputs
+from emberline.schema import HIGH, ID
+from emberline.sources.tables import read_table
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Called against confirmed levels, for every pair of classes."""
+    return metrics.confusion_matrix(inputs.calls(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the calls for each class, with accuracy and the averages."""
+    return metrics.classification_report(inputs.calls(spark, data_dir))
+
+
+def metric_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls' accuracy and weighted metrics, each held against the bar of 0.8."""
+    return metrics.metric_scorecard(metrics.weighted_metrics(inputs.calls(spark, data_dir)))
+
+
+def metrics_by_caller_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each desk's calls, month by month."""
+    calls = inputs.calls(spark, data_dir, "caller", "called_at")
+    dated = calls.withColumn("month_start", month_start(F.col("called_at")))
+    return metrics.weighted_metrics(dated, by=["caller", "month_start"])
+
+
+def high_risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every possible brightness threshold would pick out the fires that crews found high risk."""
+    # Removing repeats by id alone leaves the rows partitioned as the join needs them.
+    readings = read_table(spark, data_dir, "detections").select(ID, "brightness").dropDuplicates([ID])
+    visited = readings.join(crew_findings(read_table(spark, data_dir, "triage_calls")), ID)
+    return metrics.threshold_sweep(visited, "brightness", F.col("confirmed_level") == HIGH)

@@ -1,0 +1,76 @@
+"""Intensity zones, hand-set and learned, over all detections with a position, brightness and power."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.functions.arithmetic import percent
+from emberline.models import kmeans, zones
+from emberline.models.silhouette import silhouette
+from emberline.operators import areas
+from emberline.operators.features import minmax_scale, value_ranges
+from emberline.plans import inputs
+from emberline.runtime.frames import local_table
+from emberline.runtime.scratch import scratch_folder, spill
+from emberline.schema import ID, ZONE_FEATURES
+from emberline.sources.tables import read_table
+
+
+def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.given_zones(spark, data_dir).assign(inputs.points(spark, data_dir))
+
+
+def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's nearest hand-set centre and its squared distance from it."""
+    return _assigned(spark, data_dir).select(ID, "zone_id", "sq_distance")
+
+
+def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intensity name, size, share and inertia of each hand-set zone."""
+    return zones.zone_summary(_assigned(spark, data_dir))
+
+
+def zone_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map layer of all points, labelled by hand-set zone."""
+    return zones.zone_map_points(spill(_assigned(spark, data_dir)))
+
+
+def zone_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the hand-set zones separate the points, from -1 to 1."""
+    found = silhouette(_assigned(spark, data_dir), ZONE_FEATURES)
+    return local_table(spark, [found], "n_points bigint, n_zones int, silhouette double")
+
+
+def zones_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of hand-set zones in each watched area."""
+    return areas.zones_by_area(_assigned(spark, data_dir), read_table(spark, data_dir, "watch_areas"))
+
+
+def refine_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-set centres after k-means has moved them to fit the archive."""
+    refined = kmeans.refine_zones(inputs.points(spark, data_dir), inputs.given_zones(spark, data_dir))
+    return refined.to_table(spark).drop("name").withColumn("rounds", F.lit(refined.iterations))
+
+
+def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three zones learned from the archive and saved. Fewer than three different points give no rows."""
+    fitted = kmeans.fit_kmeans(inputs.points(spark, data_dir), ZONE_FEATURES).get(kmeans.ZONE_COUNT)
+    if fitted is None:
+        fitted = kmeans.Clustering.empty(ZONE_FEATURES)
+    else:
+        fitted.zones.save(spark, scratch_folder(spark, "zones"))
+    table = fitted.to_table(spark).withColumn("n_points", F.lit(fitted.n_points).cast("bigint"))
+    return table.select("name", *ZONE_FEATURES, "n", "n_points", percent("n", "n_points").alias("pct"), "inertia")
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best clustering's inertia and centres for each number of zones from 2 to 8."""
+    fits = kmeans.fit_kmeans(inputs.points(spark, data_dir), ZONE_FEATURES, kmeans.ELBOW_COUNTS)
+    return kmeans.elbow_curve(spark, fits)
+
+
+def fit_kmeans_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's cluster, numbered from west to east, when position counts as much as intensity."""
+    points = spill(inputs.points(spark, data_dir))
+    scaled = minmax_scale(points, value_ranges(points, ZONE_FEATURES), suffix="")
+    fitted = kmeans.fit_up_to(scaled, ZONE_FEATURES).numbered_by("longitude")
+    return fitted.zones.assign(scaled).selectExpr(ID, "int(zone_id) AS cluster_id", "sq_distance")
