@@ -32,7 +32,7 @@ def month_number(date: Column) -> Column:
 
 def month_name(month: Column) -> Column:
     """The Portuguese name of month 1 to 12."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), month)
+    return F.try_element_at(F.lit(list(MONTH_NAMES)), month)
 
 
 def season(month: Column, strict: bool = False) -> Column:

@@ -22,6 +22,9 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, StructType.fromDDL(ARCHIVE_SCHEMA), [ID], id_blocks(ID))
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def create(self, detections: DataFrame) -> None:
         """Store the listed detections without their repeats, in place of any earlier archive."""
         untouched = ["NULL::timestamp_ntz AS received_at", "NULL::bigint AS delivery_id", "'unchanged' AS outcome"]

@@ -36,6 +36,9 @@ class MonthlyRiskCounts:
         self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, GROUP, F.year("month_start"))
         self.moves = KeyedTable(spark, f"{path}/moves", moves_schema, [ID], id_blocks(ID))
 
+    def exists(self) -> bool:
+        return self.counts.exists()
+
     def create(self, archive: DataFrame) -> None:
         """Count the archive's distinct, dated detections, forgetting any feeds applied before."""
         groups = deduplicate(archive.select(ID, _group().alias("group")).select(ID, "group.*"))

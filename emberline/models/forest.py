@@ -83,7 +83,8 @@ def _grow_grove(rows: DataFrame, trees: int, n_features: int, seed: int, setting
         numTrees=trees, maxDepth=settings.depth, maxBins=settings.bins, seed=seed,
         # MLlib limits the children of a split, not the parent; half each implies the whole.
         minInstancesPerNode=math.ceil(settings.min_rows_to_split / 2),
-        featureSubsetStrategy=str(math.isqrt(n_features)),
+        # MLlib gives up on a node if the features drawn for it are constant, so it never draws just one.
+        featureSubsetStrategy=str(max(math.isqrt(n_features), 2)),
         cacheNodeIds=True, checkpointInterval=-1,
     )
     with cached(rows):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.arithmetic import ratio
 from emberline.operators.cleaning import complete_cases
 from emberline.operators.ordering import running_totals
+from emberline.runtime.scratch import checkpoint
 from emberline.schema import TOLERANCE
 
 LABELS = ("actual", "predicted")
@@ -50,7 +51,7 @@ def _accuracy() -> Column:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The count ``n`` of every pair of classes seen in either column, zeros included."""
-    counts = _pair_counts(scored)
+    counts = checkpoint(_pair_counts(scored))
     classes = counts.selectExpr("explode(array(actual, predicted)) AS name").agg(
         F.collect_set("name").alias("names")
     )

@@ -16,7 +16,7 @@ def _if_present(df: DataFrame, name: str) -> Column:
 
 
 def _peak(counts: str, labels: Sequence[str], name: str) -> list[Column]:
-    label = F.coalesce(F.element_at(F.lit(list(labels)), peak_position(counts)), F.lit("N/A"))
+    label = F.coalesce(F.try_element_at(F.lit(list(labels)), peak_position(counts)), F.lit("N/A"))
     return [label.alias(name), F.array_max(counts).alias(f"{name}_n")]
 
 

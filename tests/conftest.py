@@ -3,7 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from emberline.jobs.prepare import prepare_table
+from emberline.jobs.run_folder import RunFolder
+from emberline.jobs.train import train
 from emberline.runtime.session import build_session
+from emberline.sources.tables import read_table
+from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -36,3 +41,35 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward_tables.write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
+
+
+@pytest.fixture(scope="session")
+def hollow_dir(spark, tmp_path_factory):
+    """The awkward tables with every column null that may be null."""
+    required = {"detection_id", "delivery_id", "received_at", "call_id", "called_at", "area_id"}
+    tables = awkward_tables.build()
+    for name in tables.keys() - {"export_lines", "zone_centres"}:
+        tables[name] = [{key: record[key] for key in record.keys() & required} for record in tables[name]]
+    return awkward_tables.write_folder(tmp_path_factory.mktemp("hollow"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """No rows in any table but the hand-kept lists."""
+    lists = ("zone_centres", "watch_areas")
+    tables = {name: records if name in lists else [] for name, records in awkward_tables.build().items()}
+    return awkward_tables.write_folder(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def trained_run(spark, small_dir, tmp_path_factory):
+    """An output folder in which the small archive has been prepared and both models trained."""
+    run = RunFolder(spark, str(tmp_path_factory.mktemp("trained")))
+    prepare_table(run, read_table(spark, small_dir, "detections"))
+    train(run)
+    return run

@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def connect(data_dir):
     return connection
 
 
+def physical_plan(df):
+    """The text of a frame's formatted plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(df):
     """A frame's rows as tuples in a fixed order."""
     return _ordered(tuple(row) for row in df.collect())
