@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame | None:
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
     result = QUERIES[options.name](spark, options.data)
-    return write_table(result, options.output) if options.output else result
+    return write_table(result, f"{options.output}/{options.name}") if options.output else result
 
 
 def _parser() -> argparse.ArgumentParser:

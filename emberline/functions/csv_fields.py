@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to all files and repairs broken quoting si
 in their headers and their broken lines have to be reported, so their lines are split here instead.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,5 +37,5 @@ def text_value(text: Column) -> Column:
 
 def number_value(text: Column) -> Column:
     """The finite decimal number that the text spells, else null."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)

@@ -1,5 +1,7 @@
 """The stored archive, one row per detection, kept current from the feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,10 @@ from emberline.sources.updatable import KeyedTable, id_blocks
 
 ARCHIVE_SCHEMA = f"{SCHEMAS['detections']}, received_at timestamp_ntz, delivery_id bigint, outcome string"
 
+ROWS_PER_RANGE = 4_000_000
+MIN_RANGES, MAX_RANGES = 8, 1024
+ROOM_TO_GROW = 4
+
 
 class Archive:
     """Each row remembers the delivery that last set it and that delivery's ``outcome``.
@@ -28,7 +34,8 @@ class Archive:
     def create(self, detections: DataFrame) -> None:
         """Store the listed detections without their repeats, in place of any earlier archive."""
         untouched = ["NULL::timestamp_ntz AS received_at", "NULL::bigint AS delivery_id", "'unchanged' AS outcome"]
-        self.table.create(deduplicate(detections.select(ID, *DETECTION_COLUMNS)).selectExpr("*", *untouched))
+        rows = deduplicate(detections.select(ID, *DETECTION_COLUMNS)).selectExpr("*", *untouched)
+        replace(self.table, partitioning=_id_ranges(detections)).create(rows)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert the feed's new detections and apply its corrections."""
@@ -38,6 +45,15 @@ class Archive:
         return self.table.read()
 
 
+def _id_ranges(detections: DataFrame) -> str:
+    """Ranges of ids sized to the archive, with room to grow. Corrections to recent ids leave old ranges alone."""
+    size, lowest, highest = detections.agg(F.count("*"), F.min(ID), F.max(ID)).first()
+    if not size:
+        return id_blocks(ID)
+    ranges = min(max(size // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
+    return id_blocks(ID, ranges * ROOM_TO_GROW, ((highest - lowest) // ranges).bit_length())
+
+
 def _apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     record, version = F.struct(*DETECTION_COLUMNS), F.struct(*VERSION)
     old = stored.select(ID, record.alias("old"), version.alias("old_version"), "outcome")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberline.jobs.run_folder import RunFolder
@@ -18,7 +18,7 @@ from emberline.schema import RISK
 from emberline.sources.files import exists
 
 
-def _assess_forest(run: RunFolder, prepared: DataFrame, forest: RiskForest) -> DataFrame:
+def _assess_forest(run: RunFolder, prepared: DataFrame, forest: RiskForest) -> Row:
     _, held_out = hold_out(classifier_input(prepared, forest.features), RISK, forest.settings.seed)
     scored = outcomes(forest.predict(held_out))
     metrics = weighted_metrics(scored)
@@ -28,7 +28,7 @@ def _assess_forest(run: RunFolder, prepared: DataFrame, forest: RiskForest) -> D
         "metric_scorecard": partial(metric_scorecard, metrics),
         "dashboard": partial(dashboard, prepared, metrics),
     })
-    return tables["forest_metrics"]
+    return tables["forest_metrics"].first()
 
 
 def _assess_zones(run: RunFolder, prepared: DataFrame, zones: Zones) -> tuple[float, Silhouette]:
@@ -59,7 +59,7 @@ def evaluate(run: RunFolder) -> DataFrame:
     prepared = run.read_prepared()
     with run.stage("evaluate"):
         metrics, (inertia, separation) = side_by_side(
-            run.spark, [lambda: _assess_forest(run, prepared, forest).first(), partial(_assess_zones, run, prepared, zones)]
+            run.spark, [partial(_assess_forest, run, prepared, forest), partial(_assess_zones, run, prepared, zones)]
         )
         figures = [
             *((name, "forest", metrics.n, metrics[name]) for name in METRICS),

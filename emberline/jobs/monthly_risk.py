@@ -33,7 +33,7 @@ class MonthlyRiskCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts_schema, moves_schema = StructType.fromDDL(COUNTS_SCHEMA), StructType.fromDDL(MOVES_SCHEMA)
-        self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, GROUP, F.year("month_start"))
+        self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, GROUP, "year(month_start)")
         self.moves = KeyedTable(spark, f"{path}/moves", moves_schema, [ID], id_blocks(ID))
 
     def exists(self) -> bool:
@@ -50,8 +50,9 @@ class MonthlyRiskCounts:
     def apply(self, feed: DataFrame, archive: DataFrame) -> None:
         """Update the counts that a feed changes. ``archive`` is the table that :meth:`create` counted."""
         delivered = latest_deliveries(feed.select(ID, *VERSION, _group().alias("now")))
-        named = archive.join(feed.select(ID).distinct(), ID, "semi")
-        moves = delivered.join(deduplicate(named.select(ID, _group().alias("was"))), ID, "left")
+        # The range of the feed's ids lets the scan skip most of an archive that is stored in order of time.
+        candidates = archive.where(F.col(ID).between(*feed.agg(F.min(ID), F.max(ID)).first()))
+        moves = delivered.join(deduplicate(candidates.select(ID, _group().alias("was"))), ID, "left")
         self.moves.merge(moves, lambda stored, new: latest_deliveries(stored.unionByName(new)))
 
         stored = self.counts.read()

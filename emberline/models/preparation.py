@@ -27,7 +27,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, df: DataFrame) -> Self:
-        """Learn from a table without repeats, which should be cached or stored.
+        """Learn from a table without repeats.
 
         Filling, deriving and encoding build on each other, yet each derived column has a single source
         column. So all of it follows from the source columns' frequencies, and each column is read once.

@@ -58,7 +58,7 @@ def duplicate_report(df: DataFrame) -> DataFrame:
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """The number and percentage of nulls in each column that has any."""
+    """The number and the percentage of nulls in each column that has any."""
     nulls = F.array(*(F.expr(f"count_if({quoted(name)} IS NULL)") for name in df.columns))
     return (
         df.agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(df.columns), nulls).alias("nulls"))
@@ -124,7 +124,7 @@ def profiles_from_census(counts: DataFrame, kinds: Mapping[str, str]) -> dict[st
 
 def profile_columns(df: DataFrame) -> dict[str, ColumnProfile]:
     """Profile every numeric and text column of a table."""
-    with cached(df), census(df) as counts:
+    with census(df) as counts:
         return profiles_from_census(counts, column_kinds(df))
 
 

@@ -16,7 +16,7 @@ from emberline.functions.risk import risk_level
 from emberline.operators.cleaning import complete_cases
 from emberline.operators.frequencies import frequencies
 from emberline.operators.quantiles import exact_quantiles
-from emberline.runtime.frames import local_table
+from emberline.runtime.frames import for_every, local_table
 from emberline.runtime.scratch import cached, checkpoint
 from emberline.schema import HIGH, MONTHS, POWER_CUT_SHARES, RISK, RISK_LEVELS, SEASONS
 
@@ -38,13 +38,6 @@ def _count_labels(df: DataFrame, column: str, labels: Sequence[Any], *extras: Co
     })
 
 
-def _with_every_pair(counts: DataFrame, **labels: Sequence[str]) -> DataFrame:
-    """Give counts by fixed labels a row, with ``n`` 0, for each combination that they lack."""
-    schema = ", ".join(f"{name} string" for name in labels)
-    pairs = local_table(counts.sparkSession, itertools.product(*labels.values()), schema)
-    return pairs.join(F.broadcast(counts), list(labels), "left").fillna(0, ["n"])
-
-
 def counts_by_month(df: DataFrame) -> DataFrame:
     """Detections per month of the year, years pooled, for the months that have any."""
     label = F.left(month_name(F.col("mes")), F.lit(3)).alias("month_label")
@@ -91,7 +84,7 @@ def season_risk_table(df: DataFrame) -> DataFrame:
     counts = df.groupBy("estacao", RISK).agg(F.count("*").alias("n"), F.avg("frp").alias("mean_frp"))
     calendar_order = F.array_position(F.lit(list(SEASONS)), F.col("estacao"))
     rank = F.row_number().over(Window.partitionBy(RISK).orderBy(F.desc("n"), calendar_order))
-    return _with_every_pair(counts, estacao=SEASONS, nivel_risco=RISK_LEVELS).select(
+    return for_every(counts, estacao=SEASONS, nivel_risco=RISK_LEVELS).fillna({"n": 0}).select(
         "estacao", RISK, "n",
         percent("n", F.sum("n").over(Window.partitionBy("estacao"))).alias("pct_of_season"),
         "mean_frp",
@@ -107,7 +100,7 @@ def risk_rule_agreement(df: DataFrame) -> DataFrame:
     medium, high = exact_quantiles(powers, POWER_CUT_SHARES, ["column_name"]).get(("frp",), (None, None))
     frp_level = risk_level(F.col("value"), (medium, high)).alias("frp_level")
     counts = powers.groupBy("brightness_level", frp_level).agg(F.sum("n").alias("n"))
-    return _with_every_pair(counts, brightness_level=RISK_LEVELS, frp_level=RISK_LEVELS).withColumns({
+    return for_every(counts, brightness_level=RISK_LEVELS, frp_level=RISK_LEVELS).fillna({"n": 0}).withColumns({
         "pct": percent("n", F.sum("n").over(Window.partitionBy("brightness_level"))),
         "q33": F.lit(medium).cast("double"),
         "q66": F.lit(high).cast("double"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.frequencies import column_quantiles, frequencies
 from emberline.operators.quantiles import exact_quantiles
-from emberline.runtime.frames import local_table, present, translate
+from emberline.runtime.frames import for_every, local_table, present, translate
 from emberline.runtime.scratch import cached, checkpoint
 from emberline.schema import ID, RISK, RISK_LEVELS, SENSOR_READINGS, SUMMARY_READINGS, TOLERANCE
 
@@ -183,8 +183,5 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = SENSOR_READINGS)
     moments = values.where("a IS NOT NULL AND b IS NOT NULL").groupBy("pair").agg(
         F.expr("count(*) AS n"), F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS r")
     )
-    every_pair = local_table(
-        df.sparkSession, [(i, *pair) for i, pair in enumerate(pairs)], "pair int, col_a string, col_b string"
-    )
-    matrix = every_pair.join(F.broadcast(moments), "pair", "left")
-    return matrix.selectExpr("col_a", "col_b", "coalesce(n, 0) AS n", "r")
+    names = [F.get(F.lit(list(side)), "pair").alias(title) for side, title in zip(zip(*pairs), ("col_a", "col_b"))]
+    return for_every(moments, pair=range(len(pairs))).fillna({"n": 0}).select(*names, "n", "r")

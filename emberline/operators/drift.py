@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.frequencies import melt
 from emberline.operators.ordering import running_totals
-from emberline.runtime.frames import local_table
+from emberline.runtime.frames import for_every
 from emberline.schema import SCALED_COLUMNS
 
 SIDES = ("archive", "feed")
@@ -31,5 +31,4 @@ def drift_report(archive: DataFrame, feed: DataFrame, columns: Sequence[str] = S
         F.expr(f"sum(if({outside}, feed, 0)) FILTER (WHERE least(archive_total, feed_total) > 0) AS n_outside"),
         F.expr(f"max({gap}) AS max_gap"),
     )
-    every_column = local_table(archive.sparkSession, [(name,) for name in columns], "column_name string")
-    return every_column.join(F.broadcast(measured), "column_name", "left").fillna(0, ["n_archive", "n_feed"])
+    return for_every(measured, column_name=columns).fillna(0, ["n_archive", "n_feed"])

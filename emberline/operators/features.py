@@ -25,12 +25,16 @@ def risk_column(df: DataFrame) -> str | None:
     return next(iter(present(df, RISK_SOURCES)), None)
 
 
-def parse_dates(df: DataFrame) -> DataFrame:
-    """Parse the date column in place, if it is still text. Only ``datetime`` may carry a time of day."""
+def parse_dates(df: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
+    """Parse the date column in place, if it is still text. Only ``datetime`` keeps a time of day.
+
+    What is not written the ISO way is tried against ``formats``, such as dd/MM/yyyy, and else becomes null.
+    """
     name = date_column(df)
     if name is None or not isinstance(df.schema[name].dataType, StringType):
         return df
-    return df.withColumn(name, (parse_moment if name == "datetime" else parse_date)(F.col(name)))
+    iso = (parse_moment if name == "datetime" else parse_date)(F.col(name))
+    return df.withColumn(name, F.coalesce(iso, *(F.try_to_date(name, pattern) for pattern in formats)))
 
 
 def calendar_parts(df: DataFrame, strict: bool = False) -> DataFrame:

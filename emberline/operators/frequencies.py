@@ -26,7 +26,10 @@ def frequencies(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_type: str = "double"
 ) -> DataFrame:
     """How often each value, null included, occurs in each column: ``(*by, column_name, value, n)``."""
-    return melt(df, columns, by, as_type).groupBy(*by, "column_name", "value").agg(F.expr("count(*) AS n"))
+    cells = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
+    # Columns go by number until they are counted, which is much cheaper to hash than by name.
+    counts = df.selectExpr(*by, f"posexplode(array({cells})) AS (slot, value)").groupBy(*by, "slot", "value").count()
+    return counts.select(*by, F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", F.expr("count AS n"))
 
 
 def column_quantiles(counts: DataFrame, shares: Sequence[float]) -> dict[str, list[float]]:

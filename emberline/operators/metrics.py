@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.arithmetic import ratio
 from emberline.operators.cleaning import complete_cases
+from emberline.operators.encoding import label_dictionary
 from emberline.operators.ordering import running_totals
 from emberline.runtime.scratch import checkpoint
 from emberline.schema import TOLERANCE
@@ -50,14 +51,18 @@ def _accuracy() -> Column:
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
-    """The count ``n`` of every pair of classes seen in either column, zeros included."""
+    """The count ``n`` in every cell of the square of classes seen in either column, zeros included.
+
+    Hand-typed labels can have any number of classes, so the cells are numbered rather than built in a task.
+    """
     counts = checkpoint(_pair_counts(scored))
-    classes = counts.selectExpr("explode(array(actual, predicted)) AS name").agg(
-        F.collect_set("name").alias("names")
-    )
-    rows = classes.selectExpr("explode(names) AS actual", "names")
-    zeros = rows.selectExpr("actual", "explode(names) AS predicted", "0L AS n")
-    return counts.union(zeros).groupBy(*LABELS).agg(F.sum("n").alias("n"))
+    classes = label_dictionary(counts.selectExpr("explode(array(actual, predicted)) AS name"), ["name"])
+    size = classes.count()
+    cells = scored.sparkSession.range(size * size)
+    for label, code in zip(LABELS, (f"id div {size}", f"id % {size}")):
+        names = classes.selectExpr("code", f"value AS {label}")
+        cells = cells.withColumn("code", F.expr(code)).join(names, "code")
+    return counts.union(cells.selectExpr(*LABELS, "0L")).groupBy(*LABELS).agg(F.sum("n").alias("n"))
 
 
 def weighted_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

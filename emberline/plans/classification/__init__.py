@@ -7,15 +7,14 @@ from emberline.models import forest, validation
 from emberline.operators.versions import crew_findings
 from emberline.plans import inputs
 from emberline.runtime.scratch import spill
-from emberline.schema import FOREST_FEATURES, HIGH, ID, LOW, MEDIUM, RISK, SENSOR_READINGS
+from emberline.schema import FOREST_FEATURES, HIGH, ID, LOW, MEDIUM, RISK
 from emberline.sources.tables import read_table
 
 FEATURES_WITHOUT_LEAK = tuple(name for name in FOREST_FEATURES if name != "brightness")
 
 
 def _labelled(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    prepared = inputs.prepared(spark, data_dir, *SENSOR_READINGS, "acq_date", "acq_time", "daynight")
-    return forest.classifier_input(prepared, keep=keep)
+    return forest.classifier_input(inputs.forest_columns(spark, data_dir), keep=keep)
 
 
 def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:

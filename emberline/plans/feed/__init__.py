@@ -12,7 +12,7 @@ from emberline.operators.drift import drift_report
 from emberline.operators.versions import VERSION, latest_deliveries
 from emberline.plans import inputs
 from emberline.runtime.parallel import side_by_side
-from emberline.runtime.scratch import cached, scratch_folder
+from emberline.runtime.scratch import scratch_folder
 from emberline.schema import DETECTION_COLUMNS, ID, SCALED_COLUMNS
 from emberline.sources.tables import read_table
 
@@ -37,8 +37,7 @@ def refresh_monthly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_feed_with_archive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's detections prepared with the stored fill values, codes and ranges of the archive."""
     run = inputs.new_run(spark)
-    with cached(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)) as archive:
-        Preparation.fit(archive).save(run.model("preparation"))
+    Preparation.fit(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)).save(run.model("preparation"))
     return prepare_feed(run, read_table(spark, data_dir, "detection_feed"))
 
 

@@ -8,8 +8,8 @@ from emberline.models.preparation import Preparation
 from emberline.models.zones import Zones, zone_points
 from emberline.operators.cleaning import deduplicate
 from emberline.operators.features import derive_features, parse_dates
-from emberline.runtime.scratch import scratch_folder, spill
-from emberline.schema import ID, ZONE_FEATURES
+from emberline.runtime.scratch import cached, scratch_folder, spill
+from emberline.schema import FOREST_FEATURES, ID, RISK, SENSOR_READINGS, ZONE_FEATURES
 from emberline.sources.tables import read_as_stored, read_table
 
 
@@ -27,10 +27,10 @@ def featured(spark: SparkSession, data_dir: str, *columns: str, strict: bool = F
     return derive_features(deduplicate(parse_dates(listed)), strict=strict)
 
 
-def prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The part of the prepared table that follows from the named columns."""
-    rows = spill(detections(spark, data_dir, *columns))
-    return Preparation.fit(rows).transform(rows)
+def forest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, the year, the forest's features and the risk level of the prepared table, and nothing else."""
+    with cached(detections(spark, data_dir, *SENSOR_READINGS, "acq_date", "acq_time", "daynight")) as rows:
+        return spill(Preparation.fit(rows).transform(rows).select(ID, "ano", *FOREST_FEATURES, RISK))
 
 
 def calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.models.preparation import Preparation, parameter_table
 from emberline.operators import cleaning
 from emberline.plans import inputs
-from emberline.runtime.scratch import cached, spill
+from emberline.runtime.scratch import spill
 from emberline.schema import DETECTION_COLUMNS, ID
 from emberline.sources.tables import read_as_stored, read_table
 
@@ -43,6 +43,5 @@ def derive_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each code in the prepared table's five encoded columns stands for, and how many rows have it."""
-    sources = ["acq_date", "acq_time", "brightness", "daynight", "satellite"]
-    with cached(inputs.detections(spark, data_dir, *sources)) as rows:
-        return Preparation.fit(rows).dictionary
+    sources = inputs.detections(spark, data_dir, "acq_date", "acq_time", "brightness", "daynight", "satellite")
+    return Preparation.fit(sources).dictionary

@@ -1,22 +1,23 @@
 """The queries' results stated in plain DuckDB SQL, as an independent check of the Spark jobs.
 
-Each file is named for what it computes and reads the data folder's tables as views. The statements favour
-the obvious over the scalable. ``{{name}}`` stands for the statement in ``shared/name.sql`` or ``name.sql``.
+A query's statement lies beside its code, under its name, and reads the data folder's tables as views. The
+steps that several statements share lie here. ``{{name}}`` stands for the statement in ``name.sql``. All of
+them favour the obvious over the scalable, and are meant for test data.
 """
 
 import re
-from importlib import resources
+from pathlib import Path
 
-_FILES = resources.files(__name__)
+_SHARED = Path(__file__).parent
+_FILES = {file.stem: file for file in _SHARED.parent.glob("*/*.sql")}
 
 
 def names() -> list[str]:
     """The queries that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
+    return sorted(name for name, file in _FILES.items() if file.parent != _SHARED)
 
 
 def statement(name: str) -> str:
     """A complete statement, with the ones it builds on written out as subqueries."""
-    file = _FILES / f"{name}.sql"
-    text = (file if file.is_file() else _FILES / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"({statement(used[1])})", text)

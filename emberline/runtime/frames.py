@@ -1,5 +1,6 @@
 """Column lookup, and the two-way traffic of small, bounded results between Spark and Python."""
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -49,6 +50,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def for_every(summary: DataFrame, **labels: Sequence[Any]) -> DataFrame:
+    """A summary with one row per key, restricted to and completed to all combinations of a few fixed labels.
+
+    Rows that it lacked have null measures. The labels bound what is broadcast.
+    """
+    keys = local_table(summary.sparkSession, itertools.product(*labels.values()), summary.select(*labels).schema)
+    for name, allowed in labels.items():
+        summary = summary.where(F.col(name).isin(*allowed))
+    return keys.join(F.broadcast(summary), list(labels), "left")
+
+
 def translate(key: Column, mapping: Mapping[Any, Any], value_type: str) -> Column:
     """Look a column up in a small dictionary. Unknown keys give null."""
     entries = [F.lit(item) for pair in mapping.items() for item in pair]

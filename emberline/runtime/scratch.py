@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.sources.files import remove_at_exit
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -38,9 +40,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spill(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: compressed, and read back column by column."""
+    """Like :func:`checkpoint`, but as Parquet: compressed and read by column. Lasts until the application ends."""
     path = scratch_folder(df.sparkSession, "spill")
     df.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

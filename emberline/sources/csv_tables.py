@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emberline.sources.files import require_replaceable
+
 # Quotes are doubled, backslashes are ordinary characters, and nothing is trimmed.
 _DIALECT = {
     "header": True,
@@ -29,5 +31,6 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     All values survive except empty text, which CSV cannot tell from null.
     """
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return read_csv(df.sparkSession, path, df.schema)

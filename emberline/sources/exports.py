@@ -137,19 +137,22 @@ def parse_exports(lines: DataFrame, kinds: Mapping[str, str] = STANDARD_KINDS) -
     Records have ``file_id``, ``line_no`` and one column for each entry of ``kinds``, null where a file
     lacks it or a line ends early. Rejected lines have ``file_id``, ``line_no``, ``reason`` and their text.
     """
-    headers = _headers(lines).withColumn("indexes", F.array(*map(_field_index, kinds)))
-    slots = [f"value_{slot}" for slot in range(len(kinds))]
-    texts = {slot: unquote(F.get("fields", F.get("indexes", i))) for i, slot in enumerate(slots)}
-    values = [
-        (number_value if kind == NUMERIC else text_value)(F.col(slot)).alias(slot)
-        for slot, kind in zip(slots, kinds.values())
-    ]
+    readers = {NUMERIC: number_value, TEXT: text_value}
+    wanted = {kind: [name for name in kinds if kinds[name] == kind] for kind in readers}
+    indexes = {kind: F.array(*map(_field_index, names)).cast("array<int>") for kind, names in wanted.items()}
+
+    # One loop per kind. An expression per column would generate a method too long for the JVM to compile.
+    def values(kind: str) -> Column:
+        return F.transform(F.transform(kind, lambda index: unquote(F.get("fields", index))), readers[kind])
+
+    cells = {f"value_{i}": F.get(kind, wanted[kind].index(name)) for i, (name, kind) in enumerate(kinds.items())}
     is_rejected = F.col("status").isin(*REJECTIONS)
     parsed = spill(
-        _classify(lines, headers)
-        .withColumns(texts)
-        .select(*LINE_KEY, "status", F.when(is_rejected, F.col("line_text")).alias("line_text"), *values)
+        _classify(lines, _headers(lines).withColumns(indexes))
+        .withColumns({kind: values(kind) for kind in readers})
+        .withColumns(cells)
+        .select(*LINE_KEY, "status", F.when(is_rejected, F.col("line_text")).alias("line_text"), *cells)
     )
-    records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *slots).toDF(*LINE_KEY, *kinds)
+    records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *cells).toDF(*LINE_KEY, *kinds)
     rejected = parsed.where(is_rejected).select(*LINE_KEY, F.col("status").alias("reason"), "line_text")
     return records, rejected

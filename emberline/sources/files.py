@@ -1,4 +1,4 @@
-"""Small JSON documents kept beside tables, on whichever file system Spark is configured for."""
+"""Paths and small JSON documents, on whichever file system Spark is configured for."""
 
 import json
 from typing import Any
@@ -23,6 +23,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table be written over anything but Spark's own output, such as a mistyped input folder."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return
+    table_files = filesystem.globStatus(location.suffix("/{part-*,_SUCCESS,_temporary}")) or []
+    if len(filesystem.listStatus(location)) > len(table_files):
+        raise FileExistsError(f"{path} holds something other than a table and will not be replaced.")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a JSON document, creating its folder and replacing an earlier version."""
     filesystem, location = _locate(spark, path)

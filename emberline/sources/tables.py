@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schema import DETECTION_TYPES
+from emberline.sources.files import require_replaceable
 
 _DETECTION = ", ".join(f"{name} {kind}" for name, kind in DETECTION_TYPES.items())
 
@@ -38,5 +39,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    require_replaceable(df.sparkSession, path)
+    (df.coalesce(1) if df.isLocal() else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

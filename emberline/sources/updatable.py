@@ -14,9 +14,14 @@ from emberline.sources.files import exists, read_document, write_document
 PART = "part"
 
 
-def id_blocks(column: str, partitions: int = 256, block_bits: int = 20) -> Column:
+def id_blocks(column: str, partitions: int = 256, block_bits: int = 20) -> str:
     """A partitioning for ids: runs of consecutive ones stay together, so recent ids touch few partitions."""
-    return F.pmod(F.shiftright(column, block_bits), partitions)
+    return f"pmod(shiftright({column}, {block_bits}), {partitions})"
+
+
+def by_month(column: str) -> str:
+    """A partitioning for dates and timestamps, such as 202410."""
+    return f"year({column}) * 100 + month({column})"
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,10 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Plain Parquet in ``<path>/rows``, split by ``partitioning``, a whole number that follows from ``keys``.
+    """Plain partitioned Parquet in ``<path>/rows``, updated by key.
+
+    ``partitioning`` is SQL for a whole number that follows from ``keys``. A table keeps the one that it was
+    created with.
 
     An update rewrites only the partitions that it touches. Replacing them is not atomic, and their old rows
     are the only copy. So the new content is first written in full to ``<path>/staged`` and noted in
@@ -52,11 +60,15 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    partitioning: Column
+    partitioning: str
 
     def exists(self) -> bool:
         """Whether a first version has been written completely."""
-        return bool(read_document(self.spark, f"{self.path}/created.json"))
+        return read_document(self.spark, f"{self.path}/partitioning.json") is not None
+
+    def partition(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.expr(read_document(self.spark, f"{self.path}/partitioning.json") or self.partitioning)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
@@ -69,10 +81,10 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table anew."""
-        write_document(self.spark, f"{self.path}/created.json", False)
+        write_document(self.spark, f"{self.path}/partitioning.json", None)
         self._set_replacing([])
         self._write(self._clustered(rows), "rows", "static")
-        write_document(self.spark, f"{self.path}/created.json", True)
+        write_document(self.spark, f"{self.path}/partitioning.json", self.partitioning)
 
     def upsert(self, changes: DataFrame) -> list[int]:
         """Put the changes in place of all stored rows with the same keys; see :meth:`merge`."""
@@ -84,7 +96,7 @@ class KeyedTable:
         A merge may be repeated after a stop, so combining the same changes twice must have no further effect.
         """
         with cached(changes):
-            touched = collect_small(changes.select(self.partitioning).distinct(), "partitions")
+            touched = collect_small(changes.select(self.partition()).distinct(), "partitions")
             parts = sorted(part for (part,) in touched)
             if not self.exists():
                 self.create(combine(self.read(), changes))
@@ -102,7 +114,7 @@ class KeyedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Ranges keep files few, yet spread one large partition over many writers."""
-        return rows.select(*self.schema.names, self.partitioning.alias(PART)).repartitionByRange(PART, *self.keys)
+        return rows.select(*self.schema.names, self.partition().alias(PART)).repartitionByRange(PART, *self.keys)
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.calendar import acquisition_time, hour_start, hours, month_number
+from emberline.functions.calendar import acquisition_time, hour_start, hours
 from emberline.functions.geo import CELL, grid_cell, has_position
 from emberline.functions.risk import is_high_risk, risk_level
 from emberline.operators.areas import match_areas
 from emberline.schema import ID, RISK
-from emberline.sources.updatable import KeyedTable, id_blocks
+from emberline.sources.updatable import KeyedTable, by_month, id_blocks
 from emberline.streaming.feed import DELIVERY, distinct_deliveries, thin_repeats
 from emberline.streaming.live_table import LiveTable, upserted
 
@@ -36,13 +36,14 @@ def hourly_risk_counts(feed: DataFrame, folder: str) -> LiveTable:
         risk_level(F.col("brightness")).alias(RISK),
         DELIVERY, ID, "frp",
     )
-    votes = thin_repeats(rows).selectExpr(*group, "frp", f"stack(2, true, {DELIVERY}, false, {ID}) AS (is_delivery, id)")
+    both_ids = f"stack(2, true, {DELIVERY}, false, {ID}) AS (is_delivery, id)"
+    votes = thin_repeats(rows).selectExpr(*group, "frp", both_ids)
     counts = votes.dropDuplicates([*group, "is_delivery", "id"]).groupBy(*group).agg(
         F.expr("count_if(is_delivery) AS n_deliveries"),
         F.expr("count_if(NOT is_delivery) AS n_detections"),
         F.expr("max(frp) AS max_frp"),
     )
-    return upserted(counts, folder, group, month_number(F.col("hour_start")))
+    return upserted(counts, folder, group, by_month("hour_start"))
 
 
 def area_activity(feed: DataFrame, folder: str, areas: DataFrame) -> LiveTable:
@@ -52,7 +53,7 @@ def area_activity(feed: DataFrame, folder: str, areas: DataFrame) -> LiveTable:
     counts = windows.groupBy("area_id", F.col("span.start").alias("window_start")).agg(
         F.count("*").alias("n_deliveries"), F.count_if(is_high_risk()).alias("n_high"), F.max("frp").alias("max_frp")
     )
-    return upserted(counts, folder, ["area_id", "window_start"], month_number(F.col("window_start")))
+    return upserted(counts, folder, ["area_id", "window_start"], by_month("window_start"))
 
 
 def _episodes(cell_days: DataFrame) -> DataFrame:

@@ -11,15 +11,15 @@ from emberline.streaming.feed import DELIVERY, distinct_deliveries
 from emberline.streaming.live_table import LiveTable, upserted
 
 
-def latest_detections(feed: DataFrame, folder: str) -> LiveTable:
+def latest_detections(feed: DataFrame, folder: str, partitioning: str = id_blocks(ID)) -> LiveTable:
     """The current version of each detection, how many deliveries it has had and when the first came."""
     current = latest_deliveries(
         distinct_deliveries(feed), F.count("*").alias("n_deliveries"), F.min("received_at").alias("first_received_at")
     )
-    return upserted(current, folder, [ID], id_blocks(ID))
+    return upserted(current, folder, [ID], partitioning)
 
 
-def high_risk_alerts(feed: DataFrame, folder: str) -> LiveTable:
+def high_risk_alerts(feed: DataFrame, folder: str, partitioning: str = id_blocks(ID)) -> LiveTable:
     """One alert per detection, from its earliest high delivery; withdrawn while its latest is not high.
 
     The earliest and the latest are not affected by repeats, so those need not be removed first.
@@ -33,4 +33,4 @@ def high_risk_alerts(feed: DataFrame, folder: str) -> LiveTable:
     alerts = detections.where("alert IS NOT NULL").selectExpr(
         ID, "alert.*", "if(is_high, 'active', 'withdrawn') AS status"
     )
-    return upserted(alerts, folder, [ID], id_blocks(ID))
+    return upserted(alerts, folder, [ID], partitioning)

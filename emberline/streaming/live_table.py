@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.runtime.scratch import cached
@@ -65,7 +65,7 @@ class LiveTable:
             self.store(rows, batch_id)
 
 
-def upserted(changes: DataFrame, folder: str, keys: Sequence[str], partitioning: Column) -> LiveTable:
+def upserted(changes: DataFrame, folder: str, keys: Sequence[str], partitioning: str) -> LiveTable:
     """A streaming aggregate whose changed rows replace their earlier versions in ``<folder>/table``."""
     table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, keys, partitioning)
     return LiveTable(folder, changes, lambda batch, _: table.upsert(batch), table.read)

@@ -16,8 +16,8 @@ from emberline.streaming.feed import distinct_deliveries
 from emberline.streaming.live_table import LiveTable
 
 
-def _subtotals(members: DataFrame) -> DataFrame:
-    return members.groupBy(id_blocks(ID).alias("block"), "zone_id").agg(
+def _subtotals(members: KeyedTable, blocks: list[int] | None = None) -> DataFrame:
+    return members.read(blocks).groupBy(members.partition().alias("block"), "zone_id").agg(
         F.expr("count(*) AS n"), F.expr("count_if(is_high) AS n_high"), F.expr("sum(frp) AS total_frp")
     )
 
@@ -31,21 +31,22 @@ def _totals(subtotals: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def zone_totals(feed: DataFrame, folder: str, zones: Zones) -> LiveTable:
+def zone_totals(feed: DataFrame, folder: str, zones: Zones, partitioning: str = id_blocks(ID)) -> LiveTable:
     """Count, high-risk count and mean power per zone, over the latest version of each detection.
 
     A correction must leave its old zone, which a streaming sum cannot do. So each detection's current zone
     is stored, and only the blocks of ids that a batch touches are summed again.
     """
     spark = feed.sparkSession
-    current = zones.assign(latest_deliveries(feed.select(ID, *VERSION, *sorted({*zones.features, "brightness", "frp"}))))
+    readings = sorted({*zones.features, "brightness", "frp"})
+    current = zones.assign(latest_deliveries(feed.select(ID, *VERSION, *readings)))
     changes = current.select(ID, "zone_id", is_high_risk().alias("is_high"), "frp")
-    members = KeyedTable(spark, f"{folder}/members", changes.schema, [ID], id_blocks(ID))
-    blocks = KeyedTable(spark, f"{folder}/subtotals", _subtotals(members.read()).schema, ["block"], F.lit(0))
+    members = KeyedTable(spark, f"{folder}/members", changes.schema, [ID], partitioning)
+    blocks = KeyedTable(spark, f"{folder}/subtotals", _subtotals(members).schema, ["block"], partitioning="0")
     totals_path = f"{folder}/totals"
 
     def store(batch: DataFrame, _: int) -> None:
-        blocks.upsert(_subtotals(members.read(members.upsert(batch))))
+        blocks.upsert(_subtotals(members, members.upsert(batch)))
         write_table(_totals(blocks.read(), zones), totals_path)
 
     def read() -> DataFrame:

@@ -110,7 +110,9 @@ def build():
         }
         for i in range(200)
     ]
-    centres = [(7, -9, -54, 300, 20), (2, -9, -54, 340, 20), (9, -9, -54, 420, 35), (4, 0, 0, 400, 9000), (5, 0, 0, 0, 0)]
+    centres = [
+        (7, -9, -54, 300, 20), (2, -9, -54, 340, 20), (9, -9, -54, 420, 35), (4, 0, 0, 400, 9000), (5, 0, 0, 0, 0),
+    ]
     areas = [
         (1, "all", -90, 90, -180, 180), (2, "edge", -9, -8.5, -54, -53.5), (3, "edge", -9, -8.5, -54, -53.5),
         (4, None, 0, 0, 0, 0), (5, "reversed", 6, -35, -75, -28), (6, "open", None, 6, -75, -28),

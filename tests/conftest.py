@@ -17,6 +17,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs spend their time compiling, not computing.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -5,9 +5,9 @@ from tests.support import assert_matches_sql
 
 
 def test_a_query_is_stored_and_shown(spark, small_dir, tmp_path, capsys):
-    main(["query", "counts_by_risk", "--data", small_dir, "--output", str(tmp_path / "out")])
+    main(["query", "counts_by_risk", "--data", small_dir, "--output", str(tmp_path)])
     assert "Médio" in capsys.readouterr().out
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), "counts_by_risk", small_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "counts_by_risk")), "counts_by_risk", small_dir)
 
 
 def test_stages_run_one_at_a_time(spark, small_dir, tmp_path):

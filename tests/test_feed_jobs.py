@@ -1,6 +1,7 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.jobs.archive import Archive
 from emberline.jobs.monthly_risk import MonthlyRiskCounts
@@ -24,10 +25,11 @@ def feed(spark, awkward_dir):
     return read_table(spark, awkward_dir, "detection_feed")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_keeps_the_partitioning_and_rewrites_only_what_it_touches(spark, tmp_path):
     initial = spark.range(30).selectExpr("id", "'old' AS state")
-    table = KeyedTable(spark, str(tmp_path), initial.schema, ["id"], F.floor(F.col("id") / 10))
+    table = KeyedTable(spark, str(tmp_path), initial.schema, ["id"], "id div 10")
     table.create(initial)
+    table = replace(table, partitioning="id")
     untouched = set(tmp_path.glob("rows/part=[02]/*"))
     assert table.upsert(spark.range(15, 46, 30).selectExpr("id", "'new' AS state")) == [1, 4]
     assert rows(table.read()) == [(i, "new" if i in (15, 45) else "old") for i in [*range(30), 45]]
@@ -35,7 +37,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_in", ["staged", "rows"])
-def test_a_merge_can_be_stopped_halfway_and_repeated(spark, awkward_dir, listed, feed, tmp_path, monkeypatch, stopped_in):
+def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, listed, feed, tmp_path, monkeypatch, stopped_in):
     archive = Archive(spark, str(tmp_path))
     archive.create(listed)
     write = KeyedTable._write

@@ -35,7 +35,9 @@ CASES = {
         -1: "Madrugada", 5: "Madrugada", 6: "Manhã", 11: "Manhã", 12: "Tarde", 17: "Tarde", 18: "Noite",
         23: "Noite", 24: "Madrugada", None: "Madrugada",
     }),
-    "risk levels": (risk_level, "double", {339.9: "Baixo", 340.0: "Médio", 369.9: "Médio", 370.0: "Alto", None: "Baixo"}),
+    "risk levels": (risk_level, "double", {
+        339.9: "Baixo", 340.0: "Médio", 369.9: "Médio", 370.0: "Alto", None: "Baixo",
+    }),
     "numbers": (csv_fields.number_value, "string", {
         "0130": 130.0, " -1.5e1 ": -15.0, ".5": 0.5, "5.": 5.0, "1e999": None, "NaN": None, "1d": None, "1 2": None,
     }),

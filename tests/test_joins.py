@@ -42,9 +42,9 @@ def test_a_busy_key_is_spread_over_tasks(spark, beyond_limits, sides):
     assert len({task for key, task in tasks if key == 0}) > 2
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["read_export_files", "area_month_risk", "stream_area_activity", "label_dictionary", "prepare_feed_with_archive_fit"],
-)
+@pytest.mark.parametrize("name", [
+    "read_export_files", "area_month_risk", "stream_area_activity", "label_dictionary", "confusion_matrix",
+    "prepare_feed_with_archive_fit",
+])
 def test_queries_are_exact_beyond_the_limits(spark, beyond_limits, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)

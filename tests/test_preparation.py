@@ -59,6 +59,12 @@ def test_a_typed_date_is_prepared_like_its_text(spark):
     assert rows(prepared(column(spark, "date date", days))) == rows(prepared(as_text))
 
 
+def test_further_date_formats_are_tried_in_order(spark):
+    written = column(spark, "acq_date string", ["2023-08-17", "17/08/2023", "20230817", "30/02/2023"])
+    parsed = features.parse_dates(written, ["dd/MM/yyyy", "yyyyMMdd"])
+    assert [row.acq_date for row in parsed.collect()] == [date(2023, 8, 17)] * 3 + [None]
+
+
 @pytest.mark.parametrize(
     ("dropped", "skipped"),
     [

@@ -11,9 +11,8 @@ SHARES = [0.0, 0.25, 0.33, 0.5, 0.97, 1.0]
 
 
 def quantiles(spark, groups, shares=SHARES):
-    table = local_table(
-        spark, [(name, value, 1) for name, values in groups.items() for value in values], "g string, value double, n bigint"
-    )
+    records = [(name, value, 1) for name, values in groups.items() for value in values]
+    table = local_table(spark, records, "g string, value double, n bigint")
     return {name: found for (name,), found in exact_quantiles(table, shares, ["g"]).items()}
 
 

@@ -73,6 +73,7 @@ def test_the_split_meets_its_quotas_and_spreads_evenly(spark, medium_dir, archiv
 
 def test_the_split_ignores_partitioning_and_refuses_a_class_of_one(spark):
     table = spark.range(500).selectExpr("id AS detection_id", "if(id < 2, 'rare', 'common') AS level")
-    assert rows(sampling.stratified_split(table, "level")) == rows(sampling.stratified_split(table.repartition(7), "level"))
+    expected = rows(sampling.stratified_split(table, "level"))
+    assert rows(sampling.stratified_split(table.repartition(7), "level")) == expected
     with pytest.raises(ValueError, match="only one row"):
         sampling.stratified_split(table.where("detection_id > 0"), "level")

@@ -63,7 +63,8 @@ def test_period_profile(spark, data_dir, listed):
 def test_hot_cells(spark, data_dir, listed):
     exact = np.floor(listed[["latitude", "longitude"]].dropna() * 16).value_counts()
     reported = {row[:2]: row for row in QUERIES["approx_hot_cells"](spark, data_dir).collect()}
-    assert set(exact[exact >= exact.sum() / 1000].index) <= set(reported) <= set(exact[exact >= exact.sum() / 2000].index)
+    required, allowed = (set(exact[exact >= exact.sum() * share].index) for share in (0.001, 0.0005))
+    assert required <= set(reported) <= allowed
     for cell, row in reported.items():
         assert row.n_total == exact.sum() and abs(row.n_estimate - exact[cell]) <= exact.sum() / 4000
 

@@ -9,7 +9,7 @@ from emberline.plans.stages import prepare_export_all_columns
 from emberline.runtime.frames import local_table
 from emberline.sources import exports
 from emberline.sources.csv_tables import write_csv
-from emberline.sources.tables import SCHEMAS, read_table
+from emberline.sources.tables import SCHEMAS, read_table, write_table
 from tests.awkward_tables import REMARKS, write_folder
 from tests.support import rows
 
@@ -67,9 +67,18 @@ def test_loading_files_twice_changes_nothing_but_the_rejected_lines(spark, awkwa
 def test_csv_keeps_every_value_and_replaces_earlier_files(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, None]
     texts = [*filter(None, REMARKS), "nul\0inside", "\r", "\n", "trailing\r", " ", None]
-    records = [
-        (text, numbers[i % 4], date(1999, 12, 31), datetime(2024, 10, 6, 2, 30, 0, 1), text) for i, text in enumerate(texts)
-    ]
+    day, moment = date(1999, 12, 31), datetime(2024, 10, 6, 2, 30, 0, 1)
+    records = [(text, numbers[i % 4], day, moment, text) for i, text in enumerate(texts)]
     table = local_table(spark, [*records, (None,) * 5], "a string, b double, c date, d timestamp_ntz, e string")
     write_csv(table, str(tmp_path / "table"))
     assert rows(write_csv(table, str(tmp_path / "table"))) == rows(table)
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_table_is_never_written_over_other_files(spark, tmp_path, write):
+    download = tmp_path / "download.csv"
+    download.write_text("frp\n1\n")
+    for path in (tmp_path, download):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert download.read_text() == "frp\n1\n"

@@ -19,7 +19,8 @@ def test_histogram_closes_its_last_bin(spark):
 
 def test_a_constant_column_has_a_histogram_but_no_density(spark):
     constant = readings(spark, [7, 7])
-    assert_same_rows(distributions.histogram(constant, "frp", 2).collect(), [(0, 6.5, 7.0, 0, 0.0), (1, 7.0, 7.5, 2, 2.0)])
+    bins = distributions.histogram(constant, "frp", bins=2)
+    assert_same_rows(bins.collect(), [(0, 6.5, 7.0, 0, 0.0), (1, 7.0, 7.5, 2, 2.0)])
     assert distributions.kernel_density(constant, "frp").isEmpty()
 
 

@@ -67,7 +67,8 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, trained_run, tmp
     streamed = run_with_mishaps(spark, deliveries.score_risk, awkward_dir, tmp_path, trained_run)
     preparation = Preparation.load(spark, trained_run.model("preparation"))
     prepared = preparation.transform(read_table(spark, awkward_dir, "detection_feed").distinct())
-    assert rows(streamed) == rows(RiskForest.load(spark, trained_run.model("forest")).predict(prepared)[streamed.columns])
+    forest = RiskForest.load(spark, trained_run.model("forest"))
+    assert rows(streamed) == rows(forest.predict(prepared).select(streamed.columns))
 
 
 def test_streamed_scores_agree_with_the_rule(spark, small_dir):
@@ -116,6 +117,6 @@ def test_adapted_centres_fit_the_feed_better_than_the_given_ones(spark, small_di
     given = inputs.given_zones(spark, small_dir)
     adapted = QUERIES["stream_adapt_zone_centres"](spark, small_dir)
     points = read_table(spark, small_dir, "detection_feed").distinct().dropna(subset=given.features)
-    before, after = (z.assign(points).groupBy().sum("sq_distance").first()[0] for z in (given, Zones.from_table(adapted)))
-    assert after < before
+    before, after = (found.assign(points).toPandas().sq_distance for found in (given, Zones.from_table(adapted)))
+    assert after.sum() < before.sum()
     assert adapted.groupBy().sum("n_deliveries").first()[0] == points.count()
