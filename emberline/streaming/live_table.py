@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: a stream, a way to store each batch, and the stored result."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
@@ -50,7 +53,7 @@ class LiveTable:
         """Start, or resume from the folder's checkpoint. The keywords are those of Spark's ``trigger``."""
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_settings(self.changes.sparkSession):
+        with _STARTING, _state_settings(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,37 @@ from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+OUTCOME = pytest.StashKey()
+
+
+@pytest.fixture(autouse=True)
+def run_concurrent_tests(request, tmp_path_factory):
+    """When a module's first test marked ``concurrent`` comes up, run all that are so marked, side by side.
+
+    A tiny Spark job mostly waits, so this saves most of the suite's time. Such tests may use their
+    parameters, ``tmp_path`` and fixtures of module or session scope, and must not patch anything.
+    """
+
+    def argument(test, name):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    if request.node.get_closest_marker("concurrent") and OUTCOME not in request.node.stash:
+        tests = [t for t in request.session.items if t.module is request.module and t.get_closest_marker("concurrent")]
+        calls = {test: {name: argument(test, name) for name in signature(test.obj).parameters} for test in tests}
+        with ThreadPoolExecutor(6) as pool:
+            for test, arguments in calls.items():
+                test.stash[OUTCOME] = pool.submit(test.obj, **arguments)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -68,6 +101,11 @@ def empty_dir(spark, tmp_path_factory):
     return awkward_tables.write_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session")
+def folders(small_dir, medium_dir, awkward_dir, hollow_dir, empty_dir):
+    return {"small": small_dir, "medium": medium_dir, "awkward": awkward_dir, "hollow": hollow_dir, "empty": empty_dir}
+
+
 @pytest.fixture(scope="session")
 def trained_run(spark, small_dir, tmp_path_factory):
     """An output folder in which the small archive has been prepared and both models trained."""

@@ -10,12 +10,14 @@ def test_a_query_is_stored_and_shown(spark, small_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "counts_by_risk")), "counts_by_risk", small_dir)
 
 
+@pytest.mark.concurrent
 def test_stages_run_one_at_a_time(spark, small_dir, tmp_path):
     main(["prepare", f"{small_dir}/detections.parquet", "--format", "parquet", "--output", str(tmp_path)])
     main(["explore", "--output", str(tmp_path)])
     assert len(list(tmp_path.glob("explore/*/_SUCCESS"))) == 11
 
 
+@pytest.mark.concurrent
 def test_a_feed_is_merged(spark, small_dir, tmp_path):
     inputs = ["--archive", f"{small_dir}/detections.parquet", "--feed", f"{small_dir}/detection_feed.parquet"]
     main(["merge", *inputs, "--output", str(tmp_path)])
@@ -23,6 +25,7 @@ def test_a_feed_is_merged(spark, small_dir, tmp_path):
     assert_matches_sql(stored, "merge_feed_into_archive", small_dir)
 
 
+@pytest.mark.concurrent
 def test_a_stream_asks_for_its_further_input_and_catches_up(spark, small_dir, tmp_path):
     command = ["stream", "zone-totals", "--feed", f"{small_dir}/detection_feed.parquet", "--output", str(tmp_path)]
     with pytest.raises(SystemExit, match="--centres"):

@@ -40,13 +40,15 @@ def scattered(n, extent):
     ]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "hollow_dir", "empty_dir"])
-def test_events_equal_brute_force(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.concurrent
+@pytest.mark.parametrize("folder", ["small", "awkward", "hollow", "empty"])
+def test_events_equal_brute_force(spark, folders, folder):
+    data_dir = folders[folder]
     records = inputs.featured(spark, data_dir, *COLUMNS[1:]).select(COLUMNS).collect()
     assert_same_rows(fire_events(spark, data_dir).collect(), brute_force(records))
 
 
+@pytest.mark.concurrent
 def test_chains_are_followed_across_tile_faces_edges_and_corners(spark):
     records = scattered(1500, 12)
     assert_same_rows(events.fire_events(local_table(spark, records, SCHEMA)).collect(), brute_force(records))
@@ -59,6 +61,7 @@ def test_a_graph_too_large_for_a_task_is_contracted_first(spark, monkeypatch):
     assert_same_rows(events.fire_events(local_table(spark, records, SCHEMA)).collect(), brute_force(records))
 
 
+@pytest.mark.concurrent
 def test_a_site_that_burns_for_years_is_one_event(spark):
     records = [(i, -9.0, -54.0, date(2020, 1, 1) + timedelta(i % 1500), None, None) for i in range(6000)]
     (event,) = events.fire_events(local_table(spark, records, SCHEMA)).collect()

@@ -25,6 +25,7 @@ def feed(spark, awkward_dir):
     return read_table(spark, awkward_dir, "detection_feed")
 
 
+@pytest.mark.concurrent
 def test_an_upsert_keeps_the_partitioning_and_rewrites_only_what_it_touches(spark, tmp_path):
     initial = spark.range(30).selectExpr("id", "'old' AS state")
     table = KeyedTable(spark, str(tmp_path), initial.schema, ["id"], "id div 10")
@@ -56,6 +57,7 @@ def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, listed, feed, tmp_p
         assert_matches_sql(archive.read().drop("received_at"), "merge_feed_into_archive", awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_an_older_delivery_never_replaces_a_newer_one(spark, awkward_dir, listed, feed, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.create(listed)
@@ -64,6 +66,7 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, awkward_dir, listed
     assert_matches_sql(archive.read().drop("received_at"), "merge_feed_into_archive", awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_monthly_counts_absorb_feeds_in_pieces_and_twice(spark, awkward_dir, listed, feed, tmp_path):
     counts = MonthlyRiskCounts(spark, str(tmp_path))
     counts.create(listed)
@@ -79,6 +82,7 @@ def test_monthly_counts_absorb_feeds_in_pieces_and_twice(spark, awkward_dir, lis
     assert counts.read().where("n_after <> n_before").isEmpty()
 
 
+@pytest.mark.concurrent
 def test_saved_models_score_the_feed(spark, small_dir, trained_run):
     scored = QUERIES["score_feed_with_saved_models"](spark, small_dir).toPandas().set_index("detection_id").sort_index()
     statement = sql.statement("prepare_feed_with_archive_fit")

@@ -10,6 +10,8 @@ from emberline.plans.catalog import QUERIES
 from emberline.schema import FOREST_FEATURES
 from tests.support import connect, rows
 
+pytestmark = pytest.mark.concurrent
+
 FEATURES = ["signal", "noise", "constant"]
 SHALLOW = ForestSettings(trees=10, depth=5, max_groves=3)
 

@@ -12,6 +12,8 @@ from emberline.runtime.frames import local_table
 from emberline.sources.tables import read_table
 from tests.support import rows
 
+pytestmark = pytest.mark.concurrent
+
 
 def column(spark, definition, values):
     return local_table(spark, [(value,) for value in values], definition)

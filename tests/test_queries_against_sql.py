@@ -11,10 +11,11 @@ from tests.support import assert_matches_sql, physical_plan
 UNSCALABLE_STEPS = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((\S+ [AD]|spec)"
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "hollow_dir", "empty_dir"])
+@pytest.mark.concurrent
+@pytest.mark.parametrize("folder", ["small", "awkward", "hollow", "empty"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_matches_its_statement(spark, folders, name, folder):
+    data_dir = folders[folder]
     result = QUERIES[name](spark, data_dir)
     assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
     assert_matches_sql(result, name, data_dir)

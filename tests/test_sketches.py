@@ -9,9 +9,9 @@ from emberline.plans.catalog import QUERIES
 from tests.support import connect
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "hollow_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["medium", "awkward", "hollow", "empty"])
+def data_dir(request, folders):
+    return folders[request.param]
 
 
 @pytest.fixture

@@ -18,11 +18,7 @@ from tests.brute_force import best_inertia, exact_silhouette, sq_distances
 from tests.support import assert_same_rows, connect
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    return RunFolder(spark, str(tmp_path))
-
-
+@pytest.mark.concurrent
 def test_exploration_lists_the_figures_of_the_filled_table(spark, small_dir):
     database = connect(small_dir)
     database.sql(f"CREATE TABLE filled AS {sql.statement('clean_detections')}")
@@ -38,7 +34,9 @@ def test_exploration_lists_the_figures_of_the_filled_table(spark, small_dir):
     assert len(figures) == len(expected)
 
 
-def test_exploration_skips_what_the_columns_do_not_allow(spark, small_dir, run):
+@pytest.mark.concurrent
+def test_exploration_skips_what_the_columns_do_not_allow(spark, small_dir, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
     prepare_table(run, read_table(spark, small_dir, "detections").selectExpr("frp", "acq_date AS date"))
     explore(run)
     assert run.read_report("explore")["skipped"] == [
@@ -46,6 +44,7 @@ def test_exploration_skips_what_the_columns_do_not_allow(spark, small_dir, run):
     ]
 
 
+@pytest.mark.concurrent
 def test_training_reports_what_the_saved_models_achieve(spark, trained_run):
     summary = trained_run.read("train", "summary").first()
     prepared = trained_run.read_prepared().toPandas()
@@ -66,11 +65,13 @@ def test_training_reports_what_the_saved_models_achieve(spark, trained_run):
     assert trained_run.read("train", "zone_map_points").count() == len(points)
 
 
+@pytest.mark.concurrent
 def test_training_again_gives_the_same_figures(spark, small_dir, trained_run):
     again = QUERIES["train_models"](spark, small_dir).first()
     assert tuple(again) == pytest.approx(tuple(trained_run.read("train", "summary").first()), rel=1e-9)
 
 
+@pytest.mark.concurrent
 def test_evaluation_reproduces_training(spark, small_dir):
     figures = QUERIES["evaluate_models"](spark, small_dir).collect()
     assert [row.reloaded for row in figures] == pytest.approx([row.trained for row in figures], rel=1e-9)
@@ -79,7 +80,9 @@ def test_evaluation_reproduces_training(spark, small_dir):
     }
 
 
-def test_evaluation_needs_only_the_models_and_the_prepared_rows_in_any_order(trained_run, run, tmp_path):
+@pytest.mark.concurrent
+def test_evaluation_needs_only_the_models_and_the_prepared_rows_in_any_order(spark, trained_run, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
     run.write("prepare", "detections", trained_run.read_prepared().orderBy("frp").repartition(7))
     with pytest.raises(FileNotFoundError, match="No saved forest"):
         evaluate(run)
@@ -91,7 +94,9 @@ def test_evaluation_needs_only_the_models_and_the_prepared_rows_in_any_order(tra
     assert {name: run.read("evaluate", name).count() for name in sizes} == sizes
 
 
-def test_without_a_risk_level_neither_model_is_trained(spark, small_dir, run, tmp_path):
+@pytest.mark.concurrent
+def test_without_a_risk_level_neither_model_is_trained(spark, small_dir, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
     prepare_table(run, read_table(spark, small_dir, "detections").drop("brightness", "frp"))
     with pytest.raises(ValueError, match="nivel_risco"):
         train(run)
@@ -120,7 +125,9 @@ def test_a_stopped_run_from_files_resumes_to_the_result_of_an_unbroken_one(spark
     assert unbroken["total"] == len(connect(small_dir).sql(sql.statement("prepare_export_files")).df())
 
 
-def test_repeating_a_stage_outdates_those_that_build_on_it(run):
+@pytest.mark.concurrent
+def test_repeating_a_stage_outdates_those_that_build_on_it(spark, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
     for name in ("prepare", "explore", "train", "evaluate"):
         with run.stage(name):
             pass
@@ -129,6 +136,7 @@ def test_repeating_a_stage_outdates_those_that_build_on_it(run):
     assert list(run.finished_stages()) == ["prepare", "explore"]
 
 
+@pytest.mark.concurrent
 def test_every_stage_adapts_to_a_sensor_without_brightness(spark, medium_dir):
     result = QUERIES["run_all_without_brightness"](spark, medium_dir).first()
     prepared = connect(medium_dir).sql(sql.statement("prepare_without_brightness")).df()

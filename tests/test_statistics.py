@@ -6,6 +6,8 @@ from emberline.operators import counts, distributions, metrics, reports
 from emberline.runtime.frames import local_table
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.concurrent
+
 
 def readings(spark, values):
     schema = "detection_id int, nivel_risco string, frp double"

@@ -18,6 +18,8 @@ from emberline.streaming.feed import read_feed, thin_repeats
 from tests.awkward_tables import write_rows
 from tests.support import assert_matches_sql, connect, rows
 
+pytestmark = pytest.mark.concurrent
+
 JOBS = {
     "stream_ingest_feed": (deliveries.ingest, None),
     "stream_latest_detections": (detections.latest_detections, None),

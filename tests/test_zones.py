@@ -20,10 +20,10 @@ def points_of(spark, data_dir):
     return inputs.points(spark, data_dir).toPandas().set_index("detection_id").sort_index()
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_refinement_follows_lloyds_iteration_step_for_step(spark, request, monkeypatch, folder):
-    data_dir = request.getfixturevalue(folder)
-    if folder == "awkward_dir":
+@pytest.mark.parametrize("folder", ["small", "awkward"])
+def test_refinement_follows_lloyds_iteration_step_for_step(spark, folders, monkeypatch, folder):
+    data_dir = folders[folder]
+    if folder == "awkward":
         monkeypatch.setattr(kmeans, "MAX_COLLECTED_TASKS", 0)
     points = points_of(spark, data_dir).to_numpy()
     centres, iterations = lloyd(points, np.array(list(inputs.given_zones(spark, data_dir).centres.values())))
@@ -35,6 +35,7 @@ def test_refinement_follows_lloyds_iteration_step_for_step(spark, request, monke
     assert refined.inertia.sum() == pytest.approx(distances.min(axis=1).sum())
 
 
+@pytest.mark.concurrent
 def test_fitted_zones_are_converged_and_named_by_power(spark, small_dir):
     points = points_of(spark, small_dir).to_numpy()
     fitted = QUERIES["fit_kmeans"](spark, small_dir).toPandas().sort_values("frp", ascending=False)
@@ -46,6 +47,7 @@ def test_fitted_zones_are_converged_and_named_by_power(spark, small_dir):
     assert fitted.inertia.sum() <= 1.02 * best_inertia(points, 3)
 
 
+@pytest.mark.concurrent
 def test_the_elbow_curve_falls_and_rivals_an_independent_search(spark, small_dir):
     points = points_of(spark, small_dir).to_numpy()
     curve = QUERIES["elbow_curve"](spark, small_dir).collect()
@@ -56,6 +58,7 @@ def test_the_elbow_curve_falls_and_rivals_an_independent_search(spark, small_dir
         assert row.inertia <= 1.05 * best_inertia(points, row.k)
 
 
+@pytest.mark.concurrent
 def test_scaled_clusters_are_converged_and_numbered_from_the_west(spark, small_dir):
     points = points_of(spark, small_dir)
     scaled = (points - points.min()) / (points.max() - points.min())
@@ -68,6 +71,7 @@ def test_scaled_clusters_are_converged_and_numbered_from_the_west(spark, small_d
     assert labelled.sq_distance.sum() <= 1.02 * best_inertia(scaled.to_numpy(), 3)
 
 
+@pytest.mark.concurrent
 def test_no_more_clusters_than_different_points_even_beside_an_extreme_outlier(spark):
     records = [(0, 0, 300, 1)] * 50 + [(0, 0, 300, 1.1), (0, 0, 300.1, 1), (0, 0, 300, 1e6), (0, 0, None, 1)]
     fits = kmeans.fit_kmeans(local_table(spark, records, POINT_SCHEMA), FEATURES, kmeans.ELBOW_COUNTS)
@@ -76,17 +80,20 @@ def test_no_more_clusters_than_different_points_even_beside_an_extreme_outlier(s
     assert kmeans.fit_up_to(local_table(spark, records[:50], POINT_SCHEMA), FEATURES).sizes == {0: 50}
 
 
+@pytest.mark.concurrent
 def test_a_fit_does_not_depend_on_partitioning(spark, small_dir):
     points = inputs.points(spark, small_dir)
     first, second = (kmeans.fit_kmeans(table, FEATURES, [5])[5] for table in (points, points.repartition(7)))
     assert first.sizes == second.sizes and first.inertias == pytest.approx(second.inertias)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", ["fit_kmeans", "elbow_curve", "fit_kmeans_scaled"])
 def test_no_points_give_no_clusters(spark, hollow_dir, name):
     assert QUERIES[name](spark, hollow_dir).isEmpty()
 
 
+@pytest.mark.concurrent
 def test_centres_without_points_stay(spark, hollow_dir):
     refined = QUERIES["refine_zone_centres"](spark, hollow_dir).collect()
     assert {row.zone_id: list(row[1:5]) for row in refined} == inputs.given_zones(spark, hollow_dir).centres
@@ -98,9 +105,10 @@ def test_many_centres_are_searched_like_few(spark, awkward_dir, monkeypatch):
     assert_matches_sql(QUERIES["assign_zones"](spark, awkward_dir), "assign_zones", awkward_dir)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_silhouette_of_the_given_zones(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.concurrent
+@pytest.mark.parametrize("folder", ["small", "awkward"])
+def test_silhouette_of_the_given_zones(spark, folders, folder):
+    data_dir = folders[folder]
     points = points_of(spark, data_dir).to_numpy()
     labels = sq_distances(points, np.array(list(inputs.given_zones(spark, data_dir).centres.values()))).argmin(axis=1)
     expected = (len(points), len(set(labels)), exact_silhouette(points, labels))
@@ -112,6 +120,7 @@ def silhouette_of(spark, points, labels):
     return silhouette(local_table(spark, records, f"zone_id bigint, {POINT_SCHEMA}"), FEATURES).score
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("shape", ["ball", "line", "heavy tails", "far outlier", "a third alike"])
 def test_silhouette_stays_close_on_hard_shapes(spark, shape):
     random = np.random.default_rng(5)
@@ -126,6 +135,7 @@ def test_silhouette_stays_close_on_hard_shapes(spark, shape):
     assert silhouette_of(spark, points, labels) == pytest.approx(exact_silhouette(points, labels), abs=0.01)
 
 
+@pytest.mark.concurrent
 def test_silhouette_of_lone_and_coinciding_points_and_of_a_single_zone(spark):
     line = [(x, 0, 0, 0) for x in (0, 2, 10, 12, 30)]
     assert silhouette_of(spark, line, [0, 0, 1, 1, 2]) == pytest.approx(0.638384, abs=1e-6)
