@@ -29,7 +29,7 @@ def on_earth() -> Column:
     return within((-90.0, 90.0), (-180.0, 180.0))
 
 
-def grid_cell(cells_per_degree: float) -> list[Column]:
+def grid_cell(cells_per_degree: float | Column) -> list[Column]:
     """``cell_lat`` and ``cell_lon``: the south-west corner of the position's cell, counted in cells."""
     return [
         F.floor(F.col(axis) * cells_per_degree).alias(name)

@@ -12,41 +12,32 @@ from emberline.schema import RISK, RISK_LEVELS
 
 BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 
-# The grid is made coarser until an average box covers no more than this many cells.
-CELLS_PER_AREA = 256
-
-
-def _cover(boxes: DataFrame, cells_per_degree: float) -> DataFrame:
-    """Each box with the first and the last grid row and column that it reaches."""
-    edges = zip(BOUNDS, ("south", "north", "west", "east"))
-    return boxes.selectExpr("*", *(f"floor({bound} * {cells_per_degree}D) AS {edge}" for bound, edge in edges))
-
-
-def _fitting_grid(boxes: DataFrame) -> float:
-    cells_per_degree = 2.0
-    covered = "coalesce(avg((1D + north - south) * (1D + east - west)), 0)"
-    while _cover(boxes, cells_per_degree).selectExpr(covered).first()[0] > CELLS_PER_AREA:
-        cells_per_degree /= 4
-    return cells_per_degree
+# A box is listed on the finest grid on which it is under GRID_STEP cells across. The finest has cells of
+# half a degree, and each further one is GRID_STEP times coarser.
+FINEST_CELLS_PER_DEGREE = 2
+GRID_STEP = 16
 
 
 def match_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     """One row, with ``area_id`` added, for each point and each area that contains it, edges included.
 
-    Testing every point against every box would be a nested loop. Instead the boxes are listed under the
-    grid cells they cover, and a point meets only the boxes of its own cell in an equi-join. Boxes with a
-    missing or reversed bound contain nothing. ``points`` may be a stream.
+    Testing every point against every box would be a nested loop. Instead each box is listed under the few
+    cells that it covers on a grid that suits its size, and a point meets only the boxes of its own cell on
+    each grid, in an equi-join. Boxes with a missing or reversed bound contain nothing. ``points`` may be
+    a stream.
     """
-    boxes = areas.where("lat_min <= lat_max AND lon_min <= lon_max").select("area_id", *BOUNDS)
-    cells_per_degree = _fitting_grid(boxes)
+    cells_across = f"greatest(lat_max - lat_min, lon_max - lon_min, 1) * {FINEST_CELLS_PER_DEGREE}"
+    grid = f"{FINEST_CELLS_PER_DEGREE} / pow({GRID_STEP}, floor(log({GRID_STEP}, {cells_across}))) AS grid"
+    boxes = areas.where("lat_min <= lat_max AND lon_min <= lon_max").selectExpr("area_id", *BOUNDS, grid)
     listing = (
-        _cover(boxes, cells_per_degree)
-        .selectExpr("*", "explode(sequence(south, north)) AS cell_lat")
-        .selectExpr("area_id", *BOUNDS, "cell_lat", "explode(sequence(west, east)) AS cell_lon")
+        boxes.selectExpr("*", "explode(sequence(floor(lat_min * grid), floor(lat_max * grid))) AS cell_lat")
+        .selectExpr("*", "explode(sequence(floor(lon_min * grid), floor(lon_max * grid))) AS cell_lon")
     )
-    nearby = lookup_join(points.select("*", *grid_cell(cells_per_degree)), listing, CELL)
+    (grids,) = boxes.agg(F.collect_set("grid")).first()
+    on_every_grid = points.withColumn("grid", F.explode(F.lit(sorted(grids)).cast("array<double>")))
+    nearby = lookup_join(on_every_grid.select("*", *grid_cell(F.col("grid"))), listing, ["grid", *CELL])
     inside = nearby.where("latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max")
-    return inside.drop(*CELL, *BOUNDS)
+    return inside.drop("grid", *CELL, *BOUNDS)
 
 
 def area_month_risk(df: DataFrame, areas: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each column that has any, once repeats are removed."""
-    return cleaning.null_profile(inputs.detections(spark, data_dir, *DETECTION_COLUMNS))
+    # Only whether a value is there matters, so the values themselves stay out of the shuffle.
+    outlines = [f"nvl2({name}, true, NULL) AS {name}" for name in DETECTION_COLUMNS]
+    listed = read_table(spark, data_dir, "detections").selectExpr(ID, *outlines)
+    return cleaning.null_profile(cleaning.deduplicate(listed))
 
 
 def preparation_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

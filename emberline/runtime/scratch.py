@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.runtime.session import default_settings
 from emberline.sources.files import remove_at_exit
 
 
@@ -53,7 +54,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
-    df.persist()
+    # Without this a cache keeps every shuffle partition, however little each holds.
+    with default_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

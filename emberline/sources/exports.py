@@ -156,3 +156,10 @@ def parse_exports(lines: DataFrame, kinds: Mapping[str, str] = STANDARD_KINDS) -
     records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *cells).toDF(*LINE_KEY, *kinds)
     rejected = parsed.where(is_rejected).select(*LINE_KEY, F.col("status").alias("reason"), "line_text")
     return records, rejected
+
+
+def read_detections(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The readable records of CSV files as one table, with every column that any of them has."""
+    lines = read_lines(spark, paths)
+    records, _ = parse_exports(lines, discover_kinds(lines))
+    return records.drop(*LINE_KEY)

@@ -1,8 +1,6 @@
 """What all streaming jobs have in common: a stream, a way to store each batch, and the stored result."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.runtime.scratch import cached
+from emberline.runtime.session import default_settings
 from emberline.sources.updatable import KeyedTable
 
 STATE_SETTINGS = {
@@ -20,20 +19,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_STARTING = threading.Lock()
 
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a state store per operator, so one machine gets no more than its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS
 
 
 @dataclass(frozen=True)
@@ -53,7 +45,8 @@ class LiveTable:
         """Start, or resume from the folder's checkpoint. The keywords are those of Spark's ``trigger``."""
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _STARTING, _state_settings(self.changes.sparkSession):
+        spark = self.changes.sparkSession
+        with default_settings(spark, _stream_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -116,6 +116,7 @@ def build():
     areas = [
         (1, "all", -90, 90, -180, 180), (2, "edge", -9, -8.5, -54, -53.5), (3, "edge", -9, -8.5, -54, -53.5),
         (4, None, 0, 0, 0, 0), (5, "reversed", 6, -35, -75, -28), (6, "open", None, 6, -75, -28),
+        (7, "mistyped", -9, 1e12, -1e15, -54),
     ]
     return {
         "detections": _with_repeats(archive, dice),

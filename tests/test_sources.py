@@ -30,6 +30,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, tiny_bl
     assert rows(lines.where("file_id LIKE '%.gz'").drop("file_id")) == [(1, "a"), (2, "b")]
 
 
+def test_files_are_read_into_one_typed_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("frp,op. note,type\n1.5,seen,NA\nx,,2\n")
+    (tmp_path / "b.csv").write_text("frp\n3\n")
+    table = exports.read_detections(spark, str(tmp_path))
+    assert table.dtypes == [("frp", "double"), ("op. note", "string"), ("type", "double")]
+    assert rows(table) == [(1.5, "seen", None), (3.0, None, None), (None, None, 2.0)]
+
+
 def test_each_file_is_read_by_its_own_header(spark):
     # Made-up files; the last two lines of the first are broken on purpose.
     files = {1: ["frp,acq_date", "1,2024-01-01", "2", '"3', "4,x,y"], 2: ["date,other,frp", '"a ""b""",c, 5e0 ']}
