@@ -18,7 +18,7 @@ from emberline.models.zones import Zones
 from emberline.plans.catalog import QUERIES
 from emberline.runtime.session import build_session
 from emberline.sources.tables import write_table
-from emberline.streaming import activity, deliveries, detections, zones
+from emberline.streaming import activity, centres, deliveries, detections, zones
 from emberline.streaming.feed import read_feed
 
 Options = argparse.Namespace
@@ -33,7 +33,7 @@ STREAMS = {
     "areas": (activity.area_activity, "areas"),
     "episodes": (activity.cell_episodes, None),
     "zone-totals": (zones.zone_totals, "centres"),
-    "adapt-centres": (zones.adaptive_centres, "centres"),
+    "adapt-centres": (centres.adaptive_centres, "centres"),
 }
 STREAM_INPUTS = {
     "trained": RunFolder,

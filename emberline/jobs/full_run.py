@@ -31,7 +31,7 @@ def run_stages(run: RunFolder, prepare: Callable[[RunFolder], DataFrame], resume
             log.info("%s: already finished", name)
         else:
             stage(run)
-    log.info("total run time: %.1f s", time.monotonic() - started)
+    run.report("run", total_seconds=round(time.monotonic() - started, 1), stage_seconds=run.finished_stages())
     return run.read("evaluate", "insight")
 
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from emberline.jobs.run_folder import RunFolder
 from emberline.models.forest import ForestSettings, RiskForest, classifier_input
@@ -12,7 +14,7 @@ from emberline.models.seeding import KMeansSettings
 from emberline.models.silhouette import silhouette
 from emberline.models.validation import fit_and_test, outcomes
 from emberline.models.zones import zone_map_points, zone_points
-from emberline.operators.metrics import METRICS, classification_report, confusion_matrix, weighted_metrics
+from emberline.operators.metrics import classification_report, confusion_matrix, weighted_metrics
 from emberline.runtime.frames import local_table, present
 from emberline.runtime.parallel import side_by_side
 from emberline.schema import FOREST_FEATURES, ZONE_FEATURES
@@ -45,7 +47,7 @@ def train_zones(
     return fits
 
 
-def _forest_figures(run: RunFolder, rows: DataFrame, settings: ForestSettings) -> tuple:
+def _forest_figures(run: RunFolder, rows: DataFrame, settings: ForestSettings) -> dict[str, Any]:
     forest, predictions = train_forest(run, rows, settings)
     scored = outcomes(predictions)
     tables = run.publish("train", {
@@ -54,10 +56,15 @@ def _forest_figures(run: RunFolder, rows: DataFrame, settings: ForestSettings) -
         "classification_report": partial(classification_report, scored),
         "feature_importance": partial(forest.importances, run.spark),
     })
-    return sum(forest.class_sizes.values()), *tables["forest_metrics"].select("n", *METRICS).first()
+    return {
+        "forest_features": forest.features,
+        "classes": forest.classes,
+        "n_train": sum(forest.class_sizes.values()),
+        **tables["forest_metrics"].withColumnRenamed("n", "n_test").first().asDict(),
+    }
 
 
-def _zone_figures(run: RunFolder, prepared: DataFrame, settings: KMeansSettings) -> tuple:
+def _zone_figures(run: RunFolder, prepared: DataFrame, settings: KMeansSettings) -> dict[str, Any]:
     fits = train_zones(run, prepared, ELBOW_COUNTS, settings)
     chosen = fits[ZONE_COUNT]
     assigned = chosen.zones.assign(zone_points(prepared))
@@ -65,7 +72,13 @@ def _zone_figures(run: RunFolder, prepared: DataFrame, settings: KMeansSettings)
     if {"latitude", "longitude"} <= set(assigned.columns):
         tables["zone_map_points"] = partial(zone_map_points, assigned, chosen.zones.names)
     run.publish("train", tables)
-    return ZONE_COUNT, chosen.n_points, chosen.inertia, silhouette(assigned, chosen.zones.features).score
+    return {
+        "cluster_features": chosen.zones.features,
+        "k": ZONE_COUNT,
+        "n_points": chosen.n_points,
+        "inertia": chosen.inertia,
+        "silhouette": silhouette(assigned, chosen.zones.features).score,
+    }
 
 
 def train(
@@ -81,4 +94,7 @@ def train(
         forest_figures, zone_figures = side_by_side(
             run.spark, [partial(_forest_figures, run, rows, forest), partial(_zone_figures, run, prepared, kmeans)]
         )
-        return run.write("train", "summary", local_table(run.spark, [forest_figures + zone_figures], SUMMARY_SCHEMA))
+        figures, schema = forest_figures | zone_figures, StructType.fromDDL(SUMMARY_SCHEMA)
+        run.report("train", **figures)
+        summary = local_table(run.spark, [[figures[name] for name in schema.names]], schema)
+        return run.write("train", "summary", summary)

@@ -108,25 +108,34 @@ def _totals(blocks: DataFrame, tasks: int, models: Sequence[np.ndarray]) -> list
     return np.split(totals, np.cumsum([len(centres) for centres in models[:-1]], dtype=int))
 
 
+def _measured(start: Zones, centres: np.ndarray, totals: np.ndarray, iterations: int) -> Clustering:
+    ids = list(start.centres)
+    return Clustering(
+        zones=Zones(start.features, dict(zip(ids, centres.tolist()))),
+        sizes=dict(zip(ids, map(int, totals[:, 0]))),
+        inertias=dict(zip(ids, totals[:, 1].tolist())),
+        iterations=iterations,
+    )
+
+
 def _converge(
     points: DataFrame, size: int, variance: float, starts: Sequence[Zones], settings: KMeansSettings
 ) -> list[Clustering]:
-    """Iterate every start until it settles. A last pass measures each model at its final centres."""
+    """Iterate every start until it settles. One more pass then measures it at its final centres."""
     moving = {index: np.array(list(start.centres.values()), dtype=float) for index, start in enumerate(starts)}
-    settled, results = set(), {}
+    settled, results, iterations = set(), {}, 0
     packed = points.coalesce(math.ceil(size / MIN_POINTS_PER_TASK) or 1).mapInArrow(_pack, "block binary")
     with cached(packed) as blocks:
         tasks = blocks.rdd.getNumPartitions()
-        for iteration in itertools.takewhile(lambda _: moving, itertools.count()):
+        while moving:
             for index, totals in zip(list(moving), _totals(blocks, tasks, list(moving.values()))):
-                if index in settled or iteration == settings.max_iterations:
-                    per_zone = (moving.pop(index), totals[:, 0].astype(int), totals[:, 1])
-                    centres, sizes, inertias = (dict(zip(starts[index].centres, v.tolist())) for v in per_zone)
-                    results[index] = Clustering(Zones(points.columns, centres), sizes, inertias, iteration)
-                    continue
-                moving[index], moves = move_centres(moving[index], totals)
-                if moves <= settings.tolerance * variance:
-                    settled.add(index)
+                if index in settled or iterations == settings.max_iterations:
+                    results[index] = _measured(starts[index], moving.pop(index), totals, iterations)
+                else:
+                    moving[index], moves = move_centres(moving[index], totals)
+                    if moves <= settings.tolerance * variance:
+                        settled.add(index)
+            iterations += 1
     return [results[index] for index in range(len(starts))]
 
 

@@ -12,6 +12,7 @@ from emberline.operators.cleaning import select_present
 from emberline.operators.ordering import running_totals
 from emberline.operators.quantiles import RankSearch
 from emberline.runtime.frames import translate
+from emberline.runtime.scratch import checkpoint
 from emberline.schema import ID, SEED
 
 TEST_SHARE = 0.2
@@ -36,7 +37,7 @@ def sample_capped(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     candidates = df.distinct()
     share = Fraction(2 * size + 64, max(df.count(), 1))
     while share < 1:
-        likely = df.where(ticket < int(share * 2**64) - 2**63).distinct()
+        likely = checkpoint(df.where(ticket < int(share * 2**64) - 2**63).distinct())
         if likely.count() >= size:
             candidates = likely
             break

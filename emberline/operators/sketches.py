@@ -20,6 +20,13 @@ DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch that tracks m items miscounts any of them by less than 3.5 n / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
+MIN_SKETCH_TASKS = 2000
+
+
+def _in_few_parts(df: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number follows the cluster's size, not the table's."""
+    return df.coalesce(max(MIN_SKETCH_TASKS, 2 * df.sparkSession.sparkContext.defaultParallelism))
+
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str] = SCALED_COLUMNS, percents: Sequence[int] = (25, 33, 50, 66, 75, 97)
@@ -35,7 +42,8 @@ def approx_quantiles(
         for name in columns
     ]
     return (
-        df.agg(F.array(*sketches).alias("sketches"))
+        _in_few_parts(df)
+        .agg(F.array(*sketches).alias("sketches"))
         .selectExpr("inline(sketches)")
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
         .selectExpr("column_name", "percent", "n", "get(found, index) AS value")
@@ -44,7 +52,7 @@ def approx_quantiles(
 
 def approx_power_cuts(df: DataFrame) -> Cuts:
     """Estimates of the fire power at which medium and high risk begin."""
-    (found,) = df.agg(F.percentile_approx("frp", list(POWER_CUT_SHARES), QUANTILE_ACCURACY)).first()
+    (found,) = _in_few_parts(df).agg(F.percentile_approx("frp", list(POWER_CUT_SHARES), QUANTILE_ACCURACY)).first()
     medium, high = found or (None, None)
     return medium, high
 
@@ -52,7 +60,7 @@ def approx_power_cuts(df: DataFrame) -> Cuts:
 def approx_period_profile(df: DataFrame, cells_per_degree: int = 64) -> DataFrame:
     """Per month, per year and for 'all': row counts, estimated burning cells and 97th percentile of power."""
     rows = placed_and_dated(df).select("ano", "mes", "frp", F.xxhash64(*grid_cell(cells_per_degree)).alias("cell"))
-    periods = rows.rollup("ano", "mes").agg(
+    periods = _in_few_parts(rows).rollup("ano", "mes").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(frp) AS n"),
         F.hll_sketch_estimate(F.hll_sketch_agg("cell", DISTINCT_SKETCH_BITS)).alias("n_cells"),
@@ -71,7 +79,8 @@ def approx_hot_cells(df: DataFrame, cells_per_degree: int = 16, share: float = 0
     tracked, most = round(4 * FREQUENT_ITEMS_ERROR / share), round(2 / share)
     cells = df.where(has_position()).select(F.concat_ws(" ", *grid_cell(cells_per_degree)).alias("cell"))
     return (
-        cells.selectExpr(f"approx_top_k(cell, {most}, {tracked}) AS busiest", "count(*) AS n_total")
+        _in_few_parts(cells)
+        .selectExpr(f"approx_top_k(cell, {most}, {tracked}) AS busiest", "count(*) AS n_total")
         .selectExpr("inline(busiest) AS (cell, n_estimate)", "n_total")
         .where(F.col("n_estimate") >= F.col("n_total") * (0.75 * share))
         .selectExpr(

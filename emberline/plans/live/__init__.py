@@ -8,7 +8,7 @@ from emberline.plans import inputs
 from emberline.runtime.scratch import scratch_folder
 from emberline.schema import ID
 from emberline.sources.tables import read_table, table_path
-from emberline.streaming import activity, deliveries, detections, zones
+from emberline.streaming import activity, centres, deliveries, detections, zones
 from emberline.streaming.feed import DELIVERY, read_feed
 
 
@@ -63,4 +63,4 @@ def stream_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_adapt_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-set centres after following the feed, with recent deliveries weighing most."""
     start = inputs.given_zones(spark, data_dir)
-    return zones.adaptive_centres(*_feed_and_folder(spark, data_dir), start).catch_up()
+    return centres.adaptive_centres(*_feed_and_folder(spark, data_dir), start).catch_up()

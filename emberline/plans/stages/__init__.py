@@ -11,8 +11,6 @@ from emberline.jobs.full_run import run_stages
 from emberline.jobs.prepare import prepare_exports, prepare_table
 from emberline.jobs.train import train
 from emberline.plans import inputs
-from emberline.runtime.frames import present
-from emberline.schema import FOREST_FEATURES, ZONE_FEATURES
 from emberline.sources.tables import read_as_stored, read_table
 
 
@@ -63,16 +61,12 @@ def run_all_without_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the sensor without brightness, and how each stage adapted to its columns."""
     run = inputs.new_run(spark)
     insight = run_stages(run, partial(prepare_table, raw=read_as_stored(spark, data_dir, "power_detections")))
-    prepared = run.read_prepared()
-    lists = {
-        "skipped": run.read_report("explore")["skipped"],
-        "forest_features": present(prepared, FOREST_FEATURES),
-        "cluster_features": present(prepared, ZONE_FEATURES),
-    }
+    reported = run.read_report("explore") | run.read_report("train")
+    lists = ("skipped", "forest_features", "cluster_features")
     top_feature = run.read("train", "feature_importance").agg(F.max_by("feature", "position"))
     return insight.select(
         "total", "peak_month", "peak_season", "pct_high",
-        *(F.lit(names).cast("array<string>").alias(title) for title, names in lists.items()),
+        *(F.lit(reported[name]).cast("array<string>").alias(name) for name in lists),
         run.read("evaluate", "forest_metrics").select("n").scalar().alias("n_test"),
         "accuracy",
         top_feature.scalar().alias("top_feature"),

@@ -4,6 +4,7 @@ Lineage is only ever cut into the shared folder named by ``spark.checkpoint.dir`
 their lineage, so Spark recomputes whatever a lost executor held.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.runtime.session import default_settings
 from emberline.sources.files import remove_at_exit
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -30,8 +33,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path inside the shared folder. It is logged, so that what is stored there can be found."""
+    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", path)
+    return path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

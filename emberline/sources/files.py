@@ -56,7 +56,8 @@ def read_document(spark: SparkSession, path: str) -> Any:
         return None
     stream = filesystem.open(location)
     try:
-        content = bytes(stream.readAllBytes())
+        return json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return None
     finally:
         stream.close()
-    return json.loads(content) if content else None

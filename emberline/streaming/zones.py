@@ -1,18 +1,16 @@
-"""Jobs on intensity zones: their live totals, and centres that follow the feed."""
+"""Live totals per intensity zone."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.risk import is_high_risk
 from emberline.models.zones import Zones
-from emberline.operators.cleaning import complete_cases
 from emberline.operators.versions import VERSION, latest_deliveries
-from emberline.runtime.frames import collect_small, local_table
+from emberline.runtime.frames import local_table
 from emberline.schema import ID
 from emberline.sources.files import exists
 from emberline.sources.tables import write_table
-from emberline.sources.updatable import BatchTable, KeyedTable, id_blocks
-from emberline.streaming.feed import distinct_deliveries
+from emberline.sources.updatable import KeyedTable, id_blocks
 from emberline.streaming.live_table import LiveTable
 
 
@@ -54,61 +52,3 @@ def zone_totals(feed: DataFrame, folder: str, zones: Zones, partitioning: str =
         return spark.read.parquet(totals_path) if is_stored else _totals(blocks.read(), zones)
 
     return LiveTable(folder, changes, store, read)
-
-
-def _absorb(state: list[Row], points: DataFrame, features: list[str], now: float) -> list[Row]:
-    """One k-means step in which every weight halves per unit of ``time``, up to ``now``."""
-    zones = Zones(features, {zone.zone_id: zone.centre for zone in state})
-    weight = F.pow(0.5, now - F.col("time"))
-    pulls = zones.assign(points).groupBy("zone_id").agg(
-        F.count("*").alias("n"),
-        F.sum(weight).alias("weight"),
-        F.array(*(F.sum(weight * F.col(name)) for name in features)).alias("sums"),
-    )
-    by_zone = {pull.zone_id: pull for pull in pulls.collect()}
-    updated = []
-    for zone_id, centre, kept, n, then in state:
-        kept *= 1.0 if then is None else 0.5 ** (now - then)
-        if pull := by_zone.get(zone_id):
-            n += pull.n
-            if pull.weight:
-                centre = [(kept * at + added) / (kept + pull.weight) for at, added in zip(centre, pull.sums)]
-                kept += pull.weight
-        updated.append(Row(zone_id=zone_id, centre=centre, weight=kept, n_deliveries=n, time=now))
-    return updated
-
-
-def adaptive_centres(
-    feed: DataFrame, folder: str, start: Zones, half_life_days: float = 7.0, start_weight: float = 20.0
-) -> LiveTable:
-    """Streaming k-means: each centre is the mean of its deliveries, weighted by how recently they arrived.
-
-    A starting centre counts as ``start_weight`` deliveries, so that one stray reading cannot drag it away.
-    A backlog is absorbed one half-life at a time, as if it had been followed live. The centres after every
-    batch are kept in ``<folder>/history``; the result is the last, with how far each has ``moved``.
-    """
-    spark, features = feed.sparkSession, start.features
-    schema = "zone_id bigint, centre array<double>, weight double, n_deliveries bigint, time double"
-    history = BatchTable(spark, f"{folder}/history", schema)
-    initial = local_table(spark, [(zone, at, start_weight, 0, None) for zone, at in start.centres.items()], schema)
-    days = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at) / 86400"
-    points = distinct_deliveries(complete_cases(feed, features), "received_at", *features)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        state = (history.read(batch_id - 1) if batch_id else initial).collect()
-        steps = collect_small(batch.groupBy(F.floor("time")).agg(F.max("time")), "half-lives in a batch")
-        for step, latest in sorted(steps):
-            now = max([latest, *(zone.time for zone in state if zone.time is not None)])
-            state = _absorb(state, batch.where(F.floor("time") == step), features, now)
-        history.append(local_table(spark, state, schema).coalesce(1), batch_id)
-
-    def read() -> DataFrame:
-        ends = history.read().union(initial).groupBy("zone_id").agg(
-            F.expr("min_by(centre, n_deliveries) AS origin"),
-            F.expr("max_by(struct(centre, weight, n_deliveries), struct(n_deliveries, time)) AS last"),
-        )
-        moved = " + ".join(f"pow(last.centre[{axis}] - origin[{axis}], 2)" for axis in range(len(features)))
-        coordinates = [f"last.centre[{axis}] AS {name}" for axis, name in enumerate(features)]
-        return ends.selectExpr("zone_id", *coordinates, "last.weight", "last.n_deliveries", f"sqrt({moved}) AS moved")
-
-    return LiveTable(folder, points.selectExpr(*features, f"{days} / {half_life_days}D AS time"), store, read)

@@ -13,7 +13,7 @@ from emberline.models.zones import Zones
 from emberline.plans import inputs, sql
 from emberline.plans.catalog import QUERIES
 from emberline.sources.tables import SCHEMAS, read_table
-from emberline.streaming import activity, deliveries, detections, zones
+from emberline.streaming import activity, centres, deliveries, detections, zones
 from emberline.streaming.feed import read_feed, thin_repeats
 from tests.awkward_tables import write_rows
 from tests.support import assert_matches_sql, connect, rows
@@ -108,7 +108,7 @@ def test_centres_follow_the_feed_and_forget_by_half_lives(spark, tmp_path):
         record = {"delivery_id": number, "received_at": datetime(2024, 10, 1) + timedelta(days_later), "frp": frp}
         write_rows(inbox / f"{number}.parquet", SCHEMAS["detection_feed"], [record, record])
         start = Zones(["frp"], {1: [10.0], 2: [1000.0]})
-        return zones.adaptive_centres(read_feed(spark, str(inbox)), str(tmp_path / "out"), start, 7, start_weight=1)
+        return centres.adaptive_centres(read_feed(spark, str(inbox)), str(tmp_path / "out"), start, 7, start_weight=1)
 
     assert rows(deliver(1, 0, 20.0).catch_up()) == [(1, 15.0, 2.0, 1, 5.0), (2, 1000.0, 1.0, 0, 0.0)]
     stop_after_storing(deliver(2, 7, 45.0))
