@@ -53,11 +53,15 @@ def day_period(hour: Column, strict: bool = False) -> Column:
     return label if strict else F.coalesce(label, F.lit(DAY_PERIODS[0]))
 
 
+def is_clock_time(hhmm: Column) -> Column:
+    """Whether the number HHMM is a time that a clock can show."""
+    return hhmm.between(0, 2359) & (hhmm % 100 < 60)
+
+
 def acquisition_time(date_text: Column, hhmm: Column) -> Column:
     """An unparsed date and an HHMM time as one timestamp without zone; null if either is invalid."""
     clock = F.make_dt_interval(hours=hhmm_hour(hhmm), mins=hhmm % 100)
-    valid = hhmm.between(0, 2359) & (hhmm % 100 < 60)
-    return F.when(valid, parse_date(date_text).cast("timestamp_ntz") + clock)
+    return F.when(is_clock_time(hhmm), parse_date(date_text).cast("timestamp_ntz") + clock)
 
 
 def hour_start(moment: Column) -> Column:

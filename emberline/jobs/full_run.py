@@ -26,8 +26,10 @@ def run_stages(run: RunFolder, prepare: Callable[[RunFolder], DataFrame], resume
     only through that folder, so the result is the same as that of an unbroken run.
     """
     started = time.monotonic()
+    if not resume:
+        run.record_progress({})
     for name, stage in {"prepare": prepare, **LATER_STAGES}.items():
-        if resume and name in run.finished_stages():
+        if name in run.finished_stages():
             log.info("%s: already finished", name)
         else:
             stage(run)

@@ -26,6 +26,8 @@ def _with_ids(rows: DataFrame) -> DataFrame:
 
 
 def _prepare(run: RunFolder, raw: DataFrame, **source_facts: int) -> DataFrame:
+    if not raw.columns:
+        raise ValueError("The input has no columns.")
     with cached(_with_ids(deduplicate(nan_to_null(raw)))) as rows:
         preparation = Preparation.fit(rows)
         prepared, _, rows_read, rows_written = side_by_side(run.spark, [
@@ -66,5 +68,4 @@ def prepare_exports(run: RunFolder, lines: DataFrame, all_columns: bool = False)
         records, rejected = parse_exports(lines, discover_kinds(lines) if all_columns else STANDARD_KINDS)
         lines_rejected = run.write("prepare", "rejected_lines", rejected).count()
         prepared = _prepare(run, records.drop(*LINE_KEY), lines_rejected=lines_rejected)
-        handed_over = prepared if ID in records.columns else prepared.drop(ID)
-        return write_csv(handed_over, run.path("prepare", "detections_csv"))
+        return write_csv(prepared.drop(ID), run.path("prepare", "detections_csv"))

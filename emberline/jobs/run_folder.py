@@ -69,14 +69,17 @@ class RunFolder:
         """The stages whose results are complete and current, with the seconds that each took."""
         return read_document(self.spark, self.path("progress.json")) or {}
 
+    def record_progress(self, finished: Mapping[str, float]) -> None:
+        write_document(self.spark, self.path("progress.json"), finished)
+
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Mark a stage, and those that build on it, as outdated; mark it finished if the block succeeds."""
         outdated = {name, *STAGES[name]}
         finished = {stage: took for stage, took in self.finished_stages().items() if stage not in outdated}
-        write_document(self.spark, self.path("progress.json"), finished)
+        self.record_progress(finished)
         started = time.monotonic()
         yield
         finished[name] = round(time.monotonic() - started, 1)
-        write_document(self.spark, self.path("progress.json"), finished)
+        self.record_progress(finished)
         log.info("%s: finished in %s s", name, finished[name])

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +78,9 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})")).alias("_features")
 
 
-def _grow_grove(rows: DataFrame, trees: int, n_features: int, seed: int, settings: ForestSettings):
+def _grow_grove(
+    rows: DataFrame, trees: int, n_features: int, seed: int, settings: ForestSettings
+) -> RandomForestClassificationModel:
     estimator = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", rawPredictionCol="_raw", probabilityCol="", predictionCol="",
         numTrees=trees, maxDepth=settings.depth, maxBins=settings.bins, seed=seed,
@@ -85,6 +88,7 @@ def _grow_grove(rows: DataFrame, trees: int, n_features: int, seed: int, setting
         minInstancesPerNode=math.ceil(settings.min_rows_to_split / 2),
         # MLlib gives up on a node if the features drawn for it are constant, so it never draws just one.
         featureSubsetStrategy=str(max(math.isqrt(n_features), 2)),
+        # Remembering each row's node halves the time. The lineage is only as long as the trees are deep.
         cacheNodeIds=True, checkpointInterval=-1,
     )
     with cached(rows):
@@ -141,31 +145,27 @@ class RiskForest:
 
         A tie goes to the first class. A row with a null feature is not scorable and gets nulls.
         """
-        scorable = " AND ".join(f"{name} IS NOT NULL" for name in self.features) if self.groves else "false"
-        voted = df.select("*", _vector(self.features))
-        for index, grove in enumerate(self.groves):
-            voted = grove.transform(voted).withColumn(f"_votes{index}", vector_to_array("_raw")).drop("_raw")
-        ballots = [f"_votes{index}" for index in range(len(self.groves))]
-        trees = sum(grove.getNumTrees for grove in self.groves)
-        shares = [
-            F.expr(f"({' + '.join(f'{ballot}[{code}]' for ballot in ballots)}) / {trees}")
-            for code in range(len(self.classes))
-        ]
-        names = F.lit(self.classes).cast("array<string>")
-        winner = F.get(names, F.expr("int(array_position(_shares, array_max(_shares))) - 1"))
-        return (
-            voted.withColumn("scorable", F.expr(scorable))
-            .withColumn("_shares", F.when(F.col("scorable"), F.array(*shares).cast("array<double>")))
-            .withColumns({"probabilities": F.map_from_arrays(names, "_shares"), "prediction": winner})
-            .drop("_features", "_shares", *ballots)
-        )
+        voted = df.select("*", _vector(self.features), F.array_repeat(F.lit(0.0), len(self.classes)).alias("_votes"))
+        for grove in self.groves:
+            votes = F.zip_with("_votes", vector_to_array("_raw"), lambda so_far, more: so_far + more)
+            voted = grove.transform(voted).withColumn("_votes", votes).drop("_raw")
+
+        scorable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.features) if self.groves else "false")
+        classes = F.lit(self.classes).cast("array<string>")
+        shares = F.transform("_votes", lambda votes: votes / self.settings.trees)
+        winner = F.get(classes, F.expr("int(array_position(_votes, array_max(_votes))) - 1"))
+        return voted.withColumns({
+            "scorable": scorable,
+            "probabilities": F.when(scorable, F.map_from_arrays(classes, shares)),
+            "prediction": F.when(scorable, winner),
+        }).drop("_features", "_votes")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, ranked from least to most important."""
-        gains = [0.0] * len(self.features)
+        gains = np.zeros(len(self.features))
         for grove in self.groves:
-            gains = gains + grove.featureImportances.toArray() * grove.getNumTrees
-        ranked = sorted((float(gain / (sum(gains) or 1)), name) for gain, name in zip(gains, self.features))
+            gains += grove.featureImportances.toArray() * grove.getNumTrees
+        ranked = sorted(zip((gains / (gains.sum() or 1)).tolist(), self.features))
         rows = [(name, share, position) for position, (share, name) in enumerate(ranked, 1)]
         return local_table(spark, rows, "feature string, importance double, position int")
 

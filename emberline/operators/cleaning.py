@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from emberline.functions.arithmetic import percent
+from emberline.functions.calendar import is_clock_time, parse_date
+from emberline.functions.geo import has_position, in_view
 from emberline.operators.frequencies import frequencies
 from emberline.operators.quantiles import exact_quantiles
 from emberline.runtime.frames import present, quoted
@@ -68,6 +71,25 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def invalid_value_profile(df: DataFrame) -> DataFrame:
+    """How many detections have each kind of value that is present but impossible.
+
+    Filling leaves such values alone. They end up under a default label or stretch the learned ranges.
+    """
+    problems = {
+        "bad_date": F.isnotnull("acq_date") & F.isnull(parse_date(F.col("acq_date"))),
+        "bad_time": ~is_clock_time(F.col("acq_time")),
+        "off_the_map": has_position() & ~in_view(),
+        "no_power": F.col("frp") <= 0,
+        "bad_confidence": ~F.col("confidence").between(0, 100),
+    }
+    found = F.map_from_arrays(F.lit(list(problems)), F.array(*map(F.count_if, problems.values())))
+    totals = df.agg(found.alias("found"), F.count("*").alias("total"))
+    return totals.selectExpr("explode(found) AS (problem, n)", "total").select(
+        "problem", "n", percent("n", "total").alias("pct")
+    )
+
+
 def column_kinds(df: DataFrame) -> dict[str, str]:
     """The numeric and the text columns, which are the ones that get filled. The id is neither."""
     return {

@@ -60,6 +60,22 @@ def critical_months(df: DataFrame, cells_per_degree: int = 1, length: int = 3) -
     )
 
 
+def persistent_heat_sources(df: DataFrame, cells_per_degree: int = 16, min_months: int = 9) -> DataFrame:
+    """The small cells that are hot in at least ``min_months`` of the twelve months, years pooled.
+
+    Vegetation burns in its season. A cell that is hot nearly all year is likelier a furnace or a gas flare.
+    """
+    days = placed_and_dated(df).groupBy(*grid_cell(cells_per_degree), "acq_date").agg(F.expr("count(*) AS n"))
+    cells = days.groupBy(*CELL).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("count(*) AS n_days"),
+        F.expr("bit_count(bit_or(shiftleft(1, month(acq_date)))) AS n_months"),
+        F.expr("min(acq_date) AS first_date"),
+        F.expr("max(acq_date) AS last_date"),
+    )
+    return cells.where(F.col("n_months") >= min_months)
+
+
 def priority_cells(df: DataFrame, cells_per_degree: int = 2, top: int = 10) -> DataFrame:
     """Each month's ``top`` cells by high-risk detections, with the same cell's count a month earlier."""
     month = month_start(F.col("acq_date")).alias("month_start")

@@ -19,6 +19,11 @@ def critical_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.critical_months(inputs.featured(spark, data_dir, *_POSITION, "acq_date"))
 
 
+def persistent_heat_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that are hot nearly all year, so that industrial sites can be kept out of fire counts and alerts."""
+    return grids.persistent_heat_sources(inputs.featured(spark, data_dir, *_POSITION, "acq_date"))
+
+
 def priority_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten half-degree cells with most high-risk fires, set against the month before."""
     return grids.priority_cells(inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness"))

@@ -28,6 +28,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.null_profile(cleaning.deduplicate(listed))
 
 
+def invalid_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct detections have an impossible date, time, position, power or confidence."""
+    checked = ["acq_date", "acq_time", "latitude", "longitude", "frp", "confidence"]
+    return cleaning.invalid_value_profile(inputs.detections(spark, data_dir, *checked))
+
+
 def preparation_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value and the range that preparation learns for each column of the archive."""
     return parameter_table(spark, cleaning.profile_columns(inputs.detections(spark, data_dir, *DETECTION_COLUMNS)))

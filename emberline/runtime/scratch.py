@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.runtime.session import default_settings
+from emberline.runtime.session import default_settings, is_local
 from emberline.sources.files import remove_at_exit
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="emberline-")
     if context.getCheckpointDir() is None:

@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that a session leaves open, just for the moment in which Spark reads them."""

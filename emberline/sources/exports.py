@@ -5,7 +5,7 @@ lowest-numbered line is its header. Headers are joined to the lines, so a huge f
 tasks as it has blocks and its lines are never gathered in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from emberline.functions.csv_fields import number_value, split_fields, text_valu
 from emberline.operators.joins import lookup_join
 from emberline.runtime.frames import collect_small
 from emberline.runtime.scratch import spill
-from emberline.schema import DATE_SOURCES, DETECTION_TYPES, NUMERIC, RISK_SOURCES, SENSOR_READINGS, TEXT
+from emberline.schema import DATE_SOURCES, DETECTION_TYPES, ID, NUMERIC, RISK_SOURCES, SENSOR_READINGS, TEXT
 
 STANDARD_KINDS = {name: TEXT if kind == "string" else NUMERIC for name, kind in DETECTION_TYPES.items()}
 LINE_KEY = ("file_id", "line_no")
@@ -131,6 +131,17 @@ def _field_index(name: str) -> Column:
     return (F.array_position("column_names", spelling) - 1).cast("int")
 
 
+def _unambiguous(names: Iterable[str]) -> list[str]:
+    """Spark ignores case, so an extra column whose name is already in use gets underscores appended."""
+    taken, result = {*STANDARD_KINDS, *LINE_KEY, ID}, []
+    for name in names:
+        while name not in STANDARD_KINDS and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        result.append(name)
+    return result
+
+
 def parse_exports(lines: DataFrame, kinds: Mapping[str, str] = STANDARD_KINDS) -> tuple[DataFrame, DataFrame]:
     """Parse all files once and return the typed records and the rejected lines.
 
@@ -153,9 +164,9 @@ def parse_exports(lines: DataFrame, kinds: Mapping[str, str] = STANDARD_KINDS) -
         .withColumns(cells)
         .select(*LINE_KEY, "status", F.when(is_rejected, F.col("line_text")).alias("line_text"), *cells)
     )
-    records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *cells).toDF(*LINE_KEY, *kinds)
+    records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *cells)
     rejected = parsed.where(is_rejected).select(*LINE_KEY, F.col("status").alias("reason"), "line_text")
-    return records, rejected
+    return records.toDF(*LINE_KEY, *_unambiguous(kinds)), rejected
 
 
 def read_detections(spark: SparkSession, paths: str | list[str]) -> DataFrame:

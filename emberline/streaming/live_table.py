@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.runtime.scratch import cached
-from emberline.runtime.session import default_settings
+from emberline.runtime.session import default_settings, is_local
 from emberline.sources.updatable import KeyedTable
 
 STATE_SETTINGS = {
@@ -22,9 +22,8 @@ STATE_SETTINGS = {
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Each shuffle partition opens a state store per operator, so one machine gets no more than its cores."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    if is_local(spark):
+        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return STATE_SETTINGS
 
 

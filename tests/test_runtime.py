@@ -5,6 +5,7 @@ import pytest
 from emberline.runtime.frames import collect_small, collect_within
 from emberline.runtime.parallel import side_by_side
 from emberline.runtime.scratch import cached, scratch_folder, shared_root
+from emberline.runtime.session import default_settings
 
 
 def session_like(master, setting):
@@ -36,6 +37,14 @@ def test_only_the_outermost_block_releases_a_cache(spark):
     assert not outer.storageLevel.useMemory
 
 
+def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(chosen)
+    with default_settings(spark, {chosen: "77", open_setting: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == (before, "5")
+    assert (spark.conf.get(chosen), spark.conf.get(open_setting, None)) == (before, None)
+
+
 def test_concurrent_steps_keep_their_order_and_raise_their_errors(spark):
     assert side_by_side(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

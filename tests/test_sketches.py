@@ -8,14 +8,11 @@ from emberline.plans import sql
 from emberline.plans.catalog import QUERIES
 from tests.support import connect
 
+pytestmark = pytest.mark.concurrent
+on_all_folders = pytest.mark.parametrize("folder", ["medium", "awkward", "hollow", "empty"])
 
-@pytest.fixture(params=["medium", "awkward", "hollow", "empty"])
-def data_dir(request, folders):
-    return folders[request.param]
 
-
-@pytest.fixture
-def listed(data_dir):
+def listed_rows(data_dir):
     return connect(data_dir).sql(sql.statement("dated")).df()
 
 
@@ -28,17 +25,20 @@ def assert_near_rank(estimate, column, share, error):
         assert (values <= estimate).sum() >= (share - error) * len(values) - 1
 
 
-def test_quantiles(spark, data_dir, listed):
-    estimates = QUERIES["approx_summary_quantiles"](spark, data_dir).collect()
+@on_all_folders
+def test_quantiles(spark, folders, folder):
+    listed = listed_rows(folders[folder])
+    estimates = QUERIES["approx_summary_quantiles"](spark, folders[folder]).collect()
     assert len({row[:2] for row in estimates}) == 36
     for name, percent, n, value in estimates:
         assert n == listed[name].count()
         assert_near_rank(value, listed[name], percent / 100, 0.0005)
 
 
-def test_risk_follows_the_estimated_cuts(spark, data_dir):
-    powers = connect(data_dir).sql("SELECT DISTINCT * FROM power_detections").df()
-    labelled = QUERIES["approx_risk_by_quantile"](spark, data_dir).collect()
+@on_all_folders
+def test_risk_follows_the_estimated_cuts(spark, folders, folder):
+    powers = connect(folders[folder]).sql("SELECT DISTINCT * FROM power_detections").df()
+    labelled = QUERIES["approx_risk_by_quantile"](spark, folders[folder]).collect()
     assert sorted(row.detection_id for row in labelled) == sorted(powers.detection_id)
     for medium, high in {(row.q33, row.q66) for row in labelled}:
         assert_near_rank(medium, powers.frp, 0.33, 0.0005)
@@ -47,10 +47,12 @@ def test_risk_follows_the_estimated_cuts(spark, data_dir):
         assert level == ("Baixo" if frp is None or frp < medium else "Médio" if frp < high else "Alto")
 
 
-def test_period_profile(spark, data_dir, listed):
+@on_all_folders
+def test_period_profile(spark, folders, folder):
+    listed = listed_rows(folders[folder])
     kept = listed.dropna(subset=["latitude", "longitude", "day"])
     periods = {key: group for form in ("%Y-%m", "%Y", "all") for key, group in kept.groupby(kept.day.dt.strftime(form))}
-    profile = QUERIES["approx_period_profile"](spark, data_dir).collect()
+    profile = QUERIES["approx_period_profile"](spark, folders[folder]).collect()
     assert sorted(row.period for row in profile) == sorted(periods)
     for row in profile:
         group = periods[row.period]
@@ -60,9 +62,11 @@ def test_period_profile(spark, data_dir, listed):
         assert_near_rank(row.frp_p97, group.frp, 0.97, 0.004)
 
 
-def test_hot_cells(spark, data_dir, listed):
+@on_all_folders
+def test_hot_cells(spark, folders, folder):
+    listed = listed_rows(folders[folder])
     exact = np.floor(listed[["latitude", "longitude"]].dropna() * 16).value_counts()
-    reported = {row[:2]: row for row in QUERIES["approx_hot_cells"](spark, data_dir).collect()}
+    reported = {row[:2]: row for row in QUERIES["approx_hot_cells"](spark, folders[folder]).collect()}
     required, allowed = (set(exact[exact >= exact.sum() * share].index) for share in (0.001, 0.0005))
     assert required <= set(reported) <= allowed
     for cell, row in reported.items():

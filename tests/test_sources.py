@@ -30,14 +30,16 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, tiny_bl
     assert rows(lines.where("file_id LIKE '%.gz'").drop("file_id")) == [(1, "a"), (2, "b")]
 
 
+@pytest.mark.concurrent
 def test_files_are_read_into_one_typed_table(spark, tmp_path):
     (tmp_path / "a.csv").write_text("frp,op. note,type\n1.5,seen,NA\nx,,2\n")
-    (tmp_path / "b.csv").write_text("frp\n3\n")
+    (tmp_path / "b.csv").write_text("frp,FRP\n3,4\n")
     table = exports.read_detections(spark, str(tmp_path))
-    assert table.dtypes == [("frp", "double"), ("op. note", "string"), ("type", "double")]
-    assert rows(table) == [(1.5, "seen", None), (3.0, None, None), (None, None, 2.0)]
+    assert table.dtypes == [("frp", "double"), ("FRP_", "double"), ("op. note", "string"), ("type", "double")]
+    assert rows(table) == [(3.0, 4.0, None, None), (1.5, None, "seen", None), (None, None, None, 2.0)]
 
 
+@pytest.mark.concurrent
 def test_each_file_is_read_by_its_own_header(spark):
     # Made-up files; the last two lines of the first are broken on purpose.
     files = {1: ["frp,acq_date", "1,2024-01-01", "2", '"3', "4,x,y"], 2: ["date,other,frp", '"a ""b""",c, 5e0 ']}
@@ -49,6 +51,7 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert rows(rejected) == [(1, 3, "bad_quoting", '"3'), (1, 4, "too_many_fields", "4,x,y")]
 
 
+@pytest.mark.concurrent
 def test_all_columns_are_typed_from_their_values_and_count_towards_repeats(spark, tmp_path):
     files = {1: ["frp,version,type", "1,6.1,0", "1,6.1,0", "1,6.1,2", "9,,"], 2: ["frp,version", "5,6.1NRT"]}
     lines = [
@@ -64,6 +67,7 @@ def test_all_columns_are_typed_from_their_values_and_count_towards_repeats(spark
     ]
 
 
+@pytest.mark.concurrent
 def test_loading_files_twice_changes_nothing_but_the_rejected_lines(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "export_lines")
     run = RunFolder(spark, str(tmp_path))
@@ -72,6 +76,7 @@ def test_loading_files_twice_changes_nothing_but_the_rejected_lines(spark, awkwa
     assert run.read_report("prepare")["lines_rejected"] == 2 * n_rejected > 0
 
 
+@pytest.mark.concurrent
 def test_csv_keeps_every_value_and_replaces_earlier_files(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, None]
     texts = [*filter(None, REMARKS), "nul\0inside", "\r", "\n", "trailing\r", " ", None]
@@ -82,6 +87,7 @@ def test_csv_keeps_every_value_and_replaces_earlier_files(spark, tmp_path):
     assert rows(write_csv(table, str(tmp_path / "table"))) == rows(table)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_a_table_is_never_written_over_other_files(spark, tmp_path, write):
     download = tmp_path / "download.csv"

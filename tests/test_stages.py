@@ -1,12 +1,11 @@
 import math
-from functools import partial
 
 import numpy as np
 import pytest
 
-from emberline.jobs import full_run
 from emberline.jobs.evaluate import evaluate
 from emberline.jobs.explore import CHARTS, explore
+from emberline.jobs.full_run import run_from_files
 from emberline.jobs.prepare import prepare_table
 from emberline.jobs.run_folder import RunFolder
 from emberline.jobs.train import train
@@ -103,22 +102,23 @@ def test_without_a_risk_level_neither_model_is_trained(spark, small_dir, tmp_pat
     assert [path.name for path in (tmp_path / "models").iterdir()] == ["preparation"]
 
 
-def test_a_stopped_run_from_files_resumes_to_the_result_of_an_unbroken_one(spark, small_dir, tmp_path, monkeypatch):
+@pytest.mark.concurrent
+def test_a_stopped_run_from_files_resumes_to_the_result_of_an_unbroken_one(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "export_lines").toPandas().sort_values("line_no")
     for file_id, texts in lines.groupby("file_id").line_text:
         (tmp_path / f"{file_id}.csv").write_text("\n".join(texts), encoding="utf-8")
-    run = RunFolder(spark, str(tmp_path / "new" / "folder"))
-    start = partial(full_run.run_from_files, spark, [f"{tmp_path}/*.csv"], run.root, all_columns=False, resume=True)
-
-    def stop(*_, **__):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(full_run.LATER_STAGES, "train", stop)
-        start()
-    assert list(run.finished_stages()) == ["prepare", "explore"]
-    monkeypatch.setattr(full_run, "prepare_files", stop)
-    resumed = start().first()
+    run = RunFolder(spark, str(tmp_path / "out"))
+
+    # A stray file where a chart's table belongs stops the run in its second stage.
+    obstacle = tmp_path / "out" / "explore" / "map_points"
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(FileExistsError):
+        run_from_files(spark, [f"{tmp_path}/*.csv"], run.root, all_columns=False)
+    assert list(run.finished_stages()) == ["prepare"]
+    obstacle.unlink()
+    resumed = run_from_files(spark, [f"{tmp_path}/never-read.csv"], run.root, resume=True).first()
+    assert list(run.read_report("run")["stage_seconds"]) == ["prepare", "explore", "train", "evaluate"]
 
     unbroken = QUERIES["run_all_stages"](spark, small_dir).first().asDict()
     assert_same_rows([[resumed[name] for name in unbroken]], [unbroken.values()])
