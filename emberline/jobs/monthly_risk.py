@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from emberline.functions.calendar import month_start, parse_date
 from emberline.functions.risk import risk_level
-from emberline.operators.cleaning import deduplicate
+from emberline.operators.cleaning import deduplicate, distinct_labels
 from emberline.operators.versions import VERSION, latest_deliveries
 from emberline.runtime.scratch import checkpoint
 from emberline.schema import ID, RISK
@@ -41,7 +41,7 @@ class MonthlyRiskCounts:
 
     def create(self, archive: DataFrame) -> None:
         """Count the archive's distinct, dated detections, forgetting any feeds applied before."""
-        groups = deduplicate(archive.select(ID, _group().alias("group")).select(ID, "group.*"))
+        groups = distinct_labels(archive.select(ID, _group().alias("group")).select(ID, "group.*"))
         counted = groups.where("month_start IS NOT NULL").groupBy(*GROUP).agg(F.count("*").alias("n_before"))
         if self.moves.exists():
             self.moves.create(self.moves.read().limit(0))

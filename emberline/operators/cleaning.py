@@ -50,13 +50,34 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _id_runs(df: DataFrame, id_column: str) -> DataFrame:
+    """Count the rows, ``_listed`` and ``_distinct``, that agree in all but the last six bits of their id.
+
+    Each id sets one bit of a 64-bit word, so copies set the same bit and a run travels as a single row.
+    """
+    key = id_column if id_column in df.columns else "0"
+    others = [quoted(name) for name in df.columns if name != id_column]
+    return df.groupBy(F.expr(f"shiftright({key}, 6) AS _run"), *others).agg(
+        F.expr("count(*) AS _listed"), F.expr(f"bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS _distinct")
+    )
+
+
+def distinct_labels(df: DataFrame, id_column: str = ID) -> DataFrame:
+    """The same rows as :func:`deduplicate`, without their whole-number id.
+
+    Where neighbouring ids tend to share the other values, as with a date or a risk level, this shuffles
+    a small fraction of the rows. Where they do not, it shuffles as many.
+    """
+    rows = _id_runs(df, id_column).withColumn("_row", F.expr("explode(array_repeat(0, _distinct))"))
+    return rows.drop("_run", "_listed", "_distinct", "_row")
+
+
 def duplicate_report(df: DataFrame) -> DataFrame:
     """One row: the rows before and after :func:`deduplicate`, and how many it removes."""
-    copies = df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _copies"))
-    return copies.selectExpr(
-        "coalesce(sum(_copies), 0) AS n_before",
-        "count(*) AS n_after",
-        "coalesce(sum(_copies - 1), 0) AS n_removed",
+    return _id_runs(df, ID).selectExpr(
+        "coalesce(sum(_listed), 0) AS n_before",
+        "coalesce(sum(_distinct), 0) AS n_after",
+        "coalesce(sum(_listed - _distinct), 0) AS n_removed",
     )
 
 

@@ -48,27 +48,27 @@ def frp_upper_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per month of the year, with the peak marked."""
-    return counts.counts_by_month(inputs.featured(spark, data_dir, "acq_date"))
+    return counts.counts_by_month(inputs.labels(spark, data_dir, "acq_date"))
 
 
 def counts_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per southern season, with the peak marked."""
-    return counts.counts_by_season(inputs.featured(spark, data_dir, "acq_date"))
+    return counts.counts_by_season(inputs.labels(spark, data_dir, "acq_date"))
 
 
 def counts_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per risk level, with their shares."""
-    return counts.counts_by_risk(inputs.featured(spark, data_dir, "brightness"))
+    return counts.counts_by_risk(inputs.labels(spark, data_dir, "brightness"))
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per calendar month, with the busiest marked."""
-    return counts.monthly_series(inputs.featured(spark, data_dir, "acq_date"))
+    return counts.monthly_series(inputs.labels(spark, data_dir, "acq_date"))
 
 
 def monthly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which months fires peak, and what share of them is high risk."""
-    return counts.monthly_risk_profile(inputs.featured(spark, data_dir, "acq_date", "brightness"))
+    return counts.monthly_risk_profile(inputs.labels(spark, data_dir, "acq_date", "brightness"))
 
 
 def season_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,4 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections by risk, the quality of the desks' risk calls, and detections by season, in one table."""
     quality = weighted_metrics(inputs.calls(spark, data_dir))
-    return reports.dashboard(inputs.featured(spark, data_dir, "acq_date", "brightness"), quality)
+    return reports.dashboard(inputs.labels(spark, data_dir, "acq_date", "brightness"), quality)

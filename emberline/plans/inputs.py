@@ -1,13 +1,13 @@
 """The views of a data folder that queries start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from emberline.jobs.prepare import prepare_table
 from emberline.jobs.run_folder import RunFolder
 from emberline.models.preparation import Preparation
 from emberline.models.zones import Zones, zone_points
-from emberline.operators.cleaning import deduplicate
-from emberline.operators.features import derive_features, parse_dates
+from emberline.operators.cleaning import deduplicate, distinct_labels
+from emberline.operators.features import calendar_parts, classify_risk, derive_features, parse_dates
 from emberline.runtime.scratch import cached, scratch_folder, spill
 from emberline.schema import FOREST_FEATURES, ID, RISK, SENSOR_READINGS, ZONE_FEATURES
 from emberline.sources.tables import read_as_stored, read_table
@@ -27,18 +27,23 @@ def featured(spark: SparkSession, data_dir: str, *columns: str, strict: bool = F
     return derive_features(deduplicate(parse_dates(listed)), strict=strict)
 
 
+def labels(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Like :func:`featured`, but without id and brightness. That is enough for counting, and far cheaper."""
+    listed = read_table(spark, data_dir, "detections").select(ID, *columns)
+    return calendar_parts(distinct_labels(classify_risk(parse_dates(listed)).drop("brightness")))
+
+
 def forest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, the year, the forest's features and the risk level of the prepared table, and nothing else."""
     with cached(detections(spark, data_dir, *SENSOR_READINGS, "acq_date", "acq_time", "daynight")) as rows:
         return spill(Preparation.fit(rows).transform(rows).select(ID, "ano", *FOREST_FEATURES, RISK))
 
 
-def calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def calls(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """Each triage call once, with the crew's finding as ``actual`` and the desk's call as ``predicted``."""
-    listed = read_table(spark, data_dir, "triage_calls")
-    return deduplicate(
-        listed.selectExpr("call_id", "confirmed_level AS actual", "called_level AS predicted", *columns)
-    )
+    listed = read_table(spark, data_dir, "triage_calls").select("call_id", "confirmed_level", "called_level", *columns)
+    named = listed.withColumnsRenamed({"confirmed_level": "actual", "called_level": "predicted"})
+    return distinct_labels(named, "call_id")
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only whether a value is there matters, so the values themselves stay out of the shuffle.
     outlines = [f"nvl2({name}, true, NULL) AS {name}" for name in DETECTION_COLUMNS]
     listed = read_table(spark, data_dir, "detections").selectExpr(ID, *outlines)
-    return cleaning.null_profile(cleaning.deduplicate(listed))
+    return cleaning.null_profile(cleaning.distinct_labels(listed))
 
 
 def invalid_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

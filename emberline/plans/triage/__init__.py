@@ -28,9 +28,8 @@ def metric_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_caller_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each desk's calls, month by month."""
-    calls = inputs.calls(spark, data_dir, "caller", "called_at")
-    dated = calls.withColumn("month_start", month_start(F.col("called_at")))
-    return metrics.weighted_metrics(dated, by=["caller", "month_start"])
+    calls = inputs.calls(spark, data_dir, "caller", month_start(F.col("called_at")).alias("month_start"))
+    return metrics.weighted_metrics(calls, by=["caller", "month_start"])
 
 
 def high_risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def prepared(df):
     return Preparation.fit(df).transform(df)
 
 
+def test_repeats_are_found_at_both_ends_of_the_id_range_and_without_ids(spark):
+    ids = [-(2**63), -65, -64, -1, -1, 0, 63, 63, 64, 2**63 - 1, 2**63 - 1, *range(128, 192)]
+    table = local_table(spark, [(i, "x" if i else None) for i in ids] + [(63, "y")], "detection_id bigint, s string")
+    assert rows(cleaning.distinct_labels(table)) == rows(cleaning.deduplicate(table).select("s"))
+    assert rows(cleaning.duplicate_report(table)) == [(76, 73, 3)]
+    assert rows(cleaning.duplicate_report(table.select("s"))) == [(76, 3, 73)]
+
+
 def test_the_median_is_interpolated_and_the_smallest_of_the_commonest_texts_wins(spark):
     table = local_table(
         spark, [(1, "Terra"), (2, "Aqua"), (3, "Terra"), (10, "Aqua"), (None, None)], "confidence int, satellite string"
