@@ -1,13 +1,15 @@
 """The risk forest, built on MLlib's distributed random forest.
 
-A tree of limited depth stops improving after some tens of thousands of rows, while its cost keeps growing
-with them. So a large training set is dealt at random into a few shares, and each share grows its part of
-the trees, a grove. Every row is learned from and all trees vote together, at a fraction of the work
-(Breiman 1999, "Pasting small votes"). Each grove is still trained by the whole cluster.
+The trees are grown in a few groups, called groves, that are trained side by side and vote together. A tree of
+limited depth stops improving after some tens of thousands of rows, while its cost keeps growing with them. So
+a large training set is dealt at random into shares, one for each grove. Every row is still learned from, at a
+fraction of the work (Breiman 1999, "Pasting small votes"), and each grove is spread over the whole cluster.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
@@ -28,29 +30,35 @@ from emberline.schema import FOREST_FEATURES, ID, RISK, SEED
 from emberline.sources.files import read_document, write_document
 
 MAX_CLASSES = 100
+MIN_GROVES = 4
 
 # MLlib's random choices follow the partitioning, so that is set by the row count alone, never by the
 # cluster: a few partitions for small inputs, then as many as it takes to keep each one modest.
 FEW_PARTITIONS = 8
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow the forest. With ``max_groves=1`` every tree draws its bootstrap from all rows."""
+    """How to grow the forest. With ``max_shares=1`` every tree draws its bootstrap from all rows."""
 
     trees: int = 100
     depth: int = 12
     min_rows_to_split: int = 10
     bins: int = 128
-    max_groves: int = 10
+    max_shares: int = 10
     seed: int = SEED
 
-    def grove_sizes(self, n_rows: int) -> list[int]:
-        """The trees of each grove. Another grove is added whenever a share could fill a complete tree."""
+    def shares(self, n_rows: int) -> int:
+        """How many shares to deal the rows into: one more whenever a share could fill a complete tree."""
         full_tree = self.min_rows_to_split * 2**self.depth
-        groves = min(math.ceil(n_rows / full_tree), self.max_groves, self.trees)
+        return min(math.ceil(n_rows / full_tree), self.max_shares, self.trees)
+
+    def grove_sizes(self, n_rows: int) -> list[int]:
+        """The number of trees in each grove. While shares are few, each feeds several groves."""
+        shares = self.shares(n_rows)
+        groves = min(shares * math.ceil(MIN_GROVES / shares), self.trees) if shares else 0
         return [len(range(grove, self.trees, groves)) for grove in range(groves)]
 
 
@@ -78,6 +86,25 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})")).alias("_features")
 
 
+def _label(target: str, classes: Sequence[str]) -> Column:
+    """The class's index. Stating the number of classes saves MLlib a pass, and it insists on two."""
+    codes = {name: code for code, name in enumerate(classes)}
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    return translate(F.col(target), codes, "double").alias("_label", metadata=nominal)
+
+
+def _deal(rows: DataFrame, n_rows: int, settings: ForestSettings) -> list[DataFrame]:
+    """Every row in exactly one share, partitioned and ordered the same way on every run."""
+    tasks = max(min(n_rows / MIN_PARTITION_ROWS, FEW_PARTITIONS), n_rows / MAX_PARTITION_ROWS)
+    shares, groves = settings.shares(n_rows), len(settings.grove_sizes(n_rows))
+    return [
+        rows.where(F.pmod(draw("grove", settings.seed), shares) == share)
+        .repartition(math.ceil(tasks / groves), ID)
+        .sortWithinPartitions(ID)
+        for share in range(shares)
+    ]
+
+
 def _grow_grove(
     rows: DataFrame, trees: int, n_features: int, seed: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:
@@ -91,8 +118,7 @@ def _grow_grove(
         # Remembering each row's node halves the time. The lineage is only as long as the trees are deep.
         cacheNodeIds=True, checkpointInterval=-1,
     )
-    with cached(rows):
-        return estimator.fit(rows)
+    return estimator.fit(rows)
 
 
 @dataclass(frozen=True)
@@ -120,24 +146,15 @@ class RiskForest:
         settings: ForestSettings = ForestSettings(),
     ) -> Self:
         """Train on complete rows with unique ids. Their order and partitioning do not affect the result."""
-        with cached(train.select(ID, *features, target)) as rows:
+        with cached(train.select(ID, *features, target)) as rows, ExitStack() as caches:
             sizes = dict(collect_small(rows.groupBy(target).count(), "classes", MAX_CLASSES))
-            codes = {name: float(code) for code, name in enumerate(sorted(sizes))}
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
-            label = translate(F.col(target), codes, "double").alias("_label", metadata=nominal)
-
-            total = sum(sizes.values())
-            partitions = max(min(total / MIN_PARTITION_ROWS, FEW_PARTITIONS), total / MAX_PARTITION_ROWS)
-            grove_sizes = settings.grove_sizes(total)
-            steps = []
-            for grove, trees in enumerate(grove_sizes):
-                share = (
-                    rows.where(F.pmod(draw("grove", settings.seed), len(grove_sizes)) == grove)
-                    .repartition(math.ceil(partitions / len(grove_sizes)), ID)
-                    .sortWithinPartitions(ID)
-                    .select(_vector(features), label)
-                )
-                steps.append(partial(_grow_grove, share, trees, len(features), settings.seed + grove, settings))
+            n_rows = sum(sizes.values())
+            examples = [_vector(features), _label(target, sorted(sizes))]
+            shares = [caches.enter_context(cached(share.select(*examples))) for share in _deal(rows, n_rows, settings)]
+            steps = [
+                partial(_grow_grove, share, trees, len(features), settings.seed + grove, settings)
+                for grove, (trees, share) in enumerate(zip(settings.grove_sizes(n_rows), itertools.cycle(shares)))
+            ]
             return cls(list(features), sizes, settings, side_by_side(train.sparkSession, steps))
 
     def predict(self, df: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ def fit_up_to(df: DataFrame, features: Sequence[str], count: int = ZONE_COUNT) -
 
 
 def elbow_curve(spark: SparkSession, fits: dict[int, Clustering], chosen: int = ZONE_COUNT) -> DataFrame:
-    """The result of :func:`fit_kmeans` as a table, to judge how many zones the data holds."""
+    """The result of :func:`fit_kmeans` as a table, to see how many zones the data holds."""
     rows = [(k, fit.n_points, fit.inertia, list(fit.zones.centres.values()), k == chosen) for k, fit in fits.items()]
     schema = "k int, n_points bigint, inertia double, centres array<array<double>>, is_chosen boolean"
     return local_table(spark, rows, schema)

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.models.forest import ForestSettings, RiskForest
+from emberline.models.forest import ForestSettings, RiskForest, _deal
 from emberline.models.validation import backtest_latest_year
 from emberline.plans import sql
 from emberline.plans.catalog import QUERIES
@@ -13,7 +13,7 @@ from tests.support import connect, rows
 pytestmark = pytest.mark.concurrent
 
 FEATURES = ["signal", "noise", "constant"]
-SHALLOW = ForestSettings(trees=10, depth=5, max_groves=3)
+SHALLOW = ForestSettings(trees=10, depth=5, max_shares=3)
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +34,20 @@ def labelled(data_dir):
 
 
 def test_groves_share_out_all_trees():
-    assert ForestSettings().grove_sizes(1_000) == [100]
-    assert ForestSettings().grove_sizes(100_000) == [34, 33, 33]
+    assert [ForestSettings().shares(n) for n in (0, 1_000, 100_000, 10**12)] == [0, 1, 3, 10]
+    assert ForestSettings(max_shares=1).shares(10**12) == 1
+    assert ForestSettings().grove_sizes(1_000) == [25] * 4
+    assert ForestSettings().grove_sizes(100_000) == [17, 17, 17, 17, 16, 16]
     assert ForestSettings().grove_sizes(10**12) == [10] * 10
-    assert ForestSettings(max_groves=1).grove_sizes(10**12) == [100]
+
+
+def test_every_row_is_dealt_into_exactly_one_share(planted):
+    shares = [rows(share) for share in _deal(planted, 1200, SHALLOW)]
+    assert len(shares) == 3 and sorted(sum(shares, [])) == sorted(rows(planted))
 
 
 def test_groves_vote_together_and_find_the_planted_feature(spark, planted, forest):
-    assert [grove.getNumTrees for grove in forest.groves] == [4, 3, 3]
+    assert [grove.getNumTrees for grove in forest.groves] == [2, 2, 2, 2, 1, 1]
     predictions = forest.predict(planted).toPandas()
     assert (predictions.prediction == predictions.nivel_risco).mean() > 0.98
     assert [sum(shares.values()) for shares in predictions.probabilities] == pytest.approx([1] * 1200)
