@@ -191,7 +191,12 @@ class RiskForest:
         write_document(spark, f"{path}/forest.json", None)
         writers = [grove.write().overwrite() for grove in self.groves]
         side_by_side(spark, [partial(writer.save, f"{path}/grove-{i}") for i, writer in enumerate(writers)])
-        summary = {"features": self.features, "class_sizes": self.class_sizes, "settings": asdict(self.settings)}
+        summary = {
+            "features": self.features,
+            "class_sizes": self.class_sizes,
+            "settings": asdict(self.settings),
+            "groves": len(self.groves),
+        }
         write_document(spark, f"{path}/forest.json", summary)
 
     @classmethod
@@ -200,7 +205,6 @@ class RiskForest:
         saved = read_document(spark, f"{path}/forest.json")
         if saved is None:
             raise FileNotFoundError(f"No saved forest in {path}.")
-        sizes, settings = saved["class_sizes"], ForestSettings(**saved["settings"])
-        n_groves = len(settings.grove_sizes(sum(sizes.values())))
-        loads = [partial(RandomForestClassificationModel.load, f"{path}/grove-{i}") for i in range(n_groves)]
-        return cls(saved["features"], sizes, settings, side_by_side(spark, loads))
+        loads = [partial(RandomForestClassificationModel.load, f"{path}/grove-{i}") for i in range(saved["groves"])]
+        settings = ForestSettings(**saved["settings"])
+        return cls(saved["features"], saved["class_sizes"], settings, side_by_side(spark, loads))

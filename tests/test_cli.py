@@ -17,6 +17,14 @@ def test_stages_run_one_at_a_time(spark, small_dir, tmp_path):
     assert len(list(tmp_path.glob("explore/*/_SUCCESS"))) == 11
 
 
+@pytest.mark.concurrent
+def test_a_feed_is_scored(spark, small_dir, trained_run):
+    feed = f"{small_dir}/detection_feed.parquet"
+    main(["score", "--feed", feed, "--output", trained_run.root])
+    n_detections = spark.read.parquet(feed).select("detection_id").distinct().count()
+    assert trained_run.read("score", "detections").count() == n_detections
+
+
 @pytest.mark.concurrent
 def test_a_feed_is_merged(spark, small_dir, tmp_path):
     inputs = ["--archive", f"{small_dir}/detections.parquet", "--feed", f"{small_dir}/detection_feed.parquet"]
