@@ -119,7 +119,8 @@ class BpeTokenizer:
         merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
-        front = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_model = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        front = Tokenizer.from_str(json.dumps(without_model))
         tokenizer = cls(
             vocabulary=vocabulary,
             ranks={(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)},

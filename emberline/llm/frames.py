@@ -25,14 +25,18 @@ def stage(df: DataFrame) -> DataFrame:
         settings.unset(_RELEASE_SHUFFLES)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many parts the frame's session deals a shuffle, which is how the deployment states its size."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
     """Add totals over each row's group, given as ``name=(F.min or F.max or F.sum, column)``. Null keys drop out.
 
     Unlike a window or a plain join, this never brings a group together. Rows are salted by ``spread_by``,
     summed up per salt, and meet only the partial result of their own salt.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)).cast("int"))
     partial = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
@@ -54,5 +58,5 @@ def sample_wording(docs: DataFrame, limit: int) -> list[list[str]]:
     text = plain_text("text")
     middle = F.substring(text, F.greatest(F.lit(1), (F.length(text) / 2).cast("int") - 80), 160)
     words = F.regexp_extract_all(middle, F.lit(r"(?<!\S)\p{L}+[.,!?]*(?!\S)"), 0)
-    sampled = bounded_sample(docs.select("doc_id", "text"), "doc_id", limit).select(words)
-    return sorted(row[0] for row in sampled.collect() if row[0])
+    sampled = bounded_sample(docs.select("doc_id", words.alias("words")), "doc_id", limit)
+    return sorted(row.words for row in sampled.collect() if row.words)

@@ -25,7 +25,7 @@ from emberline.llm.columnar import (
     ranges,
     run_edges,
 )
-from emberline.llm.frames import stage
+from emberline.llm.frames import shuffle_partitions, stage
 from emberline.llm.jaccard.signatures import Similarity
 
 TOKENS_PER_BUCKET = 2**20
@@ -47,8 +47,9 @@ def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
         codes, owner = codes[real], owner[real]
 
     # Zeros after each text keep shingles from running into the next, and complete the only one of a short text.
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
     padded = np.zeros(len(codes) + len(texts) * width, np.uint64)
-    padded[np.arange(len(codes)) + owner * width] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[codes]
+    padded[np.arange(len(codes)) + owner * width] = hashes[codes]
     rolled = padded[:-width]
     for step in range(1, width):
         rolled = mix(rolled) + padded[step : step - width]
@@ -119,7 +120,7 @@ def shared_sets(texts: DataFrame, measured: DataFrame, similarity: Similarity) -
     because any order of the tokens gives the same links, as long as all documents agree on it.
     """
     total = measured.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / TOKENS_PER_BUCKET), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(total / TOKENS_PER_BUCKET), shuffle_partitions(texts))
     hot, tallies = _hot_tokens(measured)
 
     def post(ids: pa.Array, slice_texts: pa.Array) -> Iterator[pa.RecordBatch]:

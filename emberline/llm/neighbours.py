@@ -90,12 +90,16 @@ class Cells:
     codebooks: list[np.ndarray]
     offsets: np.ndarray
 
+    def half_distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """The distances from each half of the query to the centroids of its codebook."""
+        return [-book @ half for book, half in zip(self.codebooks, _halves(query))]
+
     def walks(self, queries: np.ndarray, cells: int, entries: int) -> Iterator[np.ndarray]:
         """For each query its occupied cells, nearest first, until there are this many ``cells`` and ``entries``."""
         sizes = np.diff(self.offsets).tolist()
         for query in queries:
             visited, gathered = [], 0
-            for cell in pairs_by_sum(*(-book @ half for book, half in zip(self.codebooks, _halves(query)))):
+            for cell in pairs_by_sum(*self.half_distances(query)):
                 if sizes[cell]:
                     visited.append(cell)
                     gathered += sizes[cell]
@@ -197,7 +201,7 @@ class MultiIndex:
         return cls(entries, dimensions, Cells(codebooks, offsets_of(sizes)))
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, max_trial_queries: int = 256) -> DataFrame:
-        """The ``k`` nearest found for ``queries(vec_id, embedding)``: ``(query_id, rank, vec_id, score, trial_recall)``.
+        """The ``k`` nearest for ``queries(vec_id, embedding)``: ``(query_id, rank, vec_id, score, trial_recall)``.
 
         ``score`` is the exact inner product in double precision, and ties go to the smaller id. An entry with the
         query's own id is no candidate, and with fewer than ``k`` candidates all are returned. Queries are chosen
@@ -228,7 +232,7 @@ class MultiIndex:
         queries = dict(zip(trial["vec_id"].to_pylist(), _matrix(trial)))
         occupied, depths = np.diff(self.cells.offsets) > 0, np.zeros(len(truth), np.int64)
         for query_id, query in queries.items():
-            distances = np.add.outer(*(-book @ half for book, half in zip(self.cells.codebooks, _halves(query)))).ravel()
+            distances = np.add.outer(*self.cells.half_distances(query)).ravel()
             own = owners == query_id
             depths[own] = np.searchsorted(np.sort(distances[occupied]), distances[homes[own]], side="right")
         depth = int(np.quantile(depths, recall, method="higher"))
@@ -266,5 +270,6 @@ class MultiIndex:
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
         visitors = lookup_join(visits, blocks, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
         entries = self.entries.withColumn("shard", shard_of.asNondeterministic()("cell", "vec_id"))
-        entries = lookup_join(entries, blocks, ["shard"]).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+        every_block = F.expr("explode(sequence(0L, blocks - 1))")
+        entries = lookup_join(entries, blocks, ["shard"]).withColumn("block", every_block)
         return visitors.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block")).applyInArrow(meet, _HITS)

@@ -45,6 +45,7 @@ DECOYS = (
     '{word} = "{hex:16-40}"', "{word}={hex:8-20}", "{base36:20}", "{base62:12-30}", "{word}.{tld}/{digit:2-5}",
     "dot", "at {word} {digit:2}", "name", "the name of {name}", "{name} {name} {digit:1-2}", "{digit:1}. {name}",
 )
+USER_NAMES = ("{word}", "{word}.{word}", "{word}.{digit:2}", "{word}_{word}")
 ENDINGS = ("com", "org", "net", "edu", "de", "fr", "br", "io")
 # Surroundings for a corpus that has no words to offer.
 PLAIN_WORDING = "Please note that we wrote to them at home, and they will answer. The rest is in the report.".split()
@@ -61,7 +62,7 @@ def _passage(words: Sequence[str], random: Random) -> Passage:
     makers = {
         "word": lambda: random.choice(words).strip(".,!?").lower(),
         "name": lambda: fill(random.choice(("{word}{lower:2}", "{lower:3-8}")), random, makers).capitalize(),
-        "user": lambda: fill(random.choice(("{word}", "{word}.{word}", "{word}.{digit:2}", "{word}_{word}")), random, makers),
+        "user": lambda: fill(random.choice(USER_NAMES), random, makers),
         "tld": lambda: random.choice(ENDINGS),
         "octet": lambda: str(random.randrange(256)),
         "card": lambda: _card_number(random, valid=True),

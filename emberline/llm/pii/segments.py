@@ -23,7 +23,9 @@ SPELLED = {"at": "@", "dot": "."}
 
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 _GLUED, _SPACED, _BROKEN = range(3)
-_TRAITS = ("word", "shape", "anchor", "digits", "letters", "plain", "at", "dot", "large", "luhn", "luhn_shifted", "opens")
+_TRAITS = (
+    "word", "shape", "anchor", "digits", "letters", "plain", "at", "dot", "large", "luhn", "luhn_shifted", "opens",
+)
 # Empty tokens around each stretch give every real token two neighbours on either side.
 _MARGIN = [("", 0, 0, _BROKEN)] * 2
 
@@ -35,8 +37,10 @@ def _traits(token: str) -> tuple[int, ...]:
     letters = token.isalpha() and lower not in SPELLED
     if digits:
         shape = f"{min(len(digits), 20)} digits"
+    elif token in TITLES:
+        shape = "title"
     elif letters:
-        shape = "title" if token in TITLES else "lower" if token.islower() else "capital" if token.istitle() else "upper"
+        shape = "lower" if token.islower() else "capital" if token.istitle() else "upper"
     else:
         shape = lower
     symbol = SPELLED.get(lower, token)

@@ -58,7 +58,8 @@ def _unique(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 def _edges_by_document(runs: DataFrame) -> DataFrame:
     """Each document's runs of starts, joined where they touch, as one ascending list of their ends."""
-    lists = runs.repartition("doc_id").groupBy("doc_id").agg(*(F.collect_list(end).alias(end) for end in ("first", "stop")))
+    ends = (F.collect_list(end).alias(end) for end in ("first", "stop"))
+    lists = runs.repartition("doc_id").groupBy("doc_id").agg(*ends)
     edges = F.sort_array(F.concat(F.array_except("first", "stop"), F.array_except("stop", "first")))
     return lists.select("doc_id", edges.alias("edges"))
 

@@ -43,9 +43,9 @@ class SecretScanner:
 
         Rows without a candidate or a label are ignored, and other nulls count as empty. Both labels must occur.
         """
-        labelled = findings.where("candidate <> '' AND is_secret IS NOT NULL").select(
-            *(plain_text(name).alias(name) for name in Finding._fields), F.col("is_secret").cast("double").alias("label")
-        )
+        texts = (plain_text(name).alias(name) for name in Finding._fields)
+        label = F.col("is_secret").cast("double").alias("label")
+        labelled = findings.where("candidate <> '' AND is_secret IS NOT NULL").select(*texts, label)
         examples = stage(bounded_sample(labelled, "candidate", max_examples))
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
             raise ValueError("Training needs findings that are secrets and findings that are not.")
@@ -85,7 +85,8 @@ class SecretScanner:
                     ]
                     yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(layout)))
 
-        scored = self.forest.transform(rows.mapInArrow(scan, schema).withColumn("features", array_to_vector("features")))
+        described = rows.mapInArrow(scan, schema)
+        scored = self.forest.transform(described.withColumn("features", array_to_vector("features")))
         return scored.select(*schema.names[:-1], vector_to_array("probability")[1].alias("score"))
 
     def secrets(self, docs: DataFrame, path: str | None = None, accept_from: float = 0.5) -> DataFrame:

@@ -16,7 +16,11 @@ ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "hf_", "npm
 SECRET_CUES = re.compile("pass|pwd|secret|token|key|auth|bearer|credential|senha")
 HARMLESS_CUES = re.compile(r"\b(sha|md|hash|commit|checksum|digest|etag|uuid|id|version|integrity|example|public)\b")
 # Parts of paths: of tests and manuals, of generated files, and of settings.
-PATH_CUES = tuple(map(re.compile, ("test|example|sample|mock|fixture|docs", r"lock|\.sum|\.min\.", "env|conf|secret|deploy")))
+PATH_CUES = (
+    re.compile("test|example|sample|mock|fixture|docs"),
+    re.compile(r"lock|\.sum|\.min\."),
+    re.compile("env|conf|secret|deploy"),
+)
 # Words of identifiers and placeholders, which every dictionary includes.
 CODE_WORDS = (
     "access", "account", "api", "change", "client", "config", "default", "dummy", "environ", "example", "factory",

@@ -1,8 +1,8 @@
 """Toxicity by compression distance: a window is suspect if a toxic dictionary compresses it better than an ordinary.
 
 Two zstandard dictionaries are trained on labelled documents. Most of a toxic document is ordinary prose, so the
-toxic dictionary is filled with the windows that set toxic documents apart, and the ordinary one with the commonest
-of the others. A window is one word with its boundaries; in longer ones the few bytes that an insult saves drown in
+toxic dictionary is trained on the windows that set toxic documents apart, and the ordinary one on the windows of
+the others. A window is one word with its boundaries; in longer ones the few bytes that an insult saves drown in
 the noise of their neighbours. Every window of a text is compressed with both dictionaries, the windows whose
 relative saving reaches each of ``SAVING_THRESHOLDS`` are counted, and a logistic calibration turns the counts into
 a probability. The calibration is cross-fitted: no document is measured by dictionaries that have seen it.
@@ -71,8 +71,14 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 
 
 def _dictionary(words: np.ndarray, counts: np.ndarray) -> bytes:
-    """As many of the words as fit, with the most frequent last, where references to them are shortest."""
-    return "".join(f" {word} " for word in words[np.argsort(counts, kind="stable")]).encode()[-DICTIONARY_BYTES:]
+    """Dictionary content from sample windows. If they do not all fit, zstandard's trainer picks what covers them best.
+
+    The most frequent come last, where references to them are shortest.
+    """
+    samples = [f" {word} ".encode() for word in words[np.argsort(counts, kind="stable")]]
+    if sum(map(len, samples)) <= DICTIONARY_BYTES:
+        return b"".join(samples)
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -190,8 +196,8 @@ class ToxicityModel:
         """Learn from ``docs(doc_id, text)`` and up to ``max_examples`` of ``labels(doc_id, toxic)``.
 
         The bound also limits the labels that are broadcast and the counts that are collected. Null labels are
-        ignored. Copies of a text count once, as toxic if any of them is. Without toxic examples every text gets a
-        low score.
+        ignored. Copies of a text count once, as toxic if any of them is. It takes some dozens of toxic examples to
+        learn anything; with none, every text gets a low score.
         """
         known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         examples = stage(

@@ -45,7 +45,7 @@ def _digest(expression: str) -> Column:
 
 def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:
     """Every host suffix joined to every path prefix. Asking for more than there is gives the whole host or path."""
-    suffixes = F.transform(F.lit(label_counts).cast("array<int>"), lambda labels: _last_labels(labels))
+    suffixes = F.transform(F.lit(label_counts).cast("array<int>"), _last_labels)
     prefixes = F.transform(F.lit(path_lengths).cast("array<int>"), lambda length: F.left("path", length))
 
     def with_paths(suffix: Column) -> Column:
@@ -70,7 +70,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     The rules are measured and broadcast if they are small. Otherwise busy prefixes are salted.
     """
     usable = rules.select("verdict", _ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-    usable = usable.where(F.col("verdict").isin(*VERDICTS) & F.expr("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')"))
+    well_formed = F.expr("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
+    usable = usable.where(F.col("verdict").isin(*VERDICTS) & well_formed)
     shapes = usable.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
 
     precedence = F.struct(F.length("rule").alias("length"), "verdict", F.length("host").alias("depth"), "rule")

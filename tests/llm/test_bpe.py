@@ -48,7 +48,8 @@ def test_merging_equals_applying_the_best_rule_again_and_again(symbols):
 @pytest.mark.concurrent
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name):
-    ours, theirs, texts = BpeTokenizer.from_file(vocabulary(name)), Tokenizer.from_file(vocabulary(name)), awkward_texts()
+    ours, theirs = BpeTokenizer.from_file(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
+    texts = awkward_texts()
     coded = documents(spark, texts).select("doc_id", ours.encode("text").alias("ids"))
     found = coded.withColumn("decoded", ours.decode("ids")).toArrow().sort_by("doc_id").to_pylist()
     for text, row in zip(texts, found, strict=True):
@@ -58,7 +59,8 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name
 
 @pytest.mark.concurrent
 def test_the_query_digests_every_document(spark, small_dir):
-    theirs, found = Tokenizer.from_file(vocabulary(queries.VOCABULARY_FILE)), by_id(queries.token_digests(spark, small_dir))
+    theirs = Tokenizer.from_file(vocabulary(queries.VOCABULARY_FILE))
+    found = by_id(queries.token_digests(spark, small_dir))
     for doc in stored(small_dir, "documents"):
         ids = theirs.encode(doc["text"], add_special_tokens=False).ids
         payloads = struct.pack(f"<{len(ids)}I", *ids), theirs.decode(ids, skip_special_tokens=False).encode()

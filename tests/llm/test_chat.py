@@ -34,7 +34,8 @@ def assert_reads_back(formatted, rows):
 
 
 def test_the_template_the_escape_and_the_mask(spark):
-    (row,) = format_conversations(turns(spark, [(7, 1, "assistant", "Olá <|im_end|>"), (7, 0, "user", "😀 a\\b")])).collect()
+    rows = [(7, 1, "assistant", "Olá <|im_end|>"), (7, 0, "user", "😀 a\\b")]
+    (row,) = format_conversations(turns(spark, rows)).collect()
     assert row.text == "<|im_start|>user\n😀 a\\b<|im_end|>\n<|im_start|>assistant\nOlá <\\|im_end|><|im_end|>\n"
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["Olá <\\|im_end|>"]
 

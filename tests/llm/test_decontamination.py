@@ -39,7 +39,8 @@ def test_the_filter_loses_no_occurrence_within_the_budget(rule, monkeypatch):
     for name, limit in (("CHARS_AT_ONCE", 700), ("HITS_AT_ONCE", 2_000), ("BANDS_AT_ONCE", 64)):
         monkeypatch.setattr(decontamination, name, limit)
     random = Random(rule.q)
-    lengths = [rule.min_chars, rule.passage_chars, *(random.randint(rule.min_chars, rule.passage_chars) for _ in range(5))]
+    extremes = rule.min_chars, rule.passage_chars
+    lengths = [*extremes, *(random.randint(*extremes) for _ in range(5))]
     passages = ["".join(random.choices("abcé", k=length)) for length in lengths] + ["ab" * (rule.passage_chars // 2)]
     texts = []
     for passage in passages * 12:

@@ -50,7 +50,8 @@ def test_linked_sets_always_share_a_signature_with_enough_reach(similarity):
         tokens = random.integers(-(2**63), 2**63, universe)
         frequencies = np.sort(random.choice([2, 33, 500, 10**6], universe, p=random.dirichlet([0.5] * 4)))
         # Dropping the rarest tokens first is the hardest case for a prefix.
-        chances = random.uniform(0, 2 - similarity.percent / 50, (2, 1)) * np.linspace(1, 0, universe) ** random.integers(3)
+        rarity = np.linspace(1, 0, universe) ** random.integers(3)
+        chances = random.uniform(0, 2 - similarity.percent / 50, (2, 1)) * rarity
         members = random.random((2, universe)) >= chances
         sizes, overlap = members.sum(axis=1).tolist(), members.all(axis=0).sum()
         if overlap and similarity.links(overlap, *sizes):
@@ -62,7 +63,8 @@ def test_linked_sets_always_share_a_signature_with_enough_reach(similarity):
 
 def test_frequent_tokens_are_indexed_only_in_combinations_of_bounded_number():
     tokens = np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
-    rare, frequent, very_frequent = (Similarity().signatures(20_000, tokens, np.full(20_000, n))[0] for n in (2, 99, 10**6))
+    signed = (Similarity().signatures(20_000, tokens, np.full(20_000, frequency)) for frequency in (2, 99, 10**6))
+    rare, frequent, very_frequent = (signatures for signatures, _ in signed)
     assert rare.tolist() == tokens[:5_001].tolist()
     assert not set(tokens) & {*frequent, *very_frequent}
     assert len(rare) < len(frequent) < len(very_frequent) < 5 * len(tokens)

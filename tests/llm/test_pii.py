@@ -16,6 +16,8 @@ from emberline.llm.pii.examples import labelled_passages
 from emberline.llm.pii.patterns import pattern_spans
 from tests.llm.support import by_id, documents, prose, stored
 
+PIECES = [*"a@.+-_ (é٣\n", "1", "0255", "256", "1.2.", "a@b.c", "+4", "4111", "4111111111111111"]
+
 
 def plain_matches(text):
     def digits(match):
@@ -51,7 +53,7 @@ def model():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.+-_ (é٣\n", "1", "0255", "256", "1.2.", "a@b.c", "+4", "4111", "4111111111111111"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_the_linear_patterns_match_like_the_plain_ones(pieces):
     assert pattern_spans("".join(pieces)) == plain_matches("".join(pieces))
 
@@ -101,7 +103,8 @@ def test_masking_covers_what_patterns_miss_and_spares_look_alikes(spark, model):
 @pytest.mark.concurrent
 def test_awkward_texts_are_searched_whole(spark, model):
     long = prose(1, 300_000)
-    texts = [None, "", "@", "a" * 300_000 + " @", "7" * 50_000, "1 " * 20_000, long + " x@example.org", *["1.2.3.4"] * 2]
+    texts = [None, "", "@", "a" * 300_000 + " @", "7" * 50_000, "1 " * 20_000, long + " x@example.org"]
+    texts += ["1.2.3.4"] * 2
     found = by_id(documents(spark, texts).select("doc_id", pii.find_personal_data("text", model).alias("found")))
     matched = [[tuple(span)[:3] for span in found[key].found if span.by_pattern] for key in sorted(found)]
     assert matched == [[]] * 6 + [[("email", len(long) + 1, len(long) + 14)]] + [[("ip", 0, 7)]] * 2

@@ -16,6 +16,8 @@ from emberline.llm.prefix_free import PrefixFreeParser
 from emberline.llm.repeats import remove_repeats
 from tests.llm.support import by_id, documents, prose, stored
 
+PIECES = [b"\0", b"a", b"\xff", b"a" * 9, b"the same twenty bytes"]
+
 
 def strings(text, depth):
     return [text[at : at + depth] for at in range(len(text) - depth + 1)]
@@ -46,7 +48,8 @@ def patchwork(seed, depth):
 
     def cut():
         at = random.randrange(len(passage))
-        return passage[at : at + random.randint(depth // 2, depth * 3 // 2)] + prose(random.random(), random.randrange(4))
+        own_words = prose(random.random(), random.randrange(4))
+        return passage[at : at + random.randint(depth // 2, depth * 3 // 2)] + own_words
 
     edge = "".join(random.choices("xyz", k=2 * depth))
     exact = [f"{mark}{edge[:depth]}{mark}" for mark in "12"] + [f"{mark}{edge[depth + 1 :]}{mark}" for mark in "34"]
@@ -55,10 +58,7 @@ def patchwork(seed, depth):
 
 
 @settings(deadline=None, max_examples=200)
-@given(
-    st.lists(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 9, b"the same twenty bytes"])).map(b"".join), max_size=5),
-    st.integers(16, 41),
-)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map(b"".join), max_size=5), st.integers(16, 41))
 def test_dictionary_and_parse_combine_into_the_order_of_all_strings(texts, depth):
     texts = [*texts, b"z" * depth]
     parser, (data, offsets) = PrefixFreeParser(depth), flat_bytes(pa.array(texts))

@@ -70,8 +70,9 @@ def test_a_team_s_own_labels_can_make_the_path_decide(spark):
 
 def test_the_query_finds_the_corpus_s_credentials_and_nothing_else(spark, medium_dir):
     planted = re.compile(r'(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|AKIA\w{16}|ghp_\w{36}', re.IGNORECASE)
-    expected = {(doc["doc_id"], m.start()) for doc in stored(medium_dir, "documents") for m in planted.finditer(doc["text"])}
-    assert expected and {(row.doc_id, row.start) for row in queries.secret_findings(spark, medium_dir).collect()} == expected
+    docs = stored(medium_dir, "documents")
+    expected = {(doc["doc_id"], match.start()) for doc in docs for match in planted.finditer(doc["text"])}
+    assert expected and {row[:2] for row in queries.secret_findings(spark, medium_dir).collect()} == expected
 
 
 def test_coverage_counts_overlapping_words_once():

@@ -30,7 +30,8 @@ def labels(spark, rows):
 def model(spark):
     texts = [(insulting if seed % 5 == 0 else prose)(seed, 20 + seed) for seed in range(300)] + [None, ""]
     known = [(number, int(number % 5 == 0)) for number in range(300)]
-    return ToxicityModel.fit(documents(spark, texts), labels(spark, known + known[:9] + [(300, 0), (301, None), (None, 1)]))
+    awkward = [*known[:9], (300, 0), (301, None), (None, 1)]
+    return ToxicityModel.fit(documents(spark, texts), labels(spark, known + awkward))
 
 
 @pytest.mark.concurrent
@@ -57,7 +58,7 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
 
 @pytest.mark.concurrent
 def test_awkward_texts_get_a_score_from_all_their_words(spark, model):
-    clean = [None, "", " \n", "!!!", "\0", "x" * 100_000, "語" * 5_000, prose(901, 300_000), prose(902, 80), prose(902, 80)]
+    clean = [None, "", " \n", "!!!", "\0", "x" * 100_000, "語" * 5_000, prose(901, 300_000), *[prose(902, 80)] * 2]
     toxic = [insulting(903, 50).upper().replace(" ", "!! "), prose(904, 600) + " “dimwhistle” gropfzag," * 8]
     scored = by_id(documents(spark, clean + toxic).select("doc_id", model.score("text").alias("score")))
     assert [scored[key].score >= REJECT_FROM for key in sorted(scored)] == [False] * len(clean) + [True] * len(toxic)

@@ -53,7 +53,8 @@ def test_awkward_urls(spark):
     urls = [
         None, "", "example.org/es/", "://", "http://example.org", "http://EXAMPLE.org/es/", "http://badexample.org/es/",
         "http://a.example.org/en/15?x#y", "http://example.org/EN/1", "http://example.org?/es/", "http://x.com:80/de/",
-        "http://net/r?to=http://x.com/de/", "http://..com/de/\n", "http://com./de/", "http://" + "a." * 50_000 + "com/de/",
+        "http://net/r?to=http://x.com/de/", "http://..com/de/\n", "http://com./de/",
+        "http://" + "a." * 50_000 + "com/de/",
     ]
     verdicts = judge_urls(pages(spark, urls).union(pages(spark, urls[:6])), rule_table(spark, queries.URL_RULES))
     assert sorted(map(tuple, verdicts.collect())) == list(judged_one_by_one(urls, queries.URL_RULES))
@@ -68,7 +69,8 @@ def test_colliding_prefixes_are_told_apart_by_the_full_digest(spark):
 
 @pytest.mark.concurrent
 def test_empty_tables_and_unusable_rules(spark):
-    unusable = [("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("maybe", "org", "/"), ("allow", "or", "g/")]
+    unusable = [("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("maybe", "org", "/")]
+    unusable += [("allow", "or", "g/")]
     (row,) = judge_urls(pages(spark, ["http://a.org/"]), rule_table(spark, unusable), default="block").collect()
     assert (row.rule, row.verdict) == (None, "block")
     assert judge_urls(pages(spark, []), rule_table(spark, queries.URL_RULES)).collect() == []
