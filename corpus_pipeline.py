@@ -34,8 +34,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and count ``n_chars`` anew. No row goes, and null stays null."""
-    masked = pii.mask_personal_data("text", pii.fit_to_corpus(docs))
-    return docs.withColumn("text", F.when(F.isnotnull("text"), masked)).withColumn("n_chars", F.length("text").cast("bigint"))
+    masked = F.when(F.isnotnull("text"), pii.mask_personal_data("text", pii.fit_to_corpus(docs)))
+    return docs.withColumn("text", masked).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
