@@ -30,7 +30,7 @@ def train_forest(
 ) -> tuple[RiskForest, DataFrame]:
     """Train the forest on classifier input and save it. Also returns its held-out predictions."""
     forest, predictions = fit_and_test(rows, present(rows, FOREST_FEATURES), settings=settings)
-    if not forest.groves:
+    if forest.model is None:
         raise ValueError("Too few complete detections to train the risk forest.")
     forest.save(run.spark, run.model("forest"))
     return forest, predictions

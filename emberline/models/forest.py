@@ -1,17 +1,8 @@
-"""The risk forest, built on MLlib's distributed random forest.
+"""The risk forest: one MLlib random forest, each of whose trees draws its bootstrap from all training rows."""
 
-The trees are grown in a few groups, called groves, that are trained side by side and vote together. A tree of
-limited depth stops improving after some tens of thousands of rows, while its cost keeps growing with them. So
-a large training set is dealt at random into shares, one for each grove. Every row is still learned from, at a
-fraction of the work (Breiman 1999, "Pasting small votes"), and each grove is spread over the whole cluster.
-"""
-
-import itertools
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -22,15 +13,12 @@ from pyspark.sql import functions as F
 
 from emberline.operators.cleaning import complete_cases
 from emberline.operators.encoding import label_encode
-from emberline.operators.sampling import draw
 from emberline.runtime.frames import collect_small, local_table, present, translate
-from emberline.runtime.parallel import side_by_side
-from emberline.runtime.scratch import cached
+from emberline.runtime.scratch import cached, shared_root
 from emberline.schema import FOREST_FEATURES, ID, RISK, SEED
 from emberline.sources.files import read_document, write_document
 
 MAX_CLASSES = 100
-MIN_GROVES = 4
 
 # MLlib's random choices follow the partitioning, so that is set by the row count alone, never by the
 # cluster: a few partitions for small inputs, then as many as it takes to keep each one modest.
@@ -41,26 +29,19 @@ MAX_PARTITION_ROWS = 250_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow the forest. With ``max_shares=1`` every tree draws its bootstrap from all rows."""
+    """How to grow the forest.
+
+    ``statistics_mb`` is the memory in which a task gathers split statistics. The default suits the smallest
+    executors; with more, MLlib splits more nodes in each pass over the rows.
+    """
 
     trees: int = 100
     depth: int = 12
     min_rows_to_split: int = 10
     bins: int = 128
-    max_shares: int = 10
+    statistics_mb: int = 32
     seed: int = SEED
 
-    def shares(self, n_rows: int) -> int:
-        """How many shares to deal the rows into: one more whenever a share could fill a complete tree."""
-        full_tree = self.min_rows_to_split * 2**self.depth
-        return min(math.ceil(n_rows / full_tree), self.max_shares, self.trees)
-
-    def grove_sizes(self, n_rows: int) -> list[int]:
-        """The number of trees in each grove. While shares are few, each feeds several groves."""
-        shares = self.shares(n_rows)
-        groves = min(shares * math.ceil(MIN_GROVES / shares), self.trees) if shares else 0
-        return [len(range(grove, self.trees, groves)) for grove in range(groves)]
-
 
 def classifier_input(
     prepared: DataFrame, features: Sequence[str] = FOREST_FEATURES, keep: Sequence[str] = ()
@@ -93,42 +74,37 @@ def _label(target: str, classes: Sequence[str]) -> Column:
     return translate(F.col(target), codes, "double").alias("_label", metadata=nominal)
 
 
-def _deal(rows: DataFrame, n_rows: int, settings: ForestSettings) -> list[DataFrame]:
-    """Every row in exactly one share, partitioned and ordered the same way on every run."""
-    tasks = max(min(n_rows / MIN_PARTITION_ROWS, FEW_PARTITIONS), n_rows / MAX_PARTITION_ROWS)
-    shares, groves = settings.shares(n_rows), len(settings.grove_sizes(n_rows))
-    return [
-        rows.where(F.pmod(draw("grove", settings.seed), shares) == share)
-        .repartition(math.ceil(tasks / groves), ID)
-        .sortWithinPartitions(ID)
-        for share in range(shares)
-    ]
+def _partitions(n_rows: int) -> int:
+    return math.ceil(max(min(n_rows / MIN_PARTITION_ROWS, FEW_PARTITIONS), n_rows / MAX_PARTITION_ROWS))
 
 
-def _grow_grove(
-    rows: DataFrame, trees: int, n_features: int, seed: int, settings: ForestSettings
-) -> RandomForestClassificationModel:
+def _grow(examples: DataFrame, n_features: int, settings: ForestSettings) -> RandomForestClassificationModel:
+    shared_root(examples.sparkSession)
     estimator = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", rawPredictionCol="_raw", probabilityCol="", predictionCol="",
-        numTrees=trees, maxDepth=settings.depth, maxBins=settings.bins, seed=seed,
+        numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed,
+        maxMemoryInMB=settings.statistics_mb,
         # MLlib limits the children of a split, not the parent; half each implies the whole.
         minInstancesPerNode=math.ceil(settings.min_rows_to_split / 2),
         # MLlib gives up on a node if the features drawn for it are constant, so it never draws just one.
         featureSubsetStrategy=str(max(math.isqrt(n_features), 2)),
-        # Remembering each row's node halves the time. The lineage is only as long as the trees are deep.
-        cacheNodeIds=True, checkpointInterval=-1,
+        # Remembering each row's node halves the time. Its lineage is cut into the shared folder now and then.
+        cacheNodeIds=True, checkpointInterval=25,
     )
-    return estimator.fit(rows)
+    return estimator.fit(examples)
 
 
 @dataclass(frozen=True)
 class RiskForest:
-    """A trained forest with the names of its features, and its classes with their training counts."""
+    """A trained forest with the names of its features, and its classes with their training counts.
+
+    Without training rows there is no ``model``, and no row can be scored.
+    """
 
     features: list[str]
     class_sizes: dict[str, int]
     settings: ForestSettings
-    groves: list[RandomForestClassificationModel]
+    model: RandomForestClassificationModel | None
 
     @property
     def classes(self) -> list[str]:
@@ -145,29 +121,28 @@ class RiskForest:
         cls, train: DataFrame, features: Sequence[str], target: str = RISK,
         settings: ForestSettings = ForestSettings(),
     ) -> Self:
-        """Train on complete rows with unique ids. Their order and partitioning do not affect the result."""
-        with cached(train.select(ID, *features, target)) as rows, ExitStack() as caches:
-            sizes = dict(collect_small(rows.groupBy(target).count(), "classes", MAX_CLASSES))
-            n_rows = sum(sizes.values())
-            examples = [_vector(features), _label(target, sorted(sizes))]
-            shares = [caches.enter_context(cached(share.select(*examples))) for share in _deal(rows, n_rows, settings)]
-            steps = [
-                partial(_grow_grove, share, trees, len(features), settings.seed + grove, settings)
-                for grove, (trees, share) in enumerate(zip(settings.grove_sizes(n_rows), itertools.cycle(shares)))
-            ]
-            return cls(list(features), sizes, settings, side_by_side(train.sparkSession, steps))
+        """Train on all rows of a stored table, which are complete and have unique ids.
+
+        Their order and partitioning do not affect the result.
+        """
+        sizes = dict(collect_small(train.groupBy(target).count(), "classes", MAX_CLASSES))
+        if not sizes:
+            return cls(list(features), sizes, settings, None)
+        rows = train.select(ID, *features, target).repartition(_partitions(sum(sizes.values())), ID)
+        with cached(rows.sortWithinPartitions(ID).select(_vector(features), _label(target, sorted(sizes)))) as examples:
+            return cls(list(features), sizes, settings, _grow(examples, len(features), settings))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probabilities`` by class and ``prediction``, the likeliest class.
 
         A tie goes to the first class. A row with a null feature is not scorable and gets nulls.
         """
-        voted = df.select("*", _vector(self.features), F.array_repeat(F.lit(0.0), len(self.classes)).alias("_votes"))
-        for grove in self.groves:
-            votes = F.zip_with("_votes", vector_to_array("_raw"), lambda so_far, more: so_far + more)
-            voted = grove.transform(voted).withColumn("_votes", votes).drop("_raw")
-
-        scorable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.features) if self.groves else "false")
+        if self.model is None:
+            voted, scorable = df.withColumn("_votes", F.array().cast("array<double>")), F.lit(False)
+        else:
+            votes = F.slice(vector_to_array("_raw"), 1, len(self.classes))
+            voted = self.model.transform(df.select("*", _vector(self.features))).withColumn("_votes", votes)
+            scorable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.features))
         classes = F.lit(self.classes).cast("array<string>")
         shares = F.transform("_votes", lambda votes: votes / self.settings.trees)
         winner = F.get(classes, F.expr("int(array_position(_votes, array_max(_votes))) - 1"))
@@ -175,13 +150,11 @@ class RiskForest:
             "scorable": scorable,
             "probabilities": F.when(scorable, F.map_from_arrays(classes, shares)),
             "prediction": F.when(scorable, winner),
-        }).drop("_features", "_votes")
+        }).drop("_features", "_raw", "_votes")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, ranked from least to most important."""
-        gains = np.zeros(len(self.features))
-        for grove in self.groves:
-            gains += grove.featureImportances.toArray() * grove.getNumTrees
+        gains = np.zeros(len(self.features)) if self.model is None else self.model.featureImportances.toArray()
         ranked = sorted(zip((gains / (gains.sum() or 1)).tolist(), self.features))
         rows = [(name, share, position) for position, (share, name) in enumerate(ranked, 1)]
         return local_table(spark, rows, "feature string, importance double, position int")
@@ -189,14 +162,9 @@ class RiskForest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest in a folder, in place of an earlier one."""
         write_document(spark, f"{path}/forest.json", None)
-        writers = [grove.write().overwrite() for grove in self.groves]
-        side_by_side(spark, [partial(writer.save, f"{path}/grove-{i}") for i, writer in enumerate(writers)])
-        summary = {
-            "features": self.features,
-            "class_sizes": self.class_sizes,
-            "settings": asdict(self.settings),
-            "groves": len(self.groves),
-        }
+        if self.model is not None:
+            self.model.write().overwrite().save(f"{path}/trees")
+        summary = {"features": self.features, "class_sizes": self.class_sizes, "settings": asdict(self.settings)}
         write_document(spark, f"{path}/forest.json", summary)
 
     @classmethod
@@ -205,6 +173,5 @@ class RiskForest:
         saved = read_document(spark, f"{path}/forest.json")
         if saved is None:
             raise FileNotFoundError(f"No saved forest in {path}.")
-        loads = [partial(RandomForestClassificationModel.load, f"{path}/grove-{i}") for i in range(saved["groves"])]
-        settings = ForestSettings(**saved["settings"])
-        return cls(saved["features"], saved["class_sizes"], settings, side_by_side(spark, loads))
+        model = RandomForestClassificationModel.load(f"{path}/trees") if saved["class_sizes"] else None
+        return cls(saved["features"], saved["class_sizes"], ForestSettings(**saved["settings"]), model)

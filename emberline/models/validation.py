@@ -1,15 +1,19 @@
 """Judging the forest on detections that it has not seen."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.models.forest import ForestSettings, RiskForest
-from emberline.operators.metrics import LABELS
-from emberline.operators.sampling import stratified_split
-from emberline.runtime.scratch import checkpoint
-from emberline.schema import RISK, RISK_LEVELS
+from emberline.operators.metrics import LABELS, weighted_metrics
+from emberline.operators.sampling import stratified_folds, stratified_split
+from emberline.runtime.frames import translate
+from emberline.runtime.parallel import side_by_side
+from emberline.runtime.scratch import checkpoint, spill
+from emberline.schema import ID, RISK, RISK_LEVELS
 
 
 def hold_out(rows: DataFrame, target: str, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -32,6 +36,30 @@ def outcomes(predictions: DataFrame, target: str = RISK) -> DataFrame:
     return checkpoint(predictions.select(target, "prediction").toDF(*LABELS))
 
 
+def cross_validate_depths(
+    rows: DataFrame, features: Sequence[str], target: str, depths: Sequence[int] = (4, 8, 12), folds: int = 3,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """For each ``max_depth``, every row of a stored table with the prediction of the forest that left its fold out.
+
+    ``f1`` is the support-weighted F1 of a depth over all rows. ``is_chosen`` marks the best, the smallest on a tie.
+    """
+    dealt = stratified_folds(rows, target, folds, settings.seed)
+
+    def left_out(depth: int, fold: int) -> DataFrame:
+        forest = RiskForest.fit(dealt.where(F.col("fold") != fold), features, target, replace(settings, depth=depth))
+        predicted = forest.predict(dealt.where(F.col("fold") == fold))
+        return spill(predicted.select(F.lit(depth).alias("max_depth"), ID, target, "fold", "prediction"))
+
+    steps = [partial(left_out, depth, fold + 1) for depth in depths for fold in range(folds)]
+    predictions = reduce(DataFrame.union, side_by_side(rows.sparkSession, steps))
+    quality = weighted_metrics(predictions.withColumnsRenamed(dict(zip((target, "prediction"), LABELS))), ["max_depth"])
+    scores = dict.fromkeys(sorted(depths), 0.0) | dict(quality.select("max_depth", "f1").collect())
+    chosen = max(scores, key=lambda depth: round(scores[depth], 12))
+    depth = F.col("max_depth")
+    return predictions.withColumns({"f1": translate(depth, scores, "double"), "is_chosen": depth == chosen})
+
+
 def backtest_latest_year(
     rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:

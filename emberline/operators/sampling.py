@@ -22,7 +22,7 @@ MAP_SAMPLE_SIZE = 30_000
 def draw(purpose: str, seed: int) -> Column:
     """A detection's lottery number, uniform over all 64-bit integers.
 
-    For a fixed seed and purpose xxhash64 permutes the 64-bit integers, so no two ids draw the same.
+    For a fixed seed and purpose xxhash64 permutes the 64-bit integers, so no two whole-number ids draw the same.
     """
     return F.xxhash64(F.lit(seed), F.lit(purpose), ID)
 
@@ -69,6 +69,21 @@ def share_out(sizes: Mapping[str, int], share: float) -> dict[str, int]:
     return quotas
 
 
+def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 1, such that a class's counts differ by at most one between folds.
+
+    Like :func:`stratified_split`, it only searches each class's draws for the ones at which the folds begin.
+    """
+    ticket, later = draw("fold", seed), range(1, folds)
+    draws = df.select(label, ticket.alias("value"), F.lit(1).alias("n"))
+    search = RankSearch(draws, [k / folds for k in later], [label])
+    ranks = {group: [size * k // folds for k in later] for group, size in search.sizes.items()}
+    found = search.values_at((group, rank) for group, wanted in ranks.items() for rank in wanted)
+    firsts = {group[0]: [found[group, rank] for rank in wanted] for group, wanted in ranks.items()}
+    passed = F.filter(translate(F.col(label), firsts, "array<bigint>"), lambda first: ticket >= first)
+    return df.withColumn("fold", F.size(passed) + 1)
+
+
 def stratified_split(
     df: DataFrame, label: str, test_share: float = TEST_SHARE, seed: int = SEED, allow_lone_rows: bool = False
 ) -> DataFrame:

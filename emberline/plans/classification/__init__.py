@@ -17,6 +17,10 @@ def _labelled(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return forest.classifier_input(inputs.forest_columns(spark, data_dir), keep=keep)
 
 
+def _visited(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spill(_labelled(spark, data_dir).join(crew_findings(read_table(spark, data_dir, "triage_calls")), ID))
+
+
 def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven features and the encoded risk level of every complete prepared detection."""
     return forest.encode_target(_labelled(spark, data_dir))
@@ -50,7 +54,10 @@ def backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_confirmed_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a forest trained on what crews found, beside the brightness rule's level."""
-    findings = crew_findings(read_table(spark, data_dir, "triage_calls"))
-    visited = spill(_labelled(spark, data_dir).join(findings, ID))
-    _, predictions = validation.fit_and_test(visited, FOREST_FEATURES, "confirmed_level")
+    _, predictions = validation.fit_and_test(_visited(spark, data_dir), FOREST_FEATURES, "confirmed_level")
     return predictions.select(ID, "confirmed_level", RISK, "prediction")
+
+
+def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold predictions of what crews found, by forests of depth 4, 8 and 12, with the best depth marked."""
+    return validation.cross_validate_depths(_visited(spark, data_dir), FOREST_FEATURES, "confirmed_level")

@@ -78,6 +78,11 @@ def medium_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return awkward_tables.write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables.build())

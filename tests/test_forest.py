@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.models.forest import ForestSettings, RiskForest, _deal
+from emberline.models.forest import ForestSettings, RiskForest
 from emberline.models.validation import backtest_latest_year
 from emberline.plans import sql
 from emberline.plans.catalog import QUERIES
@@ -13,7 +13,7 @@ from tests.support import connect, rows
 pytestmark = pytest.mark.concurrent
 
 FEATURES = ["signal", "noise", "constant"]
-SHALLOW = ForestSettings(trees=10, depth=5, max_shares=3)
+SHALLOW = ForestSettings(trees=10, depth=5)
 
 
 @pytest.fixture(scope="module")
@@ -33,21 +33,16 @@ def labelled(data_dir):
     return connect(data_dir).sql(sql.statement("classifier_input")).df().set_index("detection_id")
 
 
-def test_groves_share_out_all_trees():
-    assert [ForestSettings().shares(n) for n in (0, 1_000, 100_000, 10**12)] == [0, 1, 3, 10]
-    assert ForestSettings(max_shares=1).shares(10**12) == 1
-    assert ForestSettings().grove_sizes(1_000) == [25] * 4
-    assert ForestSettings().grove_sizes(100_000) == [17, 17, 17, 17, 16, 16]
-    assert ForestSettings().grove_sizes(10**12) == [10] * 10
+def test_every_tree_draws_from_all_training_rows(spark, tmp_path):
+    n_rows = 90_000
+    table = spark.range(n_rows).selectExpr("id AS detection_id", "id % 2 AS signal", "string(id % 2) AS nivel_risco")
+    RiskForest.fit(table, ["signal"], settings=ForestSettings(depth=1)).save(spark, str(tmp_path))
+    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
+    drawn = [sum(by_class) for (by_class,) in roots.select("nodeData.impurityStats").collect()]
+    assert drawn == pytest.approx([n_rows] * 100, rel=0.02)
 
 
-def test_every_row_is_dealt_into_exactly_one_share(planted):
-    shares = [rows(share) for share in _deal(planted, 1200, SHALLOW)]
-    assert len(shares) == 3 and sorted(sum(shares, [])) == sorted(rows(planted))
-
-
-def test_groves_vote_together_and_find_the_planted_feature(spark, planted, forest):
-    assert [grove.getNumTrees for grove in forest.groves] == [2, 2, 2, 2, 1, 1]
+def test_the_trees_vote_together_and_find_the_planted_feature(spark, planted, forest):
     predictions = forest.predict(planted).toPandas()
     assert (predictions.prediction == predictions.nivel_risco).mean() > 0.98
     assert [sum(shares.values()) for shares in predictions.probabilities] == pytest.approx([1] * 1200)
@@ -121,3 +116,27 @@ def test_crews_findings_can_be_learned(spark, medium_dir):
     assert held.detection_id.is_unique and set(held.confirmed_level) == {"Baixo", "Médio", "Alto"}
     commonest_share = held.confirmed_level.value_counts(normalize=True).max()
     assert (held.prediction == held.confirmed_level).mean() >= commonest_share + 0.05
+
+
+def test_the_forest_is_accurate_on_a_large_archive(spark, large_dir):
+    held = QUERIES["predict_risk"](spark, large_dir).toPandas()
+    assert (held.prediction == held.nivel_risco).mean() >= 0.99
+
+
+def test_cross_validation_deals_even_folds_and_chooses_the_best_depth(spark, medium_dir):
+    predicted = QUERIES["cross_validate_forest"](spark, medium_dir).toPandas()
+    assert set(predicted.groupby("detection_id").fold.agg(["size", "nunique"]).itertuples(index=False)) == {(3, 1)}
+    sizes = predicted[predicted.is_chosen].groupby(["confirmed_level", "fold"]).size().unstack()
+    assert list(sizes.columns) == [1, 2, 3] and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    for _, own in predicted.groupby("max_depth"):
+        support, called = own.confirmed_level.value_counts(), own.prediction.value_counts()
+        hits = own.prediction[own.prediction == own.confirmed_level].value_counts()
+        assert own.f1.tolist() == pytest.approx([(2 * hits / (support + called) * support).sum() / len(own)] * len(own))
+    chosen = predicted[predicted.is_chosen]
+    assert chosen.max_depth.nunique() == 1 and chosen.f1.max() == predicted.f1.max()
+    commonest_share = chosen.confirmed_level.value_counts(normalize=True).max()
+    assert (chosen.prediction == chosen.confirmed_level).mean() >= commonest_share + 0.1
+
+
+def test_no_rows_cannot_be_cross_validated(spark, empty_dir):
+    assert QUERIES["cross_validate_forest"](spark, empty_dir).isEmpty()

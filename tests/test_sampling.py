@@ -52,6 +52,16 @@ def test_map_points_flag_the_view_instead_of_filtering_by_it(spark, awkward_dir)
     assert points.in_view.equals(points.longitude.between(-75, -28) & points.latitude.between(-35, 6))
 
 
+@pytest.mark.concurrent
+def test_map_points_of_a_large_archive_are_an_even_draw_of_its_rows(spark, large_dir):
+    points = QUERIES["map_points"](spark, large_dir).toPandas()
+    archive = spark.read.parquet(f"{large_dir}/detections.parquet").select(*points.columns[:4]).distinct().toPandas()
+    drawn = archive.sort_values("detection_id").merge(points, "left").in_view.notna()
+    assert len(points) == drawn.sum() == 30_000
+    tenths = drawn.groupby(drawn.index * 10 // len(drawn)).sum()
+    assert tenths.tolist() == pytest.approx([3_000] * 10, rel=0.06)
+
+
 def test_quotas_go_by_largest_remainder_then_by_name():
     assert sampling.share_out({"B": 8015, "M": 1384, "A": 601}, 0.2) == {"B": 1603, "M": 277, "A": 120}
     assert sampling.share_out({"M": 2, "B": 2, "A": 2}, 0.2) == {"A": 1, "B": 1, "M": 0}
