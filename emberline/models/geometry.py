@@ -1,6 +1,23 @@
 """The arithmetic that tasks do on a block of points. Points are columns: shape (features, points)."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
+
+
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of doubles into one row, so that later passes copy whole blocks instead of converting rows."""
+    for batch in filter(len, batches):
+        yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns]).tobytes()]})
+
+
+def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The points and the weights of each packed block, whose last column was the weight."""
+    for batch in batches:
+        for block in batch["block"]:
+            columns = np.frombuffer(block.as_buffer()).reshape(n_features + 1, -1)
+            yield columns[:-1], columns[-1]
 
 
 def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -12,16 +29,38 @@ def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return total
 
 
-def cluster_totals(centres: np.ndarray, points: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """For each centre, over the points nearest to it: their weight, their inertia and their sums."""
-    distances = squared_distances(centres, points)
-    nearest = distances.argmin(axis=0)
-    terms = (np.ones(len(nearest)), distances.min(axis=0), *points)
-    return np.column_stack([np.bincount(nearest, term * weights, len(centres)) for term in terms])
+def cluster_sums(models: Sequence[np.ndarray], points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A row for each centre of each model: the weight of the points nearest to it, then their weighted sums.
+
+    A matrix product ranks the centres. Where its rounding could decide, the distances themselves do.
+    """
+    terms = np.vstack([weights, points * weights]).T
+    lifted, lengths = np.vstack([points, np.ones(len(weights))]), np.square(points).sum(axis=0)
+    sums = []
+    for centres in models:
+        closeness = np.column_stack([centres, np.square(centres).sum(axis=1) / -2]) @ lifted
+        best = closeness.max(axis=0)
+        chosen = closeness >= best - 1e-12 * (lengths + np.abs(best))
+        if np.count_nonzero(chosen) > len(weights):
+            unsure = np.flatnonzero(chosen.sum(axis=0) > 1)
+            nearest = squared_distances(centres, points[:, unsure]).argmin(axis=0)
+            chosen[:, unsure] = np.arange(len(centres))[:, None] == nearest
+        sums.append(chosen.astype(float) @ terms)
+    return np.concatenate(sums)
+
+
+def cluster_inertias(models: Sequence[np.ndarray], points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A row for each centre of each model: the weight of the points nearest to it, and their inertia."""
+    totals = []
+    for centres in models:
+        distances = squared_distances(centres, points)
+        nearest, terms = distances.argmin(axis=0), (weights, weights * distances.min(axis=0))
+        totals.append(np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms]))
+    return np.concatenate(totals)
 
 
-def move_centres(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
+def move_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
     """Each centre at the mean of its points, if it has any, and the sum of the squared moves."""
-    weight = totals[:, :1]
-    moved = np.divide(totals[:, 2:], weight, out=centres.copy(), where=weight > 0)
+    weight = sums[:, :1]
+    moved = np.divide(sums[:, 1:], weight, out=centres.copy(), where=weight > 0)
     return moved, float(np.square(moved - centres).sum())

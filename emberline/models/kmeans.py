@@ -2,13 +2,14 @@
 
 MLlib's estimator makes one start, accepts no given centres and fits one model per series of passes. The
 zones need the best of several starts, for several cluster counts, or a hand-set start. So Lloyd's iteration
-is run here: each pass over the cached points advances all models at once, and tasks return only totals.
+is run here: each pass over the cached points advances every start for every count at once, and tasks return only
+totals. The starts are compared by their inertia on all points.
 """
 
-import itertools
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.models.geometry import cluster_totals, move_centres
-from emberline.models.seeding import KMeansSettings, best_starts
+from emberline.models.geometry import cluster_inertias, cluster_sums, move_centres, pack, unpack
+from emberline.models.seeding import KMeansSettings, draw_starts
 from emberline.models.zones import Zones, intensity_column
 from emberline.operators.cleaning import complete_cases
 from emberline.runtime.frames import local_table
@@ -26,7 +27,7 @@ from emberline.runtime.scratch import cached
 ZONE_COUNT = 3
 ELBOW_COUNTS = tuple(range(2, 9))
 
-MIN_POINTS_PER_TASK = 50_000
+MIN_POINTS_PER_TASK, MAX_POINTS_PER_TASK = 20_000, 2_000_000
 
 # With more tasks than this, their totals are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 256
@@ -73,78 +74,79 @@ class Clustering:
         return local_table(spark, rows, f"zone_id bigint, name string, {coordinates}, n bigint, inertia double")
 
 
-def _points(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return complete_cases(df, features).selectExpr(*(f"double({name}) AS {name}" for name in features))
-
-
-def _size_and_variance(points: DataFrame) -> tuple[int, float]:
-    size, *variances = points.agg(F.count("*"), *map(F.var_pop, points.columns)).first()
-    return size, sum(variances) / len(variances) if size else 0.0
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one row, so that later passes copy whole blocks instead of converting rows."""
-    for batch in batches:
-        yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns]).tobytes()]})
-
-
-def _totals(blocks: DataFrame, tasks: int, models: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """One pass: :func:`cluster_totals` of every model over all points."""
-    n_features, n_centres = models[0].shape[1], sum(map(len, models))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotals = np.zeros((n_centres, n_features + 2))
-        for block in itertools.chain.from_iterable(batch["block"] for batch in batches):
-            points = np.frombuffer(block.as_buffer()).reshape(n_features, -1)
-            subtotals += np.concatenate([cluster_totals(centres, points) for centres in models])
-        yield pa.record_batch({"slot": np.arange(subtotals.size), "total": subtotals.ravel()})
-
-    parts = blocks.mapInArrow(add_up, "slot bigint, total double")
-    if tasks > MAX_COLLECTED_TASKS:
-        parts = parts.groupBy("slot").sum("total")
-    totals = np.zeros((n_centres, n_features + 2))
-    for slot, part in parts.collect():
-        totals.flat[slot] += part
-    return np.split(totals, np.cumsum([len(centres) for centres in models[:-1]], dtype=int))
-
-
-def _measured(start: Zones, centres: np.ndarray, totals: np.ndarray, iterations: int) -> Clustering:
-    ids = list(start.centres)
-    return Clustering(
-        zones=Zones(start.features, dict(zip(ids, centres.tolist()))),
-        sizes=dict(zip(ids, map(int, totals[:, 0]))),
-        inertias=dict(zip(ids, totals[:, 1].tolist())),
-        iterations=iterations,
-    )
-
-
-def _converge(
-    points: DataFrame, size: int, variance: float, starts: Sequence[Zones], settings: KMeansSettings
-) -> list[Clustering]:
-    """Iterate every start until it settles. One more pass then measures it at its final centres."""
-    moving = {index: np.array(list(start.centres.values()), dtype=float) for index, start in enumerate(starts)}
-    settled, results, iterations = set(), {}, 0
-    packed = points.coalesce(math.ceil(size / MIN_POINTS_PER_TASK) or 1).mapInArrow(_pack, "block binary")
-    with cached(packed) as blocks:
-        tasks = blocks.rdd.getNumPartitions()
-        while moving:
-            for index, totals in zip(list(moving), _totals(blocks, tasks, list(moving.values()))):
-                if index in settled or iterations == settings.max_iterations:
-                    results[index] = _measured(starts[index], moving.pop(index), totals, iterations)
-                else:
-                    moving[index], moves = move_centres(moving[index], totals)
-                    if moves <= settings.tolerance * variance:
-                        settled.add(index)
-            iterations += 1
-    return [results[index] for index in range(len(starts))]
+@dataclass(frozen=True)
+class _Points:
+    """The different points of a table, weighted by their copies, as cached blocks."""
+
+    blocks: DataFrame
+    features: list[str]
+    tasks: int
+    n_different: int
+    variance: float
+
+    def totals(self, measure: Callable, models: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """One pass: for each model, the sum over all blocks of ``measure(models, points, weights)``."""
+        n_features = len(self.features)
+        nothing = measure(models, np.zeros((n_features, 0)), np.zeros(0)).astype(float)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subtotals = sum((measure(models, *block) for block in unpack(batches, n_features)), nothing)
+            yield pa.record_batch({"totals": [subtotals.ravel()]})
+
+        parts = self.blocks.mapInArrow(add_up, "totals array<double>")
+        if self.tasks > MAX_COLLECTED_TASKS:
+            slots = parts.select(F.posexplode("totals")).groupBy("pos").sum("col")
+            totals = np.array([total for _, total in sorted(slots.collect())])
+        else:
+            totals = np.sum([part for (part,) in parts.collect()], axis=0)
+        totals = totals.reshape(nothing.shape) if self.n_different else nothing
+        return np.split(totals, np.cumsum([len(centres) for centres in models[:-1]], dtype=int))
+
+
+@contextmanager
+def _cached_points(df: DataFrame, features: Sequence[str]) -> Iterator[_Points]:
+    complete = complete_cases(df, features).selectExpr(*(f"double({name}) AS {name}" for name in features))
+    with ExitStack() as kept:
+        with cached(complete.groupBy(*features).agg(F.count("*").cast("double").alias("_weight"))) as weighted:
+            means = (F.expr(f"sum({name} * _weight) / sum(_weight)") for name in features)
+            n_different, *mean = weighted.agg(F.count("*"), *means).first()
+            cores = df.sparkSession.sparkContext.defaultParallelism
+            tasks = math.ceil(max(min(n_different / MIN_POINTS_PER_TASK, cores), n_different / MAX_POINTS_PER_TASK, 1))
+            blocks = kept.enter_context(cached(weighted.repartition(tasks, *features).mapInArrow(pack, "block binary")))
+            points = _Points(blocks, list(features), tasks, n_different, variance=0.0)
+            if n_different:
+                ((size, inertia),) = points.totals(cluster_inertias, [np.array([mean])])[0]
+                points = replace(points, variance=inertia / size / len(features))
+        yield points
+
+
+def _converge(points: _Points, starts: Sequence[Zones], settings: KMeansSettings) -> list[Clustering]:
+    """Iterate every start until it settles. One more pass then measures them all at their final centres."""
+    models = [np.array(list(start.centres.values()), dtype=float) for start in starts]
+    moving, iterations = list(range(len(models))), [0] * len(models)
+    while moving := [index for index in moving if iterations[index] < settings.max_iterations]:
+        for index, sums in zip(list(moving), points.totals(cluster_sums, [models[index] for index in moving])):
+            models[index], moves = move_centres(models[index], sums)
+            iterations[index] += 1
+            if moves <= settings.tolerance * points.variance:
+                moving.remove(index)
+    return [
+        Clustering(
+            zones=Zones(start.features, dict(zip(start.centres, centres.tolist()))),
+            sizes=dict(zip(start.centres, map(int, totals[:, 0]))),
+            inertias=dict(zip(start.centres, totals[:, 1].tolist())),
+            iterations=rounds,
+        )
+        for start, centres, totals, rounds in zip(starts, models, points.totals(cluster_inertias, models), iterations)
+    ]
 
 
 def refine_zones(df: DataFrame, start: Zones, settings: KMeansSettings = KMeansSettings()) -> Clustering:
     """Move given centres to fit the complete rows of a table. A centre without points stays where it is."""
     if not start.centres:
         return Clustering.empty(start.features)
-    with cached(_points(df, start.features)) as points:
-        return _converge(points, *_size_and_variance(points), [start], settings)[0]
+    with _cached_points(df, start.features) as points:
+        return _converge(points, [start], settings)[0]
 
 
 def fit_kmeans(
@@ -155,13 +157,22 @@ def fit_kmeans(
 
     Zones are numbered from the most intense down.
     """
-    with cached(_points(df, features)) as points:
-        size, variance = _size_and_variance(points)
-        seeds = best_starts(points, variance, counts, settings) if size else {}
-        starts = [Zones(list(features), dict(enumerate(centres.tolist()))) for centres in seeds.values()]
-        fitted = _converge(points, size, variance, starts, settings) if starts else []
+    with _cached_points(df, features) as points:
+        counts = sorted(k for k in counts if k <= points.n_different)
+        if not counts:
+            return {}
+        drawn = draw_starts(points.blocks, len(features), counts[-1], settings).tolist()
+        starts = [Zones(list(features), dict(enumerate(centres[:k]))) for k in counts for centres in drawn]
+        fitted = _converge(points, starts, settings)
     intensity = intensity_column(features) or features[0]
-    return {k: clustering.numbered_by(intensity, descending=True) for k, clustering in zip(seeds, fitted)}
+    winners = {k: _lowest_inertia([fit for fit in fitted if len(fit.sizes) == k]) for k in counts}
+    return {k: winner.numbered_by(intensity, descending=True) for k, winner in winners.items()}
+
+
+def _lowest_inertia(fits: Sequence[Clustering]) -> Clustering:
+    """The first of the best, so that the rounding of a sum cannot decide a tie."""
+    lowest = min(fit.inertia for fit in fits)
+    return next(fit for fit in fits if fit.inertia <= lowest * (1 + 1e-12))
 
 
 def fit_up_to(df: DataFrame, features: Sequence[str], count: int = ZONE_COUNT) -> Clustering:

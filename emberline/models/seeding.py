@@ -1,12 +1,12 @@
-"""Good starting centres for k-means, found without a pass over the table for every attempt.
+"""Greedy k-means++ starts (Arthur and Vassilvitskii 2007), drawn from all points, all starts in the same passes.
 
-Ten starts for each of seven cluster counts would take thousands of passes. Instead all points are summed
-once into the cells of a fine grid. The starts run side by side, one task each, on the cells' weighted means,
-and only the winner for each count goes on to be refined on the points themselves.
+A weighted draw is a race: each point gets an exponential waiting time from a hash of its coordinates, divided by
+its chance, and the first to arrive is drawn. A minimum can be taken task by task, and does not depend on how the
+points are ordered or divided. Each pass measures the candidates for one more centre of every start, and already runs
+the next races for each candidate, so k centres take k + 1 passes.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.models.geometry import cluster_totals, move_centres, squared_distances
+from emberline.models.geometry import squared_distances, unpack
 from emberline.schema import SEED
 
-MAX_CELLS = 20_000
+CANDIDATES = 4
 
-# Cell widths are powers of two. This many are tried per pass, down to this many halvings of the spread.
-WIDTHS_PER_PASS = 8
-MAX_HALVINGS = 34
+# The multipliers of the SplitMix64 generator.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 @dataclass(frozen=True)
@@ -34,69 +33,65 @@ class KMeansSettings:
     seed: int = SEED
 
 
-def _cell(features: Sequence[str], width: str) -> list[str]:
-    return [f"rint({name} / {width})" for name in features]
-
-
-def _cell_width(points: DataFrame, spread: float) -> float:
-    """About the narrowest width at which the points occupy no more than ``MAX_CELLS`` cells."""
-    top = widest = math.frexp(spread)[1]
-    while True:
-        widths = [2.0 ** (widest - step) for step in range(WIDTHS_PER_PASS)]
-        cells = F.expr(f"approx_count_distinct(xxhash64({', '.join(_cell(points.columns, '_width'))}), 0.1)")
-        occupied = dict(points.withColumn("_width", F.explode(F.lit(widths))).groupBy("_width").agg(cells).collect())
-        fitting = [width for width in widths if occupied[width] <= MAX_CELLS]
-        if not fitting:
-            widest += WIDTHS_PER_PASS - 1
-        elif occupied[widths[-1]] < MAX_CELLS / 16 and top - widest + WIDTHS_PER_PASS < MAX_HALVINGS:
-            widest -= WIDTHS_PER_PASS - 1
-        else:
-            return fitting[-1]
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each new centre is the best of a few points drawn by their squared distance."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    costs = squared_distances(points.T[chosen], points)[0] * weights
-    for _ in range(1, k):
-        candidates = random.choice(len(weights), size=2 + int(math.log(k)), p=costs / costs.sum())
-        outcomes = np.minimum(costs, squared_distances(points.T[candidates], points) * weights)
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        costs = outcomes[best]
-    return points.T[chosen]
-
-
-def best_starts(
-    points: DataFrame, variance: float, counts: Sequence[int], settings: KMeansSettings
-) -> dict[int, np.ndarray]:
-    """For each cluster count that the points can fill, the centres of the start with the lowest inertia."""
-    features = points.columns
-    cell = F.array(*map(F.expr, _cell(features, f"{_cell_width(points, math.sqrt(variance))}D")))
-    summary = points.groupBy(cell.alias("cell")).agg(
-        F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features)
-    )
-
-    def run_start(key: tuple, cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("cell")
-        means, weights = np.array([cells[name].to_numpy() for name in features]), cells["weight"].to_numpy()
-        results = []
-        for k in (k for k in counts if k <= len(weights)):
-            centres = _spread_out(means, weights, k, np.random.default_rng([settings.seed, key[0].as_py(), k]))
-            for _ in range(settings.max_iterations):
-                totals = cluster_totals(centres, means, weights)
-                centres, moves = move_centres(centres, totals)
-                if moves <= settings.tolerance * variance:
-                    break
-            results.append({"k": k, "inertia": totals[:, 1].sum(), "centres": sorted(centres.tolist())})
-        return pa.Table.from_pylist(results)
-
-    attempts = (
-        summary.withColumn("cell", F.xxhash64("cell"))
-        .withColumn("start", F.explode(F.lit(list(range(settings.starts)))))
-        .repartitionById(settings.starts, "start")
-        .groupBy("start")
-        .applyInArrow(run_start, "k bigint, inertia double, centres array<array<double>>")
-    )
-    winners = {k: np.array(centres) for k, _, centres in sorted(attempts.collect(), reverse=True)}
-    return dict(sorted(winners.items()))
+def _scramble(bits: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        bits = (bits ^ (bits >> np.uint64(31))) * multiplier
+    return bits
+
+
+def _waiting_times(points: np.ndarray, races: np.ndarray) -> np.ndarray:
+    """An exponential variate for each race, named by a random number, and each point."""
+    identity = np.zeros(points.shape[1], np.uint64)
+    for coordinate in points.view(np.uint64):
+        identity = _scramble(identity + coordinate)
+    return -np.log(((_scramble(identity + races[..., None]) >> np.uint64(12)) + 0.5) / 2.0**52)
+
+
+def _race(blocks: DataFrame, chosen: np.ndarray, candidates: np.ndarray, races: np.ndarray) -> list[np.ndarray]:
+    """One pass. For each start and candidate: the inertia with it, and the points that would be drawn next.
+
+    ``chosen`` and ``candidates`` are shaped (starts, centres, features). Without candidates all points have the
+    same chance.
+    """
+    starts, options, n_features = len(chosen), max(candidates.shape[1], 1), chosen.shape[2]
+    shape = starts, options, races.shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inertias, arrivals, winners = np.zeros(shape), np.full(shape, np.inf), np.zeros((*shape, n_features))
+        for points, weights in unpack(batches, n_features):
+            for start, waits in enumerate(_waiting_times(points, races)):
+                costs = weights[None]
+                if candidates.size:
+                    so_far = squared_distances(chosen[start], points).min(axis=0, initial=np.inf)
+                    costs = np.minimum(so_far, squared_distances(candidates[start], points)) * weights
+                with np.errstate(divide="ignore", over="ignore"):
+                    times = waits / costs[:, None]
+                earlier = times.min(axis=2) < arrivals[start]
+                arrivals[start][earlier] = times[earlier].min(axis=1)
+                winners[start][earlier] = points.T[times[earlier].argmin(axis=1)]
+                inertias[start] += costs.sum(axis=1, keepdims=True)
+        columns = [range(inertias.size), inertias.ravel(), arrivals.ravel(), winners.reshape(-1, n_features).tolist()]
+        yield pa.record_batch(columns, ["slot", "inertia", "arrival", "point"])
+
+    results = blocks.mapInArrow(run, "slot bigint, inertia double, arrival double, point array<double>")
+    overall = results.groupBy("slot").agg(F.sum("inertia"), F.min_by("point", "arrival"))
+    _, inertias, winners = zip(*sorted(overall.collect()))
+    return [np.reshape(inertias, shape)[..., 0], np.reshape(winners, (*shape, n_features))]
+
+
+def draw_starts(blocks: DataFrame, n_features: int, count: int, settings: KMeansSettings) -> np.ndarray:
+    """``count`` different points for each start, shaped (starts, count, features). There must be that many.
+
+    The first k of a start's points are its centres for k clusters.
+    """
+    random, every_start = np.random.default_rng(settings.seed), np.arange(settings.starts)
+    chosen = candidates = np.zeros((settings.starts, 0, n_features))
+    while chosen.shape[1] < count:
+        races = random.integers(2**64, size=(settings.starts, CANDIDATES if candidates.size else 1), dtype=np.uint64)
+        inertias, drawn = _race(blocks, chosen, candidates, races)
+        # The first of the best, so that the rounding of a sum cannot decide a tie.
+        best = (inertias <= inertias.min(axis=1, keepdims=True) * (1 + 1e-9)).argmax(axis=1)
+        if candidates.size:
+            chosen = np.concatenate([chosen, candidates[every_start, best, None]], axis=1)
+        candidates = drawn[every_start, best]
+    return chosen

@@ -2,9 +2,16 @@
 
 MLlib's evaluator only offers squared distance, which flatters the score, and the definition itself is
 quadratic. But a point's mean distance to a zone is at least its distance from the zone's mean, and at least
-half the zone's spread. So a zone can be summed into cells that are narrow near its mean and widen with
-distance, at a small relative error in every mean distance (Har-Peled and Mazumdar 2004). The number of such
-cells hardly grows with the number of points, and each is scored once on behalf of all its points.
+half the zone's spread. So a zone can be summed into the cells of an exponential grid, which are narrow near its
+mean and double in width as the distance doubles, at a small relative error in every mean distance (Har-Peled and
+Mazumdar 2004). Each cell is then scored once on behalf of all its points.
+
+The grid is the same at every size. A cell is at most half as wide as it is far from the mean. Standing for its
+points by their mean cancels the first-order error of a distance; the second-order error is then about 1% for each
+sideways direction, and the cell's scatter corrects it. What remains is several times less than 0.02.
+
+The grid also bounds the work. With four features a ring has under 6,600 cells, and since no point is further out
+than n times the mean distance, a zone of n points has at most log2(n) rings. So a zone's cells always fit a task.
 """
 
 import math
@@ -13,20 +20,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberline.models.geometry import squared_distances
-from emberline.runtime.frames import collect_small, translate
+from emberline.runtime.frames import collect_small, local_table
 from emberline.runtime.scratch import cached, checkpoint
 
-CELLS_PER_SPREAD = 3.0
-MAX_CELLS = 100_000
+CELLS_PER_RADIUS = 4
 DISTANCES_PER_STEP = 2**17
-DISTANCES_PER_TASK = 2**23
-
-# Scatter inside a cell lengthens a distance only sideways: in three directions out of four.
-SIDEWAYS_SHARE = 0.75
+VISITORS_PER_TASK = 1_024
 
 
 class Silhouette(NamedTuple):
@@ -37,65 +41,96 @@ class Silhouette(NamedTuple):
     score: float | None
 
 
-def _summarise(points: DataFrame, features: Sequence[str], means: dict[int, list[float]]) -> DataFrame:
-    """At most ``MAX_CELLS`` cells, each with its zone, size ``n``, ``scatter`` and mean features."""
-    zone = F.col("zone_id")
-    centred = points.withColumn("_mean", translate(zone, means, "array<double>"))
-    offsets = [f"({name} - _mean[{axis}])" for axis, name in enumerate(features)]
-    distance = F.sqrt(F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets)))
-    spreads = {key: spread or 1.0 for key, spread in centred.groupBy(zone).agg(F.avg(distance)).collect()}
-    scaled = centred.withColumn("_spread", translate(zone, spreads, "double"))
-
-    resolution = CELLS_PER_SPREAD
-    while True:
-        cell = [F.expr(f"rint(asinh({offset} / _spread) * {resolution}D)") for offset in offsets]
-        cells = scaled.groupBy(zone, *cell).agg(
-            F.count("*").alias("n"),
-            F.expr(" + ".join(f"var_pop({name})" for name in features)).alias("scatter"),
-            *(F.avg(name).alias(name) for name in features),
-        )
-        cells = checkpoint(cells.select("zone_id", "n", "scatter", *features))
-        if cells.count() <= MAX_CELLS:
-            return cells
-        resolution /= math.sqrt(2)
-
-
-def _total_score(cells: DataFrame, features: Sequence[str]) -> float:
-    """The scores of all points added up. Each task scores a slice of the cells against the broadcast rest."""
-    everything = cells.toArrow().sort_by("zone_id")
-    shared = cells.sparkSession.sparkContext.broadcast(everything)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zone_ids, weights, scatters = (shared.value[name].to_numpy() for name in ("zone_id", "n", "scatter"))
-        means = np.array([shared.value[name].to_numpy() for name in features])
-        zones, firsts = np.unique(zone_ids, return_index=True)
-        sizes = np.add.reduceat(weights, firsts)
-        step = math.ceil(DISTANCES_PER_STEP / len(weights))
+def _moments(features: Sequence[str]) -> list:
+    scatter = F.expr(" + ".join(f"var_pop({name})" for name in features))
+    return [F.count("*").alias("n"), scatter.alias("scatter"), F.array(*map(F.avg, features)).alias("mean")]
+
+
+def _means(cells: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(cells["mean"]).to_numpy().reshape(len(cells), -1)
+
+
+def summarise(points: DataFrame, features: Sequence[str], zones: Sequence[Row]) -> DataFrame:
+    """The occupied cells: ``(cell, zone_id, n, scatter, mean)``. ``zones`` holds each zone's moments."""
+    listed = [(zone.zone_id, zone.mean) for zone in zones]
+    centres = local_table(points.sparkSession, listed, "zone_id bigint, centre array<double>")
+    centred = points.join(F.broadcast(centres), "zone_id")
+    offsets = [F.col(name) - F.get("centre", axis) for axis, name in enumerate(features)]
+    distance = F.sqrt(sum(offset * offset for offset in offsets))
+    spreads = centred.groupBy("zone_id").agg(F.coalesce(F.nullifzero(F.avg(distance)), F.lit(1.0)).alias("spread"))
+
+    scaled = [offset / F.col("spread") for offset in offsets]
+    ring = F.ceil(F.log2(F.greatest(F.lit(1.0), *map(F.abs, scaled))))
+    place = [F.rint(offset * CELLS_PER_RADIUS / F.pow(2.0, "ring")) for offset in scaled]
+    ringed = centred.join(F.broadcast(spreads), "zone_id").withColumn("ring", ring)
+    cells = ringed.groupBy("zone_id", "ring", *place).agg(*_moments(features))
+    number = F.monotonically_increasing_id().alias("cell")
+    return checkpoint(cells.select(number, "zone_id", "n", "scatter", "mean"))
+
+
+def _visits(cells: DataFrame, zones: Sequence[Row]) -> DataFrame:
+    """Each cell once for its own zone and once for every zone that could be its nearest other, as ``target``.
+
+    The mean distance to a zone lies between the distance to its mean and the root mean square distance.
+    """
+    ids, scatters, centres = (np.array([zone[name] for zone in zones]) for name in ("zone_id", "scatter", "mean"))
+    step = math.ceil(DISTANCES_PER_STEP / len(zones))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            squares = squared_distances(np.column_stack([part[name] for name in features]), means)
-            squares += SIDEWAYS_SHARE * (part["scatter"].to_numpy()[:, None] + scatters)
-            sums = np.add.reduceat(np.sqrt(squares) * weights, firsts, axis=1)
-            is_own = part["zone_id"].to_numpy()[:, None] == zones
-            others = is_own @ sizes - 1
-            a = sums[is_own] / np.maximum(others, 1)
-            b = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-            scores = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=(others > 0) & (a != b))
-            yield pa.record_batch({"total": [scores @ part["n"].to_numpy()]})
-
-    slices = cells.repartition(math.ceil(len(everything) ** 2 / DISTANCES_PER_TASK))
-    try:
-        return slices.mapInArrow(score, "total double").agg(F.sum("total")).first()[0]
-    finally:
-        shared.destroy()
+            is_own = part["zone_id"].to_numpy()[:, None] == ids
+            squares = np.where(is_own, np.inf, squared_distances(_means(part), centres.T))
+            rows, targets = np.nonzero(is_own | (squares <= (squares + scatters).min(axis=1, keepdims=True)))
+            yield part.take(rows).append_column("target", pa.array(ids[targets]))
+
+    return checkpoint(cells.mapInArrow(choose, cells.withColumn("target", F.col("zone_id").cast("bigint")).schema))
+
+
+def _distance_sums(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+    """For a point of each visiting cell, the sum of its distances to all points of the hosts' zone."""
+    sums, weights = np.zeros(len(visitors)), hosts["n"].to_numpy()
+    if len(visitors):
+        means, places = _means(visitors), _means(hosts).T.copy()
+        # Scatter inside a cell lengthens a distance only sideways: in all directions but one.
+        scatters, host_scatters = (cells["scatter"].to_numpy() * (1 - 1 / len(places)) for cells in (visitors, hosts))
+        step = math.ceil(DISTANCES_PER_STEP / len(hosts))
+        for part in (slice(at, at + step) for at in range(0, len(visitors), step)):
+            squares = squared_distances(means[part], places)
+            squares += scatters[part, None] + host_scatters
+            sums[part] = np.sqrt(squares, out=squares) @ weights
+    measured = visitors.select(["cell", "zone_id", "n", "target"]).append_column("total", [sums])
+    return measured.append_column("target_size", [np.full(len(visitors), weights.sum())])
+
+
+def _total_score(cells: DataFrame, zones: Sequence[Row]) -> float:
+    """The scores of all points added up. A task meets one zone's cells with a block of the cells that visit it."""
+    visits = _visits(cells, zones)
+    blocks = visits.groupBy("target").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("blocks"))
+    visitors = visits.join(F.broadcast(blocks), "target").withColumn("block", F.pmod(F.xxhash64("cell"), "blocks"))
+    hosts = cells.join(F.broadcast(blocks.toDF("zone_id", "blocks")), "zone_id").selectExpr(
+        "zone_id AS target", "explode(sequence(0L, blocks - 1)) AS block", "n", "scatter", "mean"
+    )
+
+    # The rows are few for the work that they cause, so the number of tasks must not follow from their size.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, "target", "block").groupBy("target", "block") for side in (visitors, hosts))
+    schema = "cell bigint, zone_id bigint, n bigint, target bigint, total double, target_size bigint"
+    distances = left.cogroup(right).applyInArrow(_distance_sums, schema).groupBy("cell", "n").agg(
+        F.expr("min(try_divide(total, target_size - 1)) FILTER (WHERE target = zone_id) AS a"),
+        F.expr("min(total / target_size) FILTER (WHERE target <> zone_id) AS b"),
+    )
+    return distances.agg(F.expr("sum(n * try_divide(b - a, greatest(a, b)))")).first()[0] or 0.0
 
 
 def silhouette(assigned: DataFrame, features: Sequence[str]) -> Silhouette:
-    """How well the zones in ``zone_id`` separate complete points. A point alone in its zone scores 0."""
-    with cached(assigned.select("zone_id", *features)) as points:
-        overview = points.groupBy("zone_id").agg(F.count("*"), F.array(*map(F.avg, features)))
-        zones = collect_small(overview, "zones", MAX_CELLS)
-        n_points = sum(n for _, n, _ in zones)
+    """How well the zones in ``zone_id`` separate complete points. A point alone in its zone scores 0.
+
+    Only a row per zone is collected or broadcast, and too many zones for that are an error.
+    """
+    with cached(assigned.select(F.col("zone_id").cast("bigint"), *features)) as points:
+        zones = collect_small(points.groupBy("zone_id").agg(*_moments(features)), "zones")
+        n_points = sum(zone.n for zone in zones)
         if len(zones) < 2:
             return Silhouette(n_points, len(zones), None)
-        cells = _summarise(points, features, {zone: mean for zone, _, mean in zones})
-    return Silhouette(n_points, len(zones), round(_total_score(cells, features) / n_points, 9))
+        cells = summarise(points, features, zones)
+    return Silhouette(n_points, len(zones), round(_total_score(cells, zones) / n_points, 9))

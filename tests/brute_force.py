@@ -4,7 +4,7 @@ import numpy as np
 
 
 def sq_distances(points, centres):
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return sum((at[:, None] - values) ** 2 for values, at in zip(points.T, centres.T)).T
 
 
 def lloyd(points, centres):
@@ -30,7 +30,7 @@ def best_inertia(points, k):
     return min(inertias)
 
 
-def exact_silhouette(points, labels):
+def silhouettes(points, labels):
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     scores = np.zeros(len(points))
     for i, (point, own) in enumerate(zip(points, labels)):
@@ -38,4 +38,8 @@ def exact_silhouette(points, labels):
             sums = np.bincount(labels, np.linalg.norm(points - point, axis=1))
             a, b = sums[own] / (sizes[own] - 1), np.delete(sums / sizes, own).min()
             scores[i] = (b - a) / max(a, b)
-    return scores.mean()
+    return scores
+
+
+def exact_silhouette(points, labels):
+    return silhouettes(points, labels).mean()

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from emberline.models import kmeans, zones
-from emberline.models.silhouette import silhouette
+from emberline.models import silhouette as scoring
+from emberline.models.seeding import KMeansSettings, draw_starts
 from emberline.plans import inputs
 from emberline.plans.catalog import QUERIES
 from emberline.runtime.frames import local_table
 from emberline.schema import ZONE_FEATURES, ZONE_NAMES
-from tests.brute_force import best_inertia, exact_silhouette, lloyd, sq_distances
+from tests.brute_force import best_inertia, exact_silhouette, lloyd, silhouettes, sq_distances
 from tests.support import assert_matches_sql
 
 FEATURES = list(ZONE_FEATURES)
@@ -80,6 +81,30 @@ def test_no_more_clusters_than_different_points_even_beside_an_extreme_outlier(s
     assert kmeans.fit_up_to(local_table(spark, records[:50], POINT_SCHEMA), FEATURES).sizes == {0: 50}
 
 
+@pytest.mark.concurrent
+def test_close_points_stay_distinct_beside_a_huge_one(spark):
+    records = [(0, 0, 300, 1 + step / 10) for step in range(9)] + [(0, 0, 300, 1e12)]
+    fits = kmeans.fit_kmeans(local_table(spark, records, POINT_SCHEMA), FEATURES, kmeans.ELBOW_COUNTS)
+    assert list(fits) == list(range(2, 9)) and all(min(fit.sizes.values()) > 0 for fit in fits.values())
+    assert [fits[k].inertia for k in (2, 3, 8)] == pytest.approx([0.6, 0.15, 0.01])
+
+
+@pytest.mark.concurrent
+def test_zones_of_a_large_archive_rival_an_independent_search(spark, large_dir):
+    points, fitted = points_of(spark, large_dir).to_numpy(), QUERIES["fit_kmeans"](spark, large_dir).toPandas()
+    assert fitted.inertia.sum() == pytest.approx(sq_distances(points, fitted[FEATURES].to_numpy()).min(axis=1).sum())
+    assert fitted.inertia.sum() <= 1.02 * best_inertia(points, 3)
+
+
+@pytest.mark.concurrent
+def test_first_centres_are_drawn_in_proportion_to_the_copies_of_a_point(spark):
+    table = local_table(spark, [(1.0,)] * 8 + [(2.0,), (3.0,)], "frp double")
+    with kmeans._cached_points(table, ["frp"]) as points:
+        starts = draw_starts(points.blocks, 1, 3, KMeansSettings(starts=400))[:, :, 0]
+    assert (starts[:, 0] == 1).mean() == pytest.approx(0.8, abs=0.06)
+    assert (np.sort(starts) == [1, 2, 3]).all()
+
+
 @pytest.mark.concurrent
 def test_a_fit_does_not_depend_on_partitioning(spark, small_dir):
     points = inputs.points(spark, small_dir)
@@ -117,14 +142,17 @@ def test_silhouette_of_the_given_zones(spark, folders, folder):
 
 def silhouette_of(spark, points, labels):
     records = [(int(label), *point) for label, point in zip(labels, np.asarray(points, float).tolist())]
-    return silhouette(local_table(spark, records, f"zone_id bigint, {POINT_SCHEMA}"), FEATURES).score
+    features = FEATURES[: len(points[0])]
+    schema = ", ".join(["zone_id bigint", *(f"{name} double" for name in features)])
+    return scoring.silhouette(local_table(spark, records, schema), features).score
 
 
 @pytest.mark.concurrent
+@pytest.mark.parametrize("n_features", [3, 4])
 @pytest.mark.parametrize("shape", ["ball", "line", "heavy tails", "far outlier", "a third alike"])
-def test_silhouette_stays_close_on_hard_shapes(spark, shape):
-    random = np.random.default_rng(5)
-    points = random.standard_cauchy((3000, 4)) if shape == "heavy tails" else random.normal(size=(3000, 4))
+def test_silhouette_stays_close_on_hard_shapes(spark, shape, n_features):
+    random, size = np.random.default_rng(5), (3000, n_features)
+    points = random.standard_cauchy(size) if shape == "heavy tails" else random.normal(size=size)
     if shape == "line":
         points[:, 1:] = 7
     elif shape == "far outlier":
@@ -141,3 +169,21 @@ def test_silhouette_of_lone_and_coinciding_points_and_of_a_single_zone(spark):
     assert silhouette_of(spark, line, [0, 0, 1, 1, 2]) == pytest.approx(0.638384, abs=1e-6)
     assert silhouette_of(spark, [(1, 1, 1, 1)] * 4, [0, 0, 1, 1]) == 0
     assert silhouette_of(spark, line, [0] * 5) is None
+
+
+def test_silhouette_of_many_zones_with_very_many_cells(spark, monkeypatch):
+    summarise, n_cells = scoring.summarise, []
+
+    def summarise_and_count(*arguments):
+        cells = summarise(*arguments)
+        n_cells.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(scoring, "summarise", summarise_and_count)
+    # Zones lie in a row, so a point's nearest other zone is a neighbour and brute force needs only three at a time.
+    points = np.random.default_rng(1).random((120_000, 4)) * (600, 1, 1, 1)
+    labels = points[:, 0].astype(int)
+    windows = ((zone, np.abs(labels - zone) <= 1) for zone in range(600))
+    total = sum(silhouettes(points[near], labels[near])[labels[near] == zone].sum() for zone, near in windows)
+    assert silhouette_of(spark, points, labels) == pytest.approx(total / len(points), abs=0.002)
+    assert n_cells[0] > 100_000
