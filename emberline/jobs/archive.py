@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.operators.cleaning import deduplicate
-from emberline.operators.versions import VERSION, latest_deliveries
-from emberline.schema import DETECTION_COLUMNS, ID
+from emberline.operators.versions import VERSION, latest_deliveries, newer_deliveries
+from emberline.runtime.scratch import checkpoint
+from emberline.schema import DETECTION_COLUMNS, DETECTION_TYPES, ID
 from emberline.sources.tables import SCHEMAS
 from emberline.sources.updatable import KeyedTable, id_blocks
 
-ARCHIVE_SCHEMA = f"{SCHEMAS['detections']}, received_at timestamp_ntz, delivery_id bigint, outcome string"
+_RECORD = f"struct<{', '.join(f'{name}: {kind}' for name, kind in DETECTION_TYPES.items())}>"
+ARCHIVE_SCHEMA = f"{SCHEMAS['detections']}, received_at timestamp_ntz, delivery_id bigint, original {_RECORD}"
 
 ROWS_PER_RANGE = 4_000_000
 MIN_RANGES, MAX_RANGES = 8, 1024
@@ -20,7 +22,7 @@ ROOM_TO_GROW = 4
 
 
 class Archive:
-    """Each row remembers the delivery that last set it and that delivery's ``outcome``.
+    """Each row remembers the delivery that last set it, and a corrected row also the record that it started as.
 
     Only a later delivery replaces a row. Feeds can therefore be merged again or out of order.
     """
@@ -33,16 +35,23 @@ class Archive:
 
     def create(self, detections: DataFrame) -> None:
         """Store the listed detections without their repeats, in place of any earlier archive."""
-        untouched = ["NULL::timestamp_ntz AS received_at", "NULL::bigint AS delivery_id", "'unchanged' AS outcome"]
+        untouched = "NULL::timestamp_ntz AS received_at", "NULL::bigint AS delivery_id", f"NULL::{_RECORD} AS original"
         rows = deduplicate(detections.select(ID, *DETECTION_COLUMNS)).selectExpr("*", *untouched)
         replace(self.table, partitioning=_id_ranges(detections)).create(rows)
 
     def merge(self, feed: DataFrame) -> None:
-        """Insert the feed's new detections and apply its corrections."""
-        self.table.merge(latest_deliveries(feed), _apply_deliveries)
+        """Insert the feed's new detections and apply its corrections. Only those rows are written."""
+        deliveries = checkpoint(latest_deliveries(feed))
+        self.table.upsert(_newer_rows(self.table.matching(deliveries.select(ID)), deliveries))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Every detection, with its ``outcome``: how it compares with the archive as that was created."""
+        outcome = (
+            F.when(F.isnull("delivery_id") | (F.col("original") == F.struct(*DETECTION_COLUMNS)), "unchanged")
+            .when(F.isnull("original"), "inserted")
+            .otherwise("updated")
+        )
+        return self.table.read().withColumn("outcome", outcome).drop("original")
 
 
 def _id_ranges(detections: DataFrame) -> str:
@@ -54,17 +63,6 @@ def _id_ranges(detections: DataFrame) -> str:
     return id_blocks(ID, ranges * ROOM_TO_GROW, ((highest - lowest) // ranges).bit_length())
 
 
-def _apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    record, version = F.struct(*DETECTION_COLUMNS), F.struct(*VERSION)
-    old = stored.select(ID, record.alias("old"), version.alias("old_version"), "outcome")
-    new = deliveries.select(ID, record.alias("new"), version.alias("new_version"))
-    # Structs compare field by field with nulls first, so a row that no delivery has set is the oldest.
-    paired = old.join(new, ID, "full").withColumn("is_newer", F.expr("old IS NULL OR new_version > old_version"))
-    effect = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
-    merged = paired.selectExpr(
-        ID,
-        "if(is_newer, new, old) AS record",
-        "if(is_newer, new_version, old_version) AS version",
-        f"if(is_newer, {effect}, outcome) AS outcome",
-    )
-    return merged.select(ID, "record.*", "version.*", "outcome")
+def _newer_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    original = F.when(F.isnull("delivery_id"), F.struct(*DETECTION_COLUMNS)).otherwise(F.col("original"))
+    return newer_deliveries(deliveries, stored.select(ID, *VERSION, original.alias("original")))

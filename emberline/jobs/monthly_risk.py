@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from emberline.functions.calendar import month_start, parse_date
 from emberline.functions.risk import risk_level
 from emberline.operators.cleaning import deduplicate, distinct_labels
-from emberline.operators.versions import VERSION, latest_deliveries
+from emberline.operators.joins import lookup_join
+from emberline.operators.versions import VERSION, latest_deliveries, newer_deliveries
 from emberline.runtime.scratch import checkpoint
 from emberline.schema import ID, RISK
-from emberline.sources.updatable import KeyedTable, id_blocks
+from emberline.sources.updatable import KeyedTable, SummedTable, id_blocks
 
 GROUP = ("month_start", RISK)
 _GROUP_TYPE = f"struct<month_start: date, {RISK}: string>"
@@ -23,18 +24,24 @@ def _group() -> Column:
     return F.struct(month.alias("month_start"), level.alias(RISK))
 
 
+def _flows(moves: DataFrame) -> DataFrame:
+    flows = moves.selectExpr("stack(2, was, 1L, 0L, now, 0L, 1L) AS (group, n_removed, n_added)")
+    return flows.where("group.month_start IS NOT NULL").select("group.*", "n_removed", "n_added")
+
+
 class MonthlyRiskCounts:
     """The archive's counts, with what the feeds so far have taken back from and added to each.
 
     Beside the counts lies a ledger of the detections that feeds have named: the group each was in in the
-    archive and the group its latest delivery puts it in. The changes are counted from that ledger rather than
-    added up feed by feed, so a feed that is applied twice, late or after a stop is never counted twice.
+    archive and the group its latest delivery puts it in. A feed counts only where it changes that ledger,
+    taking back the entry that it replaces, so one that is applied twice, late or after a stop is never counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts_schema, moves_schema = StructType.fromDDL(COUNTS_SCHEMA), StructType.fromDDL(MOVES_SCHEMA)
         self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, GROUP, "year(month_start)")
         self.moves = KeyedTable(spark, f"{path}/moves", moves_schema, [ID], id_blocks(ID))
+        self.flows = SummedTable(self.moves, GROUP, _flows)
 
     def exists(self) -> bool:
         return self.counts.exists()
@@ -49,16 +56,16 @@ class MonthlyRiskCounts:
 
     def apply(self, feed: DataFrame, archive: DataFrame) -> None:
         """Update the counts that a feed changes. ``archive`` is the table that :meth:`create` counted."""
-        delivered = latest_deliveries(feed.select(ID, *VERSION, _group().alias("now")))
+        delivered = checkpoint(latest_deliveries(feed.select(ID, *VERSION, _group().alias("now"))))
+        newer = newer_deliveries(delivered, self.moves.matching(delivered.select(ID)).select(ID, *VERSION))
         # The range of the feed's ids lets the scan skip most of an archive that is stored in order of time.
-        candidates = archive.where(F.col(ID).between(*feed.agg(F.min(ID), F.max(ID)).first()))
-        moves = delivered.join(deduplicate(candidates.select(ID, _group().alias("was"))), ID, "left")
-        self.moves.merge(moves, lambda stored, new: latest_deliveries(stored.unionByName(new)))
+        candidates = archive.where(F.col(ID).between(*delivered.agg(F.min(ID), F.max(ID)).first()))
+        archived = lookup_join(candidates, delivered.select(ID), [ID]).select(ID, _group().alias("was"))
+        self.flows.upsert(newer.join(deduplicate(archived), ID, "left"))
 
         stored = self.counts.read()
-        flows = self.moves.read().selectExpr("stack(2, was, 1L, 0L, now, 0L, 1L) AS (group, removed, added)")
         entries = stored.selectExpr(*GROUP, "n_before", "0L AS n_removed", "0L AS n_added").union(
-            flows.where("group.month_start IS NOT NULL").selectExpr("group.*", "0L", "removed", "added")
+            self.flows.totals().selectExpr(*GROUP, "0L", "n_removed", "n_added")
         )
         current = entries.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in entries.columns[2:]))
         changed = current.selectExpr("*", "n_before - n_removed + n_added AS n_after").subtract(stored)

@@ -19,6 +19,14 @@ def latest_deliveries(feed: DataFrame, *aggregates: Column) -> DataFrame:
     return latest.select(ID, "latest.*", *latest.columns[2:])
 
 
+def newer_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries that are later than their detection's stored version, if any, with its further columns."""
+    known = stored.withColumn("_stored", F.struct(*VERSION)).drop(*VERSION)
+    # Structs compare field by field with nulls first, so a row that no delivery has set is the oldest.
+    is_newer = F.isnull("_stored") | (F.struct(*VERSION) > F.col("_stored"))
+    return deliveries.join(known, ID, "left").where(is_newer).drop("_stored")
+
+
 def crew_findings(calls: DataFrame) -> DataFrame:
     """Each detection's ``confirmed_level``: that of its latest call confirmed as one of the risk levels."""
     confirmed = calls.where(F.col("confirmed_level").isin(*RISK_LEVELS) & F.isnotnull(ID))

@@ -1,17 +1,20 @@
 """Parquet tables that jobs add to and update, such that a job can be repeated after a stop at any point."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from emberline.operators.joins import lookup_join
 from emberline.runtime.frames import collect_small, local_table
-from emberline.runtime.scratch import cached
+from emberline.runtime.scratch import cached, checkpoint
 from emberline.sources.files import exists, read_document, write_document
 
-PART = "part"
+# A partition with more runs than this has some of them merged.
+MAX_RUNS = 8
 
 
 def id_blocks(column: str, partitions: int = 256, block_bits: int = 20) -> str:
@@ -43,17 +46,48 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(path).drop("batch")
 
 
+class Run(NamedTuple):
+    """What one write added to a partition: the folder that it went to, and its number of rows."""
+
+    slot: int
+    rows: int
+
+
+Runs = dict[int, list[Run]]
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A version of a keyed table: its partitioning and each partition's runs, oldest first."""
+
+    version: int
+    partitioning: str
+    runs: Runs
+
+
+def _free_slot(taken: Sequence[Run]) -> int:
+    return min(set(range(len(taken) + 1)) - {run.slot for run in taken})
+
+
+def _merge_from(runs: Sequence[Run]) -> int:
+    """The first run worth rewriting: one that the newer runs together are at least half as large as."""
+    worth = (at for at, run in enumerate(runs[:-2]) if run.rows <= 2 * sum(newer.rows for newer in runs[at + 1 :]))
+    return next(worth, len(runs) - 2)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """Plain partitioned Parquet in ``<path>/rows``, updated by key.
+    """Partitioned Parquet that is updated by key, at the cost of the rows that change.
 
-    ``partitioning`` is SQL for a whole number that follows from ``keys``. A table keeps the one that it was
-    created with.
+    ``partitioning`` is SQL for a whole number that follows from ``keys``, which are never null. A table keeps the
+    one that it was created with.
 
-    An update rewrites only the partitions that it touches. Replacing them is not atomic, and their old rows
-    are the only copy. So the new content is first written in full to ``<path>/staged`` and noted in
-    ``<path>/replacing.json``; if the job then stops, the next update finishes the replacement from there.
-    There must be only one writer at a time.
+    An update is written once, as a new run in each partition that it touches, and reading lets the newest run
+    of a key win. When a partition has too many runs, its newer ones are merged; an old, large run is rewritten only
+    once the changes to it have reached half its size. Runs go to folders that the current manifest does not name,
+    and an update counts from the moment that its manifest is complete. So a stop at any point leaves the previous
+    version intact. There must be only one writer at a time, and what :meth:`read` returns is good until the
+    update after next, which may reuse its folders.
     """
 
     spark: SparkSession
@@ -62,70 +96,126 @@ class KeyedTable:
     keys: Sequence[str]
     partitioning: str
 
+    def manifest(self) -> Manifest:
+        """The newest complete version. Versions alternate between two files, and 0 is that of a table not yet made."""
+        saved = filter(None, (read_document(self.spark, f"{self.path}/manifest-{turn}.json") for turn in (0, 1)))
+        if (newest := max(saved, key=lambda document: document["version"], default=None)) is None:
+            return Manifest(0, self.partitioning, {})
+        runs = {int(part): [Run(*run) for run in listed] for part, listed in newest["runs"].items()}
+        return Manifest(newest["version"], newest["partitioning"], runs)
+
     def exists(self) -> bool:
         """Whether a first version has been written completely."""
-        return read_document(self.spark, f"{self.path}/partitioning.json") is not None
-
-    def partition(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.expr(read_document(self.spark, f"{self.path}/partitioning.json") or self.partitioning)
-
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        if not self.exists():
-            return local_table(self.spark, [], self.schema)
-        rows = self._scan("rows")
-        if unfinished := self._replacing():
-            rows = rows.where(~F.col(PART).isin(unfinished)).union(self._scan("staged"))
-        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop(PART)
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the table anew."""
-        write_document(self.spark, f"{self.path}/partitioning.json", None)
-        self._set_replacing([])
-        self._write(self._clustered(rows), "rows", "static")
-        write_document(self.spark, f"{self.path}/partitioning.json", self.partitioning)
+        return self.manifest().version > 0
 
-    def upsert(self, changes: DataFrame) -> list[int]:
-        """Put the changes in place of all stored rows with the same keys; see :meth:`merge`."""
-        return self.merge(changes, lambda stored, new: stored.join(new, list(self.keys), "anti").unionByName(new))
+    def read(self) -> DataFrame:
+        """All rows. A table that does not exist yet is empty."""
+        return self._resolve(self.manifest().runs)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Replace the partitions that the changes fall in by ``combine(their rows, changes)``, and list them.
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``, which holds the first key and any that the partitioning needs.
 
-        A merge may be repeated after a stop, so combining the same changes twice must have no further effect.
+        The scan covers just the partitions and the range of the first key asked for, and only matches go on from it.
         """
-        self._finish_replacing()
-        with cached(changes):
-            touched = collect_small(changes.select(self.partition()).distinct(), "partitions")
-            parts = sorted(part for (part,) in touched)
-            if not self.exists():
-                self.create(combine(self.read(), changes))
-            elif parts:
-                self._write(self._clustered(combine(self.read(parts), changes)), "staged", "static")
-                self._set_replacing(parts)
-                self._finish_replacing()
-        return parts
-
-    def _finish_replacing(self) -> None:
-        if self._replacing():
-            self._write(self._scan("staged"), "rows", "dynamic")
-            self._set_replacing([])
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+        manifest, first = self.manifest(), self.keys[0]
+        spans = wanted.groupBy(F.expr(f"bigint({manifest.partitioning})")).agg(F.min(first), F.max(first))
+        asked = collect_small(spans, "partitions") if manifest.runs else []
+        if not (touched := [span for span in asked if span[0] in manifest.runs]):
+            return self._resolve({})
+        parts, lows, highs = zip(*touched)
+        stored = self._scan({part: manifest.runs[part] for part in parts})
+        near = stored.where(F.col(first).between(min(lows), max(highs)))
+        return self._newest(lookup_join(near, wanted.distinct(), wanted.columns))
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table anew. An earlier one stays readable until this one is complete."""
+        old = self.manifest()
+        new = Manifest(old.version + 1, self.partitioning, {})
+        self._commit(replace(new, runs={part: [run] for part, run in self._add_runs(rows, new, old.runs).items()}))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Put the changes in place of all stored rows with the same keys. Repeating it has no further effect."""
+        old = self.manifest()
+        new = replace(old, version=old.version + 1)
+        added = self._add_runs(changes, new, old.runs)
+        runs = old.runs | {part: [*old.runs.get(part, []), run] for part, run in added.items()}
+        if due := {part: listed[_merge_from(listed) :] for part, listed in runs.items() if len(listed) > MAX_RUNS}:
+            merged = self._add_runs(self._resolve(due), new, runs)
+            runs |= {part: [*runs[part][: -len(due[part])], run] for part, run in merged.items()}
+        if added or not old.version:
+            self._commit(replace(new, runs=runs))
+
+    def _resolve(self, runs: Runs) -> DataFrame:
+        """The rows of the runs that no newer one replaces. The oldest, which hold most, need only be filtered."""
+        oldest = self._scan({part: listed[:1] for part, listed in runs.items()}).drop("_version")
+        if all(len(listed) == 1 for listed in runs.values()):
+            return oldest
+        newer = self._scan({part: listed[1:] for part, listed in runs.items()})
+        return self._newest(newer).unionByName(oldest.join(newer, list(self.keys), "anti"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_age", F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version"))))
+        return ranked.where("_age = 1").select(self.schema.names)
+
+    def _scan(self, runs: Runs) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_version", LongType())])
+        folders = [f"{self.path}/rows/part={part}/slot={run.slot}" for part, listed in runs.items() for run in listed]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_table(self.spark, [], schema)
+
+    def _add_runs(self, rows: DataFrame, version: Manifest, taken: Runs) -> dict[int, Run]:
+        """Write the rows as one run in each of their partitions, into folders that are not taken."""
+        tags = f"{version.version}L AS _version", f"bigint({version.partitioning}) AS part"
+        with cached(rows.selectExpr(*self.schema.names, *tags)) as tagged:
+            sizes = collect_small(tagged.groupBy("part").count(), "partitions")
+            added = {part: Run(_free_slot(taken.get(part, [])), size) for part, size in sizes}
+            if added:
+                slots = ", ".join(f"{part}L, {run.slot}" for part, run in added.items())
+                self._write(tagged.withColumn("slot", F.expr(f"map({slots})[part]")))
+        return added
+
+    def _write(self, rows: DataFrame) -> None:
         """Ranges keep files few, yet spread one large partition over many writers."""
-        return rows.select(*self.schema.names, self.partition().alias(PART)).repartitionByRange(PART, *self.keys)
+        ordered = rows.repartitionByRange("part", *self.keys).sortWithinPartitions("part", "slot", *self.keys)
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", "slot").parquet(f"{self.path}/rows")
 
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PART).parquet(f"{self.path}/{folder}")
+    def _commit(self, manifest: Manifest) -> None:
+        write_document(self.spark, f"{self.path}/manifest-{manifest.version % 2}.json", asdict(manifest))
 
-    def _scan(self, folder: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(PART, LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
 
-    def _replacing(self) -> list[int]:
-        return read_document(self.spark, f"{self.path}/replacing.json") or []
+@dataclass(frozen=True)
+class SummedTable:
+    """A keyed table with totals per group, which an update adjusts by just the rows that it adds and replaces.
+
+    ``contributions`` turns rows into ``groups`` and columns of whole or decimal numbers, so that taking a row back is
+    exact. The totals of a version are written before the version itself, in turns with those of the one before, so
+    the two always agree.
+    """
 
-    def _set_replacing(self, parts: list[int]) -> None:
-        write_document(self.spark, f"{self.path}/replacing.json", parts)
+    table: KeyedTable
+    groups: Sequence[str]
+    contributions: Callable[[DataFrame], DataFrame]
+
+    def totals(self) -> DataFrame:
+        """The sums over all stored rows."""
+        spark, manifest = self.table.spark, self.table.manifest()
+        nothing = self._add_up(self.contributions(local_table(spark, [], self.table.schema)))
+        return spark.read.schema(nothing.schema).parquet(self._folder(manifest.version)) if manifest.runs else nothing
+
+    def upsert(self, changes: DataFrame) -> None:
+        """See :meth:`KeyedTable.upsert`."""
+        changes = checkpoint(changes)
+        if changes.isEmpty():
+            return
+        replaced = self.contributions(self.table.matching(changes.select(*self.table.keys)))
+        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns if name not in self.groups})
+        totals = self._add_up(self.totals().unionByName(self.contributions(changes)).unionByName(taken_back))
+        totals.write.mode("overwrite").parquet(self._folder(self.table.manifest().version + 1))
+        self.table.upsert(changes)
+
+    def _add_up(self, entries: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in entries.columns if name not in self.groups)
+        return entries.groupBy(*self.groups).agg(*sums)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.table.path}/totals-{version % 2}"

@@ -90,7 +90,7 @@ def cell_episodes(feed: DataFrame, folder: str, cells_per_degree: int = 16) -> L
     episodes = KeyedTable(spark, f"{folder}/table", _episodes(days.read()).schema, CELL, band)
 
     def store(batch: DataFrame, _: int) -> None:
-        bands = days.upsert(batch)
-        episodes.upsert(_episodes(days.read(bands).join(batch, list(CELL), "semi")))
+        days.upsert(batch)
+        episodes.upsert(_episodes(days.matching(batch.select(*CELL))))
 
     return LiveTable(folder, changes, store, episodes.read)

@@ -10,22 +10,22 @@ from emberline.runtime.frames import local_table
 from emberline.schema import ID
 from emberline.sources.files import exists
 from emberline.sources.tables import write_table
-from emberline.sources.updatable import KeyedTable, id_blocks
+from emberline.sources.updatable import KeyedTable, SummedTable, id_blocks
 from emberline.streaming.live_table import LiveTable
 
 
-def _subtotals(members: KeyedTable, blocks: list[int] | None = None) -> DataFrame:
-    return members.read(blocks).groupBy(members.partition().alias("block"), "zone_id").agg(
-        F.expr("count(*) AS n"), F.expr("count_if(is_high) AS n_high"), F.expr("sum(frp) AS total_frp")
-    )
+def _contributions(members: DataFrame) -> DataFrame:
+    """Power is summed as a decimal, so that no rounding is left behind when a correction takes it back."""
+    measures = "1L AS n", "bigint(is_high) AS n_high", "CAST(frp AS decimal(38, 14)) AS total_frp"
+    return members.where("zone_id IS NOT NULL").selectExpr("zone_id", *measures)
 
 
-def _totals(subtotals: DataFrame, zones: Zones) -> DataFrame:
-    every_zone = local_table(subtotals.sparkSession, [(0, zone, 0, 0, 0.0) for zone in zones.centres], subtotals.schema)
-    return subtotals.where("zone_id IS NOT NULL").union(every_zone).groupBy("zone_id").agg(
+def _totals(sums: DataFrame, zones: Zones) -> DataFrame:
+    every_zone = local_table(sums.sparkSession, [(zone, 0, 0, None) for zone in zones.centres], sums.schema)
+    return sums.union(every_zone).groupBy("zone_id").agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n_high) AS n_high"),
-        F.expr("try_divide(sum(total_frp), sum(n)) AS mean_frp"),
+        F.expr("try_divide(double(sum(total_frp)), sum(n)) AS mean_frp"),
     )
 
 
@@ -33,22 +33,22 @@ def zone_totals(feed: DataFrame, folder: str, zones: Zones, partitioning: str =
     """Count, high-risk count and mean power per zone, over the latest version of each detection.
 
     A correction must leave its old zone, which a streaming sum cannot do. So each detection's current zone
-    is stored, and only the blocks of ids that a batch touches are summed again.
+    is stored, and a batch takes back from the totals what its detections counted for before.
     """
     spark = feed.sparkSession
     readings = sorted({*zones.features, "brightness", "frp"})
     current = zones.assign(latest_deliveries(feed.select(ID, *VERSION, *readings)))
     changes = current.select(ID, "zone_id", is_high_risk().alias("is_high"), "frp")
     members = KeyedTable(spark, f"{folder}/members", changes.schema, [ID], partitioning)
-    blocks = KeyedTable(spark, f"{folder}/subtotals", _subtotals(members).schema, ["block"], partitioning="0")
+    sums = SummedTable(members, ["zone_id"], _contributions)
     totals_path = f"{folder}/totals"
 
     def store(batch: DataFrame, _: int) -> None:
-        blocks.upsert(_subtotals(members, members.upsert(batch)))
-        write_table(_totals(blocks.read(), zones), totals_path)
+        sums.upsert(batch)
+        write_table(_totals(sums.totals(), zones), totals_path)
 
     def read() -> DataFrame:
         is_stored = exists(spark, f"{totals_path}/_SUCCESS")
-        return spark.read.parquet(totals_path) if is_stored else _totals(blocks.read(), zones)
+        return spark.read.parquet(totals_path) if is_stored else _totals(sums.totals(), zones)
 
     return LiveTable(folder, changes, store, read)

@@ -1,6 +1,5 @@
-from dataclasses import replace
-
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from emberline.jobs.archive import Archive
@@ -26,43 +25,42 @@ def feed(spark, awkward_dir):
 
 
 @pytest.mark.concurrent
-def test_an_upsert_keeps_the_partitioning_and_rewrites_only_what_it_touches(spark, tmp_path):
-    initial = spark.range(30).selectExpr("id", "'old' AS state")
-    table = KeyedTable(spark, str(tmp_path), initial.schema, ["id"], "id div 10")
-    table.create(initial)
-    table = replace(table, partitioning="id")
-    untouched = set(tmp_path.glob("rows/part=[02]/*"))
-    assert table.upsert(spark.range(15, 46, 30).selectExpr("id", "'new' AS state")) == [1, 4]
-    assert rows(table.read()) == [(i, "new" if i in (15, 45) else "old") for i in [*range(30), 45]]
-    assert set(tmp_path.glob("rows/part=[02]/*")) == untouched
-
-
-@pytest.mark.parametrize("stopped_in", ["staged", "rows"])
-def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, listed, feed, tmp_path, monkeypatch, stopped_in):
+def test_a_merge_writes_the_delivered_rows_once_and_a_repeat_writes_none(spark, medium_dir, tmp_path):
+    archive, feed = Archive(spark, str(tmp_path)), read_table(spark, medium_dir, "detection_feed")
+    archive.create(read_table(spark, medium_dir, "detections"))
+    before, scattered = set(tmp_path.rglob("*.parquet")), feed.where("delivery_id % 20 = 0")
+    for _ in range(2):
+        archive.merge(scattered)
+        written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+        assert written == scattered.select("detection_id").distinct().count()
+
+
+@pytest.mark.parametrize("rows_written", [3, 10**6])
+def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, listed, feed, tmp_path, monkeypatch, rows_written):
     archive = Archive(spark, str(tmp_path))
     archive.create(listed)
-    write = KeyedTable._write
+    write, before = KeyedTable._write, rows(archive.read())
 
-    def write_a_few_rows_and_stop(self, content, folder, mode):
-        write(self, content.limit(3) if folder == stopped_in else content, folder, mode)
-        if folder == stopped_in:
-            raise InterruptedError
+    def write_and_stop(self, content):
+        write(self, content.limit(rows_written))
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_write", write_a_few_rows_and_stop)
+        patch.setattr(KeyedTable, "_write", write_and_stop)
         archive.merge(feed)
-    assert archive.read().count() >= 400
+    assert rows(archive.read()) == before
     for _ in range(2):
         archive.merge(feed)
         assert_matches_sql(archive.read().drop("received_at"), "merge_feed_into_archive", awkward_dir)
 
 
 @pytest.mark.concurrent
-def test_an_older_delivery_never_replaces_a_newer_one(spark, awkward_dir, listed, feed, tmp_path):
+@pytest.mark.parametrize("first", ["day(received_at) > 5", "day(received_at) <= 5"])
+def test_the_order_of_feeds_changes_neither_rows_nor_outcomes(spark, awkward_dir, listed, feed, tmp_path, first):
     archive = Archive(spark, str(tmp_path))
     archive.create(listed)
-    archive.merge(feed.where("day(received_at) > 5"))
-    archive.merge(feed.where("day(received_at) <= 5"))
+    archive.merge(feed.where(first))
+    archive.merge(feed.where(f"NOT {first}"))
     assert_matches_sql(archive.read().drop("received_at"), "merge_feed_into_archive", awkward_dir)
 
 
@@ -72,9 +70,9 @@ def test_monthly_counts_absorb_feeds_in_pieces_and_twice(spark, awkward_dir, lis
     counts.create(listed)
     for piece in (feed.where("delivery_id < 500"), feed.where("delivery_id >= 400")):
         counts.apply(piece, listed)
-    files = set(tmp_path.glob("counts/rows/*/*"))
+    files = set(tmp_path.glob("counts/rows/*/*/*"))
     counts.apply(feed, listed)
-    assert set(tmp_path.glob("counts/rows/*/*")) == files
+    assert set(tmp_path.glob("counts/rows/*/*/*")) == files
     assert_matches_sql(counts.read(), "refresh_monthly_risk", awkward_dir)
 
     counts.create(listed)
