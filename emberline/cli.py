@@ -44,27 +44,30 @@ STREAM_INPUTS = {
 
 def _run(spark: SparkSession, options: Options) -> DataFrame:
     """Run all four stages, from raw files to the final insight row."""
-    return run_from_files(spark, options.input, options.output, options.format, options.all_columns, options.resume)
+    return run_from_files(
+        spark, options.input, options.output, options.format, options.all_columns, options.resume, options.date_formats
+    )
 
 
 def _prepare(spark: SparkSession, options: Options) -> None:
     """Stage one: clean raw detections and store the prepared table."""
-    prepare_files(RunFolder(spark, options.output), options.input, options.format, options.all_columns)
+    run = RunFolder(spark, options.output)
+    prepare_files(run, options.input, options.format, options.all_columns, options.date_formats)
 
 
 def _explore(spark: SparkSession, options: Options) -> DataFrame | None:
     """Stage two: store the summary statistics and the chart tables."""
-    return explore(RunFolder(spark, options.output)).get("summary_stats")
+    return explore(RunFolder(spark, options.output, options.prepared_csv)).get("summary_stats")
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Stage three: train and save the risk forest and the zones."""
-    return train(RunFolder(spark, options.output))
+    return train(RunFolder(spark, options.output, options.prepared_csv))
 
 
 def _evaluate(spark: SparkSession, options: Options) -> DataFrame:
     """Stage four: score the saved models again and store the reports."""
-    return evaluate(RunFolder(spark, options.output))
+    return evaluate(RunFolder(spark, options.output, options.prepared_csv))
 
 
 def _score(spark: SparkSession, options: Options) -> DataFrame:
@@ -124,8 +127,12 @@ def _parser() -> argparse.ArgumentParser:
             "--standard-columns", dest="all_columns", action="store_false",
             help="keep exactly the twelve detection columns of CSV files instead of the columns they have",
         )
+        reader.add_argument(
+            "--date-format", dest="date_formats", action="append", default=[], metavar="FORMAT",
+            help="how dates that are not ISO are written, such as dd/MM/yyyy; repeat it to try several in order",
+        )
     for stage in (_explore, _train, _evaluate):
-        command(stage)
+        command(stage).add_argument("--prepared-csv", help="start from this prepared CSV instead of stage one's table")
 
     score, merge, stream = command(_score), command(_merge), command(_stream)
     for consumer in (score, merge, stream):

@@ -1,5 +1,8 @@
 """Dates, clock times, seasons and parts of the day. Nothing here depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,16 +11,32 @@ from emberline.schema import DAY_PERIODS, MONTH_NAMES, SEASONS
 # Spark's casts also accept forms such as 2024-9 or a trailing remark, so the shape is checked first.
 _DATE_SHAPE = r"\A\d{4}-\d{2}-\d{2}\z"
 _MOMENT_SHAPE = r"\A\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?\z"
+_DATE_FIELDS, _TIME_FIELDS = ("yyyy", "MM", "dd"), ("HH", "mm", "ss")
+
+
+def _as_iso(text: Column, pattern: str, with_time: bool) -> Column:
+    """The text rewritten the ISO way if it fits the pattern digit for digit, else null."""
+    pieces = re.split(f"({'|'.join(_DATE_FIELDS + _TIME_FIELDS)})", pattern)
+    fields, separators = pieces[1::2], "".join(pieces[::2])
+    if len(set(fields)) < len(fields) or set(_DATE_FIELDS) - set(fields) or re.search("[A-SU-Za-z]", separators):
+        raise ValueError(f"A date format needs yyyy, MM and dd, and may have HH, mm and ss, each once: {pattern!r}.")
+    shape = "".join(f"(?<{piece}>[0-9]{{{len(piece)}}})" if piece in fields else rf"\Q{piece}\E" for piece in pieces)
+    shape = r"\A" + shape.replace("'", "") + r"\z"
+    year, month, day, *clock = (f"${{{field}}}" if field in fields else "00" for field in _DATE_FIELDS + _TIME_FIELDS)
+    iso = f"{year}-{month}-{day}" + (f" {':'.join(clock)}" if with_time else "")
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso))
 
 
-def parse_date(text: Column) -> Column:
-    """The date if the text is a real one written exactly yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The real date that the text spells as exactly yyyy-MM-dd or by the first fitting of ``formats``, else null."""
+    spellings = [F.when(text.rlike(_DATE_SHAPE), text), *(_as_iso(text, pattern, False) for pattern in formats)]
+    return F.coalesce(*(iso.try_cast("date") for iso in spellings))
 
 
-def parse_moment(text: Column) -> Column:
-    """A date, alone or followed by a space or T and HH:mm:ss, as a timestamp without zone; else null."""
-    return F.when(text.rlike(_MOMENT_SHAPE), text.try_cast("timestamp_ntz"))
+def parse_moment(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Like :func:`parse_date`, as a timestamp without zone. A space or T and HH:mm:ss may follow an ISO date."""
+    spellings = [F.when(text.rlike(_MOMENT_SHAPE), text), *(_as_iso(text, pattern, True) for pattern in formats)]
+    return F.coalesce(*(iso.try_cast("timestamp_ntz") for iso in spellings))
 
 
 def month_start(date: Column) -> Column:

@@ -1,6 +1,7 @@
 """Stage two: summary statistics and the table behind each exploration chart."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,8 +10,9 @@ from pyspark.sql.types import NumericType
 
 from emberline.jobs.run_folder import RunFolder
 from emberline.operators import counts, distributions, sampling
-from emberline.operators.frequencies import melt
+from emberline.operators.frequencies import frequencies, melt
 from emberline.runtime.frames import present
+from emberline.runtime.scratch import cached
 from emberline.schema import RISK, SENSOR_READINGS, SUMMARY_READINGS
 
 
@@ -18,40 +20,55 @@ from emberline.schema import RISK, SENSOR_READINGS, SUMMARY_READINGS
 class Chart:
     """A table that ``needs`` some columns, or ``at_least`` so many of them.
 
-    ``key`` names the columns that identify a row of a summary. A list of detections has None.
+    ``key`` names the columns that identify a row of a summary. A list of detections has None. A chart that is
+    ``counted`` works from the frequency table that the stage makes once for all of them.
     """
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     needs: Sequence[str]
     key: Sequence[str] | None
     at_least: int | None = None
+    counted: bool = False
 
     def fits(self, prepared: DataFrame) -> bool:
         return len(present(prepared, self.needs)) >= (self.at_least or len(self.needs))
 
 
 CHARTS = {
-    "summary_stats": Chart(distributions.summary_stats, SUMMARY_READINGS, ["column_name"], at_least=1),
+    "summary_stats": Chart(distributions.summary_stats, SUMMARY_READINGS, ["column_name"], 1, counted=True),
     "counts_by_month": Chart(counts.counts_by_month, ["mes"], ["mes"]),
-    "brightness_histogram": Chart(distributions.histogram, ["brightness"], ["bin"]),
-    "brightness_density": Chart(distributions.kernel_density, ["brightness"], ["i"]),
+    "brightness_histogram": Chart(distributions.histogram, ["brightness"], ["bin"], counted=True),
+    "brightness_density": Chart(distributions.kernel_density, ["brightness"], ["i"], counted=True),
     "correlation_matrix": Chart(distributions.correlation_matrix, SENSOR_READINGS, ["col_a", "col_b"], at_least=2),
-    "frp_box_stats": Chart(distributions.box_stats, ["frp", RISK], [RISK]),
-    "frp_box_outliers": Chart(distributions.box_outliers, ["frp", RISK], None),
-    "frp_upper_quantile": Chart(distributions.upper_quantile, ["frp"], []),
+    "frp_box_stats": Chart(distributions.box_stats, ["frp", RISK], [RISK], counted=True),
+    "frp_box_outliers": Chart(distributions.box_outliers, ["frp", RISK], None, counted=True),
+    "frp_upper_quantile": Chart(distributions.upper_quantile, ["frp"], [], counted=True),
     "counts_by_season": Chart(counts.counts_by_season, ["estacao"], ["estacao"]),
     "monthly_series": Chart(counts.monthly_series, ["acq_date"], ["month_start"]),
     "map_points": Chart(sampling.map_points, ["latitude", "longitude"], None),
 }
 
 
+def _shared_counts(prepared: DataFrame) -> AbstractContextManager[DataFrame | None]:
+    """The readings' frequencies by risk level, cached."""
+    readings = present(prepared, SUMMARY_READINGS)
+    return cached(frequencies(prepared, readings, present(prepared, [RISK]))) if readings else nullcontext()
+
+
 def explore(run: RunFolder) -> dict[str, DataFrame]:
-    """Store every chart's table that the prepared columns allow, and report the ones skipped."""
+    """Store every chart's table that the prepared columns allow. Report the others, and empty what they held before."""
     with run.stage("explore"):
         prepared = run.read_prepared()
-        builders = {name: partial(chart.build, prepared) for name, chart in CHARTS.items() if chart.fits(prepared)}
-        tables = run.publish("explore", builders)
-        run.report("explore", written=list(tables), skipped=sorted(CHARTS.keys() - tables.keys()))
+        with _shared_counts(prepared) as shared:
+            tables = run.publish("explore", {
+                name: partial(chart.build, prepared, **({"counted": shared} if chart.counted else {}))
+                for name, chart in CHARTS.items()
+                if chart.fits(prepared)
+            })
+        skipped = sorted(CHARTS.keys() - tables.keys())
+        for name in skipped:
+            run.clear("explore", name)
+        run.report("explore", written=list(tables), skipped=skipped)
         return tables
 
 

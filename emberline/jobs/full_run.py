@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +38,21 @@ def run_stages(run: RunFolder, prepare: Callable[[RunFolder], DataFrame], resume
 
 
 def prepare_files(
-    run: RunFolder, paths: list[str], file_format: str = "csv", all_columns: bool = True
+    run: RunFolder, paths: list[str], file_format: str = "csv", all_columns: bool = True,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Stage one from downloaded CSV files, each read by its own header, or from a Parquet table."""
     if file_format == "csv":
-        return prepare_exports(run, read_lines(run.spark, paths), all_columns)
-    return prepare_table(run, run.spark.read.format(file_format).load(paths))
+        return prepare_exports(run, read_lines(run.spark, paths), all_columns, date_formats)
+    return prepare_table(run, run.spark.read.format(file_format).load(paths), date_formats)
 
 
 def run_from_files(
     spark: SparkSession, paths: list[str], output: str, file_format: str = "csv", all_columns: bool = True,
-    resume: bool = False,
+    resume: bool = False, date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The whole analysis, from raw files to the tables and models in ``output`` and the insight row."""
-    prepare = partial(prepare_files, paths=paths, file_format=file_format, all_columns=all_columns)
+    prepare = partial(
+        prepare_files, paths=paths, file_format=file_format, all_columns=all_columns, date_formats=date_formats
+    )
     return run_stages(RunFolder(spark, output), prepare, resume)

@@ -1,12 +1,14 @@
 """Stage one: from raw detections to the stored prepared table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.jobs.run_folder import RunFolder
 from emberline.models.preparation import Preparation
-from emberline.operators.cleaning import deduplicate, nan_to_null
-from emberline.runtime.frames import quoted
+from emberline.operators.cleaning import nan_to_null, with_content_ids
+from emberline.runtime.frames import named
 from emberline.runtime.parallel import side_by_side
 from emberline.runtime.scratch import cached
 from emberline.schema import ID
@@ -14,27 +16,17 @@ from emberline.sources.csv_tables import write_csv
 from emberline.sources.exports import LINE_KEY, STANDARD_KINDS, discover_kinds, parse_exports
 
 
-def _with_ids(rows: DataFrame) -> DataFrame:
-    """Name distinct rows by their content if they have no ids, so that samples and splits are repeatable.
-
-    The hash skips nulls, so it is also told where they are.
-    """
-    if ID in rows.columns:
-        return rows
-    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(rows.columns)))
-    return rows.select(F.expr(f"xxhash64({content})").alias(ID), "*")
-
-
-def _prepare(run: RunFolder, raw: DataFrame, **source_facts: int) -> DataFrame:
+def _prepare(run: RunFolder, raw: DataFrame, date_formats: Sequence[str], **source_facts: int) -> DataFrame:
     if not raw.columns:
         raise ValueError("The input has no columns.")
-    with cached(_with_ids(deduplicate(nan_to_null(raw)))) as rows:
-        preparation = Preparation.fit(rows)
-        prepared, _, rows_read, rows_written = side_by_side(run.spark, [
+    # Removing repeats by counting them also tells how many rows were read, without reading them again.
+    with cached(nan_to_null(raw).groupBy(*map(named, raw.columns)).agg(F.count("*").alias("_listed"))) as counted:
+        rows = with_content_ids(counted.drop("_listed"))
+        preparation = Preparation.fit(rows, date_formats)
+        prepared, _, (rows_read, rows_written) = side_by_side(run.spark, [
             lambda: run.write("prepare", "detections", preparation.transform(rows)),
             lambda: preparation.save(run.model("preparation")),
-            raw.count,
-            rows.count,
+            counted.selectExpr("coalesce(sum(_listed), 0)", "count(*)").first,
         ])
     run.report(
         "prepare",
@@ -48,17 +40,19 @@ def _prepare(run: RunFolder, raw: DataFrame, **source_facts: int) -> DataFrame:
     return prepared
 
 
-def prepare_table(run: RunFolder, raw: DataFrame) -> DataFrame:
+def prepare_table(run: RunFolder, raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Remove repeats, fill nulls, derive, encode and scale; store the table and what was learned from it.
 
     Features whose source column is absent are skipped, and unknown columns are filled and passed through.
-    Returns the table as stored.
+    Dates that are not ISO are tried against ``date_formats``, such as dd/MM/yyyy. Returns the table as stored.
     """
     with run.stage("prepare"):
-        return _prepare(run, raw)
+        return _prepare(run, raw, date_formats)
 
 
-def prepare_exports(run: RunFolder, lines: DataFrame, all_columns: bool = False) -> DataFrame:
+def prepare_exports(
+    run: RunFolder, lines: DataFrame, all_columns: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Prepare the lines of downloaded CSV files together, and hand the result over as CSV as well.
 
     Keeps the twelve standard columns, or with ``all_columns`` exactly those that the files have. Unreadable
@@ -67,5 +61,5 @@ def prepare_exports(run: RunFolder, lines: DataFrame, all_columns: bool = False)
     with run.stage("prepare"):
         records, rejected = parse_exports(lines, discover_kinds(lines) if all_columns else STANDARD_KINDS)
         lines_rejected = run.write("prepare", "rejected_lines", rejected).count()
-        prepared = _prepare(run, records.drop(*LINE_KEY), lines_rejected=lines_rejected)
+        prepared = _prepare(run, records.drop(*LINE_KEY), date_formats, lines_rejected=lines_rejected)
         return write_csv(prepared.drop(ID), run.path("prepare", "detections_csv"))

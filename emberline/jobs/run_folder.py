@@ -10,8 +10,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.operators.cleaning import with_copy_ids
+from emberline.runtime.frames import local_table
 from emberline.runtime.parallel import side_by_side
-from emberline.sources.files import read_document, write_document
+from emberline.runtime.scratch import spill
+from emberline.schema import PREPARED_TYPES
+from emberline.sources.csv_tables import read_csv_by_name
+from emberline.sources.files import exists, read_document, write_document
 from emberline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -27,10 +32,14 @@ STAGES = {
 
 @dataclass(frozen=True)
 class RunFolder:
-    """``<root>/<stage>/<table>`` for tables, ``<root>/models/<model>`` for models, and a record of progress."""
+    """``<root>/<stage>/<table>`` for tables, ``<root>/models/<model>`` for models, and a record of progress.
+
+    With ``prepared_csv`` the later stages start from that file or folder instead of from stage one's table.
+    """
 
     spark: SparkSession
     root: str
+    prepared_csv: str | None = None
 
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])
@@ -42,12 +51,20 @@ class RunFolder:
         return self.spark.read.parquet(self.path(stage, table))
 
     def read_prepared(self) -> DataFrame:
-        return self.read("prepare", "detections")
+        """The prepared table. CSV is parsed once, into the shared folder, and every row of it gets an id."""
+        if self.prepared_csv is None:
+            return self.read("prepare", "detections")
+        return spill(with_copy_ids(read_csv_by_name(self.spark, self.prepared_csv, PREPARED_TYPES)))
 
     def write(self, stage: str, table: str, df: DataFrame) -> DataFrame:
         """Store a table in place of an earlier one, and return it as stored."""
         return write_table(df, self.path(stage, table))
 
+    def clear(self, stage: str, table: str) -> None:
+        """Leave a table of an earlier run, if there is one, without rows, so that nobody takes it for current."""
+        if exists(self.spark, self.path(stage, table, "_SUCCESS")):
+            self.write(stage, table, local_table(self.spark, [], self.read(stage, table).schema))
+
     def publish(self, stage: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent tables side by side."""
 

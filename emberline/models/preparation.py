@@ -1,5 +1,6 @@
-"""Preparation as a fitted model: fill values, risk cuts, category codes and ranges."""
+"""Preparation as a fitted model: date formats, fill values, risk cuts, category codes and ranges."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from emberline.functions.risk import Cuts
 from emberline.operators.cleaning import ColumnProfile, census, column_kinds, impute, profiles_from_census
 from emberline.operators.encoding import DICTIONARY_SCHEMA, label_encode, number_categories
-from emberline.operators.features import date_column, derive_features, minmax_scale, risk_column
+from emberline.operators.features import date_column, derive_features, minmax_scale, parse_dates, risk_column
 from emberline.operators.frequencies import column_quantiles
 from emberline.runtime.frames import local_table, present
 from emberline.schema import BRIGHTNESS_CUTS, ENCODED_COLUMNS, POWER_CUT_SHARES, RISK, SCALED_COLUMNS, TEXT
@@ -24,10 +25,11 @@ class Preparation:
     profiles: dict[str, ColumnProfile]
     risk_cuts: Cuts
     dictionary: DataFrame
+    date_formats: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, df: DataFrame) -> Self:
-        """Learn from a table without repeats.
+    def fit(cls, df: DataFrame, date_formats: Sequence[str] = ()) -> Self:
+        """Learn from a table without repeats. Dates that are not ISO are tried against ``date_formats``, in order.
 
         Filling, deriving and encoding build on each other, yet each derived column has a single source
         column. So all of it follows from the source columns' frequencies, and each column is read once.
@@ -36,11 +38,13 @@ class Preparation:
         with census(df) as counts:
             profiles = profiles_from_census(counts, column_kinds(df))
             cuts = _power_cuts(counts, profiles["frp"]) if risk_column(df) == "frp" else BRIGHTNESS_CUTS
-            return cls(profiles, cuts, _dictionary(counts, _category_sources(df), profiles, cuts))
+            dictionary = _dictionary(counts, _category_sources(df), profiles, cuts, date_formats)
+            return cls(profiles, cuts, dictionary, tuple(date_formats))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill nulls, then derive, encode and scale. No row's result depends on another row."""
-        featured = derive_features(impute(_with_date_as_text(df), self.profiles), self.risk_cuts)
+        dated = parse_dates(impute(_with_date_as_text(df), self.profiles), self.date_formats)
+        featured = derive_features(dated, self.risk_cuts)
         encoded = label_encode(featured, present(featured, ENCODED_COLUMNS), self.dictionary)
         scaled = {name: self.profiles[name] for name in SCALED_COLUMNS if name in self.profiles}
         return minmax_scale(encoded, {name: (found.minimum, found.maximum) for name, found in scaled.items()})
@@ -51,7 +55,8 @@ class Preparation:
         write_document(spark, f"{path}/parameters.json", None)
         write_table(self.dictionary, f"{path}/dictionary")
         columns = {name: asdict(profile) for name, profile in self.profiles.items()}
-        write_document(spark, f"{path}/parameters.json", {"columns": columns, "risk_cuts": self.risk_cuts})
+        parameters = {"columns": columns, "risk_cuts": self.risk_cuts, "date_formats": self.date_formats}
+        write_document(spark, f"{path}/parameters.json", parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -61,7 +66,7 @@ class Preparation:
             raise FileNotFoundError(f"No saved preparation in {path}.")
         profiles = {name: ColumnProfile(**fields) for name, fields in saved["columns"].items()}
         dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{path}/dictionary")
-        return cls(profiles, tuple(saved["risk_cuts"]), dictionary)
+        return cls(profiles, tuple(saved["risk_cuts"]), dictionary, tuple(saved.get("date_formats", ())))
 
 
 def parameter_table(spark: SparkSession, profiles: dict[str, ColumnProfile]) -> DataFrame:
@@ -96,7 +101,7 @@ def _category_sources(df: DataFrame) -> dict[str, str]:
 
 
 def _dictionary(
-    counts: DataFrame, sources: dict[str, str], profiles: dict[str, ColumnProfile], cuts: Cuts
+    counts: DataFrame, sources: dict[str, str], profiles: dict[str, ColumnProfile], cuts: Cuts, formats: Sequence[str]
 ) -> DataFrame:
     """Prepare each distinct source value as if it were a row, and count the categories that come out."""
     if not sources:
@@ -107,6 +112,6 @@ def _dictionary(
         f"WHEN '{source}' THEN named_struct('column_name', '{name}', 'value', string({name}))"
         for name, source in sources.items()
     )
-    featured = derive_features(impute(values, profiles), cuts)
+    featured = derive_features(parse_dates(impute(values, profiles), formats), cuts)
     categories = featured.selectExpr(f"CASE column_name {cases} END AS category", "n")
     return number_categories(categories.select("category.*", "n"))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
@@ -14,7 +14,7 @@ from emberline.functions.calendar import is_clock_time, parse_date
 from emberline.functions.geo import has_position, in_view
 from emberline.operators.frequencies import frequencies
 from emberline.operators.quantiles import exact_quantiles
-from emberline.runtime.frames import present, quoted
+from emberline.runtime.frames import named, present, quoted
 from emberline.runtime.parallel import side_by_side
 from emberline.runtime.scratch import cached
 from emberline.schema import ID, NUMERIC, TEXT
@@ -50,6 +50,30 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _content_digest(df: DataFrame) -> Column:
+    return F.sha2(F.to_json(F.struct(*map(named, sorted(df.columns))), {"timeZone": "UTC"}), 256)
+
+
+def with_content_ids(distinct_rows: DataFrame) -> DataFrame:
+    """Name rows that have no ids by the SHA-256 of their content, so that samples and splits are repeatable."""
+    if ID in distinct_rows.columns:
+        return distinct_rows
+    return distinct_rows.select(_content_digest(distinct_rows).alias(ID), "*")
+
+
+def with_copy_ids(df: DataFrame) -> DataFrame:
+    """Like :func:`with_content_ids` for rows that may be equal and all count: the copies are numbered.
+
+    They are counted and made anew rather than ranked, so no number of them is ever sorted in one task.
+    """
+    if ID in df.columns:
+        return df
+    counted = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.expr("explode(sequence(1L, _copies, 65536))"))
+    copies = runs.withColumn("_copy", F.expr("explode(sequence(_first, least(_first + 65535, _copies)))"))
+    return copies.select(F.concat_ws("-", _content_digest(df), "_copy").alias(ID), *map(named, df.columns))
+
+
 def _id_runs(df: DataFrame, id_column: str) -> DataFrame:
     """Count the rows, ``_listed`` and ``_distinct``, that agree in all but the last six bits of their id.
 
@@ -121,14 +145,18 @@ def column_kinds(df: DataFrame) -> dict[str, str]:
 
 
 @contextmanager
-def census(df: DataFrame) -> Iterator[DataFrame]:
-    """The cached frequencies of all numeric and text columns, as ``(column_name, value, text, n)``."""
-    kinds = column_kinds(df)
+def census(df: DataFrame, weight: str | None = None) -> Iterator[DataFrame]:
+    """The cached frequencies of all numeric and text columns, as ``(column_name, value, text, n)``.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    kinds = column_kinds(df.drop(weight) if weight else df)
     parts = []
     if numbers := [name for name in kinds if kinds[name] == NUMERIC]:
-        parts.append(frequencies(df, numbers).selectExpr("column_name", "value", "string(NULL) AS text", "n"))
+        counts = frequencies(df, numbers, weight=weight)
+        parts.append(counts.selectExpr("column_name", "value", "string(NULL) AS text", "n"))
     if texts := [name for name in kinds if kinds[name] == TEXT]:
-        counts = frequencies(df, texts, as_type="string")
+        counts = frequencies(df, texts, as_type="string", weight=weight)
         parts.append(counts.selectExpr("column_name", "double(NULL) AS value", "value AS text", "n"))
     if not parts:
         raise ValueError("The table has no numeric or text column besides its id.")
@@ -165,10 +193,10 @@ def profiles_from_census(counts: DataFrame, kinds: Mapping[str, str]) -> dict[st
     return profiles
 
 
-def profile_columns(df: DataFrame) -> dict[str, ColumnProfile]:
-    """Profile every numeric and text column of a table."""
-    with census(df) as counts:
-        return profiles_from_census(counts, column_kinds(df))
+def profile_columns(df: DataFrame, weight: str | None = None) -> dict[str, ColumnProfile]:
+    """Profile every numeric and text column of a table. For ``weight`` see :func:`census`."""
+    with census(df, weight) as counts:
+        return profiles_from_census(counts, column_kinds(df.drop(weight) if weight else df))
 
 
 def impute(df: DataFrame, profiles: Mapping[str, ColumnProfile] | None = None) -> DataFrame:

@@ -21,9 +21,14 @@ from emberline.runtime.scratch import cached, checkpoint
 from emberline.schema import HIGH, MONTHS, POWER_CUT_SHARES, RISK, RISK_LEVELS, SEASONS
 
 
-def tally(column: Column | str, labels: Sequence[Any]) -> Column:
+def count_where(condition: Column, weight: str | None = None) -> Column:
+    """An aggregate: how many rows meet the condition, each standing for ``weight`` rows if that column is named."""
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0)) if weight else F.count_if(condition)
+
+
+def tally(column: Column | str, labels: Sequence[Any], weight: str | None = None) -> Column:
     """An aggregate: the array of how many rows carry each of a few fixed labels."""
-    return F.array(*(F.count_if(F.equal_null(column, F.lit(label))) for label in labels))
+    return F.array(*(count_where(F.equal_null(column, F.lit(label)), weight) for label in labels))
 
 
 def _count_labels(df: DataFrame, column: str, labels: Sequence[Any], *extras: Column) -> DataFrame:

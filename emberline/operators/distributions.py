@@ -1,6 +1,7 @@
 """How readings are distributed: summaries, histogram, density, box statistics and correlations.
 
-All but the correlations read the table once, into a frequency table, and work on that.
+All but the correlations read the table once, into a frequency table, and work on that. A caller that wants
+several of them can make that table once, with all the columns and groups that they need, and pass it as ``counted``.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.frequencies import column_quantiles, frequencies
 from emberline.operators.quantiles import exact_quantiles
-from emberline.runtime.frames import for_every, local_table, present, translate
+from emberline.runtime.frames import local_table, present, translate
 from emberline.runtime.scratch import cached, checkpoint
 from emberline.schema import ID, RISK, RISK_LEVELS, SENSOR_READINGS, SUMMARY_READINGS, TOLERANCE
 
@@ -25,14 +26,21 @@ NEGLIGIBLE_DENSITY = 1e-12
 KERNEL_REACH = 39
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    return frequencies(df, columns, by).where("value IS NOT NULL")
+def _value_counts(
+    df: DataFrame, counted: DataFrame | None, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    if counted is None:
+        return frequencies(df, columns, by).where("value IS NOT NULL")
+    wanted = counted.where(F.col("column_name").isin(*columns) & F.isnotnull("value"))
+    return wanted.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
 
 
-def summary_stats(df: DataFrame, columns: Sequence[str] = SUMMARY_READINGS) -> DataFrame:
+def summary_stats(
+    df: DataFrame, columns: Sequence[str] = SUMMARY_READINGS, counted: DataFrame | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each of the columns present."""
     columns = present(df, columns)
-    with cached(_value_counts(df, columns)) as counts:
+    with cached(_value_counts(df, counted, columns)) as counts:
         quartiles = column_quantiles(counts, QUARTILES)
         # The median is within one deviation of the mean, so squares taken about it do not cancel.
         median = translate(F.col("column_name"), {name: q[1] for name, q in quartiles.items()}, "double")
@@ -47,21 +55,23 @@ def summary_stats(df: DataFrame, columns: Sequence[str] = SUMMARY_READINGS) -> D
     return local_table(df.sparkSession, rows.values(), f"column_name string, n bigint, {measures}")
 
 
-def upper_quantile(df: DataFrame, column: str = "frp", percent: int = 97) -> DataFrame:
+def upper_quantile(
+    df: DataFrame, column: str = "frp", percent: int = 97, counted: DataFrame | None = None
+) -> DataFrame:
     """One row: the number of values, their exact percentile as ``q<percent>``, and how many exceed it."""
-    with cached(_value_counts(df, [column])) as counts:
+    with cached(_value_counts(df, counted, [column])) as counts:
         (cut,) = column_quantiles(counts, [percent / 100]).get(column, [None])
         n, n_above = counts.agg(F.sum("n"), F.sum(F.when(F.col("value") - cut > TOLERANCE, F.col("n")))).first()
     schema = f"n bigint, q{percent} double, n_above bigint"
     return local_table(df.sparkSession, [(n or 0, cut, n_above or 0)], schema)
 
 
-def histogram(df: DataFrame, column: str = "brightness", bins: int = 80) -> DataFrame:
+def histogram(df: DataFrame, column: str = "brightness", bins: int = 80, counted: DataFrame | None = None) -> DataFrame:
     """Counts and densities in equal bins over the column's range, empty bins included.
 
     A value on an inner edge belongs to the upper bin. A constant column gets the range value ± 0.5.
     """
-    counts = checkpoint(_value_counts(df, [column]))
+    counts = checkpoint(_value_counts(df, counted, [column]))
     total, low, high = counts.agg(F.sum("n"), F.min("value"), F.max("value")).first()
     if total is None:
         return local_table(df.sparkSession, [], "bin int, lo double, hi double, n bigint, density double")
@@ -79,13 +89,15 @@ def histogram(df: DataFrame, column: str = "brightness", bins: int = 80) -> Data
     )
 
 
-def kernel_density(df: DataFrame, column: str = "brightness", points: int = 300) -> DataFrame:
+def kernel_density(
+    df: DataFrame, column: str = "brightness", points: int = 300, counted: DataFrame | None = None
+) -> DataFrame:
     """The Gaussian kernel density of all values at evenly spaced points, with Scott's bandwidth.
 
     Each distinct value is evaluated once, and only at the points that its kernel reaches. Fewer than two
     different values have no density and give no rows.
     """
-    counts = checkpoint(_value_counts(df, [column]))
+    counts = checkpoint(_value_counts(df, counted, [column]))
     total, low, high, mean = counts.selectExpr(
         "sum(n)", "min(value)", "max(value)", "sum(value * n) / sum(n)"
     ).first()
@@ -138,13 +150,14 @@ def _crossing(value: Column, by: str, boxes: dict[str, Box]) -> Column:
 
 
 def box_stats(
-    df: DataFrame, column: str = "frp", by: str = RISK, order: Sequence[str] = RISK_LEVELS
+    df: DataFrame, column: str = "frp", by: str = RISK, order: Sequence[str] = RISK_LEVELS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Quartiles, whiskers and the number of outliers for each group of ``order`` that has values.
 
     A whisker ends at the outermost value inside its fence, but never within the box.
     """
-    with cached(_value_counts(df.where(F.col(by).isin(*order)), [column], [by])) as counts:
+    with cached(_value_counts(df, counted, [column], [by]).where(F.col(by).isin(*order))) as counts:
         boxes = _boxes(counts, by)
         fenced = counts.withColumn("inside", F.isnull(_crossing(F.col("value"), by, boxes)))
         extents = fenced.groupBy(by).agg(
@@ -162,9 +175,9 @@ def box_stats(
     return local_table(df.sparkSession, sorted(rows, key=lambda row: row[1]), schema)
 
 
-def box_outliers(df: DataFrame, column: str = "frp", by: str = RISK) -> DataFrame:
+def box_outliers(df: DataFrame, column: str = "frp", by: str = RISK, counted: DataFrame | None = None) -> DataFrame:
     """The detections beyond their group's fences, with the ``side`` and the ``fence`` that they passed."""
-    with cached(_value_counts(df.where(F.isnotnull(by)), [column], [by])) as counts:
+    with cached(_value_counts(df, counted, [column], [by]).where(F.isnotnull(by))) as counts:
         crossing = _crossing(F.col(column), by, _boxes(counts, by))
     beyond = df.withColumn("crossing", crossing).where("crossing IS NOT NULL")
     return beyond.select(ID, by, column, "crossing.*")
@@ -176,12 +189,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = SENSOR_READINGS)
     ``col_a`` is the later column of a pair. A pair with a constant column has no r; that is judged by the
     extremes, since a computed variance may be a rounding error away from zero.
     """
-    pairs = [(a, b) for b, a in itertools.combinations(present(df, columns), 2)]
-    stacked = ", ".join(f"{index}, double({a}), double({b})" for index, (a, b) in enumerate(pairs))
-    values = df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    moments = values.where("a IS NOT NULL AND b IS NOT NULL").groupBy("pair").agg(
-        F.expr("count(*) AS n"), F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS r")
-    )
-    names = [F.get(F.lit(list(side)), "pair").alias(title) for side, title in zip(zip(*pairs), ("col_a", "col_b"))]
-    return for_every(moments, pair=range(len(pairs))).fillna({"n": 0}).select(*names, "n", "r")
+
+    def measured(a: str, b: str) -> str:
+        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+        varied = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (a, b))
+        pearson = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b})))"
+        return f"struct('{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, if({varied}, {pearson}, NULL) AS r)"
+
+    columns = present(df, columns)
+    pairs = ", ".join(measured(a, b) for b, a in itertools.combinations(columns, 2))
+    values = df.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    return values.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")

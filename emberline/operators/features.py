@@ -33,8 +33,7 @@ def parse_dates(df: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     name = date_column(df)
     if name is None or not isinstance(df.schema[name].dataType, StringType):
         return df
-    iso = (parse_moment if name == "datetime" else parse_date)(F.col(name))
-    return df.withColumn(name, F.coalesce(iso, *(F.try_to_date(name, pattern) for pattern in formats)))
+    return df.withColumn(name, (parse_moment if name == "datetime" else parse_date)(F.col(name), formats))
 
 
 def calendar_parts(df: DataFrame, strict: bool = False) -> DataFrame:

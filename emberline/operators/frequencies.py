@@ -23,13 +23,17 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_typ
 
 
 def frequencies(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_type: str = "double"
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_type: str = "double", weight: str | None = None
 ) -> DataFrame:
-    """How often each value, null included, occurs in each column: ``(*by, column_name, value, n)``."""
+    """How often each value, null included, occurs in each column: ``(*by, column_name, value, n)``.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     cells = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
     # Columns go by number until they are counted, which is much cheaper to hash than by name.
-    counts = df.selectExpr(*by, f"posexplode(array({cells})) AS (slot, value)").groupBy(*by, "slot", "value").count()
-    return counts.select(*by, F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", F.expr("count AS n"))
+    numbered = df.selectExpr(*by, f"{weight or 1} AS n", f"posexplode(array({cells})) AS (slot, value)")
+    counts = numbered.groupBy(*by, "slot", "value").agg(F.sum("n").alias("n"))
+    return counts.select(*by, F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", "n")
 
 
 def column_quantiles(counts: DataFrame, shares: Sequence[float]) -> dict[str, list[float]]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.arithmetic import peak_position, percent
-from emberline.operators.counts import tally
+from emberline.operators.counts import count_where, tally
 from emberline.operators.metrics import METRICS
 from emberline.schema import HIGH, MONTH_NAMES, MONTHS, RISK, RISK_LEVELS, SEASONS
 
@@ -20,16 +20,17 @@ def _peak(counts: str, labels: Sequence[str], name: str) -> list[Column]:
     return [label.alias(name), F.array_max(counts).alias(f"{name}_n")]
 
 
-def insight_summary(df: DataFrame) -> DataFrame:
+def insight_summary(df: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: the total, the peak month and season with their counts, and the share of high risk.
 
-    A peak that has no rows, or whose column is absent, is 'N/A'.
+    A peak that has no rows, or whose column is absent, is 'N/A'. ``weight`` names a column that says how many
+    detections each row stands for.
     """
     totals = df.agg(
-        F.count("*").alias("total"),
-        tally(_if_present(df, "mes"), MONTHS).alias("months"),
-        tally(_if_present(df, "estacao"), SEASONS).alias("seasons"),
-        F.count_if(_if_present(df, RISK) == HIGH).alias("n_high"),
+        count_where(F.lit(True), weight).alias("total"),
+        tally(_if_present(df, "mes"), MONTHS, weight).alias("months"),
+        tally(_if_present(df, "estacao"), SEASONS, weight).alias("seasons"),
+        count_where(_if_present(df, RISK) == HIGH, weight).alias("n_high"),
     )
     return totals.select(
         "total",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import counts, distributions, reports
-from emberline.operators.cleaning import impute
+from emberline.operators.cleaning import impute, profile_columns
 from emberline.operators.features import derive_features
 from emberline.operators.metrics import weighted_metrics
 from emberline.plans import inputs
-from emberline.runtime.scratch import spill
+from emberline.runtime.scratch import checkpoint
 from emberline.schema import SENSOR_READINGS, SUMMARY_READINGS
 
 
@@ -89,8 +89,9 @@ def risk_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's total, peak month, peak season and share of high risk, with nulls filled."""
-    rows = spill(inputs.detections(spark, data_dir, "acq_date", "brightness").drop("detection_id"))
-    return reports.insight_summary(derive_features(impute(rows)))
+    columns = "acq_date", "brightness"
+    pairs = checkpoint(inputs.detections(spark, data_dir, *columns).groupBy(*columns).count())
+    return reports.insight_summary(derive_features(impute(pairs, profile_columns(pairs, "count"))), "count")
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

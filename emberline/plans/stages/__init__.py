@@ -1,5 +1,6 @@
 """The four stages of the analysis, alone and end to end."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,20 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stages(inputs.new_run(spark), prepare).drop("peak_month_n", "peak_season_n")
 
 
+def run_from_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration's figures and the models' quality, with stages two to four each started from the prepared CSV."""
+    source = inputs.new_run(spark)
+    prepare_exports(source, read_table(spark, data_dir, "export_lines"))
+    run = replace(inputs.new_run(spark), prepared_csv=source.path("prepare", "detections_csv"))
+    figures = all_figures(explore(run))
+    train(run)
+    quality = evaluate(run).selectExpr(
+        "'evaluate_models' AS result", "metric AS item", "'n_rows' AS measure", "double(n_rows) AS value",
+        "trained", "reloaded",
+    )
+    return figures.unionByName(quality, allowMissingColumns=True)
+
+
 def run_all_without_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the sensor without brightness, and how each stage adapted to its columns."""
     run = inputs.new_run(spark)

@@ -40,6 +40,16 @@ SCALED_COLUMNS = ("brightness", "frp", "bright_t31", "confidence", "latitude", "
 FOREST_FEATURES = (*SENSOR_READINGS, "mes", "hora", "estacao_enc", "periodo_dia_enc", "daynight_enc")
 ZONE_FEATURES = ("latitude", "longitude", "brightness", "frp")
 
+# The types of the columns that preparation knows, as it leaves them.
+PREPARED_TYPES = {
+    **{name: "string" if kind == "string" else "double" for name, kind in DETECTION_TYPES.items()},
+    **{"acq_date": "date", "date": "date", "datetime": "timestamp_ntz"},
+    **dict.fromkeys(("mes", "ano", "dia_semana", "hora"), "int"),
+    **dict.fromkeys((ID, "estacao", "periodo_dia", RISK), "string"),
+    **{f"{name}_enc": "int" for name in ENCODED_COLUMNS},
+    **{f"{name}_norm": "double" for name in SCALED_COLUMNS},
+}
+
 # Risk levels, and where the medium and the high level begin: in kelvin, or as quantiles of fire power.
 LOW, MEDIUM, HIGH = RISK_LEVELS = ("Baixo", "Médio", "Alto")
 BRIGHTNESS_CUTS = (340.0, 370.0)

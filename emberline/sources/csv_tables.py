@@ -1,8 +1,14 @@
 """CSV as a hand-over format that keeps every value intact."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.functions.csv_fields import number_value
+from emberline.operators.joins import lookup_join
+from emberline.runtime.frames import named
 from emberline.sources.files import require_replaceable
 
 # Quotes are doubled, backslashes are ordinary characters, and nothing is trimmed.
@@ -26,6 +32,38 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def _fields_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """The records as text. Every file must have the same column names, but each may have them in its own order."""
+
+    def reader(**options: bool):
+        return spark.read.options(quote='"', escape='"', multiLine=True, mode="FAILFAST", **options)
+
+    names = reader(header=True).csv(path).columns
+    slots = [f"_{at}" for at in range(len(names))]
+    records = reader().schema(", ".join(f"{slot} string" for slot in slots)).csv(path)
+    records = records.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
+    is_header = F.get("fields", 0).isin(names).eqNullSafe(True) & (F.sort_array("fields") == F.lit(sorted(names)))
+    places = F.array(*(F.array_position("fields", name).cast("int") for name in names)).alias("places")
+    layouts = records.where(is_header).select("file", places).distinct()
+    placed = lookup_join(records.where(~is_header), layouts, ["file"], "left")
+    known = F.coalesce("places", F.raise_error(F.concat(F.lit("The columns differ from the other files' in "), "file")))
+    return placed.select(*(F.element_at("fields", known[at]).alias(name) for at, name in enumerate(names)))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read a table whose schema was not kept. Empty fields are null, and a value that belies its type is an error.
+
+    Columns named in ``types`` get that type. Any other is numeric if all its values are numbers, and else text.
+    """
+    texts = _fields_by_name(spark, path)
+    if unknown := [name for name in texts.columns if name not in types]:
+        wordy = texts.agg(*(F.count(named(name)) > F.count(number_value(named(name))) for name in unknown)).first()
+        types = {**types, **{name: "string" if has_words else "double" for name, has_words in zip(unknown, wordy)}}
+    # Other tools write the whole numbers of a column that has nulls as 8.0, which only a double can take in.
+    values = {name: named(name).cast("double") if types[name] == "int" else named(name) for name in texts.columns}
+    return texts.select(*(value.cast(types[name]).alias(name) for name, value in values.items()))
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a table as CSV files in place of earlier ones, and return it as read back from them.
 

@@ -6,6 +6,7 @@ tasks as it has blocks and its lines are never gathered in one place.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,15 +53,21 @@ def _offered(names: Sequence[str]) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first = F.min(F.struct("line_no", "line_text")).alias("first")
-    return lines.groupBy("file_id").agg(first).select(
+    """Each file's first line. Only numbers are aggregated, which needs no sort, and the text is then looked up."""
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    return lookup_join(lines, firsts, LINE_KEY).select("file_id", "line_no", "line_text").distinct().select(
         "file_id",
-        F.col("first.line_no").alias("header_no"),
-        F.col("first.line_text").alias("header_text"),
-        _column_names(F.col("first.line_text")).alias("column_names"),
+        F.col("line_no").alias("header_no"),
+        F.col("line_text").alias("header_text"),
+        _column_names(F.col("line_text")).alias("column_names"),
     )
 
 
+def _once(value: Column) -> Column:
+    """The value itself, in a form that the optimizer will not copy into a filter and so compute again."""
+    return F.explode(F.array(value))
+
+
 def _classify(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each line's header, its ``fields`` and its ``status``."""
     text = F.col("line_text")
@@ -72,7 +79,7 @@ def _classify(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .otherwise("record")
     )
     joined = lookup_join(lines, headers, ["file_id"])
-    return joined.withColumn("fields", split_fields(text)).withColumn("status", status)
+    return joined.withColumn("fields", _once(split_fields(text))).withColumn("status", status)
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:
@@ -114,20 +121,33 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 
 def discover_kinds(lines: DataFrame) -> dict[str, str]:
-    """Every column that any file has, in header order. Unknown ones are typed from all their values."""
-    columns = column_types(lines).where(F.col("column_name") != "").groupBy("column_name").agg(
-        F.min("position").alias("position"), F.sum("n_text").alias("n_text")
+    """Every column that any file has, in header order. Unknown ones are typed from all their values.
+
+    The columns that date the files are one column, which goes by the most preferred of their names.
+    """
+    preference = F.nullifzero(F.array_position(F.lit(list(DATE_SOURCES)), F.col("column_name")))
+    dates_file = F.equal_null("preference", F.min("preference").over(Window.partitionBy("file_id")))
+    named = column_types(lines).where(F.col("column_name") != "").withColumn("preference", preference)
+    columns = (
+        named.withColumn("identity", F.when(F.isnull("preference") | ~dates_file, F.col("column_name")))
+        .groupBy("identity")
+        .agg(
+            F.min(F.struct("preference", "column_name")).column_name.alias("column_name"),
+            F.min("position").alias("position"),
+            F.sum("n_text").alias("n_text"),
+        )
     )
     found = collect_small(columns, "different column names", MAX_COLUMNS)
     return {
-        row.column_name: STANDARD_KINDS.get(row.column_name, TEXT if row.n_text else NUMERIC)
+        row.column_name: STANDARD_KINDS.get(row.column_name, TEXT if row.n_text or not row.identity else NUMERIC)
         for row in sorted(found, key=lambda row: (row.position, row.column_name))
     }
 
 
-def _field_index(name: str) -> Column:
-    """Where a file keeps the column, from 0. The date may go by any of its usual names."""
-    spelling = F.get(_offered(DATE_SOURCES), 0) if name == DATE_SOURCES[0] else F.lit(name)
+def _field_index(name: str, date_name: str | None) -> Column:
+    """Where a file keeps the column, from 0. Its date goes to ``date_name``, whatever it is called, and only there."""
+    own_date = F.get(_offered(DATE_SOURCES), 0)
+    spelling = own_date if name == date_name else F.nullif(F.lit(name), own_date)
     return (F.array_position("column_names", spelling) - 1).cast("int")
 
 
@@ -143,29 +163,25 @@ def _unambiguous(names: Iterable[str]) -> list[str]:
 
 
 def parse_exports(lines: DataFrame, kinds: Mapping[str, str] = STANDARD_KINDS) -> tuple[DataFrame, DataFrame]:
-    """Parse all files once and return the typed records and the rejected lines.
+    """The typed records and the rejected lines of all files. Nothing is stored: each is a pass over the lines.
 
     Records have ``file_id``, ``line_no`` and one column for each entry of ``kinds``, null where a file
     lacks it or a line ends early. Rejected lines have ``file_id``, ``line_no``, ``reason`` and their text.
     """
     readers = {NUMERIC: number_value, TEXT: text_value}
     wanted = {kind: [name for name in kinds if kinds[name] == kind] for kind in readers}
-    indexes = {kind: F.array(*map(_field_index, names)).cast("array<int>") for kind, names in wanted.items()}
+    index = partial(_field_index, date_name=next((name for name in DATE_SOURCES if name in kinds), None))
+    indexes = {kind: F.array(*map(index, names)).cast("array<int>") for kind, names in wanted.items()}
 
     # One loop per kind. An expression per column would generate a method too long for the JVM to compile.
     def values(kind: str) -> Column:
-        return F.transform(F.transform(kind, lambda index: unquote(F.get("fields", index))), readers[kind])
+        return F.transform(F.transform(kind, lambda at: unquote(F.get("fields", at))), readers[kind])
 
     cells = {f"value_{i}": F.get(kind, wanted[kind].index(name)) for i, (name, kind) in enumerate(kinds.items())}
-    is_rejected = F.col("status").isin(*REJECTIONS)
-    parsed = spill(
-        _classify(lines, _headers(lines).withColumns(indexes))
-        .withColumns({kind: values(kind) for kind in readers})
-        .withColumns(cells)
-        .select(*LINE_KEY, "status", F.when(is_rejected, F.col("line_text")).alias("line_text"), *cells)
-    )
-    records = parsed.where(F.col("status") == "record").select(*LINE_KEY, *cells)
-    rejected = parsed.where(is_rejected).select(*LINE_KEY, F.col("status").alias("reason"), "line_text")
+    classified, status = _classify(lines, _headers(lines).withColumns(indexes)), F.col("status")
+    typed = classified.where(status == "record").withColumns({kind: values(kind) for kind in readers})
+    records = typed.withColumns(cells).select(*LINE_KEY, *cells)
+    rejected = classified.where(status.isin(*REJECTIONS)).select(*LINE_KEY, status.alias("reason"), "line_text")
     return records.toDF(*LINE_KEY, *_unambiguous(kinds)), rejected
 
 

@@ -1,6 +1,8 @@
 import pytest
 
 from emberline.cli import main
+from emberline.jobs.archive import Archive
+from emberline.jobs.run_folder import RunFolder
 from tests.support import assert_matches_sql
 
 
@@ -17,6 +19,19 @@ def test_stages_run_one_at_a_time(spark, small_dir, tmp_path):
     assert len(list(tmp_path.glob("explore/*/_SUCCESS"))) == 11
 
 
+@pytest.mark.concurrent
+def test_a_file_with_slashed_dates_runs_end_to_end_and_its_csv_can_be_explored(spark, tmp_path):
+    # Made-up detections, most of them in August.
+    lines = [f"2024/{8 if n % 3 else 2:02}/{1 + n % 28:02},{300 + n % 90},{n}" for n in range(300)]
+    (tmp_path / "in.csv").write_text("\n".join(["acq_date,brightness,frp", *lines]))
+    run = RunFolder(spark, str(tmp_path / "out"))
+    main(["run", str(tmp_path / "in.csv"), "--date-format", "yyyy/MM/dd", "--output", run.root])
+    insight = run.read("evaluate", "insight").first()
+    assert (insight.peak_month, insight.peak_month_n, insight.peak_season) == ("Agosto", 200, "Inverno")
+    main(["explore", "--prepared-csv", run.path("prepare", "detections_csv"), "--output", str(tmp_path / "again")])
+    assert len(list(tmp_path.glob("again/explore/*/_SUCCESS"))) == 10
+
+
 @pytest.mark.concurrent
 def test_a_feed_is_scored(spark, small_dir, trained_run):
     feed = f"{small_dir}/detection_feed.parquet"
@@ -29,7 +44,7 @@ def test_a_feed_is_scored(spark, small_dir, trained_run):
 def test_a_feed_is_merged(spark, small_dir, tmp_path):
     inputs = ["--archive", f"{small_dir}/detections.parquet", "--feed", f"{small_dir}/detection_feed.parquet"]
     main(["merge", *inputs, "--output", str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path / "archive" / "rows")).drop("part", "received_at")
+    stored = Archive(spark, str(tmp_path / "archive")).read().drop("received_at")
     assert_matches_sql(stored, "merge_feed_into_archive", small_dir)
 
 

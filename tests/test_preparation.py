@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -75,6 +75,32 @@ def test_further_date_formats_are_tried_in_order(spark):
     assert [row.acq_date for row in parsed.collect()] == [date(2023, 8, 17)] * 3 + [None]
 
 
+def test_a_format_must_fit_digit_for_digit_and_may_have_a_time(spark):
+    texts = ["17.08.2023 09:30", "7.08.2023 09:30", "17x08.2023 09:30", "17.08.2023 09:30 "]
+    written = column(spark, "datetime string", texts)
+    parsed = features.parse_dates(written, ["dd.MM.yyyy HH:mm"])
+    assert [row.datetime for row in parsed.collect()] == [datetime(2023, 8, 17, 9, 30), None, None, None]
+    with pytest.raises(ValueError, match="date format"):
+        features.parse_dates(written, ["dd/MM/yy"])
+
+
+def test_date_formats_are_saved_and_decide_the_codes(spark, tmp_path):
+    archive = column(spark, "acq_date string", ["2024/01/31", "2024/07/01"])
+    Preparation.fit(archive, ["yyyy/MM/dd"]).save(str(tmp_path))
+    new = Preparation.load(spark, str(tmp_path)).transform(column(spark, "acq_date string", ["2025/02/03"]))
+    assert rows(new.select("acq_date", "estacao", "estacao_enc")) == [(date(2025, 2, 3), "Verão", 1)]
+
+
+def test_impossible_values_are_counted_and_missing_ones_are_not(spark):
+    schema = "acq_date string, acq_time int, latitude double, longitude double, frp double, confidence int"
+    records = [("2024-02-29", 2359, -35.0, -28.0, 0.1, 100), ("2023-02-29", 1375, 0.0, 0.0, 0.0, 101), (None,) * 6]
+    profile = cleaning.invalid_value_profile(local_table(spark, [*records, ("2024-09", 0, None, 0.0, 5.0, 0)], schema))
+    assert rows(profile) == [
+        ("bad_confidence", 1, 25.0), ("bad_date", 2, 50.0), ("bad_time", 1, 25.0), ("no_power", 1, 25.0),
+        ("off_the_map", 1, 25.0),
+    ]
+
+
 @pytest.mark.parametrize(
     ("dropped", "skipped"),
     [

@@ -5,13 +5,15 @@ import pytest
 
 from emberline.jobs.prepare import prepare_exports
 from emberline.jobs.run_folder import RunFolder
+from emberline.operators import joins
 from emberline.plans.stages import prepare_export_all_columns
 from emberline.runtime.frames import local_table
+from emberline.runtime.scratch import checkpoint
 from emberline.sources import exports
 from emberline.sources.csv_tables import write_csv
 from emberline.sources.tables import SCHEMAS, read_table, write_table
 from tests.awkward_tables import REMARKS, write_folder
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture
@@ -67,6 +69,35 @@ def test_all_columns_are_typed_from_their_values_and_count_towards_repeats(spark
     ]
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("names", [("acq_date", "date"), ("date", "datetime")])
+def test_files_that_name_their_date_differently_share_one_date_column(spark, tmp_path, names):
+    # Made-up files that overlap in one record.
+    files = [[f"frp,{names[0]}", "1,2024-01-01"], [f"{names[1]},frp", "2024-01-01,1", "2024-07-07,2"]]
+    numbered = [(file_id, number, text) for file_id, texts in enumerate(files) for number, text in enumerate(texts)]
+    lines = local_table(spark, numbered, SCHEMAS["export_lines"])
+    prepared = prepare_exports(RunFolder(spark, str(tmp_path)), lines, all_columns=True)
+    assert names[1] not in prepared.columns
+    assert rows(prepared.select(names[0], "frp")) == [(date(2024, 1, 1), 1.0), (date(2024, 7, 7), 2.0)]
+
+
+@pytest.mark.concurrent
+def test_a_second_date_column_of_a_file_stays_an_extra_one(spark, tmp_path):
+    (tmp_path / "both.csv").write_text("date,acq_date\nprinted today,2024-01-01\n")
+    (tmp_path / "one.csv").write_text("date\n2024-07-07\n")
+    table = exports.read_detections(spark, str(tmp_path)).select("acq_date", "date")
+    assert rows(table) == [("2024-01-01", "printed today"), ("2024-07-07", None)]
+
+
+def test_headers_are_found_without_a_sort_and_lines_are_split_once_and_not_stored(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    records, _ = exports.parse_exports(read_table(spark, small_dir, "export_lines"))
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert physical_plan(records).count("regexp_extract_all") == 1
+    assert all("export_lines" in file for file in records.inputFiles())
+
+
 @pytest.mark.concurrent
 def test_loading_files_twice_changes_nothing_but_the_rejected_lines(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "export_lines")

@@ -1,20 +1,22 @@
+import csv
 import math
 
 import numpy as np
 import pytest
 
 from emberline.jobs.evaluate import evaluate
-from emberline.jobs.explore import CHARTS, explore
+from emberline.jobs.explore import CHARTS, all_figures, explore
 from emberline.jobs.full_run import run_from_files
-from emberline.jobs.prepare import prepare_table
+from emberline.jobs.prepare import prepare_exports, prepare_table
 from emberline.jobs.run_folder import RunFolder
 from emberline.jobs.train import train
 from emberline.models.zones import Zones
 from emberline.plans import sql
 from emberline.plans.catalog import QUERIES
+from emberline.runtime.frames import named
 from emberline.sources.tables import read_table
 from tests.brute_force import best_inertia, exact_silhouette, sq_distances
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, rows
 
 
 @pytest.mark.concurrent
@@ -34,13 +36,50 @@ def test_exploration_lists_the_figures_of_the_filled_table(spark, small_dir):
 
 
 @pytest.mark.concurrent
-def test_exploration_skips_what_the_columns_do_not_allow(spark, small_dir, tmp_path):
-    run = RunFolder(spark, str(tmp_path))
-    prepare_table(run, read_table(spark, small_dir, "detections").selectExpr("frp", "acq_date AS date"))
+def test_exploration_skips_and_empties_what_the_columns_do_not_allow(spark, small_dir, tmp_path):
+    run, listed = RunFolder(spark, str(tmp_path)), read_table(spark, small_dir, "detections")
+    prepare_table(run, listed.select("brightness"))
+    assert explore(run)["brightness_histogram"].count() == 80
+    prepare_table(run, listed.selectExpr("frp", "acq_date AS date"))
     explore(run)
     assert run.read_report("explore")["skipped"] == [
         "brightness_density", "brightness_histogram", "correlation_matrix", "map_points", "monthly_series",
     ]
+    assert run.read("explore", "brightness_histogram").isEmpty()
+
+
+@pytest.mark.concurrent
+def test_the_stages_give_the_same_from_the_prepared_csv_as_from_the_typed_table(spark, small_dir, tmp_path):
+    typed = RunFolder(spark, str(tmp_path))
+    prepared = prepare_exports(typed, read_table(spark, small_dir, "export_lines")).toPandas()
+    found = QUERIES["run_from_prepared_csv"](spark, small_dir).collect()
+    assert_same_rows([row[:4] for row in found if row.trained is None], all_figures(explore(typed)).collect())
+    quality = {row.item: row for row in found if row.result == "evaluate_models"}
+    assert [row.reloaded for row in quality.values()] == pytest.approx([row.trained for row in quality.values()])
+    assert len(quality) == 6
+    assert (quality["f1"].value, quality["inertia"].value) == (math.ceil(prepared.mes.count() / 5), len(prepared))
+
+
+@pytest.mark.concurrent
+def test_prepared_csv_is_read_by_name_and_equal_rows_all_count(spark, tmp_path):
+    # Made-up rows of a prepared table.
+    first = {"frp": "1.5", "mes": "8.0", "acq_date": "2024-08-01", "op. note": 'a,"b"\nc', "type": "2"}
+    second = dict.fromkeys(first, "") | {"op. note": "NA"}
+
+    def prepared(folder, *files):
+        (tmp_path / folder).mkdir()
+        for number, (columns, records) in enumerate(files):
+            with (tmp_path / folder / f"{number}.csv").open("w", newline="") as file:
+                csv.writer(file).writerows([columns, *([record.get(name) for name in columns] for record in records)])
+        run = RunFolder(spark, str(tmp_path / "out"), prepared_csv=str(tmp_path / folder))
+        return run.read_prepared().select("detection_id", *map(named, first))
+
+    whole = prepared("whole", (list(first), [first, first, second]))
+    assert [kind for _, kind in whole.dtypes[1:]] == ["double", "int", "date", "string", "double"]
+    assert whole.select("detection_id").distinct().count() == 3
+    assert rows(prepared("split", (sorted(first), [second, first]), (list(first)[::-1], [first]))) == rows(whole)
+    with pytest.raises(Exception, match="columns differ"):
+        prepared("mixed", (list(first), [first]), ([*list(first)[1:], "other"], [first]))
 
 
 @pytest.mark.concurrent

@@ -2,9 +2,10 @@
 
 import pytest
 
-from emberline.operators import counts, distributions, metrics, reports
+from emberline.operators import counts, distributions, drift, metrics, reports
+from emberline.operators.frequencies import frequencies
 from emberline.runtime.frames import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.concurrent
 
@@ -54,6 +55,24 @@ def test_correlation_is_pairwise_and_absent_for_a_constant(spark):
     assert_same_rows(matrix.collect(), [("b", "a", 3, 0.5), ("c", "a", 4, None), ("c", "b", 3, None)])
 
 
+def test_correlations_are_aggregated_before_they_become_rows(spark):
+    plan = physical_plan(distributions.correlation_matrix(spark.range(9).selectExpr("id AS a", "id AS b"), ["a", "b"]))
+    assert plan.count("Generate (") == 1 and plan.index("Generate") < plan.index("HashAggregate")
+
+
+@pytest.mark.parametrize("chart", ["summary_stats", "histogram", "kernel_density", "box_stats", "upper_quantile"])
+def test_a_shared_frequency_table_spares_the_scan(spark, chart):
+    build = getattr(distributions, chart)
+    table = readings(spark, [1, 2, 2, 9, None]).selectExpr("*", "frp AS brightness")
+    counted = frequencies(table, ["frp", "brightness"], ["nivel_risco"])
+    assert_same_rows(build(table.limit(0), counted=counted).collect(), build(table).collect())
+
+
+def test_drift_is_the_widest_gap_between_the_two_distributions(spark):
+    report = drift.drift_report(readings(spark, [1, 2, 3, 4, None]), readings(spark, [0, 4, 4, 5, 7]), ["frp"])
+    assert_same_rows(report.collect(), [("frp", 4, 5, 2.5, 4.0, 3, 0.55)])
+
+
 def test_a_tied_peak_goes_to_the_earliest_and_an_absent_column_has_none(spark):
     months = local_table(spark, [(9,), (9,), (8,), (8,)], "mes int")
     assert_same_rows(counts.counts_by_month(months).collect(), [(8, "Ago", 2, True), (9, "Set", 2, False)])
