@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from emberline.schema import VIEW_LATITUDES, VIEW_LONGITUDES
 
 CELL = ("cell_lat", "cell_lon")
+EARTH_RADIUS_KM = 6371.0
 
 
 def has_position() -> Column:
@@ -29,6 +30,13 @@ def on_earth() -> Column:
     return within((-90.0, 90.0), (-180.0, 180.0))
 
 
+def position_in_space() -> list[Column]:
+    """``x``, ``y`` and ``z`` in kilometres from the centre of a spherical Earth."""
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    unit = {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
+    return [(EARTH_RADIUS_KM * value).alias(axis) for axis, value in unit.items()]
+
+
 def grid_cell(cells_per_degree: float | Column) -> list[Column]:
     """``cell_lat`` and ``cell_lon``: the south-west corner of the position's cell, counted in cells."""
     return [

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.arithmetic import peak_position, percent
@@ -46,13 +46,18 @@ def heat_map(df: DataFrame, zooms: Sequence[int] = (1, 4, 16)) -> DataFrame:
     )
 
 
+def _runs_of_months(length: int) -> Column:
+    """From the twelve counts in ``months``, the count in the ``length`` months from each month on."""
+    runs = (" + ".join(f"months[{(start + step) % 12}]" for step in range(length)) for start in range(12))
+    return F.array(*map(F.expr, runs))
+
+
 def critical_months(df: DataFrame, cells_per_degree: int = 1, length: int = 3) -> DataFrame:
     """Each cell's fire season: the run of ``length`` months, December wrapping to January, with most rows."""
     cells = placed_and_dated(df).groupBy(*grid_cell(cells_per_degree)).agg(
-        F.count("*").alias("n"), tally("mes", MONTHS).alias("months")
+        F.count("*").alias("n"), tally(F.month("acq_date"), MONTHS).alias("months")
     )
-    runs = [" + ".join(f"months[{(start + step) % 12}]" for step in range(length)) for start in range(12)]
-    return cells.withColumn("runs", F.array(*map(F.expr, runs))).select(
+    return cells.withColumn("runs", _runs_of_months(length)).select(
         *CELL, "n",
         peak_position("runs").alias("start_mes"),
         F.array_max("runs").alias("n_window"),
@@ -60,20 +65,28 @@ def critical_months(df: DataFrame, cells_per_degree: int = 1, length: int = 3) -
     )
 
 
-def persistent_heat_sources(df: DataFrame, cells_per_degree: int = 16, min_months: int = 9) -> DataFrame:
-    """The small cells that are hot in at least ``min_months`` of the twelve months, years pooled.
+def persistent_heat_sources(
+    df: DataFrame, cells_per_degree: int = 16, min_months: int = 9, max_pct_peak_season: int = 40, min_days: int = 24
+) -> DataFrame:
+    """The small cells on the map whose detections are spread evenly over the year, years pooled.
 
-    Vegetation burns in its season. A cell that is hot nearly all year is likelier a furnace or a gas flare.
+    Vegetation burns in its season, so such a cell is likelier a furnace or a gas flare. At least ``min_months`` months
+    must each hold half of an even share, and the busiest three in a row at most ``max_pct_peak_season``. Both are
+    shares, so a larger archive does not make a seasonal cell with some strays look steady. Positions off the map
+    are errors, which also occur all year, and are left out.
     """
-    days = placed_and_dated(df).groupBy(*grid_cell(cells_per_degree), "acq_date").agg(F.expr("count(*) AS n"))
+    days = placed_and_dated(df).where(in_view()).groupBy(*grid_cell(cells_per_degree), "acq_date").count()
     cells = days.groupBy(*CELL).agg(
-        F.expr("sum(n) AS n"),
+        F.expr("sum(count) AS n"),
         F.expr("count(*) AS n_days"),
-        F.expr("bit_count(bit_or(shiftleft(1, month(acq_date)))) AS n_months"),
+        tally(F.month("acq_date"), MONTHS, "count").alias("months"),
         F.expr("min(acq_date) AS first_date"),
         F.expr("max(acq_date) AS last_date"),
     )
-    return cells.where(F.col("n_months") >= min_months)
+    n_months, peak = F.expr("size(filter(months, found -> 24 * found >= n))"), F.array_max(_runs_of_months(3))
+    steady = (F.col("n_days") >= min_days) & (n_months >= min_months) & (100 * peak <= max_pct_peak_season * F.col("n"))
+    shares = n_months.alias("n_months"), percent(peak, "n").alias("pct_peak_season")
+    return cells.where(steady).select(*CELL, "n", "n_days", *shares, "first_date", "last_date")
 
 
 def priority_cells(df: DataFrame, cells_per_degree: int = 2, top: int = 10) -> DataFrame:

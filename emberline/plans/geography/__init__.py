@@ -1,10 +1,17 @@
 """Where fires burn: by grid cell, by watched area and as single fires."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.functions.calendar import parse_date, parse_moment
+from emberline.functions.risk import risk_level
+from emberline.models import forecast
 from emberline.operators import areas, events, grids
+from emberline.operators.cleaning import deduplicate
+from emberline.operators.matching import match_nearest
 from emberline.plans import inputs
-from emberline.sources.tables import read_table
+from emberline.schema import ID, RISK
+from emberline.sources.tables import read_as_stored, read_table
 
 _POSITION = ("latitude", "longitude")
 
@@ -20,7 +27,7 @@ def critical_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persistent_heat_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that are hot nearly all year, so that industrial sites can be kept out of fire counts and alerts."""
+    """Cells that are evenly hot all year, so that industrial sites can be kept out of fire counts and alerts."""
     return grids.persistent_heat_sources(inputs.featured(spark, data_dir, *_POSITION, "acq_date"))
 
 
@@ -29,6 +36,22 @@ def priority_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.priority_cells(inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness"))
 
 
+def forecast_cell_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week of the latest year, every one-degree cell's chance of a high-risk fire, from its history."""
+    return forecast.forecast_cell_risk(inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness"))
+
+
+def match_sensor_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detection of the second sensor with the nearest archive detection of its day within 5 km, and its risk."""
+    sensor = read_as_stored(spark, data_dir, "power_detections").select(
+        ID, parse_moment(F.col("datetime")).cast("date").alias("day"), *_POSITION
+    )
+    archive = read_table(spark, data_dir, "detections").select(
+        ID, parse_date(F.col("acq_date")).alias("day"), *_POSITION, risk_level(F.col("brightness")).alias(RISK)
+    )
+    return match_nearest(deduplicate(sensor), archive)
+
+
 def area_month_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts per watched area and risk level, set against the year before."""
     rows = inputs.featured(spark, data_dir, *_POSITION, "acq_date", "brightness", "frp")
