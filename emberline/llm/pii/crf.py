@@ -7,15 +7,16 @@ follows another. Outside tokens score zero.
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from operator import itemgetter
 from typing import Self
 
 import numpy as np
 
 from emberline.llm.pii.patterns import KINDS, Span
-from emberline.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Segments
+from emberline.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, NEIGHBOURS, Segments, tokens_near_anchors
 
 TOKENS_AT_ONCE = 4_096
 PASSAGES_PER_STEP = 50
@@ -78,13 +79,13 @@ class _Lesson:
     """A few labelled passages, prepared for repeated gradient steps. Spans that are no candidates are left out."""
 
     def __init__(self, passages: Sequence[Passage]):
-        segments = Segments([text for text, _ in passages])
+        segments = Segments(tokens_near_anchors([text for text, _ in passages]))
         first, stop = segments.candidates()
         owner = segments.owner[first]
         self.used, features = np.unique(segments.features(first, stop), return_inverse=True)
         self.features = features.astype(np.int32)
-        self.places = owner, first - segments.offsets[owner], stop - first - 1
-        self.layout = len(passages), np.diff(segments.offsets).max(), MAX_TOKENS, len(KINDS)
+        self.places = owner, first - np.searchsorted(segments.owner, owner), stop - first - 1
+        self.layout = len(passages), np.bincount(segments.owner, minlength=1).max(), MAX_TOKENS, len(KINDS)
 
         self.truth = np.zeros((len(first), len(KINDS)), bool)
         start, end = segments.start[first], segments.end[stop - 1]
@@ -130,17 +131,31 @@ class SemiMarkovCrf:
 
     def predict(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text's best segmentation, with boundaries and kinds chosen together."""
-        segments = Segments(texts)
-        # A segment that the transitions at both its ends cannot lift above zero loses to leaving it outside.
+        hopeful = {(first, stop, kind): rest for first, stop, kind, *rest in self._hopeful_segments(texts)}
+        scored = ((*entity, score) for entity, (score, *_) in hopeful.items())
+        spans: list[list[Span]] = [[] for _ in texts]
+        for entity in best_segmentation(scored, self.transitions):
+            _, owner, start, end = hopeful[entity]
+            spans[owner].append(Span(KINDS[entity[2]], start, end))
+        return spans
+
+    def _hopeful_segments(self, texts: Sequence[str]) -> Iterator[tuple]:
+        """``(first, stop, kind, score, text, start, end)``, scored in overlapping windows of bounded size.
+
+        A segment that the transitions at both its ends cannot lift above zero loses to leaving it outside.
+        """
         floor = -2 * max(self.transitions.max(), 0)
-        scored = []
-        for at in range(0, len(segments), TOKENS_AT_ONCE):
-            first, stop = segments.candidates(slice(at, at + TOKENS_AT_ONCE))
+        tokens, window, passed, more = tokens_near_anchors(texts), [], 0, True
+        while more:
+            window += (fresh := list(islice(tokens, TOKENS_AT_ONCE)))
+            more = len(fresh) == TOKENS_AT_ONCE
+            complete = len(window) - (MAX_TOKENS + NEIGHBOURS if more else 0)
+            segments = Segments(window)
+            first, stop = segments.candidates(slice(NEIGHBOURS, complete))
             scores = self.weights.take(segments.features(first, stop).T, axis=0).sum(axis=0)
             rows, kinds = np.nonzero(scores > floor)
-            scored += zip(first[rows].tolist(), stop[rows].tolist(), kinds.tolist(), scores[rows, kinds].tolist())
-        spans: list[list[Span]] = [[] for _ in texts]
-        for first, stop, kind in best_segmentation(scored, self.transitions):
-            span = Span(KINDS[kind], int(segments.start[first]), int(segments.end[stop - 1]))
-            spans[segments.owner[first]].append(span)
-        return spans
+            first, stop = first[rows], stop[rows]
+            location = segments.owner[first], segments.start[first], segments.end[stop - 1]
+            columns = first + passed, stop + passed, kinds, scores[rows, kinds], *location
+            yield from zip(*(column.tolist() for column in columns))
+            window, passed = window[complete - NEIGHBOURS :], passed + complete - NEIGHBOURS

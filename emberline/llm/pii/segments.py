@@ -6,7 +6,7 @@ further than ``REACH`` characters from every anchor can only be outside, so it n
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -15,6 +15,8 @@ from emberline.llm.pii.patterns import luhn_sum
 
 MAX_TOKENS = 16
 REACH = 64
+# How many tokens on either side of a segment its features look at.
+NEIGHBOURS = 2
 FEATURE_BITS = 16
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra", "Mme", "Herr", "Frau")
 ANCHOR = re.compile(rf"[0-9@]+|\b(?:dot|DOT|name|{'|'.join(TITLES)})\b")
@@ -26,8 +28,9 @@ _GLUED, _SPACED, _BROKEN = range(3)
 _TRAITS = (
     "word", "shape", "anchor", "digits", "letters", "plain", "at", "dot", "large", "luhn", "luhn_shifted", "opens",
 )
-# Empty tokens around each stretch give every real token two neighbours on either side.
-_MARGIN = [("", 0, 0, _BROKEN)] * 2
+
+# A token is its text's number, its spelling, its start and end, and what parts it from the token before.
+Token = tuple[int, str, int, int, int]
 
 
 def _traits(token: str) -> tuple[int, ...]:
@@ -71,27 +74,26 @@ def _stretches(text: str) -> list[list[int]]:
     return stretches
 
 
-def _tokens(text: str) -> Iterator[tuple[str, int, int, int]]:
-    """Each token near an anchor, with its start, its end and what parts it from the one before."""
-    for done, end in _stretches(text):
-        yield from _MARGIN
-        for token in _TOKEN.finditer(text, done, end):
-            gap = text[done : token.start()]
-            done = token.end()
-            yield token[0], token.start(), done, _BROKEN if "\n" in gap else _SPACED if gap else _GLUED
-        yield from _MARGIN
+def tokens_near_anchors(texts: Sequence[str]) -> Iterator[Token]:
+    """The tokens of all stretches, one after the other. Empty ones around a stretch give each real one neighbours."""
+    for owner, text in enumerate(texts):
+        margin = [(owner, "", 0, 0, _BROKEN)] * NEIGHBOURS
+        for done, end in _stretches(text):
+            yield from margin
+            for token in _TOKEN.finditer(text, done, end):
+                gap = text[done : token.start()]
+                done = token.end()
+                yield owner, token[0], token.start(), done, _BROKEN if "\n" in gap else _SPACED if gap else _GLUED
+            yield from margin
 
 
 class Segments:
-    """The tokens of several texts, end to end. A segment is a range ``first`` to ``stop`` of token numbers."""
+    """Consecutive tokens. A segment is a range ``first`` to ``stop`` of their numbers."""
 
-    def __init__(self, texts: Sequence[str]):
-        by_text = [list(_tokens(text)) for text in texts]
-        self.offsets = offsets_of([len(tokens) for tokens in by_text])
-        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+    def __init__(self, tokens: Iterable[Token]):
         numbers: dict[str, int] = {}
-        table = [(numbers.setdefault(token, len(numbers)), *rest) for tokens in by_text for token, *rest in tokens]
-        number, self.start, self.end, self._gap = np.array(table, np.int64).reshape(-1, 4).T
+        table = [(owner, numbers.setdefault(spelling, len(numbers)), *rest) for owner, spelling, *rest in tokens]
+        self.owner, number, self.start, self.end, self._gap = np.array(table, np.int64).reshape(-1, 5).T
         traits = np.array([_traits(token) for token in numbers], np.int64).reshape(-1, len(_TRAITS))
         self._trait = trait = dict(zip(_TRAITS, traits.T[:, number]))
 

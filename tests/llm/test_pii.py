@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emberline.llm import pii, queries
+from emberline.llm.pii import crf
 from emberline.llm.pii.crf import SemiMarkovCrf, best_segmentation, marginals
 from emberline.llm.pii.examples import labelled_passages
 from emberline.llm.pii.patterns import pattern_spans
@@ -85,6 +86,13 @@ def test_unseen_passages_are_segmented_accurately(model):
     assert min(outcomes["right"] / outcomes["true"], outcomes["right"] / outcomes["found"]) > 0.95
 
 
+def test_the_size_of_the_scoring_windows_changes_nothing(model, monkeypatch):
+    texts = [" ".join(text for text, _ in labelled_passages([], 100, seed)) for seed in range(2)]
+    at_once = model.predict(texts)
+    monkeypatch.setattr(crf, "TOKENS_AT_ONCE", 25)
+    assert model.predict(texts) == at_once and all(at_once)
+
+
 @pytest.mark.concurrent
 def test_masking_covers_what_patterns_miss_and_spares_look_alikes(spark, model):
     cases = {
