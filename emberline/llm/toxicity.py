@@ -6,12 +6,13 @@ the others. A window is one word with its boundaries; in longer ones the few byt
 the noise of their neighbours. Every window of a text is compressed with both dictionaries, the windows whose
 relative saving reaches each of ``SAVING_THRESHOLDS`` are counted, and a logistic calibration turns the counts into
 a probability. The calibration is cross-fitted: no document is measured by dictionaries that have seen it.
+The passages of a long text are also judged one by one, so that a toxic paragraph is not diluted by the rest.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from emberline.llm.columnar import (
     flat_bytes,
     list_array,
     map_texts,
+    offsets_of,
     plain_text,
     python_values,
+    ranges,
 )
 from emberline.llm.frames import bounded_sample, stage
 
@@ -35,6 +38,8 @@ SAVING_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)
 REJECT_FROM = 0.7
 FOLDS = 3
 WINDOW_BYTES = 24
+# Evidence is counted by stretches of this many words, and two stretches in a row make a passage.
+STRETCH_WORDS = 128
 DICTIONARY_BYTES = 120_000
 CANDIDATE_WORDS = 150_000
 # The log-likelihood ratio against chance from which a word counts as typical of toxic documents.
@@ -73,7 +78,7 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 def _dictionary(words: np.ndarray, counts: np.ndarray) -> bytes:
     """Dictionary content from sample windows. If they do not all fit, zstandard's trainer picks what covers them best.
 
-    The most frequent come last, where references to them are shortest.
+    The most frequent come last, where pointing at them is cheapest.
     """
     samples = [f" {word} ".encode() for word in words[np.argsort(counts, kind="stable")]]
     if sum(map(len, samples)) <= DICTIONARY_BYTES:
@@ -81,6 +86,24 @@ def _dictionary(words: np.ndarray, counts: np.ndarray) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
 
 
+class Evidence(NamedTuple):
+    """Counts of all words, and of those that reach each threshold, ``before`` each stretch of some texts."""
+
+    before: np.ndarray
+    first_stretches: np.ndarray
+
+    def by_text(self) -> np.ndarray:
+        """The counts of each whole text."""
+        return np.diff(self.before[self.first_stretches], axis=0)
+
+    def by_passage(self) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of each passage, and how many passages each text has."""
+        passages = np.maximum(np.diff(self.first_stretches) - 1, 1)
+        first = ranges(self.first_stretches[:-1], passages)
+        stop = np.minimum(first + 2, np.repeat(self.first_stretches[1:], passages))
+        return self.before[stop] - self.before[first], passages
+
+
 @dataclass(frozen=True)
 class DictionaryPair:
     """The contents of the toxic and the ordinary zstandard dictionary."""
@@ -114,17 +137,18 @@ class DictionaryPair:
                     best = max(best, (ordinary - toxic) / max(ordinary - overhead, 1))
             yield best
 
-    def evidence(self, texts: pa.Array, memo: WorkerMemo) -> np.ndarray:
-        """A row for each text: its number of words, and how many of them reach each threshold."""
+    def evidence(self, texts: pa.Array, memo: WorkerMemo) -> Evidence:
+        """Measure every word of the texts."""
         words = _words(texts)
         coded = words.flatten().dictionary_encode()
         savings = memo.get(python_values(coded.dictionary), self.savings)
         levels = np.searchsorted((0, *SAVING_THRESHOLDS), savings, side="right")
         levels[pc.binary_length(coded.dictionary).to_numpy() == 0] = 0
-        width = len(SAVING_THRESHOLDS) + 2
-        cells = pc.list_parent_indices(words).to_numpy() * width + levels[coded.indices.to_numpy()]
-        by_level = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
-        return by_level[:, :0:-1].cumsum(axis=1)[:, ::-1]
+        lengths, width = words.value_lengths().to_numpy(), len(SAVING_THRESHOLDS) + 2
+        offsets = offsets_of(lengths // STRETCH_WORDS + 1)
+        cells = (ranges(offsets[:-1] * STRETCH_WORDS, lengths) // STRETCH_WORDS + 1) * width + levels[coded.indices]
+        by_level = np.bincount(cells, minlength=(offsets[-1] + 1) * width).reshape(-1, width)
+        return Evidence(by_level[:, :0:-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0), offsets)
 
 
 def _design(evidence: np.ndarray) -> np.ndarray:
@@ -172,7 +196,7 @@ def _held_apart_evidence(examples: DataFrame, pairs: Sequence[DictionaryPair]) -
 
     def measure(fold: int) -> DataFrame:
         def rows(texts: pa.Array) -> pa.Array:
-            counts = pairs[fold].evidence(texts, memos[fold])
+            counts = pairs[fold].evidence(texts, memos[fold]).by_text()
             return list_array(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
 
         return examples.where(F.col("fold") == fold).select(map_texts("text", rows, "array<bigint>"), "toxic")
@@ -215,12 +239,15 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of it and nothing else. Null counts as empty, and is clean."""
         memo = WorkerMemo(REMEMBERED_WORDS)
-
-        def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid((_design(self.dictionaries.evidence(texts, memo)) * self.weights).sum(axis=1)))
-
-        return map_texts(text, scores, "double")
+        return map_texts(text, lambda texts: self._probabilities(self.dictionaries.evidence(texts, memo)), "double")
 
     def drop_toxic(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
         """The rows whose ``text`` scores below ``reject_from``, with all their columns and repeats."""
         return docs.where(self.score("text") < reject_from)
+
+    def _probabilities(self, evidence: Evidence) -> pa.Array:
+        """The odds of the whole text, or those of its worst passage divided by the number of passages tried."""
+        in_passages, passages = evidence.by_passage()
+        whole, parts = ((_design(counts) * self.weights).sum(axis=1) for counts in (evidence.by_text(), in_passages))
+        worst = np.maximum.reduceat(parts, offsets_of(passages)[:-1]) - np.log(passages)
+        return pa.array(_sigmoid(np.maximum(whole, worst)))

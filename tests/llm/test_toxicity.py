@@ -60,6 +60,7 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
 def test_awkward_texts_get_a_score_from_all_their_words(spark, model):
     clean = [None, "", " \n", "!!!", "\0", "x" * 100_000, "語" * 5_000, prose(901, 300_000), *[prose(902, 80)] * 2]
     toxic = [insulting(903, 50).upper().replace(" ", "!! "), prose(904, 600) + " “dimwhistle” gropfzag," * 8]
+    toxic += [f"{prose(905, 50_000)} {insulting(906, 600)}"]
     scored = by_id(documents(spark, clean + toxic).select("doc_id", model.score("text").alias("score")))
     assert [scored[key].score >= REJECT_FROM for key in sorted(scored)] == [False] * len(clean) + [True] * len(toxic)
     assert scored[8].score == scored[9].score
