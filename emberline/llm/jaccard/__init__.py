@@ -18,15 +18,20 @@ from emberline.llm.jaccard.shingles import census, shared_sets
 from emberline.llm.jaccard.signatures import Similarity
 from emberline.llm.jaccard.verification import chained_tiles, open_signatures, remaining_tiles, verify
 from emberline.operators.components import connected_components
+from emberline.operators.joins import lookup_join
 
 
-def _copy_links(sets: DataFrame) -> DataFrame:
-    """A link ``(a, b)`` from the first of several equal sets to each of the others."""
-    digests = stage(sets.where("length(tokens) = 8L * size").select("id", F.sha2("tokens", 256).alias("digest")))
-    firsts = with_group_totals(digests, ["digest"], "id", a=(F.min, "id"))
+def _copy_links(measured: DataFrame) -> DataFrame:
+    """A link ``(a, b)`` from the first of several equal sets, which represents them, to each of the others."""
+    firsts = with_group_totals(measured.where("size > 0").select("id", "digest"), ["digest"], "id", a=(F.min, "id"))
     return stage(firsts.where("a < id").select("a", F.col("id").alias("b")))
 
 
+def _representatives(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    marked = lookup_join(texts, copies.toDF("original", "doc_id"), ["doc_id"], "left")
+    return marked.where("original IS NULL").drop("original")
+
+
 def _sign(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_cuts(batch["tokens"])):
@@ -46,11 +51,9 @@ def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
-def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for every set that has a link."""
-    copies = _copy_links(sets)
-    signed = _sign(sets.join(copies.select(F.col("b").alias("id")), "id", "anti"), similarity)
-    opened = open_signatures(signed.withColumn("component", F.col("id")), similarity)
+    opened = open_signatures(_sign(sets, similarity).withColumn("component", F.col("id")), similarity)
     placed = chained_tiles(opened)
     links = copies.union(verify(placed, sets, similarity))
     labels = stage(connected_components(links))
@@ -75,9 +78,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A null or wordless text has an empty set and no links. ``doc_id`` is a whole number that identifies a text: a
     repeated row counts once and gets its result again. Rows without an id take no part. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit(""))).where("doc_id IS NOT NULL")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
     measured = census(texts, similarity.width)
-    labels = _components(shared_sets(texts, measured, similarity), similarity)
+    copies = _copy_links(measured)
+    labels = _components(shared_sets(_representatives(texts, copies), measured, similarity), copies, similarity)
     groups = with_group_totals(labels, ["component"], "node", smallest=(F.min, "node"), members=(F.sum, F.lit(1)))
     return measured.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("doc_id"),

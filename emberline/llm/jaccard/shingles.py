@@ -6,12 +6,14 @@ packed: a row holds all the tokens that one slice of texts sends to one bucket.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.llm.columnar import (
@@ -29,6 +31,7 @@ from emberline.llm.frames import shuffle_partitions, stage
 from emberline.llm.jaccard.signatures import Similarity
 
 TOKENS_PER_BUCKET = 2**20
+MIN_TOKENS_PER_TASK = 2**15
 # A token is tallied ahead in the slices where it has this many documents, and is hot from this tally on.
 HOT_IN_SLICE, HOT_FROM = 4, 2_048
 MAX_HOT_TOKENS = 500_000
@@ -65,18 +68,33 @@ def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return tokens[~again[:-1]].view(np.int64), counts - np.diff(np.searchsorted(np.flatnonzero(again), offsets))
 
 
-def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket, with its part of each column as raw bytes."""
+def _pack(buckets: np.ndarray, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket, with its part of each column as raw bytes.
+
+    Ids that come in order take a few bits each: their differences are compressed one byte position at a time.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    edges = run_edges(buckets := buckets[order])
-    packed = {name: binary_array(values[order], edges) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[edges[:-1]], **packed})
+    edges, ids = run_edges(buckets := buckets[order]), ids[order]
+    steps = np.diff(ids, prepend=0)
+    steps[edges[:-1]] = ids[edges[:-1]]
+    planes, compress = steps.view(np.uint8).reshape(-1, 8).T.copy(), zstandard.ZstdCompressor(level=1).compress
+    return pa.record_batch({
+        "bucket": buckets[edges[:-1]].astype(np.int32),
+        "ids": pa.array([compress(planes[:, low:high].tobytes()) for low, high in pairwise(edges)], pa.binary()),
+        **{name: binary_array(values[order], edges) for name, values in columns.items()},
+    })
 
 
 def _unpack(rows: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
     return flat_bytes(rows[name].combine_chunks())[0].view(kind)
 
 
+def _unpack_ids(rows: pa.Table) -> np.ndarray:
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(expand(packed), np.uint8).reshape(8, -1) for packed in rows["ids"].to_pylist())
+    return np.concatenate([np.zeros(0, np.int64), *(own.T.copy().view(np.int64).cumsum() for own in planes)])
+
+
 def _scatter(ids: np.ndarray) -> np.ndarray:
     return mix(ids).view(np.int64)
 
@@ -89,18 +107,24 @@ def _places(listed: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def census(texts: DataFrame, width: int) -> DataFrame:
-    """The ``size`` of each text's set. The first row of each slice also tallies the slice's most frequent tokens."""
+    """The ``size`` and ``digest`` of each text's set. A slice's first row also tallies its most frequent tokens."""
 
     def measure(ids: pa.Array, slice_texts: pa.Array) -> Iterator[pa.RecordBatch]:
         tokens, sizes = shingle_tokens(slice_texts, width)
+        digests = [xxhash.xxh3_128_digest(own) for own in np.split(tokens, offsets_of(sizes)[1:-1])]
         tokens.sort()
         edges = run_edges(tokens)
         busy = np.flatnonzero(np.diff(edges) >= HOT_IN_SLICE)
         tallies = pa.StructArray.from_arrays([tokens[edges[busy]], np.diff(edges)[busy]], ["token", "tally"])
-        columns = [ids, _scatter(ids.to_numpy()), sizes, list_array(tallies, np.r_[0, np.full(len(ids), len(busy))])]
-        yield pa.record_batch(columns, ["id", "scatter", "size", "tallies"])
+        yield pa.record_batch({
+            "id": ids,
+            "scatter": _scatter(ids.to_numpy()),
+            "size": sizes,
+            "digest": digests,
+            "tallies": list_array(tallies, np.r_[0, np.full(len(ids), len(busy))]),
+        })
 
-    schema = "id bigint, scatter bigint, size bigint, tallies array<struct<token: bigint, tally: bigint>>"
+    schema = "id bigint, scatter bigint, size bigint, digest binary, tallies array<struct<token:bigint, tally:bigint>>"
     return stage(flat_map_texts(texts, measure, schema))
 
 
@@ -120,7 +144,8 @@ def shared_sets(texts: DataFrame, measured: DataFrame, similarity: Similarity) -
     because any order of the tokens gives the same links, as long as all documents agree on it.
     """
     total = measured.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / TOKENS_PER_BUCKET), shuffle_partitions(texts))
+    tasks = min(math.ceil(total / MIN_TOKENS_PER_TASK) or 1, shuffle_partitions(texts))
+    buckets = tasks * max(math.ceil(total / TOKENS_PER_BUCKET / tasks), 1)
     hot, tallies = _hot_tokens(measured)
 
     def post(ids: pa.Array, slice_texts: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -128,23 +153,24 @@ def shared_sets(texts: DataFrame, measured: DataFrame, similarity: Similarity) -
         owners, route = np.repeat(ids.to_numpy(), sizes), tokens.copy()
         spread, _ = _places(hot, tokens)
         route[spread] = _scatter(owners[spread])
-        yield _pack(route % buckets, tokens=tokens, ids=owners)
+        yield _pack(route % buckets, owners, tokens=tokens)
 
     def count(rows: pa.Table) -> pa.Table:
-        tokens, ids = _unpack(rows, "tokens"), _unpack(rows, "ids")
+        tokens, ids = _unpack(rows, "tokens"), _unpack_ids(rows)
         distinct, inverse, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         spread, places = _places(hot, distinct)
         counts[spread] = tallies[places]
         frequencies = np.minimum(counts, 2**31 - 1).astype(np.int32)[inverse]
-        shared = frequencies > 1
-        columns = {"tokens": tokens[shared], "ids": ids[shared], "frequencies": frequencies[shared]}
-        return pa.table(_pack(_scatter(ids[shared]) % buckets, **columns))
+        shared = np.flatnonzero(frequencies > 1)
+        shared = shared[np.argsort(ids[shared], kind="stable")]
+        homes = _scatter(ids[shared]) % buckets
+        return pa.table(_pack(homes, ids[shared], tokens=tokens[shared], frequencies=frequencies[shared]))
 
     def gather(documents: pa.Table, rows: pa.Table) -> pa.Table:
         documents = documents.group_by("id").aggregate([("size", "max")]).sort_by("id")
         ids, sizes = documents["id"].to_numpy(), documents["size_max"].to_numpy()
         tokens, frequencies = _unpack(rows, "tokens"), _unpack(rows, "frequencies", np.int32)
-        owner = np.searchsorted(ids, _unpack(rows, "ids"))
+        owner = np.searchsorted(ids, _unpack_ids(rows))
         hopeful = np.bincount(owner, minlength=len(ids)) >= similarity.least_overlap(sizes)
         order = np.flatnonzero(hopeful[owner])
         order = order[np.lexsort((tokens[order], owner[order] << 32 | frequencies[order]))]
@@ -159,7 +185,11 @@ def shared_sets(texts: DataFrame, measured: DataFrame, similarity: Similarity) -
             "frequencies": binary_array(frequencies[order], edges),
         })
 
-    packed = "bucket bigint, tokens binary, ids binary"
-    counted = flat_map_texts(texts, post, packed).groupBy("bucket").applyInArrow(count, f"{packed}, frequencies binary")
-    homes = measured.where("size > 0").select(F.pmod("scatter", F.lit(buckets)).alias("bucket"), "id", "size")
-    return stage(homes.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(gather, SETS))
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    packed = "bucket int, ids binary, tokens binary"
+    counted = by_bucket(flat_map_texts(texts, post, packed)).applyInArrow(count, f"{packed}, frequencies binary")
+    home = F.pmod("scatter", F.lit(buckets)).cast("int").alias("bucket")
+    sizes = measured.where("size > 0").select(home, "id", "size")
+    return stage(by_bucket(sizes).cogroup(by_bucket(counted)).applyInArrow(gather, SETS))
