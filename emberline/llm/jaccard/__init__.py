@@ -1,11 +1,12 @@
-"""Groups of near copies, by an exact Jaccard self-join on word shingles.
+"""An exact Jaccard self-join on word shingles: its pairs, and the groups of near copies that they form.
 
 ``shingles`` counts every token over the whole corpus, ``signatures`` indexes each set's prefix, and
 ``verification`` compares the candidates. Nothing is capped or sampled. The only comparisons that are skipped are
-those of copies, for which one representative stands, and of sets that are already known to be connected.
+those of copies, for which one representative stands, and, for groups, those of sets already known to be connected.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,20 @@ from emberline.llm.columnar import python_values, text_cuts
 from emberline.llm.frames import stage, with_group_totals
 from emberline.llm.jaccard.shingles import census, shared_sets
 from emberline.llm.jaccard.signatures import Similarity
-from emberline.llm.jaccard.verification import chained_tiles, open_signatures, remaining_tiles, verify
+from emberline.llm.jaccard.verification import Tile, chained_tiles, open_signatures, remaining_tiles, verify
 from emberline.operators.components import connected_components
 from emberline.operators.joins import lookup_join
 
 
+class _Candidates(NamedTuple):
+    """The stored tables that both kinds of result start from."""
+
+    measured: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    signatures: DataFrame
+
+
 def _copy_links(measured: DataFrame) -> DataFrame:
     """A link ``(a, b)`` from the first of several equal sets, which represents them, to each of the others."""
     firsts = with_group_totals(measured.where("size > 0").select("id", "digest"), ["digest"], "id", a=(F.min, "id"))
@@ -45,27 +55,39 @@ def _sign(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(sets.mapInArrow(sign, "id bigint, size bigint, signature bigint, reach bigint"))
 
 
+def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
+    measured = census(texts, similarity.width)
+    copies = _copy_links(measured)
+    sets = shared_sets(_representatives(texts, copies), measured, similarity)
+    signed = _sign(sets, similarity).withColumn("component", F.col("id"))
+    return _Candidates(measured, copies, sets, open_signatures(signed, similarity))
+
+
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Set each row's ``component``. An id without links is a component of its own."""
     labelled = rows.drop("component").join(labels.toDF("id", "component"), "id", "left")
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
-def _components(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(found: _Candidates, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for every set that has a link."""
-    opened = open_signatures(_sign(sets, similarity).withColumn("component", F.col("id")), similarity)
-    placed = chained_tiles(opened)
-    links = copies.union(verify(placed, sets, similarity))
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return verify(tiles, found.sets, similarity, Tile.spanning_links).select("a", "b")
+
+    placed = chained_tiles(found.signatures)
+    links = found.copies.union(links_in(placed))
     labels = stage(connected_components(links))
 
     crowded = placed.where("crowded").select("family", "id")
     if crowded.isEmpty():
         return labels
-    unsettled = opened.drop("component").join(_with_components(crowded, labels), ["family", "id"])
+    unsettled = found.signatures.drop("component").join(_with_components(crowded, labels), ["family", "id"])
     still_open = open_signatures(stage(unsettled.drop("family")), similarity)
-    if still_open.isEmpty():
+    if still_open.isEmpty() or (further := links_in(remaining_tiles(still_open))).isEmpty():
         return labels
-    return stage(connected_components(links.union(verify(remaining_tiles(still_open), sets, similarity))))
+    return stage(connected_components(links.union(further)))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,12 +100,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A null or wordless text has an empty set and no links. ``doc_id`` is a whole number that identifies a text: a
     repeated row counts once and gets its result again. Rows without an id take no part. Other columns are ignored.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
-    measured = census(texts, similarity.width)
-    copies = _copy_links(measured)
-    labels = _components(shared_sets(_representatives(texts, copies), measured, similarity), copies, similarity)
+    found = _candidates(docs, similarity)
+    labels = _components(found, similarity)
     groups = with_group_totals(labels, ["component"], "node", smallest=(F.min, "node"), members=(F.sum, F.lit(1)))
-    return measured.join(groups, F.col("id") == F.col("node"), "left").select(
+    return found.measured.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("smallest", "id").alias("component_id"),
@@ -91,6 +111,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets as ``(a, b, n_shared, n_either)``, and the copies ``(doc_id, representative)``.
+
+    Documents with equal sets are represented by the smallest of their ids, and only that one appears in pairs. Texts
+    and awkward rows are treated as in :func:`near_duplicate_groups`. A large group of near copies has very many
+    pairs; to remove such copies, the groups are far cheaper.
+    """
+    found = _candidates(docs, similarity)
+    pairs = verify(remaining_tiles(found.signatures), found.sets, similarity, Tile.all_links)
+    return pairs.distinct(), found.copies.selectExpr("b AS doc_id", "a AS representative").distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, the one with the smallest id, with all its columns.
 

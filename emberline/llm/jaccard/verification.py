@@ -6,7 +6,8 @@ fill compares each set only with those that it is not yet connected to, which ma
 one comparison per member.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ from emberline.operators.joins import lookup_join
 # A set weighs its size plus a constant, so that a block has a bounded number of both tokens and members.
 BLOCK_WEIGHT = 2**19
 MEMBER_WEIGHT = 2**10
+LINKS_AT_ONCE = 2**16
+
+# Two rows of a tile and the number of tokens that they share.
+Link = tuple[int, int, int]
 
 
 def open_signatures(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -83,44 +88,65 @@ def remaining_tiles(opened: DataFrame) -> DataFrame:
     return placed.select("id", "component", tiles.alias("tiles"))
 
 
-def spanning_links(
-    tokens: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, components: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Enough links among the sets of one tile to connect all that any links would, given their known components."""
-    distinct, codes = np.unique(tokens, return_inverse=True)
-    own_codes = np.split(codes, offsets_of(lengths)[1:-1])
-    marked = np.zeros(len(distinct), bool)
-    waiting, reached = np.arange(len(sizes)), []
-    while len(waiting):
-        if reached:
-            current = reached.pop()
-            marked[own_codes[current]] = True
-            overlaps = np.add.reduceat(marked[codes], offsets_of(lengths[waiting])[:-1], dtype=np.int64)
-            marked[own_codes[current]] = False
-            linked = waiting[similarity.links(overlaps, sizes[current], sizes[waiting])]
-            yield from ((current, other) for other in dict(zip(components[linked], linked)).values())
-        else:
-            linked = waiting[:1]
-        if len(linked):
-            joining = np.isin(components[waiting], components[linked])
-            reached += waiting[joining].tolist()
-            codes, waiting = codes[np.repeat(~joining, lengths[waiting])], waiting[~joining]
-
-
-def verify(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links ``(a, b)`` found in the tiles of ``placed(id, component, tiles)``."""
+class Tile:
+    """The sets of one tile, and those of them that are still ``waiting`` to be compared."""
+
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
+        data, offsets = flat_bytes(rows["tokens"])
+        distinct, self._codes = np.unique(data.view(np.int64), return_inverse=True)
+        self._own_codes, self._lengths = np.split(self._codes, offsets[1:-1] // 8), np.diff(offsets) // 8
+        self._marked = np.zeros(len(distinct), bool)
+        self._sizes, self._components = rows["size"].to_numpy().astype(np.int64), rows["component"].to_numpy()
+        self._similarity, self._waiting = similarity, np.arange(len(rows))
+
+    def spanning_links(self) -> Iterator[Link]:
+        """Enough links to connect all that any links would, given the components that are known."""
+        reached: list[int] = []
+        while len(self._waiting):
+            if reached:
+                one_each = {self._components[link[1]]: link for link in self._links_of(reached.pop())}
+                yield from one_each.values()
+                joined = list(one_each)
+            else:
+                joined = [self._components[self._waiting[0]]]
+            if joined:
+                reached += self._release(np.isin(self._components[self._waiting], joined))
+
+    def all_links(self) -> Iterator[Link]:
+        """Every link, once."""
+        while len(self._waiting) > 1:
+            yield from self._links_of(*self._release(self._waiting == self._waiting[0]))
+
+    def _links_of(self, member: int) -> list[Link]:
+        self._marked[self._own_codes[member]] = True
+        starts = offsets_of(self._lengths[self._waiting])[:-1]
+        overlaps = np.add.reduceat(self._marked[self._codes], starts, dtype=np.int64)
+        self._marked[self._own_codes[member]] = False
+        linked = self._similarity.links(overlaps, self._sizes[member], self._sizes[self._waiting])
+        return [(member, other, overlap) for other, overlap in zip(self._waiting[linked], overlaps[linked])]
+
+    def _release(self, leaving: np.ndarray) -> list[int]:
+        released = self._waiting[leaving].tolist()
+        self._codes = self._codes[np.repeat(~leaving, self._lengths[self._waiting])]
+        self._waiting = self._waiting[~leaving]
+        return released
+
+
+def verify(
+    placed: DataFrame, sets: DataFrame, similarity: Similarity, find: Callable[[Tile], Iterator[Link]]
+) -> DataFrame:
+    """The links ``(a, b, n_shared, n_either)`` that ``find`` gives in the tiles of ``placed(id, component, tiles)``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
-            data, offsets = flat_bytes(rows["tokens"])
-            ids, sizes, components = (rows[name].to_numpy().astype(np.int64) for name in ("id", "size", "component"))
-            edges, lengths, links = run_edges(rows["tile"].to_numpy()), np.diff(offsets) // 8, []
-            for tile in map(slice, edges, edges[1:]):
-                tokens = data[offsets[tile.start] : offsets[tile.stop]].view(np.int64)
-                found = spanning_links(tokens, lengths[tile], sizes[tile], components[tile], similarity)
-                links += [(tile.start + a, tile.start + b) for a, b in found]
-            ends = ids[np.array(links, np.int64).reshape(-1, 2)]
-            yield pa.record_batch({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+            ids, sizes = rows["id"].to_numpy(), rows["size"].to_numpy()
+            tiles = pairwise(run_edges(rows["tile"].to_numpy()))
+            links = ((at + a, at + b, n) for at, end in tiles for a, b, n in find(Tile(rows[at:end], similarity)))
+            while some := list(islice(links, LINKS_AT_ONCE)):
+                a, b, shared = np.array(some).T
+                ends = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+                yield pa.record_batch([*ends, shared, sizes[a] - shared + sizes[b]], ["a", "b", "n_shared", "n_either"])
 
     copies = placed.join(sets, "id").select("id", "size", "component", "tokens", F.explode("tiles").alias("tile"))
-    return stage(copies.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(link, "a bigint, b bigint"))
+    tiled = copies.repartition("tile").sortWithinPartitions("tile", "id")
+    return stage(tiled.mapInArrow(link, "a bigint, b bigint, n_shared bigint, n_either bigint"))

@@ -18,9 +18,10 @@ from tests.llm.support import by_id, documents, prose, stored
 from tests.support import physical_plan
 
 PIECES = [
-    " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "​", "\0", "'s", "'LL", "a", "The",
-    "İ", "ΟΔΟΣ", "ß", "é", "́", "한", "하", "日本語", "😀", "½", "12", "...", "</w>", "<|", "|>",
-    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\U0001e900", "Ᲊ",
+    " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\0",
+    "\N{ZERO WIDTH SPACE}", "'s", "'LL", "a", "The", "İ", "ΟΔΟΣ", "ß", "e\N{COMBINING ACUTE ACCENT}", "한", "日本語",
+    "\N{COMBINING ACUTE ACCENT}", "\N{HANGUL CHOSEONG HIEUH}\N{HANGUL JUNGSEONG A}", "😀", "½", "12", "...", "</w>",
+    "<|", "|>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", chr(0x1E900), chr(0x1C89),
 ]
 
 

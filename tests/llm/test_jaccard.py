@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from emberline.llm import queries, sql
-from emberline.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, shingles, verification
+from emberline.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    shingles,
+    similar_pairs,
+    verification,
+)
 from tests.llm.support import assert_matches_statement, documents, prose
 
 
@@ -112,3 +119,14 @@ def test_hot_tokens_and_crowded_families_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingles, "TOKENS_PER_BUCKET", 2_000)
     monkeypatch.setattr(verification, "BLOCK_WEIGHT", 4_000)
     assert_like_brute_force(spark, variants(1, 400), Similarity(percent=85, class_limits=(4, 60)))
+
+
+def test_pairs_are_all_links_between_representatives(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_WEIGHT", 8_000)
+    texts = variants(2, 200)
+    sets = [shingle_set(text, 5) for text in texts]
+    firsts = [sets.index(own) for own in sets]
+    pairs, copies = similar_pairs(documents(spark, texts), Similarity(class_limits=(4, 30)))
+    assert dict(copies.collect()) == {number: first for number, first in enumerate(firsts) if first < number}
+    every = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(set(firsts)), 2)]
+    assert sorted(map(tuple, pairs.collect())) == [pair for pair in every if 4 * pair[2] >= 3 * pair[3]]
