@@ -9,6 +9,7 @@ ALPHABETS = {
     "digit": string.digits,
     "hex": string.digits + "abcdef",
     "lower": string.ascii_lowercase,
+    "upper": string.ascii_uppercase,
     "base32": string.ascii_uppercase + "234567",
     "base36": string.ascii_uppercase + string.digits,
     "base62": string.ascii_letters + string.digits,
