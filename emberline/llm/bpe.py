@@ -182,6 +182,8 @@ class BpeTokenizer:
         is_edge = np.zeros(len(data) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_edge[blanks] = starts_word[data[blanks + 1]]
+        # What follows the last byte of a text belongs to the next one.
+        is_edge[offsets - 1] = False
         is_edge[offsets] = True
         return np.flatnonzero(is_edge)
 

@@ -32,7 +32,7 @@ def vocabulary(name):
 def awkward_texts():
     random = Random(1)
     mixed = ["".join(random.choices(PIECES, k=random.randrange(14))) for _ in range(1_500)]
-    return [None, "", " ", "same", "same", "a" * 60_000, "ab" * 20_000, prose(0, 400_000), *mixed]
+    return [None, "", " ", *["same \n\n"] * 9, "a" * 60_000, "ab" * 20_000, prose(0, 400_000), *mixed]
 
 
 @given(st.lists(st.integers(0, 2), max_size=30))
