@@ -147,6 +147,7 @@ def verify(
                 ends = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
                 yield pa.record_batch([*ends, shared, sizes[a] - shared + sizes[b]], ["a", "b", "n_shared", "n_either"])
 
-    copies = placed.join(sets, "id").select("id", "size", "component", "tokens", F.explode("tiles").alias("tile"))
+    wanted = lookup_join(sets.drop("frequencies"), placed.select("id", "component", "tiles"), ["id"])
+    copies = wanted.select("id", "size", "component", "tokens", F.explode("tiles").alias("tile"))
     tiled = copies.repartition("tile").sortWithinPartitions("tile", "id")
     return stage(tiled.mapInArrow(link, "a bigint, b bigint, n_shared bigint, n_either bigint"))
