@@ -32,3 +32,8 @@ def test_counts_used_twice_in_a_plan_are_computed_once(spark, small_dir, name):
     result.collect()
     plan = physical_plan(result)
     assert "ReusedExchange" in plan or "Scan parquet" not in plan
+
+
+def test_the_insight_row_is_summed_from_counts_and_not_from_a_copy_of_the_archive(spark, small_dir):
+    plan = physical_plan(QUERIES["insight_summary"](spark, small_dir))
+    assert "Scan parquet" not in plan and re.search(r"Output \[3\]: \[acq_date#\d+, brightness#\d+, count#", plan)

@@ -11,6 +11,7 @@ from emberline.jobs.prepare import prepare_exports, prepare_table
 from emberline.jobs.run_folder import RunFolder
 from emberline.jobs.train import train
 from emberline.models.zones import Zones
+from emberline.operators import distributions
 from emberline.plans import sql
 from emberline.plans.catalog import QUERIES
 from emberline.runtime.frames import named
@@ -48,6 +49,12 @@ def test_exploration_skips_and_empties_what_the_columns_do_not_allow(spark, smal
     assert run.read("explore", "brightness_histogram").isEmpty()
 
 
+def test_no_chart_counts_the_readings_for_itself(spark, trained_run, tmp_path, monkeypatch):
+    monkeypatch.delattr(distributions, "frequencies")
+    (tmp_path / "prepare").symlink_to(trained_run.path("prepare"))
+    assert explore(RunFolder(spark, str(tmp_path))).keys() == CHARTS.keys()
+
+
 @pytest.mark.concurrent
 def test_the_stages_give_the_same_from_the_prepared_csv_as_from_the_typed_table(spark, small_dir, tmp_path):
     typed = RunFolder(spark, str(tmp_path))
