@@ -13,7 +13,7 @@ import re
 import struct
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Any, Self
 
@@ -34,7 +34,6 @@ from emberline.llm.columnar import (
     python_values,
 )
 
-REMEMBERED_CHUNKS = 600_000
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # First bytes of the UTF-8 forms of all white space characters.
@@ -43,6 +42,7 @@ SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _GONE = -1
+_WORD, _SPECIAL = "w", "s"
 
 
 def apply_merges(symbols: list[int], ranks: dict[tuple[int, int], int], products: list[int]) -> list[int]:
@@ -140,7 +140,7 @@ class BpeTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, as ``array<int>``. Special tokens are recognised, but none is added."""
-        memos = WorkerMemo(REMEMBERED_CHUNKS), WorkerMemo(REMEMBERED_CHUNKS)
+        memos = WorkerMemo(), WorkerMemo()
         return map_texts(text, lambda texts: self._encode(texts, *memos), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
@@ -153,7 +153,7 @@ class BpeTokenizer:
 
     def round_trip(self, text: Column | str) -> Column:
         """Encode and decode in one pass: ``packed_ids`` as little-endian 32-bit numbers, and the ``decoded`` text."""
-        memos = WorkerMemo(REMEMBERED_CHUNKS), WorkerMemo(REMEMBERED_CHUNKS)
+        memos = WorkerMemo(), WorkerMemo()
 
         def both_ways(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts, *memos)
@@ -163,16 +163,18 @@ class BpeTokenizer:
         return map_texts(text, both_ways, "struct<packed_ids: binary, decoded: string>")
 
     def _encode(self, texts: pa.Array, chunk_memo: WorkerMemo, word_memo: WorkerMemo) -> pa.ListArray:
-        def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-            words = [self._words(chunk.decode()) for chunk in chunks]
-            encoded = iter(word_memo.get(list(chain.from_iterable(words)), lambda new: map(self._encode_word, new)))
-            return [b"".join(islice(encoded, len(own))) for own in words]
+        def encode_words(words: list[str]) -> pa.Array:
+            return pa.array([self._encode_word(word) for word in words], pa.binary())
+
+        def encode_chunks(chunks: list[str]) -> pa.Array:
+            words = [self._words(chunk) for chunk in chunks]
+            encoded = word_memo.get(pa.array(list(chain.from_iterable(words)), pa.string()), encode_words)
+            packed, word_offsets = flat_bytes(encoded)
+            return binary_array(packed, word_offsets[offsets_of([len(own) for own in words])])
 
         data, offsets = flat_bytes(texts)
         edges = self._chunk_edges(data, offsets)
-        chunks = binary_array(data, edges).dictionary_encode()
-        encoded = pa.array(chunk_memo.get(python_values(chunks.dictionary), encode_chunks), pa.binary())
-        packed, chunk_offsets = flat_bytes(encoded.take(chunks.indices))
+        packed, chunk_offsets = flat_bytes(chunk_memo.get(binary_array(data, edges).view(pa.string()), encode_chunks))
         return list_array(packed.view("<i4"), chunk_offsets[np.searchsorted(edges, offsets)] // 4)
 
     def _chunk_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -187,20 +189,21 @@ class BpeTokenizer:
         is_edge[offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _words(self, chunk: str) -> list[str | int]:
-        """The words of a chunk, with the ids of any special tokens between them."""
-        words: list[str | int] = []
+    def _words(self, chunk: str) -> list[str]:
+        """The words and the special tokens of a chunk, each behind a mark that says which it is."""
+        words = []
         for piece in self.special_pattern.split(chunk):
             if piece in self.special:
-                words.append(self.special[piece])
+                words.append(_SPECIAL + piece)
             elif piece := self.normalizer.normalize_str(piece) if self.normalizer is not None else piece:
                 split = self.pre_tokenizer.pre_tokenize_str(piece) if self.pre_tokenizer is not None else [(piece, 0)]
-                words += [word for word, _ in split]
+                words += [_WORD + word for word, _ in split]
         return words
 
-    def _encode_word(self, word: str | int) -> bytes:
-        if isinstance(word, int):
-            return struct.pack("<I", word)
+    def _encode_word(self, marked: str) -> bytes:
+        mark, word = marked[0], marked[1:]
+        if mark == _SPECIAL:
+            return struct.pack("<I", self.special[word])
         symbols = map(self.vocabulary.get, [*word[:-1], word[-1] + self.word_end])
         ids = apply_merges([symbol for symbol in symbols if symbol is not None], self.ranks, self.products)
         return struct.pack(f"<{len(ids)}I", *ids)

@@ -1,7 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task, which always proceeds in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
+MEMO_BYTES = 24 * 2**20
 # 2**64 over the golden ratio: an odd multiplier that carries every input bit into the high bits.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,21 +114,29 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 class WorkerMemo:
-    """Remembers the results of a pure function in each Python worker, and forgets all when ``limit`` is passed.
+    """Remembers the results of a pure function in each Python worker, as two Arrow arrays of ``max_bytes`` at most.
 
-    A worker keeps its copy of a broadcast value from one task to the next, so an empty dictionary sent that
-    way serves as the store. Losing it costs time only.
+    A worker keeps its copy of a broadcast value from one task to the next, so an empty list sent that way serves
+    as the store. Losing it costs time only. Frequent keys turn up early, so a full store forgets its newest entries.
     """
 
-    def __init__(self, limit: int):
-        self._store = SparkSession.active().sparkContext.broadcast({})
-        self._limit = limit
+    def __init__(self, max_bytes: int = MEMO_BYTES):
+        self._store = SparkSession.active().sparkContext.broadcast([])
+        self._max_bytes = max_bytes
 
-    def get(self, keys: list, compute: Callable[[list], Iterable[Any]]) -> list:
+    def get(self, keys: pa.Array, compute: Callable[[list], pa.Array]) -> pa.Array:
         """The result for each key. ``compute`` is given the distinct keys that are not remembered."""
-        known = self._store.value
-        if len(known) > self._limit:
-            known.clear()
-        missing = list(set(keys).difference(known))
-        known.update(zip(missing, compute(missing), strict=True))
-        return list(map(known.__getitem__, keys))
+        coded, store = keys.dictionary_encode(), self._store.value
+        known, results = store or (keys[:0], compute([]))
+        asked = pc.index_in(known, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+
+        missing = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(missing))
+        known = pa.concat_arrays([known, missing])
+        results = pa.concat_arrays([results, compute(python_values(missing))])
+        store[:] = known, results
+        while len(store[0]) and sum(column.nbytes for column in store) > self._max_bytes:
+            store[:] = [column[: len(column) * 3 // 4] for column in store]
+        return results.take(places).take(coded.indices)

@@ -29,7 +29,6 @@ from emberline.llm.columnar import (
     map_texts,
     offsets_of,
     plain_text,
-    python_values,
     ranges,
 )
 from emberline.llm.frames import bounded_sample, stage
@@ -44,7 +43,6 @@ DICTIONARY_BYTES = 120_000
 CANDIDATE_WORDS = 150_000
 # The log-likelihood ratio against chance from which a word counts as typical of toxic documents.
 MIN_EVIDENCE = 6.0
-REMEMBERED_WORDS = 1_000_000
 
 # zstandard stores very short input as it is. Padding that always compresses makes it look for matches.
 _PADDING = bytes(24)
@@ -139,14 +137,16 @@ class DictionaryPair:
 
     def evidence(self, texts: pa.Array, memo: WorkerMemo) -> Evidence:
         """Measure every word of the texts."""
+
+        def level(new_words: list[str]) -> pa.Array:
+            reached = np.searchsorted((0, *SAVING_THRESHOLDS), list(self.savings(new_words)), side="right")
+            return pa.array(np.where(list(map(bool, new_words)), reached, 0), pa.uint8())
+
         words = _words(texts)
-        coded = words.flatten().dictionary_encode()
-        savings = memo.get(python_values(coded.dictionary), self.savings)
-        levels = np.searchsorted((0, *SAVING_THRESHOLDS), savings, side="right")
-        levels[pc.binary_length(coded.dictionary).to_numpy() == 0] = 0
+        levels = memo.get(words.flatten(), level).to_numpy()
         lengths, width = words.value_lengths().to_numpy(), len(SAVING_THRESHOLDS) + 2
         offsets = offsets_of(lengths // STRETCH_WORDS + 1)
-        cells = (ranges(offsets[:-1] * STRETCH_WORDS, lengths) // STRETCH_WORDS + 1) * width + levels[coded.indices]
+        cells = (ranges(offsets[:-1] * STRETCH_WORDS, lengths) // STRETCH_WORDS + 1) * width + levels
         by_level = np.bincount(cells, minlength=(offsets[-1] + 1) * width).reshape(-1, width)
         return Evidence(by_level[:, :0:-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0), offsets)
 
@@ -192,7 +192,7 @@ def _document_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _held_apart_evidence(examples: DataFrame, pairs: Sequence[DictionaryPair]) -> tuple[np.ndarray, np.ndarray]:
     """The evidence and the label of each example, measured by the dictionaries that were trained without its fold."""
-    memos = [WorkerMemo(REMEMBERED_WORDS // FOLDS) for _ in pairs]
+    memos = [WorkerMemo() for _ in pairs]
 
     def measure(fold: int) -> DataFrame:
         def rows(texts: pa.Array) -> pa.Array:
@@ -238,7 +238,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of it and nothing else. Null counts as empty, and is clean."""
-        memo = WorkerMemo(REMEMBERED_WORDS)
+        memo = WorkerMemo()
         return map_texts(text, lambda texts: self._probabilities(self.dictionaries.evidence(texts, memo)), "double")
 
     def drop_toxic(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:

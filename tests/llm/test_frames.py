@@ -39,12 +39,12 @@ def test_cuts_cover_everything_in_order():
     assert list(cuts(weights[:0], 10)) == []
 
 
-def test_a_full_memo_starts_afresh_and_stays_right(spark):
-    memo, asked = WorkerMemo(2), []
+def test_a_full_memo_forgets_its_newest_entries_and_stays_right(spark):
+    memo, asked = WorkerMemo(max_bytes=32), []
 
     def doubled(keys):
-        asked.append(sorted(keys))
-        return [2 * key for key in keys]
+        asked.extend(keys)
+        return pa.array([2 * key for key in keys], pa.int64())
 
-    assert [memo.get(keys, doubled) for keys in ([1, 1, 2], [2, 3], [1])] == [[2, 2, 4], [4, 6], [2]]
-    assert asked == [[1, 2], [3], [1]]
+    answers = [memo.get(pa.array(keys), doubled).to_pylist() for keys in ([1, 1, 2], [3, 2], [1, 3])]
+    assert answers == [[2, 2, 4], [6, 4], [2, 6]] and asked == [1, 2, 3, 3]
