@@ -30,6 +30,7 @@ from emberline.llm.columnar import (
     text_cuts,
     whole_groups,
 )
+from emberline.operators.joins import lookup_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_KEY = ("conv_id", "part", "overflow")
@@ -76,7 +77,7 @@ def _assemble(turns: pa.RecordBatch, trained_role: str) -> pa.RecordBatch:
     trained = pc.indices_nonzero(pc.equal(turns["role"], trained_role)).to_numpy().astype(np.int64)
     origins = np.repeat(char_offsets[edges[:-1] * width], np.diff(edges))[trained]
     bounds = [(char_offsets[trained * width + content + side] - origins).astype(np.int32) for side in (0, 1)]
-    columns = {name: turns[name].take(edges[:-1]) for name in PART_KEY} | {
+    columns = {name: turns[name].take(edges[:-1]) for name in (*PART_KEY, "is_whole")} | {
         "n_turns": np.diff(edges),
         "text": binary_array(output, byte_offsets[edges * width]).view(pa.string()),
         "loss_spans": list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), np.searchsorted(trained, edges)),
@@ -84,12 +85,22 @@ def _assemble(turns: pa.RecordBatch, trained_role: str) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _mark_whole(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``is_whole``: whether the row's conversation is certain to fit one part. Finding out reads no text."""
+    place = F.coalesce("part", F.lit(2**63 - 1))
+    fits = (F.min(place) == F.max(place)) & (F.count("*") <= turns_per_part)
+    split = rows.groupBy("conv_id").agg(fits.alias("is_whole")).where("NOT is_whole")
+    marked = lookup_join(rows, split, ["conv_id"], "left")
+    return marked.withColumn("is_whole", F.coalesce("is_whole", F.isnotnull("conv_id")))
+
+
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
-    """Format ``turns(conv_id, turn, role, text)``: ``(conv_id, part, overflow, n_turns, text, loss_spans)``.
+    """Format ``turns(conv_id, turn, role, text)``: ``(conv_id, part, overflow, is_whole, n_turns, text, loss_spans)``.
 
     ``loss_spans`` holds the ``(start, end)``, in code points, of each text of the trained role. An ordinary
-    conversation is one row. A long one is split over tasks by turn number into parts of ``turns_per_part``, and
-    ``overflow`` counts on where repeated turn numbers overfill a part. Its rows, in that order, spell the whole.
+    conversation ``is_whole`` in one row. A long one is split over tasks by turn number into parts of
+    ``turns_per_part``, and ``overflow`` counts on where repeated turn numbers overfill a part. Its rows, in that
+    order, spell the whole.
 
     Null roles and texts are empty. Turns without a number come last, under a null ``part``; ties go by role and
     then text; repeated rows all stay; rows without an id form one conversation. Other columns are ignored.
@@ -97,7 +108,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     ids = (F.col(name).cast("bigint") for name in ("conv_id", "turn"))
     rows = turns.select(*ids, plain_text("role").alias("role"), plain_text("text").alias("text"))
     numbered = (
-        rows.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}"))
+        _mark_whole(rows.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}")), turns_per_part)
         .withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")))
         .sortWithinPartitions("conv_id", "part", "place")
         .withColumn("overflow", F.expr(f"(place - 1) DIV {turns_per_part:d}"))
@@ -111,7 +122,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
                 yield _assemble(batch[edges[runs.start] : edges[runs.stop]], trained_role)
 
     keys = ", ".join(f"{name} bigint" for name in PART_KEY)
-    schema = f"{keys}, n_turns bigint, text string, loss_spans array<struct<start: int, end: int>>"
+    schema = f"{keys}, is_whole boolean, n_turns bigint, text string, loss_spans array<struct<start: int, end: int>>"
     return numbered.mapInArrow(assemble, schema)
 
 
@@ -140,8 +151,9 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, to be held against their source. One row for each:
 
     ``conv_id``, ``n_turns``, ``turns_sha256`` of role, line break, text and line break of every turn, ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the mask, and ``formatted_chars``. A digest can only be computed in
-    sequence, so the parts of a conversation stream through one task, which holds a slice of them at a time.
+    and ``loss_sha256`` of the unescaped text under the mask, and ``formatted_chars``. Whole conversations are read
+    where they lie. A digest can only be computed in sequence, so the parts of a split one stream through one task,
+    which holds a slice of them at a time.
     """
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +162,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(digests, 4_096)):
             yield pa.RecordBatch.from_pylist(rows)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*map(F.asc_nulls_last, PART_KEY))
-    digest_columns = "turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return ordered.mapInArrow(read_back, f"conv_id bigint, n_turns bigint, {digest_columns}")
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    ordered = split.sortWithinPartitions(*map(F.asc_nulls_last, PART_KEY))
+    digests = "turns_sha256 string, loss_chars bigint, loss_sha256 string"
+    schema = f"conv_id bigint, n_turns bigint, {digests}, formatted_chars bigint"
+    return formatted.where("is_whole").mapInArrow(read_back, schema).union(ordered.mapInArrow(read_back, schema))
