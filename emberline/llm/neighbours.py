@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.columnar import list_array, mix, offsets_of, ranges, run_edges
-from emberline.llm.frames import bounded_sample, stage
+from emberline.llm.frames import bounded_sample, shuffle_partitions, stage
 from emberline.operators.joins import lookup_join
 from emberline.runtime.frames import local_table
 
@@ -30,6 +30,7 @@ ENTRIES_PER_CELL = 32
 MAX_CENTROIDS = 1_024
 ENTRIES_PER_SHARD = 8_192
 QUERIES_PER_BLOCK = 8_192
+MIN_WALKS_PER_TASK = 256
 SCORES_AT_ONCE = 2**19
 ROWS_AT_ONCE = 1_024
 
@@ -266,7 +267,10 @@ class MultiIndex:
         def shard_of(homes: pa.Array, ids: pa.Array) -> pa.Array:
             return pa.array(cells.shard_of(homes.to_numpy(), ids.to_numpy()))
 
-        visits = stage(queries.mapInArrow(walk, f"{queries.schema.toDDL()}, shard bigint, cells array<int>"))
+        # A query is small for the work that it causes, so tasks are sized by their number, not by bytes.
+        tasks = min(math.ceil(queries.count() / MIN_WALKS_PER_TASK), shuffle_partitions(queries))
+        spread = queries.repartition(tasks, "vec_id")
+        visits = stage(spread.mapInArrow(walk, f"{queries.schema.toDDL()}, shard bigint, cells array<int>"))
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
         visitors = lookup_join(visits, blocks, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
         entries = self.entries.withColumn("shard", shard_of.asNondeterministic()("cell", "vec_id"))
