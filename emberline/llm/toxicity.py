@@ -3,10 +3,13 @@
 Two zstandard dictionaries are trained on labelled documents. Most of a toxic document is ordinary prose, so the
 toxic dictionary is trained on the windows that set toxic documents apart, and the ordinary one on the windows of
 the others. A window is one word with its boundaries; in longer ones the few bytes that an insult saves drown in
-the noise of their neighbours. Every window of a text is compressed with both dictionaries, the windows whose
-relative saving reaches each of ``SAVING_THRESHOLDS`` are counted, and a logistic calibration turns the counts into
-a probability. The calibration is cross-fitted: no document is measured by dictionaries that have seen it.
-The passages of a long text are also judged one by one, so that a toxic paragraph is not diluted by the rest.
+the noise of their neighbours. The forms of an insult may each be too rare to stand out, so their stems are
+weighed as well.
+
+Every window of a text is compressed with both dictionaries, the windows whose relative saving reaches each of
+``SAVING_THRESHOLDS`` are counted, and a logistic calibration turns the counts into a probability. The calibration is
+cross-fitted: no document is measured by dictionaries that have seen it. The passages of a long text are also judged
+one by one, so that a toxic paragraph is not diluted by the rest.
 """
 
 import re
@@ -25,6 +28,7 @@ from emberline.llm.columnar import (
     WorkerMemo,
     binary_array,
     flat_bytes,
+    flat_map_texts,
     list_array,
     map_texts,
     offsets_of,
@@ -40,8 +44,10 @@ WINDOW_BYTES = 24
 # Evidence is counted by stretches of this many words, and two stretches in a row make a passage.
 STRETCH_WORDS = 128
 DICTIONARY_BYTES = 120_000
-CANDIDATE_WORDS = 150_000
-# The log-likelihood ratio against chance from which a word counts as typical of toxic documents.
+# A term is a word, or a stem: a word's first characters, as many as one of these, followed by a mark.
+STEM_CHARS, STEM_MARK = (4, 6, 8), "*"
+CANDIDATE_TERMS = 300_000
+# The log-likelihood ratio against chance from which a term counts as typical of toxic documents.
 MIN_EVIDENCE = 6.0
 
 # zstandard stores very short input as it is. Padding that always compresses makes it look for matches.
@@ -110,17 +116,24 @@ class DictionaryPair:
     ordinary: bytes
 
     @classmethod
-    def train(cls, words: np.ndarray, in_ordinary: np.ndarray, in_toxic: np.ndarray) -> Self:
-        """Choose the contents from the numbers of ordinary and of toxic documents in which each word occurs."""
+    def train(cls, terms: np.ndarray, in_ordinary: np.ndarray, in_toxic: np.ndarray) -> Self:
+        """Choose the contents from the numbers of ordinary and of toxic documents in which each term occurs.
+
+        A word is toxic if it is typical of toxic documents, or if its stem is and its own counts do not object.
+        """
+        is_word = np.array([not term.endswith(STEM_MARK) for term in terms], bool)
         total = np.maximum(in_ordinary + in_toxic, 1)
-        toxic_share = (in_toxic.sum() + 1) / (total.sum() + 2)
+        toxic_share = (in_toxic[is_word].sum() + 1) / ((in_ordinary + in_toxic)[is_word].sum() + 2)
         evidence = sum(
             count * np.log(np.maximum(count, 1) / (total * share))
             for count, share in ((in_toxic, toxic_share), (in_ordinary, 1 - toxic_share))
         )
         typical = (evidence >= MIN_EVIDENCE) & (in_toxic >= 2 * in_ordinary) & (in_toxic > total * toxic_share)
-        common = ~typical & (in_ordinary > 0)
-        return cls(_dictionary(words[typical], in_toxic[typical]), _dictionary(words[common], in_ordinary[common]))
+        toxic, stems = typical & is_word, set(terms[typical & ~is_word])
+        for at in np.flatnonzero(is_word & (in_toxic >= np.maximum(in_ordinary, 1))):
+            toxic[at] |= any(terms[at][:chars] + STEM_MARK in stems for chars in STEM_CHARS)
+        common = is_word & ~toxic & (in_ordinary > 0)
+        return cls(_dictionary(terms[toxic], in_toxic[toxic]), _dictionary(terms[common], in_ordinary[common]))
 
     def savings(self, words: list[str]) -> Iterator[float]:
         """For each word, the largest share of a window's compressed length that the toxic dictionary saves."""
@@ -159,11 +172,8 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.03) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps, with the prior that texts without evidence are clean."""
-    blank = np.zeros((8, evidence.shape[1]))
-    blank[4:, 0] = (1, 10, 100, 10_000)
-    design, targets = _design(np.vstack([evidence, blank])), np.r_[toxic, np.zeros(len(blank))]
+def _logistic_fit(design: np.ndarray, targets: np.ndarray, penalty: float = 0.03) -> np.ndarray:
+    """Ridge logistic regression by damped Newton steps."""
     weights = np.zeros(design.shape[1])
     for _ in range(60):
         chances = _sigmoid(design @ weights)
@@ -172,22 +182,52 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.03) -
     return weights
 
 
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights for a constant, the length and each threshold, with the prior that texts without evidence are clean.
+
+    A suspect word must never speak for a text, so thresholds that get a negative weight are left out one by one.
+    """
+    blank = np.zeros((8, evidence.shape[1]))
+    blank[4:, 0] = (1, 10, 100, 10_000)
+    design, targets = _design(np.vstack([evidence, blank])), np.r_[toxic, np.zeros(len(blank))]
+    while (weights := _logistic_fit(design, targets))[2:].min() < 0:
+        design[:, 2 + weights[2:].argmin()] = 0
+    return weights
+
+
+def _count_terms(cells: pa.Array, texts: pa.Array) -> list[pa.RecordBatch]:
+    """In how many texts of each cell each term occurs."""
+
+    def once_each(rows: pa.Array, terms: pa.Array) -> pa.Table:
+        return pa.table({"row": rows, "term": terms}).group_by(["row", "term"], use_threads=False).aggregate([])
+
+    listed = _words(texts)
+    found = [words := once_each(pc.list_parent_indices(listed), listed.flatten())]
+    for chars in STEM_CHARS:
+        long = words.filter(pc.greater_equal(pc.utf8_length(words["term"]), chars))
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(long["term"], 0, chars), STEM_MARK, "")
+        found.append(once_each(long["row"], stems))
+    terms = pa.concat_tables(found)
+    by_cell = pa.table({"term": terms["term"], "cell": pc.take(cells, terms["row"])})
+    counted = by_cell.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
+    return counted.rename_columns({"count_all": "texts"}).to_batches()
+
+
 def _document_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest words, and in how many documents each occurs, by fold and label."""
-    cells = [F.count_if(F.col("cell") == cell) for cell in range(2 * FOLDS)]
-    words = F.explode(F.array_distinct("words")).alias("word")
+    """The commonest terms, and in how many documents each occurs, by fold and label."""
+    texts = examples.selectExpr("int(2 * fold + toxic) AS cell", "text")
+    cells = [F.expr(f"sum(if(cell = {cell}, texts, 0))") for cell in range(2 * FOLDS)]
     counted = (
-        examples.select(F.expr("2 * fold + toxic AS cell"), map_texts("text", _words, "array<string>").alias("words"))
-        .select("cell", words)
-        .where(F.length("word").between(1, 4 * WINDOW_BYTES))
-        .groupBy("word")
-        .agg(F.count("*").alias("total"), F.array(*cells).alias("cells"))
-        .where("total > 1")
-        .orderBy(F.desc("total"), "word")
-        .limit(CANDIDATE_WORDS)
+        flat_map_texts(texts, _count_terms, "term string, cell int, texts bigint")
+        .where(F.length("term").between(1, 4 * WINDOW_BYTES))
+        .groupBy("term")
+        .agg(F.sum("texts").alias("total"), F.expr("any(cell % 2 = 1) AS in_toxic"), F.array(*cells).alias("cells"))
+        .where((F.col("total") > 1) | (F.col("in_toxic") & ~F.col("term").endswith(STEM_MARK)))
+        .orderBy(F.desc("total"), "term")
+        .limit(CANDIDATE_TERMS)
         .toArrow()
     )
-    return counted["word"].to_numpy(), pc.list_flatten(counted["cells"]).to_numpy().reshape(-1, FOLDS, 2)
+    return counted["term"].to_numpy(), pc.list_flatten(counted["cells"]).to_numpy().reshape(-1, FOLDS, 2)
 
 
 def _held_apart_evidence(examples: DataFrame, pairs: Sequence[DictionaryPair]) -> tuple[np.ndarray, np.ndarray]:

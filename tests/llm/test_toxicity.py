@@ -1,12 +1,13 @@
 import zlib
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from emberline.llm import queries
-from emberline.llm.toxicity import REJECT_FROM, ToxicityModel
+from emberline.llm.toxicity import REJECT_FROM, DictionaryPair, ToxicityModel
 from emberline.runtime.frames import local_table
 from tests.llm.support import by_id, documents, prose, stored, with_clashing_columns
 from tests.support import physical_plan
@@ -84,3 +85,25 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_the_toxic_dictionary_also_shortens_unseen_forms_of_an_insult(model):
     known, inflected, harmless = model.dictionaries.savings(["dimwhistle", "dimwhistlers", "kalomi"])
     assert known > inflected > 0.3 > harmless
+
+
+def test_a_typical_stem_vouches_for_its_rare_forms_but_not_for_an_everyday_word():
+    counts = {"grop*": (4, 12), "gropfa": (0, 1), "gropfen": (1, 1), "grope": (4, 1), "kalo": (300, 30), "mi": (0, 1)}
+    pair = DictionaryPair.train(np.array(list(counts), object), *np.array(list(counts.values())).T)
+    assert (pair.toxic.split(), pair.ordinary.split()) == ([b"gropfa", b"gropfen"], [b"grope", b"kalo"])
+
+
+@pytest.mark.concurrent
+def test_an_insult_is_learnt_although_none_of_its_forms_occurs_twice(spark):
+    def text(seed):
+        forms = [f"dimwhistle{seed}{ending}" for ending in "aeo"] if seed % 5 == 0 else []
+        return " ".join([prose(seed, 60), *forms])
+
+    known = labels(spark, [(seed, int(seed % 5 == 0)) for seed in range(150)])
+    fitted = ToxicityModel.fit(documents(spark, list(map(text, range(150)))), known)
+    kept = fitted.drop_toxic(documents(spark, [(seed, text(seed)) for seed in range(700, 750)]))
+    assert sorted(by_id(kept)) == [seed for seed in range(700, 750) if seed % 5]
+
+
+def test_no_suspect_word_lowers_a_score(model):
+    assert (model.weights[2:] >= 0).all() and model.weights[2:].any()
