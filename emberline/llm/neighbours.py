@@ -18,11 +18,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.columnar import list_array, mix, offsets_of, ranges, run_edges
 from emberline.llm.frames import bounded_sample, shuffle_partitions, stage
+from emberline.llm.saved import description_of, saving
 from emberline.operators.joins import lookup_join
 from emberline.runtime.frames import local_table
 
@@ -219,6 +220,23 @@ class MultiIndex:
         schema = "query_id bigint, rank int, vec_id bigint, score double, trial_recall double"
         return local_table(queries.sparkSession, [], schema)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the index in a new folder. Without this it lasts only as long as the application that built it."""
+        with saving(spark, path, "multi_index") as saved:
+            self.entries.write.parquet(f"{path}/entries")
+            saved["dimensions"] = self.dimensions
+            if self.cells is not None:
+                saved.update(codebooks=[book.tolist() for book in self.cells.codebooks])
+                saved.update(offsets=self.cells.offsets.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored. The entries stay where they are."""
+        saved, cells = description_of(spark, path, "multi_index"), None
+        if "codebooks" in saved:
+            cells = Cells(list(map(np.array, saved["codebooks"])), np.array(saved["offsets"]))
+        return cls(spark.read.parquet(f"{path}/entries"), saved["dimensions"], cells)
+
     def _calibrate(self, trial: pa.Table, k: int, recall: float) -> tuple[int, float]:
         """How many cells hold the wanted share of the trial queries' true neighbours, and the share that they hold."""
 

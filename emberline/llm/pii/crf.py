@@ -14,9 +14,11 @@ from operator import itemgetter
 from typing import Self
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from emberline.llm.pii.patterns import KINDS, Span
 from emberline.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, NEIGHBOURS, Segments, tokens_near_anchors
+from emberline.llm.saved import description_of, saving
 
 TOKENS_AT_ONCE = 4_096
 PASSAGES_PER_STEP = 50
@@ -139,6 +141,19 @@ class SemiMarkovCrf:
             spans[owner].append(Span(KINDS[entity[2]], start, end))
         return spans
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Features are kept as hashes, so it holds no text of its examples."""
+        used = np.flatnonzero(self.weights.any(axis=1))
+        with saving(spark, path, "span_model") as saved:
+            saved.update(used=used.tolist(), weights=self.weights[used].tolist(), transitions=self.transitions.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored."""
+        saved, weights = description_of(spark, path, "span_model"), np.zeros((2**FEATURE_BITS, len(KINDS)), np.float32)
+        weights[saved["used"]] = np.reshape(saved["weights"], (-1, len(KINDS)))
+        return cls(weights, np.array(saved["transitions"], np.float32))
+
     def _hopeful_segments(self, texts: Sequence[str]) -> Iterator[tuple]:
         """``(first, stop, kind, score, text, start, end)``, scored in overlapping windows of bounded size.
 

@@ -11,13 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberline.llm.columnar import plain_text, python_values, text_cuts
 from emberline.llm.frames import bounded_sample, stage
+from emberline.llm.saved import description_of, saving
 from emberline.llm.secrets.findings import CODE_WORDS, TRIGGER, Finding, Lexicon, describe, propose
 
 DICTIONARY_WORDS = 20_000
@@ -92,3 +93,15 @@ class SecretScanner:
     def secrets(self, docs: DataFrame, path: str | None = None, accept_from: float = 0.5) -> DataFrame:
         """The :meth:`candidates` that score at least ``accept_from``."""
         return self.candidates(docs, path).where(F.col("score") >= accept_from)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the forest and the dictionary in a new folder."""
+        with saving(spark, path, "secret_scanner") as saved:
+            self.forest.save(f"{path}/trees")
+            saved["words"] = self.words
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored."""
+        words = description_of(spark, path, "secret_scanner")["words"]
+        return cls(RandomForestClassificationModel.load(f"{path}/trees"), words)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.columnar import (
@@ -36,6 +36,7 @@ from emberline.llm.columnar import (
     ranges,
 )
 from emberline.llm.frames import bounded_sample, stage
+from emberline.llm.saved import description_of, saving
 
 SAVING_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)
 REJECT_FROM = 0.7
@@ -123,7 +124,9 @@ class DictionaryPair:
         """
         is_word = np.array([not term.endswith(STEM_MARK) for term in terms], bool)
         total = np.maximum(in_ordinary + in_toxic, 1)
-        toxic_share = (in_toxic[is_word].sum() + 1) / ((in_ordinary + in_toxic)[is_word].sum() + 2)
+        # Words that occur once are listed for toxic documents only, so they would overstate the share.
+        recurring = is_word & (total > 1)
+        toxic_share = (in_toxic[recurring].sum() + 1) / (total[recurring].sum() + 2)
         evidence = sum(
             count * np.log(np.maximum(count, 1) / (total * share))
             for count, share in ((in_toxic, toxic_share), (in_ordinary, 1 - toxic_share))
@@ -285,6 +288,18 @@ class ToxicityModel:
         """The rows whose ``text`` scores below ``reject_from``, with all their columns and repeats."""
         return docs.where(self.score("text") < reject_from)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later corpora are judged alike and need no labels."""
+        with saving(spark, path, "toxicity_model") as saved:
+            saved["dictionaries"] = [self.dictionaries.toxic.hex(), self.dictionaries.ordinary.hex()]
+            saved["weights"] = self.weights.tolist()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored."""
+        saved = description_of(spark, path, "toxicity_model")
+        return cls(DictionaryPair(*map(bytes.fromhex, saved["dictionaries"])), np.array(saved["weights"]))
+
     def _probabilities(self, evidence: Evidence) -> pa.Array:
         """The odds of the whole text, or those of its worst passage divided by the number of passages tried."""
         in_passages, passages = evidence.by_passage()
