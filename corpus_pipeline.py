@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the ``labels`` and
 the ``benchmark``. All but the last return the columns that they were given. A null text is treated as empty and is
 kept, and an empty table gives an empty table.
+
+``python corpus_pipeline.py tables/ results/`` keeps every stage's table, and continues a run that was stopped.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,9 @@ from emberline.llm.frames import stage
 from emberline.llm.jaccard import drop_near_duplicates
 from emberline.llm.queries import corpus_tokenizer, corpus_toxicity_model
 from emberline.llm.tables import read_documents
+from emberline.runtime.frames import local_table
+from emberline.runtime.session import build_session
+from emberline.sources.files import read_document, write_document
 from emberline.sources.tables import read_as_stored
 
 
@@ -59,3 +67,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but the tables stay in ``output``. Returns ``(stage, rows_in, rows_out, path)`` for each.
+
+    A stage is noted in ``progress.json`` once its table is complete, and a second call starts after the last one
+    noted, so the input must not change in between. Each attempt writes to a new folder, and nothing is removed.
+    """
+    ledger = f"{output}/progress.json"
+    progress = read_document(spark, ledger) or {"input": sf_dir.rstrip("/"), "tables": {}}
+    if progress["input"] != sf_dir.rstrip("/"):
+        raise ValueError(f"{output} holds a run over {progress['input']}; choose another folder.")
+    docs, report = read_documents(spark, sf_dir), []
+    rows = docs.count()
+    for name, function in STAGES:
+        if name not in progress["tables"]:
+            table = progress["tables"][name] = f"{name}-{uuid.uuid4().hex[:8]}"
+            function(spark, docs, sf_dir).write.parquet(f"{output}/{table}")
+            write_document(spark, ledger, progress)
+        docs = spark.read.parquet(path := f"{output}/{progress['tables'][name]}")
+        report.append((name, rows, rows := docs.count(), path))
+    return local_table(spark, report, "stage string, rows_in bigint, rows_out bigint, path string")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    options = parser.parse_args()
+    run_into(build_session(), options.data, options.output).show(truncate=False)
