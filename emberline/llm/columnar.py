@@ -76,12 +76,19 @@ def plain_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators still hold from earlier slices and tasks of this worker."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
     """A column computed from slices of :func:`plain_text`. No other column is sent to Python."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in text_cuts(texts):
+                release_freed_memory()
                 yield function(texts[rows])
 
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
@@ -96,6 +103,7 @@ def flat_map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_cuts(batch.column(1)):
+                release_freed_memory()
                 yield from function(*batch[part].columns)
 
     return rows.mapInArrow(apply, schema)
