@@ -1,10 +1,11 @@
 """Finding benchmark passages in a corpus despite small edits, by q-gram filtering (Rasmussen, Stoye and Myers 2006).
 
-Texts are compared in lower case, with every run of punctuation and white space read as one space. Benchmark items
-are cut into passages that overlap by half. If a passage of m characters occurs with at most k edits, the q-gram
-lemma says that it shares at least m + 1 - q (k + 1) q-grams with that place, all within k + 1 neighbouring
-diagonals. So shared q-grams are counted in such bands, one starting at every diagonal, and only bands that reach the
-bound are verified, by a banded alignment. No occurrence within the budget is missed.
+Texts are compared in lower case, with every run of punctuation and white space read as one space. A passage starts
+at every character of a benchmark item. If a passage of m characters occurs with at most k edits, the q-gram lemma
+says that it shares at least m + 1 - q (k + 1) q-grams with that place, all within k + 1 neighbouring diagonals. So
+the q-grams shared with an item are counted in such bands, one starting at every diagonal. A window slides along each
+band, and the passages that reach the bound are verified by a banded alignment. No occurrence within the budget is
+missed.
 
 The corpus is never shuffled. The benchmark goes to it in blocks of bounded size, and each block costs one scan.
 """
@@ -12,7 +13,7 @@ The corpus is never shuffled. The benchmark goes to it in blocks of bounded size
 import math
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -21,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.columnar import flat_bytes, flat_map_texts, map_texts, offsets_of, plain_text, ranges
+from emberline.llm.columnar import cuts, flat_bytes, flat_map_texts, map_texts, mix, offsets_of, plain_text, ranges
 from emberline.llm.frames import stage
 from emberline.operators.joins import MAX_BROADCAST_BYTES
 
 CHARS_PER_BLOCK = 2_000_000
+PASSAGES_PER_PIECE = 2**10
 CHARS_AT_ONCE = 2**16
 HITS_AT_ONCE = 2**21
 BANDS_AT_ONCE = 2**13
@@ -40,7 +42,10 @@ _FOLDED = np.array(
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak: ``passage_chars`` of an item, or all of a shorter one, within the edit budget.
+    """What counts as a leak: any ``passage_chars`` in a row of an item, or all of a shorter one, within the budget.
+
+    Passages of ``excerpt_chars``, about 13 words, count as well where that is less. Neither length implies the other:
+    the shorter finds brief quotations, and the longer bears more edits in one place.
 
     The budget is ``error_rate`` of the passage's length, but never so much that the lemma's bound falls to zero.
     Items under ``min_chars`` occur by chance and are no evidence of anything.
@@ -50,6 +55,7 @@ class LeakRule:
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    excerpt_chars: int = 75
 
     def __post_init__(self) -> None:
         if not (4 <= self.q <= self.min_chars <= self.passage_chars <= 10_000 and 0 <= self.error_rate <= 0.2):
@@ -59,12 +65,16 @@ class LeakRule:
         """The edits allowed in passages of the given lengths."""
         return np.minimum(np.floor(self.error_rate * length + 1e-9).astype(np.int64), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The distinct passages of a folded item."""
+    def lengths(self) -> list[int]:
+        """The lengths of the passages to look for."""
+        return sorted({min(max(self.excerpt_chars, self.min_chars), self.passage_chars), self.passage_chars})
+
+    def pieces(self, item: str) -> list[str]:
+        """A folded item in parts of bounded size, which overlap so that every passage lies whole in one."""
         if len(item := item.strip()) < self.min_chars:
             return []
-        last = max(len(item) - self.passage_chars, 0)
-        return sorted({item[at : at + self.passage_chars] for at in (*range(0, last, self.passage_chars // 2), last)})
+        starts = range(0, max(len(item) - self.passage_chars, 0) + 1, PASSAGES_PER_PIECE)
+        return [item[at : at + PASSAGES_PER_PIECE + self.passage_chars - 1] for at in starts]
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,25 +114,29 @@ def banded_edits(patterns: np.ndarray, lengths: np.ndarray, stretches: np.ndarra
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, by hash. A collision only adds to a count, so it loses nothing."""
+    """The q-grams of a block of items, by hash. A collision only adds to a count, so it loses nothing.
+
+    Passages are numbered by item and then by start. They share their item's entries and are never written out.
+    """
 
-    def __init__(self, passages: pa.Array, rule: LeakRule):
-        points, offsets = _code_points(passages)
+    def __init__(self, items: pa.Array, rule: LeakRule):
+        self._points, self._offsets = points, offsets = _code_points(items)
+        sizes = np.diff(offsets)
         self._q = rule.q
-        self._lengths = np.diff(offsets)
+        self._lengths = np.minimum(sizes, rule.passage_chars)
+        self._first_passages = offsets_of(sizes - self._lengths + 1)
         self._budgets = rule.budget(self._lengths)
         self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
-        self._longest, self._slack = int(self._lengths.max()), int(self._budgets.max())
-        self._patterns = points.take(offsets[:-1] + np.arange(self._longest)[:, None], mode="clip")
+        self._longest, self._slack, self._shift = int(self._lengths.max()), int(self._budgets.max()), int(sizes.max())
 
-        grams = self._lengths - rule.q + 1
-        passage, place = np.repeat(np.arange(len(grams)), grams), ranges(0, grams)
+        grams = sizes - rule.q + 1
+        item, place = np.repeat(np.arange(len(grams)), grams), ranges(0, grams)
         self._bits = min(len(place).bit_length() + 3, 22)
-        slots = self._slots(points)[offsets[passage] + place]
+        slots = self._slots(points)[offsets[item] + place]
         self._starts = offsets_of(np.bincount(slots, minlength=2**self._bits)).astype(np.int32)
         self._occupied = np.diff(self._starts) > 0
-        # Adding a position in the text to an entry gives the passage in the high half and the diagonal in the low.
-        self._entries = ((passage << 32) + self._longest - place)[np.argsort(slots)]
+        # Adding a position in the text to an entry gives the item in the high half and the diagonal in the low.
+        self._entries = ((item << 32) + self._shift - place)[np.argsort(slots)]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The occurrences, a part at a time: the number of the text, the number of the passage, and the edits."""
@@ -131,13 +145,30 @@ class PassageIndex:
         gap = self._slack + 1
         points = np.insert(points, np.repeat(offsets, gap), _OUTSIDE)
         offsets = offsets + gap * np.arange(1, len(offsets) + 1)
-        for passages, starts in self._band_batches(points):
+        for passages, starts in self._candidate_batches(points):
+            items = self.items_of(passages)
             stretches = points.take(starts + np.arange(-self._slack, self._longest + self._slack)[:, None], mode="clip")
-            edits = banded_edits(self._patterns.take(passages, axis=1), self._lengths[passages], stretches)
-            found = edits <= self._budgets[passages]
-            middles = starts[found] + self._lengths[passages[found]] // 2
+            edits = banded_edits(self._patterns(passages), self._lengths[items], stretches)
+            found = edits <= self._budgets[items]
+            middles = starts[found] + self._lengths[items[found]] // 2
             yield np.searchsorted(offsets[1:-1], middles, side="right"), passages[found], edits[found]
 
+    def items_of(self, passages: np.ndarray) -> np.ndarray:
+        """The number of the item that each passage belongs to."""
+        return np.searchsorted(self._first_passages, passages, side="right") - 1
+
+    def digests(self, passages: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each passage's characters, which is the same in every index."""
+        lengths, digests = self._lengths[self.items_of(passages)], np.zeros(len(passages), np.uint64)
+        for row, characters in enumerate(self._patterns(passages)):
+            np.copyto(digests, mix(digests + characters), where=row < lengths)
+        return digests.view(np.int64)
+
+    def _patterns(self, passages: np.ndarray) -> np.ndarray:
+        items = self.items_of(passages)
+        firsts = self._offsets[items] + passages - self._first_passages[items]
+        return self._points.take(firsts + np.arange(self._longest)[:, None], mode="clip")
+
     def _slots(self, points: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(points) - self._q + 1, 0), np.uint32)
         for step in range(self._q):
@@ -145,18 +176,18 @@ class PassageIndex:
             hashes *= _BASE
         return (hashes >> np.uint32(32 - self._bits)).astype(np.intp)
 
-    def _band_batches(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the start in the text of every band that reaches the bound, in batches worth aligning."""
+    def _candidate_batches(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every passage that reaches the bound in a band, and its start in the text, in batches worth aligning."""
         waiting = np.zeros(0, np.int64)
-        for bands in self._bands(points, 0, len(points)):
-            waiting = np.concatenate([waiting, bands])
+        for candidates in self._candidates(points, 0, len(points)):
+            waiting = np.concatenate([waiting, candidates])
             while len(waiting) >= BANDS_AT_ONCE:
                 batch, waiting = np.split(waiting, [BANDS_AT_ONCE])
-                yield batch >> 32, (batch & 0xFFFFFFFF) - self._longest
-        yield waiting >> 32, (waiting & 0xFFFFFFFF) - self._longest
+                yield batch >> 32, (batch & 0xFFFFFFFF) - self._shift
+        yield waiting >> 32, (waiting & 0xFFFFFFFF) - self._shift
 
-    def _bands(self, points: np.ndarray, low: int, high: int) -> Iterator[np.ndarray]:
-        """The bands of the occurrences that start from ``low`` to ``high``. A range with too many hits is halved."""
+    def _candidates(self, points: np.ndarray, low: int, high: int) -> Iterator[np.ndarray]:
+        """Candidates for the occurrences that start from ``low`` to ``high``. A range with too many hits is halved."""
         if high - low <= CHARS_AT_ONCE:
             slots = self._slots(points[low : high + self._longest + self._slack])
             places = np.flatnonzero(self._occupied[slots])
@@ -164,43 +195,63 @@ class PassageIndex:
             firsts = self._starts[slots]
             counts = self._starts[slots + 1] - firsts
             if counts.sum() <= HITS_AT_ONCE or high - low <= self._longest:
-                yield self._crowded(self._entries[ranges(firsts, counts)] + np.repeat(places + low, counts))
+                positions = np.repeat(places + low, counts)
+                yield from self._slide(self._entries[ranges(firsts, counts)] + positions, positions)
                 return
-        yield from self._bands(points, low, (low + high) // 2)
-        yield from self._bands(points, (low + high) // 2, high)
+        yield from self._candidates(points, low, (low + high) // 2)
+        yield from self._candidates(points, (low + high) // 2, high)
+
+    def _slide(self, hits: np.ndarray, positions: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages with enough q-grams in a crowded band: their number in the high half, their start in the low."""
+        bands = self._crowded(np.sort(hits))
+        near = np.flatnonzero(np.isin(hits >> 32, bands >> 32))
+        order = near[np.argsort(hits[near])]
+        hits, items = hits[order], bands >> 32
+        places = positions[order] + self._shift - (hits & 0xFFFFFFFF)
+        firsts = np.searchsorted(hits, bands)
+        counts = np.searchsorted(hits, bands + self._budgets[items], side="right") - firsts
+        passages = self._first_passages[items + 1] - self._first_passages[items]
+        for part in cuts(counts + passages, CHARS_AT_ONCE):
+            numbers = np.arange(part.start, part.stop)
+            shared = np.unique(np.repeat(numbers << 32, counts[part]) + places[ranges(firsts[part], counts[part])])
+            band, start = np.repeat(numbers, passages[part]), ranges(0, passages[part])
+            item, window = items[band], (band << 32) + start
+            stops = np.searchsorted(shared, window + self._lengths[item] - self._q, side="right")
+            enough = stops - np.searchsorted(shared, window) >= self._needed[item]
+            yield (((self._first_passages[item] + start) << 32) + (bands[band] & 0xFFFFFFFF) + start)[enough]
 
     def _crowded(self, hits: np.ndarray) -> np.ndarray:
-        """Once sorted, a hit starts a band with n hits if the n-th from it lies within the budget's diagonals."""
-        hits.sort()
+        """Among sorted hits, one starts a band with n hits if the n-th from it lies within the budget's diagonals."""
         ahead = hits[self._needed.min() - 1 :]
         hopeful = np.flatnonzero(ahead - hits[: len(ahead)] <= self._slack)
-        passages = hits[hopeful] >> 32
-        last = hopeful + self._needed[passages] - 1
-        enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[hopeful] <= self._budgets[passages])
+        items = hits[hopeful] >> 32
+        last = hopeful + self._needed[items] - 1
+        enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[hopeful] <= self._budgets[items])
         return np.unique(hits[hopeful[enough]])
 
 
-def _passage_table(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _piece_table(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(items: pa.Array) -> pa.Array:
         points, offsets = fold(items)
         folded = (item.tobytes().decode("utf-32-le") for item in np.split(points, offsets[1:-1]))
-        return pa.array(map(rule.passages, folded), pa.list_(pa.string()))
+        return pa.array(map(rule.pieces, folded), pa.list_(pa.string()))
 
-    listed = benchmark.select("item_id", map_texts("text", cut, "array<string>").alias("passages"))
-    return stage(listed.select("item_id", F.explode("passages").alias("passage")).distinct())
+    listed = benchmark.select("item_id", map_texts("text", cut, "array<string>").alias("pieces"))
+    return stage(listed.select("item_id", F.explode("pieces").alias("piece")).distinct())
 
 
 def _scan(texts: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
-    """The occurrences of one block of passages."""
-    items, passages = (column.combine_chunks() for column in block.toArrow().columns)
-    index = PassageIndex(passages, rule) if len(passages) else None
+    """The occurrences of the passages in one block of pieces."""
+    items, pieces = (column.combine_chunks() for column in block.toArrow().columns)
+    indexes = [PassageIndex(pieces, replace(rule, passage_chars=length)) for length in rule.lengths() if len(pieces)]
 
     def occurrences(ids: pa.Array, slice_texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        for rows, found, edits in index.search(slice_texts) if index else ():
-            columns = [ids.take(rows), items.take(found), passages.take(found), edits]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "passage", "edits"])
+        for index in indexes:
+            for rows, found, edits in index.search(slice_texts):
+                columns = [ids.take(rows), items.take(index.items_of(found)), index.digests(found), edits]
+                yield pa.record_batch(columns, ["doc_id", "item_id", "passage", "edits"])
 
-    schema = f"doc_id {texts.dtypes[0][1]}, item_id {block.dtypes[0][1]}, passage string, edits int"
+    schema = f"doc_id {texts.dtypes[0][1]}, item_id {block.dtypes[0][1]}, passage bigint, edits int"
     return flat_map_texts(texts, occurrences, schema)
 
 
@@ -211,11 +262,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     are searched whole. Null and empty texts match nothing, and so does an empty table. Rows that share an id, null
     included, are reported together, and other columns are ignored.
     """
-    texts, passages = docs.select("doc_id", plain_text("text")), _passage_table(benchmark, rule)
-    blocks = max(math.ceil(passages.count() * rule.passage_chars / CHARS_PER_BLOCK), 1)
-    block_of = F.pmod(F.xxhash64("item_id", "passage"), blocks)
-    # Each scan is stored before the next index is built, so only one is in memory at a time.
-    scans = [stage(_scan(texts, passages.where(block_of == block), rule)) for block in range(blocks)]
+    texts, pieces = docs.select("doc_id", plain_text("text")), _piece_table(benchmark, rule)
+    indexed = (pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) * len(rule.lengths())
+    blocks = max(math.ceil(indexed / CHARS_PER_BLOCK), 1)
+    block_of = F.pmod(F.xxhash64("item_id", "piece"), blocks)
+    # Each scan is stored before the next block is indexed, so only one is in memory at a time.
+    scans = [stage(_scan(texts, pieces.where(block_of == block), rule)) for block in range(blocks)]
     found = reduce(DataFrame.union, scans).groupBy("doc_id", "item_id")
     return found.agg(F.count_distinct("passage").alias("n_passages"), F.min("edits").alias("edits"))
 

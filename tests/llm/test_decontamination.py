@@ -100,3 +100,37 @@ def test_a_benchmark_of_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "CHARS_PER_BLOCK", 600)
     found = sorted(row[:2] for row in find_leaks(*leaky_corpus(spark)).collect())
     assert found == [(0, 0), (0, 5), (1, 0), (1, 5), (2, 0), (2, 5), (3, 1)]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(30, 0.2, 4, 10), LeakRule(40, 0, 8, 8)])
+def test_passages_at_every_start_equal_brute_force(rule, monkeypatch):
+    for name, limit in (("CHARS_AT_ONCE", 700), ("HITS_AT_ONCE", 2_000), ("BANDS_AT_ONCE", 512)):
+        monkeypatch.setattr(decontamination, name, limit)
+    random, length = Random(rule.q), rule.passage_chars
+    budget = int(rule.budget(length))
+    items = ["".join(random.choices("abcé", k=length + 24)), "ab" * (length // 2 + 1)]
+    passages = [item[at : at + length] for item in items for at in range(len(item) - length + 1)]
+    texts = []
+    for passage in passages:
+        before, after = ("".join(random.choices("abcé", k=random.choice([0, 40]))) for _ in range(2))
+        texts.append(before + corrupted(passage, random.randint(0, budget + 3), random) + after)
+
+    found = {}
+    for part in PassageIndex(pa.array(items), rule).search(pa.array(texts)):
+        for text, passage, edits in zip(*part):
+            found[text, passage] = min(edits, found.get((text, passage), edits))
+    every = {(t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    assert found == {pair: edits for pair, edits in every.items() if edits <= budget}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("length", "edits"), [(114, 0), (100, 10), (75, 0), (75, 7)])
+def test_an_excerpt_is_found_wherever_it_starts(spark, length, edits):
+    item, texts = prose(1, 200), []
+    for at in range(len(item) - length + 1):
+        # Damage made up for the test, all of it in the middle of the excerpt.
+        letters = list(item[at : at + length])
+        letters[30 : 30 + 4 * edits : 4] = "x" * edits
+        texts.append(f"{'z' * 20}{''.join(letters)}{'z' * 20}")
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, [item])))
+    assert sorted(found) == list(range(len(texts))) and max(row.edits for row in found.values()) == edits
