@@ -22,7 +22,6 @@ from emberline.llm.frames import sample_wording
 from emberline.llm.pii.crf import SemiMarkovCrf
 from emberline.llm.pii.examples import labelled_passages
 from emberline.llm.pii.patterns import KINDS, Span, pattern_spans
-from emberline.llm.pii.segments import ANCHOR
 
 _SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])
@@ -60,14 +59,14 @@ def mask_personal_data(text: Column | str, model: SemiMarkovCrf) -> Column:
 
 
 def _find(texts: pa.Array, model: SemiMarkovCrf) -> dict[int, list[tuple]]:
-    """The spans by row, in row order. No span of either source is far from an anchor, so other rows are skipped."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, ANCHOR.pattern))
-    anchored = python_values(texts.take(rows))
-    found = {}
-    for row, text, predicted in zip(rows.to_pylist(), anchored, model.predict(anchored)):
-        matched = pattern_spans(text)
-        spans = [(*span, True) for span in matched] + [(*span, False) for span in _not_within(predicted, matched)]
-        found[row] = sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:]))
+    """The spans of the rows that have any, in row order."""
+    values, found = python_values(texts), {}
+    # Every strict pattern needs a digit or an "@". The model reads all texts.
+    may_match = python_values(pc.match_substring_regex(texts, "[0-9@]"))
+    for row, (text, predicted) in enumerate(zip(values, model.predict(values))):
+        matched = pattern_spans(text) if may_match[row] else []
+        if spans := [(*span, True) for span in matched] + [(*span, False) for span in _not_within(predicted, matched)]:
+            found[row] = sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:]))
     return found
 
 

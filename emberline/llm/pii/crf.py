@@ -17,10 +17,10 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from emberline.llm.pii.patterns import KINDS, Span
-from emberline.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, NEIGHBOURS, Segments, tokens_near_anchors
+from emberline.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, NEIGHBOURS, Segments, tokenise
 from emberline.llm.saved import description_of, saving
 
-TOKENS_AT_ONCE = 4_096
+TOKENS_AT_ONCE = 16_384
 PASSAGES_PER_STEP = 50
 
 Passage = tuple[str, Sequence[Span]]
@@ -77,23 +77,36 @@ def marginals(potentials: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarr
     return segments, pairs * follow
 
 
+def _located(offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For stretches of texts that were laid end to end: the number of the text, and the start and end within it."""
+    owner = np.searchsorted(offsets, start, side="right") - 1
+    return owner, start - offsets[owner], end - offsets[owner]
+
+
 class _Lesson:
-    """A few labelled passages, prepared for repeated gradient steps. Spans that are no candidates are left out."""
+    """A few labelled passages, prepared for repeated gradient steps."""
 
-    def __init__(self, passages: Sequence[Passage]):
-        segments = Segments(tokens_near_anchors([text for text, _ in passages]))
+    def __init__(self, passages: Sequence[Passage], first_number: int):
+        tokens, offsets = tokenise([text for text, _ in passages])
+        segments = Segments(tokens)
         first, stop = segments.candidates()
-        owner = segments.owner[first]
+        owner, start, end = _located(offsets, segments.start[first], segments.end[stop - 1])
         self.used, features = np.unique(segments.features(first, stop), return_inverse=True)
         self.features = features.astype(np.int32)
-        self.places = owner, first - np.searchsorted(segments.owner, owner), stop - first - 1
-        self.layout = len(passages), np.bincount(segments.owner, minlength=1).max(), MAX_TOKENS, len(KINDS)
+        origin = np.searchsorted(segments.end, offsets, side="right")[owner]
+        self.places = owner, first - origin, stop - first - 1
+        self.layout = len(passages), (stop - origin).max(initial=0), MAX_TOKENS, len(KINDS)
 
         self.truth = np.zeros((len(first), len(KINDS)), bool)
-        start, end = segments.start[first], segments.end[stop - 1]
         for number, (_, spans) in enumerate(passages):
             for span in spans:
-                self.truth[(owner == number) & (start == span.start) & (end == span.end), KINDS.index(span.kind)] = True
+                if not (labelled := (owner == number) & (start == span.start) & (end == span.end)).any():
+                    raise ValueError(
+                        f"{span} of passage {first_number + number} cannot be learnt: an entity is up to {MAX_TOKENS} "
+                        "whole tokens of one line, from a word, a number, '+' or '(' to a number or a word other "
+                        "than 'at' and 'dot'."
+                    )
+                self.truth[labelled, KINDS.index(span.kind)] = True
         rows, kinds = np.nonzero(self.truth)
         touching = stop[rows[:-1]] == first[rows[1:]]
         self.true_pairs = np.zeros((len(KINDS), len(KINDS)))
@@ -120,8 +133,12 @@ class SemiMarkovCrf:
 
     @classmethod
     def fit(cls, passages: Sequence[Passage], epochs: int = 5, rate: float = 0.6) -> Self:
-        """Maximise the conditional likelihood of sentence-long labelled passages, by AdaGrad."""
-        lessons = [_Lesson(passages[at : at + PASSAGES_PER_STEP]) for at in range(0, len(passages), PASSAGES_PER_STEP)]
+        """Maximise the conditional likelihood of sentence-long labelled passages, by AdaGrad.
+
+        A labelled span that is no candidate segment could never be predicted, and is an error.
+        """
+        starts = range(0, len(passages), PASSAGES_PER_STEP)
+        lessons = [_Lesson(passages[at : at + PASSAGES_PER_STEP], at) for at in starts]
         parameters = np.zeros((2**FEATURE_BITS, len(KINDS))), np.zeros((len(KINDS), len(KINDS)))
         histories = [np.ones_like(values) for values in parameters]
         for lesson in lessons * epochs:
@@ -160,17 +177,19 @@ class SemiMarkovCrf:
         A segment that the transitions at both its ends cannot lift above zero loses to leaving it outside.
         """
         floor = -2 * max(self.transitions.max(), 0)
-        tokens, window, passed, more = tokens_near_anchors(texts), [], 0, True
+        tokens, offsets = tokenise(texts)
+        window, passed, more = [], 0, True
         while more:
             window += (fresh := list(islice(tokens, TOKENS_AT_ONCE)))
             more = len(fresh) == TOKENS_AT_ONCE
             complete = len(window) - (MAX_TOKENS + NEIGHBOURS if more else 0)
             segments = Segments(window)
             first, stop = segments.candidates(slice(NEIGHBOURS, complete))
-            scores = self.weights.take(segments.features(first, stop).T, axis=0).sum(axis=0)
-            rows, kinds = np.nonzero(scores > floor)
+            scores = segments.scores(first, stop, self.weights)
+            rows, kinds = np.divmod(np.flatnonzero(scores > floor), len(KINDS))
             first, stop = first[rows], stop[rows]
-            location = segments.owner[first], segments.start[first], segments.end[stop - 1]
+            location = _located(offsets, segments.start[first], segments.end[stop - 1])
             columns = first + passed, stop + passed, kinds, scores[rows, kinds], *location
             yield from zip(*(column.tolist() for column in columns))
+            offsets = offsets - segments.end[complete - NEIGHBOURS - 1]
             window, passed = window[complete - NEIGHBOURS :], passed + complete - NEIGHBOURS

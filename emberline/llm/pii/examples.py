@@ -1,12 +1,13 @@
 """Labelled passages for a corpus without annotations: generated entities and decoys, set among its own words."""
 
 from collections.abc import Sequence
+from itertools import islice, repeat
 from random import Random
 
 from emberline.llm.formats import fill
 from emberline.llm.pii.crf import Passage
 from emberline.llm.pii.patterns import Span, luhn_sum
-from emberline.llm.pii.segments import TITLES
+from emberline.llm.pii.segments import TITLES, could_be_entity
 
 # The ways in which each kind is written.
 FORMATS = {
@@ -45,6 +46,14 @@ DECOYS = (
     '{word} = "{hex:16-40}"', "{word}={hex:8-20}", "{base36:20}", "{base62:12-30}", "{word}.{tld}/{digit:2-5}",
     "dot", "at {word} {digit:2}", "name", "the name of {name}", "{name} {name} {digit:1-2}", "{digit:1}. {name}",
 )
+# Plain phrases that only resemble a name or a spelled-out address.
+PHRASES = (
+    "{heading}", "{heading}", "{word} {heading}", "{word}. {heading}", "{word}, {heading}", "{word}{marks} {heading}",
+    "{word} at {word}", "{word}. At {word}", "{word} at {word}. {name}", "{word}. {name} at {word} {word}",
+    "{word}{marks} at{marks} {word}{marks}", "{word}.{marks} At{marks} {word}{marks}",
+    "{word}{marks} at{marks} {word}.{marks} {name}", "{word}{marks} at.{marks} {name}", "{word} at. {name}",
+    "{capitals} AT {capitals}. {capitals}", "{word} dot {word}",
+)
 USER_NAMES = ("{word}", "{word}.{word}", "{word}.{digit:2}", "{word}_{word}")
 ENDINGS = ("com", "org", "net", "edu", "de", "fr", "br", "io")
 # Surroundings for a corpus that has no words to offer.
@@ -62,6 +71,10 @@ def _passage(words: Sequence[str], random: Random) -> Passage:
     makers = {
         "word": lambda: random.choice(words).strip(".,!?").lower(),
         "name": lambda: fill(random.choice(("{word}{lower:2}", "{lower:3-8}")), random, makers).capitalize(),
+        "capitals": lambda: makers["word"]().upper(),
+        "title_word": lambda: fill(random.choice(("{name}", "{name}", "{capitals}")), random, makers),
+        "heading": lambda: " ".join(makers["title_word"]() for _ in range(random.randint(1, 5))),
+        "marks": lambda: random.choice("#$%&*~=!-") * random.randint(1, 3),
         "user": lambda: fill(random.choice(USER_NAMES), random, makers),
         "tld": lambda: random.choice(ENDINGS),
         "octet": lambda: str(random.randrange(256)),
@@ -74,6 +87,8 @@ def _passage(words: Sequence[str], random: Random) -> Passage:
         return "".join(f"{word} " for word in words[at : at + random.randrange(5)])
 
     text, spans = prose(), []
+    if random.random() < 0.5:
+        text += f"{fill(random.choice(PHRASES), random, makers)} {prose()}"
     for _ in range(random.choice((1, 1, 2))):
         if random.random() < 0.45:
             text += fill(random.choice(DECOYS), random, makers)
@@ -90,4 +105,7 @@ def _passage(words: Sequence[str], random: Random) -> Passage:
 def labelled_passages(wording: Sequence[Sequence[str]], count: int, seed: int = 0) -> list[Passage]:
     """``count`` passages with the spans of their entities. ``wording`` holds runs of ordinary words."""
     random = Random(seed)
-    return [_passage(random.choice(wording or [PLAIN_WORDING]), random) for _ in range(count)]
+    drawn = (_passage(random.choice(runs), random) for runs in repeat(wording or [PLAIN_WORDING]))
+    # Odd words in the corpus can make an example that no segment fits. Another is drawn in its place.
+    sound = ((text, spans) for text, spans in drawn if all(could_be_entity(text[start:end]) for _, start, end in spans))
+    return list(islice(sound, count))

@@ -1,40 +1,44 @@
 """The segments of a text that could be entities, and the features of each as a whole.
 
-An entity lies within one line, has at most ``MAX_TOKENS`` tokens, and contains or closely follows an anchor. Text
-further than ``REACH`` characters from every anchor can only be outside, so it need not be cut into tokens.
+An entity lies within one line and has at most ``MAX_TOKENS`` tokens. It begins with a word, a number, "+" or "(",
+and ends with a number or a word that does not stand for a symbol. Every such segment of a text is a candidate.
 """
 
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-from emberline.llm.columnar import SCRAMBLE, mix, offsets_of
+from emberline.llm.columnar import SCRAMBLE, mix, offsets_of, python_values, ranges
 from emberline.llm.pii.patterns import luhn_sum
 
 MAX_TOKENS = 16
-REACH = 64
 # How many tokens on either side of a segment its features look at.
 NEIGHBOURS = 2
 FEATURE_BITS = 16
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra", "Mme", "Herr", "Frau")
-ANCHOR = re.compile(rf"[0-9@]+|\b(?:dot|DOT|name|{'|'.join(TITLES)})\b")
 # Words that stand for a symbol in a spelled-out address.
 SPELLED = {"at": "@", "dot": "."}
 
-_TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
+_TOKEN = re.compile(r"\s*(?:[^\W\d_]+|[0-9]+|\S)")
 _GLUED, _SPACED, _BROKEN = range(3)
 _TRAITS = (
-    "word", "shape", "anchor", "digits", "letters", "plain", "at", "dot", "large", "luhn", "luhn_shifted", "opens",
+    "word", "shape", "digits", "letters", "plain", "at", "dot", "large", "luhn", "luhn_shifted", "opens",
+    "gap", "blanks", "chars",
 )
+_PACKED = struct.Struct(f"{len(_TRAITS)}q")
 
-# A token is its text's number, its spelling, its start and end, and what parts it from the token before.
-Token = tuple[int, str, int, int, int]
 
-
-def _traits(token: str) -> tuple[int, ...]:
-    """What the features need to know of a token, in the order of ``_TRAITS``."""
+@lru_cache(2**16)
+def _traits(spelling: str) -> bytes:
+    """What the features need to know of a token and the white space before it, packed in the order of ``_TRAITS``."""
+    token = spelling.lstrip()
+    blanks = len(spelling) - len(token)
     digits = token if token.isascii() and token.isdigit() else ""
     lower = token.lower()
     letters = token.isalpha() and lower not in SPELLED
@@ -47,55 +51,60 @@ def _traits(token: str) -> tuple[int, ...]:
     else:
         shape = lower
     symbol = SPELLED.get(lower, token)
-    return (
+    return _PACKED.pack(
         zlib.crc32((shape if digits else lower).encode()),
         zlib.crc32(shape.encode()),
-        ANCHOR.fullmatch(token) is not None,
         len(digits),
         letters,
         letters or bool(digits),
         symbol == "@",
         symbol == ".",
         len(digits) > 3 or int(digits or 0) > 255,
-        luhn_sum(digits),
-        luhn_sum(digits + "0"),
+        luhn_sum(digits) if digits else 0,
+        luhn_sum(digits + "0") if digits else 0,
         token.isalnum() or token in ("+", "("),
+        _BROKEN if "\n" in spelling or not token else _SPACED if blanks else _GLUED,
+        blanks,
+        len(token),
     )
 
 
-def _stretches(text: str) -> list[list[int]]:
-    """The surroundings of the anchors, joined where they touch."""
-    stretches: list[list[int]] = []
-    for anchor in ANCHOR.finditer(text):
-        if stretches and anchor.start() - REACH <= stretches[-1][1]:
-            stretches[-1][1] = anchor.end() + REACH
-        else:
-            stretches.append([max(anchor.start() - REACH, 0), anchor.end() + REACH])
-    return stretches
+def could_be_entity(text: str) -> bool:
+    """Whether a text that stands alone is a candidate as a whole."""
+    traits = [dict(zip(_TRAITS, _PACKED.unpack(_traits(token)))) for token in _TOKEN.findall(text)]
+    return bool(0 < len(traits) <= MAX_TOKENS and "\n" not in text and traits[0]["opens"] and traits[-1]["plain"])
+
+
+def tokenise(texts: Sequence[str]) -> tuple[Iterator[str], np.ndarray]:
+    """All tokens, each with the white space before it, and the offsets of the texts when these are laid end to end.
 
+    Empty tokens around a text give each real one neighbours.
+    """
+    margin, lengths = [""] * NEIGHBOURS, [len(text.rstrip()) for text in texts]
+    by_text = (chain(map(re.Match.group, _TOKEN.finditer(text, 0, end)), margin) for text, end in zip(texts, lengths))
+    return chain(margin, chain.from_iterable(by_text)), offsets_of(lengths)
 
-def tokens_near_anchors(texts: Sequence[str]) -> Iterator[Token]:
-    """The tokens of all stretches, one after the other. Empty ones around a stretch give each real one neighbours."""
-    for owner, text in enumerate(texts):
-        margin = [(owner, "", 0, 0, _BROKEN)] * NEIGHBOURS
-        for done, end in _stretches(text):
-            yield from margin
-            for token in _TOKEN.finditer(text, done, end):
-                gap = text[done : token.start()]
-                done = token.end()
-                yield owner, token[0], token.start(), done, _BROKEN if "\n" in gap else _SPACED if gap else _GLUED
-            yield from margin
+
+def _hashed(features: dict[int, tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The hashed values, in a row for each feature. A feature's key is part of its hash, and so of saved models."""
+    rows = []
+    for key, values in features.items():
+        code = np.full(1, key, np.uint64)
+        for value in values:
+            code = mix(code) + value.astype(np.uint64)
+        rows.append(mix(code) >> np.uint64(64 - FEATURE_BITS))
+    return np.array(rows, np.intp)
 
 
 class Segments:
     """Consecutive tokens. A segment is a range ``first`` to ``stop`` of their numbers."""
 
-    def __init__(self, tokens: Iterable[Token]):
-        numbers: dict[str, int] = {}
-        table = [(owner, numbers.setdefault(spelling, len(numbers)), *rest) for owner, spelling, *rest in tokens]
-        self.owner, number, self.start, self.end, self._gap = np.array(table, np.int64).reshape(-1, 5).T
-        traits = np.array([_traits(token) for token in numbers], np.int64).reshape(-1, len(_TRAITS))
-        self._trait = trait = dict(zip(_TRAITS, traits.T[:, number]))
+    def __init__(self, tokens: Iterable[str]):
+        coded = pa.array(list(tokens), pa.large_string()).dictionary_encode()
+        traits = np.frombuffer(b"".join(map(_traits, python_values(coded.dictionary))), np.int64)
+        self._trait = trait = dict(zip(_TRAITS, traits.reshape(-1, len(_TRAITS)).T.take(coded.indices, axis=1)))
+        self._gap, self.end = trait["gap"], np.cumsum(trait["blanks"] + trait["chars"])
+        self.start = self.end - trait["chars"]
 
         spaced, plain = self._gap == _SPACED, trait["plain"] > 0
         # A number's share of a Luhn sum depends on whether an odd or an even count of digits follows it.
@@ -111,25 +120,67 @@ class Segments:
         self._before = {name: offsets_of(values) for name, values in countable.items()}
 
     def __len__(self) -> int:
-        return len(self.owner)
+        return len(self.end)
 
     def candidates(self, among: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """``first`` and ``stop`` of the segments that could be entities and begin at one of the given tokens."""
         opening = np.flatnonzero(self._trait["opens"][among]) + (among.start or 0)
-        first = np.repeat(opening, MAX_TOKENS)
-        stop = np.minimum(first + np.tile(np.arange(1, MAX_TOKENS + 1), len(opening)), len(self))
-        possible = (
-            (self._trait["plain"][stop - 1] > 0)
-            & (self._count("breaks", first + 1, stop) == 0)
-            & (self._count("anchor", first - 2, stop) > 0)
-        )
-        return first[possible], stop[possible]
+        closing = np.flatnonzero(self._trait["plain"])
+        breaks, closings = self._before["breaks"], self._before["plain"]
+        line_ends = np.r_[np.flatnonzero(self._gap == _BROKEN), len(self)][breaks[opening + 1]]
+        counts = closings[np.minimum(opening + MAX_TOKENS, line_ends)] - closings[opening]
+        return np.repeat(opening, counts), (closing + 1)[ranges(closings[opening], counts)]
 
     def features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """For each segment, the hashed number of its value of each feature."""
+        return np.vstack([self._inner(first, stop), self._opening(first), self._closing(stop)]).T
+
+    def scores(self, first: np.ndarray, stop: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of each segment's features. Segments that share an end or a form share that work."""
+
+        def total(features: np.ndarray) -> np.ndarray:
+            return sum(weights.take(row, axis=0) for row in features)
+
+        forms = pa.array(self._forms(first, stop)).dictionary_encode()
+        form, examples = forms.indices.to_numpy(), np.empty(len(forms.dictionary), np.intp)
+        examples[form] = np.arange(len(form))
+        tokens = np.arange(len(self) - NEIGHBOURS)
+        scores = total(self._inner(first[examples], stop[examples])).take(form, axis=0)
+        scores += total(self._opening(tokens)).take(first, axis=0)
+        scores += total(self._closing(tokens + 1)).take(stop - 1, axis=0)
+        return scores
+
+    def _forms(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A rolling 64-bit hash of all that the inner features of a segment depend on."""
+        codes = np.ones(len(self), np.uint64)
+        for name in ("shape", "gap", "digits", "large", "luhn", "luhn_shifted"):
+            codes = mix(codes + self._trait[name].astype(np.uint64))
+        bases = SCRAMBLE, pow(int(SCRAMBLE), -1, 2**64)
+        powers, inverses = (np.cumprod(np.full(len(self), base, np.uint64)) for base in bases)
+        before = np.r_[np.uint64(0), np.cumsum(codes * powers)]
+        return (before[stop] - before[first]) * inverses[first]
+
+    def _opening(self, first: np.ndarray) -> np.ndarray:
+        word, shape = self._trait["word"], self._trait["shape"]
+        return _hashed({
+            10: (shape[first], self._gap[first + 1], shape[first + 1]),
+            13: (np.where(self._gap[first] == _GLUED, shape[first - 1], 0),),
+            15: (shape[first - 2], shape[first - 1]),
+            16: (word[first - 1],),
+            17: (word[first - 2], shape[first - 1]),
+        })
+
+    def _closing(self, stop: np.ndarray) -> np.ndarray:
         word, shape, last = self._trait["word"], self._trait["shape"], stop - 1
         glued = np.where(self._gap == _GLUED, shape, 0)
-        glued_before = np.where(self._gap[first] == _GLUED, shape[first - 1], 0)
+        return _hashed({
+            11: (shape[last - 1], self._gap[last], shape[last]),
+            12: (word[last],),
+            14: (glued[stop], (glued[stop] > 0) & (glued[stop + 1] > 0) & (self._trait["plain"][stop + 1] > 0)),
+            18: (shape[stop],),
+        })
+
+    def _inner(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         digits, letters, numbers, large, ats, dots = (
             np.minimum(self._count(name, first, stop), most)
             for name, most in (("digits", 20), ("letters", 1), ("numbers", 6), ("large", 1), ("at", 2), ("dot", 4))
@@ -138,33 +189,17 @@ class Segments:
         ends_odd = self._before["digits"][stop] % 2
         luhn = np.where(ends_odd, self._count("luhn_odd", first, stop), self._count("luhn_even", first, stop)) % 10 == 0
         outline = self._outline(first, stop)
-        features = (
-            (np.zeros_like(first),),
-            (stop - first,),
-            (outline,),
-            (outline, luhn, large),
-            (digits, letters),
-            ((digits >= 13) & (digits <= 19), luhn, letters),
-            (numbers, large, dots, letters),
-            (ats, np.minimum(dots, 1), spaces),
-            (joints, letters),
-            (shape[first], self._gap[first + 1], shape[first + 1]),
-            (shape[last - 1], self._gap[last], shape[last]),
-            (word[last],),
-            (glued_before,),
-            (glued[stop], (glued[stop] > 0) & (glued[stop + 1] > 0) & (self._trait["plain"][stop + 1] > 0)),
-            (shape[first - 2], shape[first - 1]),
-            (word[first - 1],),
-            (word[first - 2], shape[first - 1]),
-            (shape[stop],),
-        )
-        columns = []
-        for place, values in enumerate(features):
-            code = np.full(len(first), place + 1, np.uint64)
-            for value in values:
-                code = mix(code) + value.astype(np.uint64)
-            columns.append(mix(code) >> np.uint64(64 - FEATURE_BITS))
-        return np.column_stack(columns).astype(np.int32)
+        return _hashed({
+            1: (np.zeros_like(first),),
+            2: (stop - first,),
+            3: (outline,),
+            4: (outline, luhn, large),
+            5: (digits, letters),
+            6: ((digits >= 13) & (digits <= 19), luhn, letters),
+            7: (numbers, large, dots, letters),
+            8: (ats, np.minimum(dots, 1), spaces),
+            9: (joints, letters),
+        })
 
     def _count(self, name: str, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return self._before[name][stop] - self._before[name][first]

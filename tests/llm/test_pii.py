@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emberline.llm import pii, queries
-from emberline.llm.pii import crf
+from emberline.llm.pii import crf, segments
 from emberline.llm.pii.crf import SemiMarkovCrf, best_segmentation, marginals
 from emberline.llm.pii.examples import labelled_passages
-from emberline.llm.pii.patterns import pattern_spans
+from emberline.llm.pii.patterns import Span, pattern_spans
 from tests.llm.support import by_id, documents, prose, stored
 
 PIECES = [*"a@.+-_ (é٣\n", "1", "0255", "256", "1.2.", "a@b.c", "+4", "4111", "4111111111111111"]
@@ -93,6 +93,36 @@ def test_the_size_of_the_scoring_windows_changes_nothing(model, monkeypatch):
     assert model.predict(texts) == at_once and all(at_once)
 
 
+def test_headings_and_stray_marks_are_no_entities(model):
+    assert model.predict(["free under the GNU General Public License today", "lo&&& ren.&&& At%%% kami"]) == [[], []]
+
+
+def test_shared_scoring_equals_the_sum_over_each_segment(model):
+    parts = segments.Segments(segments.tokenise([text for text, _ in labelled_passages([], 500)])[0])
+    first, stop = parts.candidates()
+    plain = model.weights[parts.features(first, stop)].sum(axis=1)
+    assert np.allclose(parts.scores(first, stop, model.weights), plain, atol=1e-4)
+
+
+@pytest.mark.concurrent
+def test_own_annotations_teach_names_after_any_cue(spark):
+    def passage(seed):
+        before, name = f"{prose(seed, 4)} {('Name:', 'MR.', 'Contact')[seed % 3]} ", prose(seed + 900, 2)
+        name = name.split()[0].upper() if seed % 3 == 1 else name.title()
+        return f"{before}{name} {prose(seed + 2_000, 4)}", [Span("person", len(before), len(before + name))]
+
+    fitted, around = SemiMarkovCrf.fit([passage(seed) for seed in range(600)]), prose(5_000, 40)
+    names = {"Name:": "John Smith", "MR.": "SMITH", "Contact": "Maria Silva"}
+    cases = {f"{around} {cue} {name} {around}": f"{around} {cue} <PERSON> {around}" for cue, name in names.items()}
+    assert dict(documents(spark, list(cases)).select("text", pii.mask_personal_data("text", fitted)).collect()) == cases
+
+
+@pytest.mark.parametrize(("text", "end"), [("Ana\nLima", 8), ("Analima", 3), ("Ana " * 17, 67)])
+def test_an_annotation_that_no_segment_fits_is_refused(text, end):
+    with pytest.raises(ValueError, match="passage 1 cannot be learnt"):
+        SemiMarkovCrf.fit([("", []), (text, [Span("person", 0, end)])])
+
+
 @pytest.mark.concurrent
 def test_masking_covers_what_patterns_miss_and_spares_look_alikes(spark, model):
     cases = {
