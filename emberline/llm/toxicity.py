@@ -47,7 +47,6 @@ STRETCH_WORDS = 128
 DICTIONARY_BYTES = 120_000
 # A term is a word, or a stem: a word's first characters, as many as one of these, followed by a mark.
 STEM_CHARS, STEM_MARK = (4, 6, 8), "*"
-CANDIDATE_TERMS = 300_000
 # The log-likelihood ratio against chance from which a term counts as typical of toxic documents.
 MIN_EVIDENCE = 6.0
 
@@ -217,7 +216,7 @@ def _count_terms(cells: pa.Array, texts: pa.Array) -> list[pa.RecordBatch]:
 
 
 def _document_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest terms, and in how many documents each occurs, by fold and label."""
+    """All recurring terms and all words of toxic documents, and in how many documents each is, by fold and label."""
     texts = examples.selectExpr("int(2 * fold + toxic) AS cell", "text")
     cells = [F.expr(f"sum(if(cell = {cell}, texts, 0))") for cell in range(2 * FOLDS)]
     counted = (
@@ -226,9 +225,8 @@ def _document_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .groupBy("term")
         .agg(F.sum("texts").alias("total"), F.expr("any(cell % 2 = 1) AS in_toxic"), F.array(*cells).alias("cells"))
         .where((F.col("total") > 1) | (F.col("in_toxic") & ~F.col("term").endswith(STEM_MARK)))
-        .orderBy(F.desc("total"), "term")
-        .limit(CANDIDATE_TERMS)
         .toArrow()
+        .sort_by([("total", "descending"), ("term", "ascending")])
     )
     return counted["term"].to_numpy(), pc.list_flatten(counted["cells"]).to_numpy().reshape(-1, FOLDS, 2)
 

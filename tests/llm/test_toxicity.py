@@ -105,5 +105,15 @@ def test_an_insult_is_learnt_although_none_of_its_forms_occurs_twice(spark):
     assert sorted(by_id(kept)) == [seed for seed in range(700, 750) if seed % 5]
 
 
+@pytest.mark.concurrent
+def test_rare_forms_of_an_insult_are_learnt_beside_a_large_vocabulary(spark):
+    forms = [f"dimwhistle{number}" for number in range(12)]
+    wordy = [" ".join(map(str, range(first, 320_000, 8))) for first in range(8)]
+    texts = [*forms, *wordy, *(f"{text} again" for text in wordy)]
+    known = labels(spark, [(number, int(number < len(forms))) for number in range(len(texts))])
+    fitted = ToxicityModel.fit(documents(spark, texts), known)
+    assert sorted(fitted.dictionaries.toxic.decode().split()) == sorted(forms)
+
+
 def test_no_suspect_word_lowers_a_score(model):
     assert (model.weights[2:] >= 0).all() and model.weights[2:].any()
