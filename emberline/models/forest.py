@@ -1,4 +1,4 @@
-"""The risk forest: one MLlib random forest, each of whose trees draws its bootstrap from all training rows."""
+"""The risk forest: one random forest, each of whose trees draws its bootstrap from all training rows."""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.models.large_forest import LargeForest
 from emberline.operators.cleaning import complete_cases
 from emberline.operators.encoding import label_encode
 from emberline.runtime.frames import collect_small, local_table, present, translate
@@ -20,11 +21,13 @@ from emberline.sources.files import read_document, write_document
 
 MAX_CLASSES = 100
 
-# MLlib's random choices follow the partitioning, so that is set by the row count alone, never by the
-# cluster: a few partitions for small inputs, then as many as it takes to keep each one modest.
+# MLlib's estimator keeps over a kilobyte for each row. With more rows than this, a forest with the same settings
+# is grown level by level instead, from other random draws.
+MAX_ESTIMATOR_ROWS = 160_000
+
+# MLlib's random choices follow the partitioning, so that is set by the row count alone, never by the cluster.
 FEW_PARTITIONS = 8
 MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,8 @@ class ForestSettings:
     """How to grow the forest.
 
     ``statistics_mb`` is the memory in which a task gathers split statistics. The default suits the smallest
-    executors; with more, MLlib splits more nodes in each pass over the rows.
+    executors; with more, MLlib splits more nodes in each pass over the rows. It has no effect beyond
+    ``MAX_ESTIMATOR_ROWS``, where each pass adds a whole level.
     """
 
     trees: int = 100
@@ -62,9 +66,13 @@ def encode_target(rows: DataFrame, target: str = RISK) -> DataFrame:
     return label_encode(rows, [target]).withColumnRenamed(f"{target}_enc", "label")
 
 
-def _vector(features: Sequence[str]) -> Column:
+def _values(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(double({name}), 0D)" for name in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("_features")
+    return F.expr(f"array({values})")
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(_values(features)).alias("_features")
 
 
 def _label(target: str, classes: Sequence[str]) -> Column:
@@ -75,12 +83,11 @@ def _label(target: str, classes: Sequence[str]) -> Column:
 
 
 def _partitions(n_rows: int) -> int:
-    return math.ceil(max(min(n_rows / MIN_PARTITION_ROWS, FEW_PARTITIONS), n_rows / MAX_PARTITION_ROWS))
+    return math.ceil(min(n_rows / MIN_PARTITION_ROWS, FEW_PARTITIONS))
 
 
-def _grow(examples: DataFrame, n_features: int, settings: ForestSettings) -> RandomForestClassificationModel:
-    shared_root(examples.sparkSession)
-    estimator = RandomForestClassifier(
+def _estimator(n_features: int, settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="_features", labelCol="_label", rawPredictionCol="_raw", probabilityCol="", predictionCol="",
         numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed,
         maxMemoryInMB=settings.statistics_mb,
@@ -91,7 +98,18 @@ def _grow(examples: DataFrame, n_features: int, settings: ForestSettings) -> Ran
         # Remembering each row's node halves the time. Its lineage is cut into the shared folder now and then.
         cacheNodeIds=True, checkpointInterval=25,
     )
-    return estimator.fit(examples)
+
+
+def _grow(
+    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[str, int], settings: ForestSettings
+) -> RandomForestClassificationModel | LargeForest:
+    estimator, label, n_rows = _estimator(len(features), settings), _label(target, sorted(sizes)), sum(sizes.values())
+    if n_rows > MAX_ESTIMATOR_ROWS and settings.depth > 0:
+        return LargeForest.fit(estimator, rows.select(ID, *features, label), features, n_rows, max(len(sizes), 2))
+    shared_root(rows.sparkSession)
+    dealt = rows.select(ID, *features, target).repartition(_partitions(n_rows), ID)
+    with cached(dealt.sortWithinPartitions(ID).select(_vector(features), label)) as examples:
+        return estimator.fit(examples)
 
 
 @dataclass(frozen=True)
@@ -104,7 +122,7 @@ class RiskForest:
     features: list[str]
     class_sizes: dict[str, int]
     settings: ForestSettings
-    model: RandomForestClassificationModel | None
+    model: RandomForestClassificationModel | LargeForest | None
 
     @property
     def classes(self) -> list[str]:
@@ -128,9 +146,7 @@ class RiskForest:
         sizes = dict(collect_small(train.groupBy(target).count(), "classes", MAX_CLASSES))
         if not sizes:
             return cls(list(features), sizes, settings, None)
-        rows = train.select(ID, *features, target).repartition(_partitions(sum(sizes.values())), ID)
-        with cached(rows.sortWithinPartitions(ID).select(_vector(features), _label(target, sorted(sizes)))) as examples:
-            return cls(list(features), sizes, settings, _grow(examples, len(features), settings))
+        return cls(list(features), sizes, settings, _grow(train, features, target, sizes, settings))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probabilities`` by class and ``prediction``, the likeliest class.
@@ -140,8 +156,11 @@ class RiskForest:
         if self.model is None:
             voted, scorable = df.withColumn("_votes", F.array().cast("array<double>")), F.lit(False)
         else:
-            votes = F.slice(vector_to_array("_raw"), 1, len(self.classes))
-            voted = self.model.transform(df.select("*", _vector(self.features))).withColumn("_votes", votes)
+            if isinstance(self.model, LargeForest):
+                votes = self.model.votes(_values(self.features))
+            else:
+                df, votes = self.model.transform(df.select("*", _vector(self.features))), vector_to_array("_raw")
+            voted = df.withColumn("_votes", F.slice(votes, 1, len(self.classes)))
             scorable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.features))
         classes = F.lit(self.classes).cast("array<string>")
         shares = F.transform("_votes", lambda votes: votes / self.settings.trees)
@@ -154,7 +173,10 @@ class RiskForest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, ranked from least to most important."""
-        gains = np.zeros(len(self.features)) if self.model is None else self.model.featureImportances.toArray()
+        if isinstance(self.model, LargeForest):
+            gains = self.model.importances()
+        else:
+            gains = np.zeros(len(self.features)) if self.model is None else self.model.featureImportances.toArray()
         ranked = sorted(zip((gains / (gains.sum() or 1)).tolist(), self.features))
         rows = [(name, share, position) for position, (share, name) in enumerate(ranked, 1)]
         return local_table(spark, rows, "feature string, importance double, position int")
@@ -162,10 +184,12 @@ class RiskForest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest in a folder, in place of an earlier one."""
         write_document(spark, f"{path}/forest.json", None)
-        if self.model is not None:
+        if is_large := isinstance(self.model, LargeForest):
+            self.model.save(spark, f"{path}/large")
+        elif self.model is not None:
             self.model.write().overwrite().save(f"{path}/trees")
         summary = {"features": self.features, "class_sizes": self.class_sizes, "settings": asdict(self.settings)}
-        write_document(spark, f"{path}/forest.json", summary)
+        write_document(spark, f"{path}/forest.json", summary | {"is_large": is_large})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -173,5 +197,8 @@ class RiskForest:
         saved = read_document(spark, f"{path}/forest.json")
         if saved is None:
             raise FileNotFoundError(f"No saved forest in {path}.")
-        model = RandomForestClassificationModel.load(f"{path}/trees") if saved["class_sizes"] else None
+        if saved.get("is_large"):
+            model = LargeForest.load(spark, f"{path}/large")
+        else:
+            model = RandomForestClassificationModel.load(f"{path}/trees") if saved["class_sizes"] else None
         return cls(saved["features"], saved["class_sizes"], ForestSettings(**saved["settings"]), model)
