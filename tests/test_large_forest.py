@@ -67,3 +67,9 @@ def test_bins_are_of_equal_size_or_hold_one_value_each(spark):
     table = spark.range(1000).selectExpr("id AS even", "least(id, 2) AS rare", "7 AS constant")
     found = [limits.tolist() for limits in bin_thresholds(table, table.columns, 4)]
     assert found == [[249.5, 499.5, 749.5], [0.5, 1.5], []]
+
+
+def test_a_reloaded_large_forest_answers_as_before(spark, archive, trained, tmp_path):
+    trained.save(spark, str(tmp_path))
+    some = archive.where("detection_id < 500")
+    assert RiskForest.load(spark, str(tmp_path)).predict(some).collect() == trained.predict(some).collect()
