@@ -73,3 +73,9 @@ def test_a_reloaded_large_forest_answers_as_before(spark, archive, trained, tmp_
     trained.save(spark, str(tmp_path))
     some = archive.where("detection_id < 500")
     assert RiskForest.load(spark, str(tmp_path)).predict(some).collect() == trained.predict(some).collect()
+
+
+def test_a_large_forest_learns_from_a_weak_feature_and_treats_equal_rows_alike(archive):
+    answers = RiskForest.fit(archive, FEATURES[1:], settings=SHALLOW).predict(archive).drop("probabilities").toPandas()
+    assert (answers.prediction == answers.nivel_risco).mean() > 0.88
+    assert answers.groupby(FEATURES[1:]).prediction.nunique().max() == 1
