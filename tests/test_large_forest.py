@@ -79,3 +79,9 @@ def test_a_large_forest_learns_from_a_weak_feature_and_treats_equal_rows_alike(a
     answers = RiskForest.fit(archive, FEATURES[1:], settings=SHALLOW).predict(archive).drop("probabilities").toPandas()
     assert (answers.prediction == answers.nivel_risco).mean() > 0.88
     assert answers.groupby(FEATURES[1:]).prediction.nunique().max() == 1
+
+
+def test_a_large_forest_scores_unseen_values_and_skips_incomplete_rows(spark, trained):
+    records = [(-1e9, -1e9, 0.0, 5.0), (1e9, 1e9, 0.0, -5.0), (None, 1.0, 0.0, 1.0)]
+    answers = trained.predict(spark.createDataFrame(records, FEATURES)).select("scorable", "prediction").collect()
+    assert answers == [(True, "Alto"), (True, "Baixo"), (False, None)]
