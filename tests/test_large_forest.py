@@ -85,3 +85,10 @@ def test_a_large_forest_scores_unseen_values_and_skips_incomplete_rows(spark, tr
     records = [(-1e9, -1e9, 0.0, 5.0), (1e9, 1e9, 0.0, -5.0), (None, 1.0, 0.0, 1.0)]
     answers = trained.predict(spark.createDataFrame(records, FEATURES)).select("scorable", "prediction").collect()
     assert answers == [(True, "Alto"), (True, "Baixo"), (False, None)]
+
+
+def test_large_and_small_forests_replace_each_other_in_a_folder(spark, archive, trained, tmp_path):
+    some = archive.where("detection_id < 300")
+    for model in (trained, RiskForest.fit(some, ["noise"], settings=SHALLOW), trained):
+        model.save(spark, str(tmp_path))
+        assert RiskForest.load(spark, str(tmp_path)).predict(some).collect() == model.predict(some).collect()
