@@ -8,6 +8,7 @@ from emberline.models import forest, large_forest
 from emberline.models.forest import ForestSettings, RiskForest
 from emberline.models.large_forest import LargeForest, bin_thresholds
 from emberline.operators.sampling import draw
+from tests.support import rows
 
 FEATURES = ["signal", "weak", "noise", "constant"]
 SHALLOW = ForestSettings(trees=4, depth=3)
@@ -92,3 +93,9 @@ def test_large_and_small_forests_replace_each_other_in_a_folder(spark, archive,
     for model in (trained, RiskForest.fit(some, ["noise"], settings=SHALLOW), trained):
         model.save(spark, str(tmp_path))
         assert RiskForest.load(spark, str(tmp_path)).predict(some).collect() == model.predict(some).collect()
+
+
+def test_a_large_forest_finds_the_planted_features(spark, trained):
+    shares = dict(rows(trained.importances(spark).select("feature", "importance")))
+    assert sum(shares.values()) == pytest.approx(1) and shares["constant"] == 0
+    assert shares["signal"] + shares["weak"] > 0.99
