@@ -99,3 +99,16 @@ def test_a_large_forest_finds_the_planted_features(spark, trained):
     shares = dict(rows(trained.importances(spark).select("feature", "importance")))
     assert sum(shares.values()) == pytest.approx(1) and shares["constant"] == 0
     assert shares["signal"] + shares["weak"] > 0.99
+
+
+def test_a_large_forest_gives_the_mean_probabilities_of_its_leaves(archive, trained):
+    def chances(tree, row):
+        node = 0
+        while tree.left[node]:
+            index = tree.feature[node]
+            node = tree.left[node] + (row[FEATURES[index]] > trained.model.thresholds[index][tree.cut[node]])
+        return tree.counts[:, node] / tree.counts[:, node].sum()
+
+    for row in trained.predict(archive.where("detection_id < 200")).collect():
+        expected = np.mean([chances(tree, row) for tree in trained.model.trees], axis=0)
+        assert [row.probabilities[name] for name in trained.classes] == pytest.approx(expected)
