@@ -112,3 +112,12 @@ def test_a_large_forest_gives_the_mean_probabilities_of_its_leaves(archive, trai
     for row in trained.predict(archive.where("detection_id < 200")).collect():
         expected = np.mean([chances(tree, row) for tree in trained.model.trees], axis=0)
         assert [row.probabilities[name] for name in trained.classes] == pytest.approx(expected)
+
+
+def test_a_large_forest_scores_a_stream_like_a_table(spark, archive, trained, tmp_path):
+    some, streamed = archive.where("detection_id < 300"), []
+    some.repartition(2).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema(some.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    scoring = feed.writeStream.foreachBatch(lambda batch, _: streamed.extend(trained.predict(batch).collect()))
+    scoring.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert isinstance(trained.model, LargeForest) and sorted(streamed) == trained.predict(some).collect()
