@@ -121,3 +121,10 @@ def test_a_large_forest_scores_a_stream_like_a_table(spark, archive, trained, tm
     scoring = feed.writeStream.foreachBatch(lambda batch, _: streamed.extend(trained.predict(batch).collect()))
     scoring.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert isinstance(trained.model, LargeForest) and sorted(streamed) == trained.predict(some).collect()
+
+
+def test_equal_rows_with_text_ids_all_count_in_a_large_forest(archive):
+    named = archive.selectExpr("concat('copy-', detection_id) AS detection_id", "signal", "nivel_risco")
+    grown = RiskForest.fit(named, ["signal"], settings=SHALLOW)
+    expected = [grown.class_sizes[name] for name in grown.classes]
+    assert all(tree.counts[:, 0] == pytest.approx(expected, rel=0.02) for tree in grown.model.trees)
