@@ -1,23 +1,66 @@
 """The arithmetic that tasks do on a block of points. Points are columns: shape (features, points)."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+# Neighbouring points form a box, and neighbouring boxes a block. A step fits a processor's cache.
+BOX_POINTS = 128
+BLOCK_POINTS = 2_048 * BOX_POINTS
+STEP_POINTS = 64 * BOX_POINTS
+
+# So few points gain nothing from boxes, and are added up in the order in which they come.
+FEW_POINTS = 20_000
+
+
+def _arrange(columns: np.ndarray) -> None:
+    """Reorder weighted points, by halving them along their widest axis, until each box holds neighbours."""
+    if columns.shape[1] > BOX_POINTS:
+        middle = math.ceil(columns.shape[1] / BOX_POINTS) // 2 * BOX_POINTS
+        order = columns[np.ptp(columns[:-1], axis=1).argmax()].argpartition(middle)
+        for column in columns:
+            column[:] = column.take(order)
+        _arrange(columns[:, :middle])
+        _arrange(columns[:, middle:])
+
+
+def _in_boxes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The full boxes, shaped (columns, boxes, points), and the points left over. Few points need no boxes."""
+    full = columns.shape[1] // BOX_POINTS if columns.shape[1] > FEW_POINTS else 0
+    return columns[:, : full * BOX_POINTS].reshape(len(columns), full, BOX_POINTS), columns[:, full * BOX_POINTS :]
+
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of doubles into one row, so that later passes copy whole blocks instead of converting rows."""
-    for batch in filter(len, batches):
-        yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns]).tobytes()]})
+    """Turn a task's doubles, weights last, into a few rows, so that later passes copy blocks instead of rows.
+
+    ``boxes`` holds the two opposite corners, the weight and the weighted sums of each box of a ``block``.
+    """
+    blocks = [np.array([column.to_numpy() for column in batch.columns]) for batch in filter(len, batches)]
+    if sum(block.shape[1] for block in blocks) > FEW_POINTS:
+        columns = np.hstack(blocks)
+        blocks.clear()
+        _arrange(columns)
+        blocks = [columns[:, start : start + BLOCK_POINTS] for start in range(0, columns.shape[1], BLOCK_POINTS)]
+    for block in blocks:
+        points, weights = np.split(_in_boxes(block)[0], [-1])
+        boxes = np.vstack([points.min(axis=2), points.max(axis=2), weights.sum(axis=2), (points * weights).sum(axis=2)])
+        yield pa.record_batch({"block": [block.tobytes()], "boxes": [boxes.tobytes()]})
 
 
 def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The points and the weights of each packed block, whose last column was the weight."""
+    """The points and the weights of the packed blocks, a step at a time."""
+    for columns, _ in _blocks(batches, n_features):
+        for start in range(0, columns.shape[1], STEP_POINTS):
+            yield columns[:-1, start : start + STEP_POINTS].copy(), columns[-1, start : start + STEP_POINTS]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for block in batch["block"]:
-            columns = np.frombuffer(block.as_buffer()).reshape(n_features + 1, -1)
-            yield columns[:-1], columns[-1]
+        for packed in zip(batch["block"], batch["boxes"]):
+            columns, boxes = (np.frombuffer(part.as_buffer()) for part in packed)
+            yield columns.reshape(n_features + 1, -1), boxes.reshape(3 * n_features + 1, -1)
 
 
 def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -59,6 +102,43 @@ def cluster_inertias(models: Sequence[np.ndarray], points: np.ndarray, weights:
     return np.concatenate(totals)
 
 
+def _box_owners(centres: np.ndarray, middles: np.ndarray, reaches: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """As (k, boxes), whether a centre is the nearest everywhere in a box, by more than rounding could change."""
+    distances = squared_distances(centres, middles)
+    nearest, leads = distances.argmin(axis=0), distances * (1 - 1e-9) - distances.min(axis=0)
+    for coordinates, reach in zip(centres.T, reaches):
+        leads -= (2 * np.abs(coordinates - coordinates[:, None])).take(nearest, axis=1) * reach
+    contenders = ~(leads > 1e-9 * scales)
+    return contenders & (contenders.sum(axis=0) == 1)
+
+
+def total_sums(models: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch], n_features: int) -> np.ndarray:
+    """:func:`cluster_sums` of all packed points. Only the boxes that a border between clusters may cross are opened.
+
+    The others count with their stored sums, which gives the same totals (Kanungo et al. 2002).
+    """
+    totals = [np.zeros((len(centres), n_features + 1)) for centres in models]
+    for columns, boxes in _blocks(batches, n_features):
+        (boxed, rest), (lows, highs, sums) = _in_boxes(columns), np.split(boxes, [n_features, 2 * n_features])
+        extents = (lows + highs) / 2, (highs - lows) / 2, (np.square(lows) + np.square(highs)).sum(axis=0)
+        for centres, total in zip(models, totals):
+            owners = _box_owners(centres, *extents)
+            total += owners.astype(float) @ sums.T
+            crossed, step = np.flatnonzero(~owners.any(axis=0)), STEP_POINTS // BOX_POINTS
+            for start in range(0, len(crossed), step):
+                opened = np.array([column.take(crossed[start : start + step], axis=0).ravel() for column in boxed])
+                total += cluster_sums([centres], opened[:-1], opened[-1])
+            if rest.size:
+                total += cluster_sums([centres], rest[:-1], rest[-1])
+    return np.concatenate(totals)
+
+
+def total_inertias(models: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch], n_features: int) -> np.ndarray:
+    """:func:`cluster_inertias` of all packed points."""
+    nothing = np.zeros((sum(map(len, models)), 2))
+    return sum((cluster_inertias(models, *step) for step in unpack(batches, n_features)), nothing)
+
+
 def move_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
     """Each centre at the mean of its points, if it has any, and the sum of the squared moves."""
     weight = sums[:, :1]

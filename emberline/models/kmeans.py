@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.models.geometry import cluster_inertias, cluster_sums, move_centres, pack, unpack
+from emberline.models.geometry import move_centres, pack, total_inertias, total_sums
 from emberline.models.seeding import KMeansSettings, draw_starts
 from emberline.models.zones import Zones, intensity_column
 from emberline.operators.cleaning import complete_cases
@@ -85,13 +85,12 @@ class _Points:
     variance: float
 
     def totals(self, measure: Callable, models: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """One pass: for each model, the sum over all blocks of ``measure(models, points, weights)``."""
+        """One pass: for each model, the sum over all tasks of ``measure(models, blocks, n_features)``."""
         n_features = len(self.features)
-        nothing = measure(models, np.zeros((n_features, 0)), np.zeros(0)).astype(float)
+        nothing = measure(models, [], n_features)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtotals = sum((measure(models, *block) for block in unpack(batches, n_features)), nothing)
-            yield pa.record_batch({"totals": [subtotals.ravel()]})
+            yield pa.record_batch({"totals": [measure(models, batches, n_features).ravel()]})
 
         parts = self.blocks.mapInArrow(add_up, "totals array<double>")
         if self.tasks > MAX_COLLECTED_TASKS:
@@ -111,11 +110,13 @@ def _cached_points(df: DataFrame, features: Sequence[str]) -> Iterator[_Points]:
             means = (F.expr(f"sum({name} * _weight) / sum(_weight)") for name in features)
             n_different, *mean = weighted.agg(F.count("*"), *means).first()
             cores = df.sparkSession.sparkContext.defaultParallelism
-            tasks = math.ceil(max(min(n_different / MIN_POINTS_PER_TASK, cores), n_different / MAX_POINTS_PER_TASK, 1))
-            blocks = kept.enter_context(cached(weighted.repartition(tasks, *features).mapInArrow(pack, "block binary")))
+            waves = math.ceil(n_different / cores / MAX_POINTS_PER_TASK)
+            tasks = max(min(math.ceil(n_different / MIN_POINTS_PER_TASK), cores * waves), 1)
+            packed = weighted.repartition(tasks, *features).mapInArrow(pack, "block binary, boxes binary")
+            blocks = kept.enter_context(cached(packed))
             points = _Points(blocks, list(features), tasks, n_different, variance=0.0)
             if n_different:
-                ((size, inertia),) = points.totals(cluster_inertias, [np.array([mean])])[0]
+                ((size, inertia),) = points.totals(total_inertias, [np.array([mean])])[0]
                 points = replace(points, variance=inertia / size / len(features))
         yield points
 
@@ -125,7 +126,7 @@ def _converge(points: _Points, starts: Sequence[Zones], settings: KMeansSettings
     models = [np.array(list(start.centres.values()), dtype=float) for start in starts]
     moving, iterations = list(range(len(models))), [0] * len(models)
     while moving := [index for index in moving if iterations[index] < settings.max_iterations]:
-        for index, sums in zip(list(moving), points.totals(cluster_sums, [models[index] for index in moving])):
+        for index, sums in zip(list(moving), points.totals(total_sums, [models[index] for index in moving])):
             models[index], moves = move_centres(models[index], sums)
             iterations[index] += 1
             if moves <= settings.tolerance * points.variance:
@@ -137,7 +138,7 @@ def _converge(points: _Points, starts: Sequence[Zones], settings: KMeansSettings
             inertias=dict(zip(start.centres, totals[:, 1].tolist())),
             iterations=rounds,
         )
-        for start, centres, totals, rounds in zip(starts, models, points.totals(cluster_inertias, models), iterations)
+        for start, centres, totals, rounds in zip(starts, models, points.totals(total_inertias, models), iterations)
     ]
 
 
