@@ -1,5 +1,8 @@
 """The level-wise forest against brute force and against MLlib."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +11,7 @@ from emberline.models import forest, large_forest
 from emberline.models.forest import ForestSettings, RiskForest
 from emberline.models.large_forest import LargeForest, bin_thresholds
 from emberline.operators.sampling import draw
+from emberline.runtime.parallel import side_by_side
 from tests.support import rows
 
 FEATURES = ["signal", "weak", "noise", "constant"]
@@ -128,3 +132,8 @@ def test_equal_rows_with_text_ids_all_count_in_a_large_forest(archive):
     grown = RiskForest.fit(named, ["signal"], settings=SHALLOW)
     expected = [grown.class_sizes[name] for name in grown.classes]
     assert all(tree.counts[:, 0] == pytest.approx(expected, rel=0.02) for tree in grown.model.trees)
+
+
+def test_large_forests_grow_side_by_side_each_to_its_depth(spark, archive):
+    fits = [partial(RiskForest.fit, archive, FEATURES[1:3], settings=replace(SHALLOW, depth=depth)) for depth in (1, 2)]
+    assert [{tree.depth for tree in grown.model.trees} for grown in side_by_side(spark, fits)] == [{1}, {2}]
