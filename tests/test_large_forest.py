@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from emberline.models import forest, large_forest
@@ -137,3 +138,9 @@ def test_equal_rows_with_text_ids_all_count_in_a_large_forest(archive):
 def test_large_forests_grow_side_by_side_each_to_its_depth(spark, archive):
     fits = [partial(RiskForest.fit, archive, FEATURES[1:3], settings=replace(SHALLOW, depth=depth)) for depth in (1, 2)]
     assert [{tree.depth for tree in grown.model.trees} for grown in side_by_side(spark, fits)] == [{1}, {2}]
+
+
+def test_a_cached_row_takes_twenty_bytes_however_many_trees_there_are():
+    batch = pa.record_batch([np.arange(100.0)] * 11 + [np.zeros(100), np.arange(100)], list("abcdefghijklm"))
+    (packed,) = large_forest._pack([np.arange(127.0)] * 11, np.dtype(np.uint8), [batch])
+    assert sum(len(column[0].as_py()) for column in packed.columns) == 20 * 100
