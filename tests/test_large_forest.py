@@ -144,3 +144,11 @@ def test_a_cached_row_takes_twenty_bytes_however_many_trees_there_are():
     batch = pa.record_batch([np.arange(100.0)] * 11 + [np.zeros(100), np.arange(100)], list("abcdefghijklm"))
     (packed,) = large_forest._pack([np.arange(127.0)] * 11, np.dtype(np.uint8), [batch])
     assert sum(len(column[0].as_py()) for column in packed.columns) == 20 * 100
+
+
+def test_a_large_forest_needs_neither_a_varying_feature_nor_a_second_class(spark, archive):
+    lone = archive.selectExpr("detection_id", "constant", "'Baixo' AS nivel_risco")
+    grown = RiskForest.fit(lone, ["constant"], settings=SHALLOW)
+    assert [len(tree.left) for tree in grown.model.trees] == [1] * 4
+    assert rows(grown.predict(lone).select("prediction").distinct()) == [("Baixo",)]
+    assert rows(grown.importances(spark)) == [("constant", 0, 1)]
