@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,18 +50,41 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block.tobytes()], "boxes": [boxes.tobytes()]})
 
 
-def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The points and the weights of the packed blocks, a step at a time."""
-    for columns, _ in _blocks(batches, n_features):
-        for start in range(0, columns.shape[1], STEP_POINTS):
-            yield columns[:-1, start : start + STEP_POINTS].copy(), columns[-1, start : start + STEP_POINTS]
+class Block(NamedTuple):
+    """Weighted points in boxes and left over, with the corners of each box and its weight and weighted ``sums``."""
 
+    boxed: np.ndarray
+    rest: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    sums: np.ndarray
 
-def _blocks(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def extents(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The middle of each box, its reach from there, and the scale of its rounding errors."""
+        scales = (np.square(self.lows) + np.square(self.highs)).sum(axis=0)
+        return (self.lows + self.highs) / 2, (self.highs - self.lows) / 2, scales
+
+    def farthest(self, centres: np.ndarray) -> np.ndarray:
+        """The squared distance from each centre to the farthest corner of each box, as (k, boxes)."""
+        return np.square(np.maximum(centres[..., None] - self.lows, self.highs - centres[..., None])).sum(axis=1)
+
+    def opened(self, boxes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The points and the weights in these boxes, a step at a time, and then those in no box."""
+        step = STEP_POINTS // BOX_POINTS
+        for start in range(0, len(boxes), step):
+            columns = np.array([column.take(boxes[start : start + step], axis=0).ravel() for column in self.boxed])
+            yield columns[:-1], columns[-1]
+        if self.rest.size:
+            yield self.rest[:-1], self.rest[-1]
+
+
+def unpack(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[Block]:
+    """The blocks that :func:`pack` made."""
     for batch in batches:
         for packed in zip(batch["block"], batch["boxes"]):
             columns, boxes = (np.frombuffer(part.as_buffer()) for part in packed)
-            yield columns.reshape(n_features + 1, -1), boxes.reshape(3 * n_features + 1, -1)
+            summaries = np.split(boxes.reshape(3 * n_features + 1, -1), [n_features, 2 * n_features])
+            yield Block(*_in_boxes(columns.reshape(n_features + 1, -1)), *summaries)
 
 
 def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -118,25 +142,38 @@ def total_sums(models: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch],
     The others count with their stored sums, which gives the same totals (Kanungo et al. 2002).
     """
     totals = [np.zeros((len(centres), n_features + 1)) for centres in models]
-    for columns, boxes in _blocks(batches, n_features):
-        (boxed, rest), (lows, highs, sums) = _in_boxes(columns), np.split(boxes, [n_features, 2 * n_features])
-        extents = (lows + highs) / 2, (highs - lows) / 2, (np.square(lows) + np.square(highs)).sum(axis=0)
+    for block in unpack(batches, n_features):
+        extents = block.extents()
         for centres, total in zip(models, totals):
             owners = _box_owners(centres, *extents)
-            total += owners.astype(float) @ sums.T
-            crossed, step = np.flatnonzero(~owners.any(axis=0)), STEP_POINTS // BOX_POINTS
-            for start in range(0, len(crossed), step):
-                opened = np.array([column.take(crossed[start : start + step], axis=0).ravel() for column in boxed])
-                total += cluster_sums([centres], opened[:-1], opened[-1])
-            if rest.size:
-                total += cluster_sums([centres], rest[:-1], rest[-1])
+            total += owners.astype(float) @ block.sums.T
+            for step in block.opened(np.flatnonzero(~owners.any(axis=0))):
+                total += cluster_sums([centres], *step)
+    return np.concatenate(totals)
+
+
+def block_inertias(models: Sequence[np.ndarray], block: Block) -> np.ndarray:
+    """:func:`cluster_inertias` of a block. A box within one cluster counts by the moments around its mean."""
+    weights, means, extents = block.sums[0], block.sums[1:] / block.sums[0], block.extents()
+    offsets = block.boxed[:-1] - means[..., None]
+    weighted = offsets * block.boxed[-1]
+    # A mean is rounded, so the offsets from it do not quite add up to zero.
+    residues, scatters, totals = weighted.sum(axis=2), (weighted * offsets).sum(axis=(0, 2)), []
+    for centres in models:
+        owners = _box_owners(centres, *extents)
+        nearest, boxes = np.nonzero(owners)
+        gaps = means[:, boxes] - centres[nearest].T
+        inertias = scatters[boxes] + (gaps * (weights[boxes] * gaps + 2 * residues[:, boxes])).sum(axis=0)
+        whole = np.column_stack([np.bincount(nearest, term, len(centres)) for term in (weights[boxes], inertias)])
+        crossed = block.opened(np.flatnonzero(~owners.any(axis=0)))
+        totals.append(sum((cluster_inertias([centres], *step) for step in crossed), whole))
     return np.concatenate(totals)
 
 
 def total_inertias(models: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch], n_features: int) -> np.ndarray:
     """:func:`cluster_inertias` of all packed points."""
     nothing = np.zeros((sum(map(len, models)), 2))
-    return sum((cluster_inertias(models, *step) for step in unpack(batches, n_features)), nothing)
+    return sum((block_inertias(models, block) for block in unpack(batches, n_features)), nothing)
 
 
 def move_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:

@@ -3,22 +3,27 @@
 A weighted draw is a race: each point gets an exponential waiting time from a hash of its coordinates, divided by
 its chance, and the first to arrive is drawn. A minimum can be taken task by task, and does not depend on how the
 points are ordered or divided. Each pass measures the candidates for one more centre of every start, and already runs
-the next races for each candidate, so k centres take k + 1 passes.
+the next races for each candidate, so k centres take k + 1 passes. Distances are only measured in the boxes of points
+that may hold a winner or that a border between clusters may cross.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.models.geometry import squared_distances, unpack
+from emberline.models.geometry import Block, block_inertias, squared_distances, unpack
 from emberline.schema import SEED
 
 CANDIDATES = 4
 
+# The lots of so many boxes in all races fit a processor's cache.
+BOXES_PER_STEP = 4
+
 # The multipliers of the SplitMix64 generator.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -39,12 +44,62 @@ def _scramble(bits: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _waiting_times(points: np.ndarray, races: np.ndarray) -> np.ndarray:
-    """An exponential variate for each race, named by a random number, and each point."""
-    identity = np.zeros(points.shape[1], np.uint64)
+def _identities(points: np.ndarray) -> np.ndarray:
+    identity = np.zeros(points.shape[1:], np.uint64)
     for coordinate in points.view(np.uint64):
         identity = _scramble(identity + coordinate)
-    return -np.log(((_scramble(identity + races[..., None]) >> np.uint64(12)) + 0.5) / 2.0**52)
+    return identity
+
+
+def _waiting_times(points: np.ndarray, races: np.ndarray) -> np.ndarray:
+    """An exponential variate for each race, named by a random number, and each point."""
+    return -np.log(((_scramble(_identities(points) + races[..., None]) >> np.uint64(12)) + 0.5) / 2.0**52)
+
+
+def _shortest_waits(block: Block, races: np.ndarray) -> np.ndarray:
+    """For each race and box, a lower bound on a point's waiting time over its weight: -log(u) is at least 1 - u."""
+    identities, scales = _identities(block.boxed[:-1]), 2.0**-52 / block.boxed[-1]
+    waits = np.empty((*races.shape, len(identities)))
+    for boxes in (slice(at, at + BOXES_PER_STEP) for at in range(0, len(identities), BOXES_PER_STEP)):
+        lots = ~_scramble(identities[boxes] + races[..., None, None]) >> np.uint64(12)
+        waits[..., boxes] = (lots * scales[boxes]).min(axis=-1)
+    return waits
+
+
+def _run_races(
+    blocks: Iterable[Block], chosen: np.ndarray, candidates: np.ndarray, races: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each start, candidate and race: the inertia of the blocks, their first arrival, and its point."""
+    shape = len(chosen), max(candidates.shape[1], 1), races.shape[1]
+    inertias, arrivals, winners = np.zeros(shape), np.full(shape, np.inf), np.zeros((*shape, chosen.shape[2]))
+    models = [np.vstack([centres, option]) for centres, options in zip(chosen, candidates) for option in options]
+
+    def arrival_times(start: int, waits: np.ndarray, distances: Callable, weights: np.ndarray) -> np.ndarray:
+        costs = weights[None]
+        if models:
+            so_far = distances(chosen[start]).min(axis=0, initial=np.inf)
+            costs = np.minimum(so_far, distances(candidates[start])) * weights
+        with np.errstate(divide="ignore", over="ignore"):
+            return waits / costs[:, None]
+
+    def enter(start: int, block: Block, boxes: np.ndarray) -> None:
+        for points, weights in block.opened(boxes):
+            distances = partial(squared_distances, points=points)
+            times = arrival_times(start, _waiting_times(points, races[start]), distances, weights)
+            earlier = times.min(axis=2) < arrivals[start]
+            arrivals[start][earlier] = times[earlier].min(axis=1)
+            winners[start][earlier] = points.T[times[earlier].argmin(axis=1)]
+
+    for block in blocks:
+        if models:
+            inertias += block_inertias(models, block)[:, 1].reshape(*shape[:2], -1).sum(axis=2, keepdims=True)
+        for start, waits in enumerate(_shortest_waits(block, races)):
+            # No point of a box arrives before this. The likeliest boxes go first, and their times rule out most others.
+            earliest = arrival_times(start, waits, block.farthest, np.ones(1)) * (1 - 1e-9)
+            if earliest.size:
+                enter(start, block, np.unique(earliest.argmin(axis=2)))
+            enter(start, block, np.flatnonzero(~(earliest > arrivals[start][..., None]).all(axis=(0, 1))))
+    return inertias, arrivals, winners
 
 
 def _race(blocks: DataFrame, chosen: np.ndarray, candidates: np.ndarray, races: np.ndarray) -> list[np.ndarray]:
@@ -57,19 +112,7 @@ def _race(blocks: DataFrame, chosen: np.ndarray, candidates: np.ndarray, races:
     shape = starts, options, races.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inertias, arrivals, winners = np.zeros(shape), np.full(shape, np.inf), np.zeros((*shape, n_features))
-        for points, weights in unpack(batches, n_features):
-            for start, waits in enumerate(_waiting_times(points, races)):
-                costs = weights[None]
-                if candidates.size:
-                    so_far = squared_distances(chosen[start], points).min(axis=0, initial=np.inf)
-                    costs = np.minimum(so_far, squared_distances(candidates[start], points)) * weights
-                with np.errstate(divide="ignore", over="ignore"):
-                    times = waits / costs[:, None]
-                earlier = times.min(axis=2) < arrivals[start]
-                arrivals[start][earlier] = times[earlier].min(axis=1)
-                winners[start][earlier] = points.T[times[earlier].argmin(axis=1)]
-                inertias[start] += costs.sum(axis=1, keepdims=True)
+        inertias, arrivals, winners = _run_races(unpack(batches, n_features), chosen, candidates, races)
         columns = [range(inertias.size), inertias.ravel(), arrivals.ravel(), winners.reshape(-1, n_features).tolist()]
         yield pa.record_batch(columns, ["slot", "inertia", "arrival", "point"])
 

@@ -65,3 +65,15 @@ def assert_matches_sql(df, name, data_dir):
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
+
+
+def record_calls(monkeypatch, module, name):
+    """A list that receives the arguments of each call to a module's function."""
+    function, calls = getattr(module, name), []
+
+    def record_and_call(*arguments):
+        calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, record_and_call)
+    return calls

@@ -6,6 +6,7 @@ import pytest
 
 from emberline.models import geometry
 from tests.brute_force import sq_distances
+from tests.support import record_calls
 
 
 def packed(points, weights):
@@ -42,3 +43,22 @@ def test_a_round_measures_only_the_points_near_a_border(monkeypatch):
     sums = geometry.total_sums([points[:3]], packed(points, weights), 2)
     assert sums == pytest.approx(plain_sums(points, weights, points[:3]), rel=1e-10)
     assert sum(measured) < 15_000
+
+
+@pytest.mark.parametrize("shape", ["heavy tails", "ties", "far from the origin"])
+def test_boxes_give_the_inertia_of_their_points(shape):
+    random, size = np.random.default_rng(5), (100_003, 2)
+    drawn = random.integers(9, size=size).astype(float) if shape == "ties" else random.standard_t(2, size)
+    centres, points = np.split(drawn + 1e9 * (shape == "far from the origin"), [3])
+    weights, distances = random.integers(1, 5, len(points)).astype(float), sq_distances(points, centres)
+    expected = [np.bincount(distances.argmin(axis=1), term, 3) for term in (weights, weights * distances.min(axis=1))]
+    found = geometry.total_inertias([centres], packed(points, weights), 2)
+    assert found == pytest.approx(np.column_stack(expected), rel=1e-11)
+
+
+def test_the_inertia_measures_only_the_points_near_a_border(monkeypatch):
+    measured = record_calls(monkeypatch, geometry, "cluster_inertias")
+    points = np.random.default_rng(4).random((100_000, 2))
+    found = geometry.total_inertias([points[:3]], packed(points, np.ones(100_000)), 2)
+    assert found[:, 1].sum() == pytest.approx(sq_distances(points, points[:3]).min(axis=1).sum(), rel=1e-11)
+    assert sum(len(weights) for _, _, weights in measured) < 15_000
