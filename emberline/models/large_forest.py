@@ -33,7 +33,7 @@ TREE_SCHEMA = "tree int, feature array<int>, cut array<int>, left array<int>, co
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 40_000, 2_000_000
 
 # So many rows are counted at a time, which keeps the work inside a processor's cache.
-ROWS_PER_STEP = 16_384
+ROWS_PER_STEP = 65_536
 
 # How often a bootstrap draws a row, for each of 2^16 equally likely tickets: Poisson with mean 1.
 _COPIES = np.searchsorted(
@@ -70,7 +70,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple
         tickets = np.frombuffer(b"".join(batch["tickets"].to_pylist()), np.uint64)
         block = np.frombuffer(b"".join(batch["block"].to_pylist()), kind).reshape(len(tickets), -1)
         steps = math.ceil(len(block) / ROWS_PER_STEP)
-        yield from zip(np.array_split(block, steps), np.array_split(tickets, steps))
+        yield from zip((rows.T.copy() for rows in np.array_split(block, steps)), np.array_split(tickets, steps))
 
 
 def _bootstrap(tickets: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -149,13 +149,13 @@ class LargeForest:
     def votes(self, values: Column) -> Column:
         """The trees' class probabilities added up, for an array of feature values."""
         thresholds, trees = self.thresholds, [(tree.routes(), tree.shares()) for tree in self.trees]
+        kind = np.min_scalar_type(max(map(len, thresholds)))
 
         @F.arrow_udf("array<double>")
         def vote(rows: pa.Array) -> pa.Array:
             columns = rows.flatten().to_numpy().reshape(-1, len(thresholds)).T
-            bins = np.column_stack(list(map(np.searchsorted, thresholds, columns))).astype(np.int32).ravel()
-            offsets = np.arange(0, len(bins), len(thresholds))
-            votes = sum(shares.take(routes.leaves(bins, offsets), axis=0) for routes, shares in trees)
+            bins, every_row = np.array(list(map(np.searchsorted, thresholds, columns)), kind), np.arange(len(rows))
+            votes = sum(shares.take(routes.leaves(bins, every_row), axis=0) for routes, shares in trees)
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * votes.shape[1], votes.ravel())
 
         return vote(values)

@@ -9,6 +9,9 @@ import numpy as np
 # A smaller decrease in impurity is rounding.
 MIN_GAIN = 1e-15
 
+# So many levels have few enough nodes to compare whole columns with each cut, and to number the nodes in a byte.
+TOP_LEVELS = 4
+
 
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]`` without the check of bounds, which costs more than the lookup."""
@@ -29,20 +32,34 @@ def _gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class Routes:
     """The way of a row through a tree.
 
-    A row moves from a node to ``(steps[node] + bin) >> 32``, by its bin of the feature ``tested`` there: a bin above
-    the cut carries over from the left child to the right one, and a leaf leads to itself.
+    Below the top levels a row moves from a node to ``(steps[node] + bin) >> 32``, by its bin of the feature ``tested``
+    there: a bin above the cut carries over from the left child to the right one, and a leaf leads to itself.
     """
 
     tested: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
     steps: np.ndarray
     depth: int
 
-    def leaves(self, bins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The leaf of each row whose ``bins`` start at one of the ``offsets``."""
-        node = np.zeros(len(offsets), np.intp)
-        for _ in range(self.depth):
-            at = _pick(self.tested, node)
-            at += offsets
+    def _descend(self, columns: np.ndarray, node: int, levels: int) -> np.ndarray | np.uint8:
+        """Where each row would be so many levels below a node."""
+        if not (levels and (left := self.left.item(node))):
+            return np.uint8(node)
+        low, high = self._descend(columns, left, levels - 1), self._descend(columns, left + 1, levels - 1)
+        reached = (columns[self.tested.item(node)] > self.cut.item(node)).view(np.uint8)
+        high ^= low
+        reached *= high
+        reached ^= low
+        return reached
+
+    def leaves(self, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each of the ``rows``, which are positions in the features' ``columns`` of bins."""
+        node = _pick(np.broadcast_to(self._descend(columns, 0, TOP_LEVELS), columns.shape[1]), rows).astype(np.intp)
+        bins, offsets = columns.ravel(), self.tested * columns.shape[1]
+        for _ in range(TOP_LEVELS, self.depth):
+            at = _pick(offsets, node)
+            at += rows
             node = _pick(self.steps, node)
             node += _pick(bins, at)
             node >>= 32
@@ -68,25 +85,23 @@ class Frontier:
         return widths.cumsum() - widths, widths
 
     def histogram(self, samples: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Count blocks of rows, each with how often its rows were drawn. A row holds its bins, then its class."""
+        """Count blocks of rows, each with how often its rows were drawn. The last of the columns is the class."""
         starts, widths = self._columns()
         starts, n_columns = starts.reshape(self.drawn.shape).T.copy(), widths.sum()
         counts, places = np.zeros(self.n_classes * n_columns, np.int32), np.full(len(self.routes.steps), -1)
         places[self.nodes] = np.arange(len(self.nodes))
         drawn = self.drawn.T.astype(np.intp, order="C")
-        for block, copies in samples:
-            bins, rows = block.ravel(), np.flatnonzero(copies > 0)
-            offsets = rows * block.shape[1]
-            place = _pick(places, self.routes.leaves(bins, offsets))
+        for columns, copies in samples:
+            bins, rows = columns.ravel(), np.flatnonzero(copies > 0)
+            place = _pick(places, self.routes.leaves(columns, rows))
             if not (is_growing := place >= 0).all():
                 arrived = np.flatnonzero(is_growing)
                 rows, place = _pick(rows, arrived), _pick(place, arrived)
-                offsets = rows * block.shape[1]
             weights = _pick(copies, rows).astype(counts.dtype)
-            by_class = _pick(bins[len(self.n_bins) :], offsets) * n_columns
-            for feature, start in zip(drawn, starts):
-                at, cells = _pick(feature, place), _pick(start, place)
-                at += offsets
+            by_class = _pick(columns[-1], rows) * n_columns
+            for offsets, start in zip(drawn * columns.shape[1], starts):
+                at, cells = _pick(offsets, place), _pick(start, place)
+                at += rows
                 cells += by_class
                 cells += _pick(bins, at)
                 np.add.at(counts, cells, weights)
@@ -136,7 +151,7 @@ class Tree:
     def routes(self) -> Routes:
         onward = ((self.left.astype(np.int64) + 1) << 32) - 1 - self.cut
         steps = np.where(self.left > 0, onward, np.arange(len(self.left)) << 32)
-        return Routes(self.feature.astype(np.intp), steps, self.depth)
+        return Routes(self.feature.astype(np.intp), self.cut, self.left, steps, self.depth)
 
     def frontier(self, nodes: np.ndarray, n_bins: np.ndarray, n_drawn: int, random: np.random.Generator) -> Frontier:
         """Draw different features for each of the nodes."""

@@ -8,12 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from emberline.models import forest, large_forest
+from emberline.models import forest, large_forest, trees
 from emberline.models.forest import ForestSettings, RiskForest
 from emberline.models.large_forest import LargeForest, bin_thresholds
 from emberline.operators.sampling import draw
 from emberline.runtime.parallel import side_by_side
-from tests.support import rows
+from tests.support import record_calls, rows
 
 FEATURES = ["signal", "weak", "noise", "constant"]
 SHALLOW = ForestSettings(trees=4, depth=3)
@@ -152,3 +152,21 @@ def test_a_large_forest_needs_neither_a_varying_feature_nor_a_second_class(spark
     assert [len(tree.left) for tree in grown.model.trees] == [1] * 4
     assert rows(grown.predict(lone).select("prediction").distinct()) == [("Baixo",)]
     assert rows(grown.importances(spark)) == [("constant", 0, 1)]
+
+
+@pytest.mark.parametrize("n_bins", [128, 1000])
+@pytest.mark.parametrize("depth", [0, 1, 4, 5, 9])
+def test_rows_reach_their_leaves_without_lookups_in_the_top_levels(monkeypatch, depth, n_bins):
+    random, tree, nodes = np.random.default_rng(8), trees.Tree.root(2), np.zeros(1, np.intp)
+    for _ in range(depth):
+        splits = np.column_stack([random.integers([3, n_bins - 1], size=(len(nodes), 2)), np.full((len(nodes), 4), 9)])
+        splits[1::3, 0] = -1
+        tree, nodes = tree.deepened(nodes, splits, 1)
+    columns, some = random.integers(n_bins, size=(3, 900), dtype=np.min_scalar_type(n_bins)), np.arange(1, 900, 2)
+    expected = np.zeros(len(some), int)
+    for _ in range(depth):
+        child = tree.left[expected] + (columns[tree.feature[expected], some] > tree.cut[expected])
+        expected = np.where(tree.left[expected] > 0, child, expected)
+    lookups = record_calls(monkeypatch, trees, "_pick")
+    assert tree.routes().leaves(columns, some).tolist() == expected.tolist()
+    assert len(lookups) <= 1 + 3 * max(depth - 4, 0)
