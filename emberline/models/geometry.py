@@ -16,15 +16,18 @@ STEP_POINTS = 64 * BOX_POINTS
 FEW_POINTS = 20_000
 
 
-def _arrange(columns: np.ndarray) -> None:
-    """Reorder weighted points, by halving them along their widest axis, until each box holds neighbours."""
+def _arrange(columns: np.ndarray, spreads: np.ndarray) -> None:
+    """Reorder weighted points, by halving them again and again, until each box holds neighbours.
+
+    Centres differ most in the features with the greatest ``spreads``, so few borders cross a box that is thin in those.
+    """
     if columns.shape[1] > BOX_POINTS:
         middle = math.ceil(columns.shape[1] / BOX_POINTS) // 2 * BOX_POINTS
-        order = columns[np.ptp(columns[:-1], axis=1).argmax()].argpartition(middle)
+        order = columns[(np.ptp(columns[:-1], axis=1) * spreads).argmax()].argpartition(middle)
         for column in columns:
             column[:] = column.take(order)
-        _arrange(columns[:, :middle])
-        _arrange(columns[:, middle:])
+        _arrange(columns[:, :middle], spreads)
+        _arrange(columns[:, middle:], spreads)
 
 
 def _in_boxes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +45,7 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if sum(block.shape[1] for block in blocks) > FEW_POINTS:
         columns = np.hstack(blocks)
         blocks.clear()
-        _arrange(columns)
+        _arrange(columns, np.array([column.std() for column in columns[:-1]]))
         blocks = [columns[:, start : start + BLOCK_POINTS] for start in range(0, columns.shape[1], BLOCK_POINTS)]
     for block in blocks:
         points, weights = np.split(_in_boxes(block)[0], [-1])

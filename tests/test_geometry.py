@@ -62,3 +62,12 @@ def test_the_inertia_measures_only_the_points_near_a_border(monkeypatch):
     found = geometry.total_inertias([points[:3]], packed(points, np.ones(100_000)), 2)
     assert found[:, 1].sum() == pytest.approx(sq_distances(points, points[:3]).min(axis=1).sum(), rel=1e-11)
     assert sum(len(weights) for _, _, weights in measured) < 15_000
+
+
+def test_boxes_are_thin_in_the_feature_that_separates_the_clusters(monkeypatch):
+    measured = record_calls(monkeypatch, geometry, "cluster_sums")
+    points, weights = np.random.default_rng(6).normal(size=(100_000, 4)) * (1, 1, 1, 10), np.ones(100_000)
+    centres = np.array([part.mean(axis=0) for part in np.split(points[points[:, 3].argsort()], 5)])
+    sums = geometry.total_sums([centres], packed(points, weights), 4)
+    assert sums == pytest.approx(plain_sums(points, weights, centres), rel=1e-10)
+    assert sum(len(weights) for _, _, weights in measured) < 8_000
