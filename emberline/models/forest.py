@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -15,6 +16,7 @@ from emberline.models.large_forest import LargeForest
 from emberline.operators.cleaning import complete_cases
 from emberline.operators.encoding import label_encode
 from emberline.runtime.frames import collect_small, local_table, present, translate
+from emberline.runtime.parallel import side_by_side
 from emberline.runtime.scratch import cached, shared_root
 from emberline.schema import FOREST_FEATURES, ID, RISK, SEED
 from emberline.sources.files import read_document, write_document
@@ -101,15 +103,21 @@ def _estimator(n_features: int, settings: ForestSettings) -> RandomForestClassif
 
 
 def _grow(
-    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[str, int], settings: ForestSettings
-) -> RandomForestClassificationModel | LargeForest:
-    estimator, label, n_rows = _estimator(len(features), settings), _label(target, sorted(sizes)), sum(sizes.values())
-    if n_rows > MAX_ESTIMATOR_ROWS and settings.depth > 0:
-        return LargeForest.fit(estimator, rows.select(ID, *features, label), features, n_rows, max(len(sizes), 2))
-    shared_root(rows.sparkSession)
-    dealt = rows.select(ID, *features, target).repartition(_partitions(n_rows), ID)
-    with cached(dealt.sortWithinPartitions(ID).select(_vector(features), label)) as examples:
-        return estimator.fit(examples)
+    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[str, int], settings: ForestSettings,
+    depths: Sequence[int],
+) -> dict[int, RandomForestClassificationModel | LargeForest]:
+    estimators = {depth: _estimator(len(features), replace(settings, depth=depth)) for depth in depths}
+    label, n_rows, models = _label(target, sorted(sizes)), sum(sizes.values()), {}
+    if n_rows > MAX_ESTIMATOR_ROWS and (positive := [depth for depth in depths if depth > 0]):
+        labelled = rows.select(ID, *features, label)
+        models = LargeForest.fit(estimators[max(depths)], labelled, features, n_rows, max(len(sizes), 2), positive)
+    if others := [depth for depth in estimators if depth not in models]:
+        shared_root(rows.sparkSession)
+        dealt = rows.select(ID, *features, target).repartition(_partitions(n_rows), ID)
+        with cached(dealt.sortWithinPartitions(ID).select(_vector(features), label)) as examples:
+            fits = [partial(estimators[depth].fit, examples) for depth in others]
+            models.update(zip(others, side_by_side(rows.sparkSession, fits)))
+    return models
 
 
 @dataclass(frozen=True)
@@ -143,10 +151,17 @@ class RiskForest:
 
         Their order and partitioning do not affect the result.
         """
+        return cls.fit_depths(train, features, [settings.depth], target, settings)[0]
+
+    @classmethod
+    def fit_depths(
+        cls, train: DataFrame, features: Sequence[str], depths: Sequence[int], target: str = RISK,
+        settings: ForestSettings = ForestSettings(),
+    ) -> list[Self]:
+        """The forest that :meth:`fit` gives for each depth. On a large table they cost no more than the deepest."""
         sizes = dict(collect_small(train.groupBy(target).count(), "classes", MAX_CLASSES))
-        if not sizes:
-            return cls(list(features), sizes, settings, None)
-        return cls(list(features), sizes, settings, _grow(train, features, target, sizes, settings))
+        models = _grow(train, features, target, sizes, settings, depths) if sizes else {}
+        return [cls(list(features), sizes, replace(settings, depth=depth), models.get(depth)) for depth in depths]
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probabilities`` by class and ``prediction``, the likeliest class.

@@ -117,9 +117,13 @@ class LargeForest:
 
     @classmethod
     def fit(
-        cls, estimator: RandomForestClassifier, rows: DataFrame, features: Sequence[str], n_rows: int, n_classes: int
-    ) -> Self:
-        """Grow the forest that ``estimator`` describes on all the complete ``rows``, which have ids and its label."""
+        cls, estimator: RandomForestClassifier, rows: DataFrame, features: Sequence[str], n_rows: int, n_classes: int,
+        depths: Sequence[int],
+    ) -> dict[int, Self]:
+        """Grow the forest that ``estimator`` describes on all the complete ``rows``, which have ids and its label.
+
+        No level depends on a later one, so the forests for all the positive ``depths`` come from the same passes.
+        """
         seed, min_child_rows = estimator.getSeed(), estimator.getMinInstancesPerNode()
         random, n_drawn = np.random.default_rng(seed % 2**64), int(estimator.getFeatureSubsetStrategy())
         thresholds = bin_thresholds(rows, features, estimator.getMaxBins())
@@ -134,8 +138,9 @@ class LargeForest:
         values = [F.col(name).cast("double") for name in features]
         examples = rows.select(*values, estimator.getLabelCol(), draw("bootstrap", seed).alias("_ticket"))
         packed = examples.mapInArrow(partial(_pack, thresholds, kind), "block binary, tickets binary")
+        levels = {}
         with cached(packed.repartition(tasks)) as blocks:
-            for _ in range(estimator.getMaxDepth()):
+            for depth in range(1, max(depths) + 1):
                 frontiers = {
                     index: trees[index].frontier(nodes, n_bins, n_drawn, random)
                     for index, nodes in growing.items() if len(nodes)
@@ -144,7 +149,8 @@ class LargeForest:
                     break
                 for index, splits in _best_splits(blocks, kind, frontiers, multipliers, min_child_rows).items():
                     trees[index], growing[index] = trees[index].deepened(growing[index], splits, min_child_rows)
-        return cls(thresholds, [tree.pruned() for tree in trees])
+                levels[depth] = list(trees)
+        return {depth: cls(thresholds, [tree.pruned() for tree in levels.get(depth, trees)]) for depth in depths}
 
     def votes(self, values: Column) -> Column:
         """The trees' class probabilities added up, for an array of feature values."""

@@ -1,7 +1,6 @@
 """Judging the forest on detections that it has not seen."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -46,13 +45,18 @@ def cross_validate_depths(
     """
     dealt = stratified_folds(rows, target, folds, settings.seed)
 
-    def left_out(depth: int, fold: int) -> DataFrame:
-        forest = RiskForest.fit(dealt.where(F.col("fold") != fold), features, target, replace(settings, depth=depth))
+    def scored(forest: RiskForest, fold: int) -> DataFrame:
         predicted = forest.predict(dealt.where(F.col("fold") == fold))
-        return spill(predicted.select(F.lit(depth).alias("max_depth"), ID, target, "fold", "prediction"))
+        depth = F.lit(forest.settings.depth).alias("max_depth")
+        return spill(predicted.select(depth, ID, target, "fold", "prediction"))
 
-    steps = [partial(left_out, depth, fold + 1) for depth in depths for fold in range(folds)]
-    predictions = reduce(DataFrame.union, side_by_side(rows.sparkSession, steps))
+    def left_out(fold: int) -> DataFrame:
+        forests = RiskForest.fit_depths(dealt.where(F.col("fold") != fold), features, depths, target, settings)
+        steps = [partial(scored, forest, fold) for forest in forests]
+        return reduce(DataFrame.union, side_by_side(rows.sparkSession, steps))
+
+    by_fold = [partial(left_out, fold + 1) for fold in range(folds)]
+    predictions = reduce(DataFrame.union, side_by_side(rows.sparkSession, by_fold))
     quality = weighted_metrics(predictions.withColumnsRenamed(dict(zip((target, "prediction"), LABELS))), ["max_depth"])
     scores = dict.fromkeys(sorted(depths), 0.0) | dict(quality.select("max_depth", "f1").collect())
     chosen = max(scores, key=lambda depth: round(scores[depth], 12))

@@ -170,3 +170,12 @@ def test_rows_reach_their_leaves_without_lookups_in_the_top_levels(monkeypatch,
     lookups = record_calls(monkeypatch, trees, "_pick")
     assert tree.routes().leaves(columns, some).tolist() == expected.tolist()
     assert len(lookups) <= 1 + 3 * max(depth - 4, 0)
+
+
+def test_forests_of_several_depths_share_their_passes_and_equal_those_grown_alone(archive, monkeypatch):
+    alone = RiskForest.fit(archive, FEATURES[1:3], settings=SHALLOW)
+    passes = record_calls(monkeypatch, large_forest, "_best_splits")
+    forests = RiskForest.fit_depths(archive, FEATURES[1:3], [1, 3, 4], settings=SHALLOW)
+    assert len(passes) == 4 and forests[1].settings == alone.settings
+    assert [max(tree.depth for tree in grown.model.trees) for grown in forests] == [1, 3, 4]
+    np.testing.assert_equal(*([vars(tree) for tree in grown.model.trees] for grown in (forests[1], alone)))
