@@ -19,7 +19,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.models.trees import Frontier, Tree
+from emberline.models.trees import ROWS_PER_BLOCK, ClassBlock, Frontier, Tree
 from emberline.operators.frequencies import frequencies
 from emberline.operators.ordering import running_totals
 from emberline.operators.sampling import draw
@@ -32,8 +32,8 @@ TREE_SCHEMA = "tree int, feature array<int>, cut array<int>, left array<int>, co
 
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 40_000, 2_000_000
 
-# So many rows are counted at a time, which keeps the work inside a processor's cache.
-ROWS_PER_STEP = 65_536
+# A task keeps a bit for each of its rows and each cut, so with very many bins it gets fewer rows.
+MAX_BITS_PER_TASK = 8 * 160 * 2**20
 
 # How often a bootstrap draws a row, for each of 2^16 equally likely tickets: Poisson with mean 1.
 _COPIES = np.searchsorted(
@@ -65,12 +65,16 @@ def _pack(
         yield pa.record_batch({"block": [block.tobytes()], "tickets": [tickets.tobytes()]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unpack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[ClassBlock, np.ndarray]]:
+    """The packed rows by class, with their tickets."""
     for batch in filter(len, batches):
         tickets = np.frombuffer(b"".join(batch["tickets"].to_pylist()), np.uint64)
         block = np.frombuffer(b"".join(batch["block"].to_pylist()), kind).reshape(len(tickets), -1)
-        steps = math.ceil(len(block) / ROWS_PER_STEP)
-        yield from zip((rows.T.copy() for rows in np.array_split(block, steps)), np.array_split(tickets, steps))
+        labels = block[:, -1].copy()
+        for label in np.flatnonzero(np.bincount(labels)).tolist():
+            members = np.flatnonzero(labels == label)
+            for rows in np.array_split(members, math.ceil(len(members) / ROWS_PER_BLOCK)):
+                yield ClassBlock(label, block.take(rows, axis=0)[:, :-1].T.copy()), tickets.take(rows)
 
 
 def _bootstrap(tickets: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -134,7 +138,8 @@ class LargeForest:
         multipliers = random.integers(2**64, size=len(trees), dtype=np.uint64) | np.uint64(1)
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores * math.ceil(n_rows / cores / MAX_ROWS_PER_TASK))
+        most_rows = min(MAX_ROWS_PER_TASK, MAX_BITS_PER_TASK / n_bins.sum())
+        tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores * math.ceil(n_rows / cores / most_rows))
         values = [F.col(name).cast("double") for name in features]
         examples = rows.select(*values, estimator.getLabelCol(), draw("bootstrap", seed).alias("_ticket"))
         packed = examples.mapInArrow(partial(_pack, thresholds, kind), "block binary, tickets binary")

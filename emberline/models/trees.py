@@ -1,8 +1,8 @@
 """A classification tree over binned features, and the arithmetic that tasks do to add a level to it."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -12,6 +12,12 @@ MIN_GAIN = 1e-15
 # So many levels have few enough nodes to compare whole columns with each cut, and to number the nodes in a byte.
 TOP_LEVELS = 4
 
+# Sets with a bit for each row stay cheaper than lookups for so many levels, where all trees share the comparisons.
+SET_LEVELS = 7
+
+# So many rows are counted at a time, and so many make up a set. Both keep the work inside a processor's cache.
+ROWS_PER_STEP, ROWS_PER_BLOCK = 16_384, 262_144
+
 
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]`` without the check of bounds, which costs more than the lookup."""
@@ -28,6 +34,55 @@ def _gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _gini(left + right) - (n_left * _gini(left) + n_right * _gini(right)) / (n_left + n_right)
 
 
+@dataclass(frozen=True)
+class ClassBlock:
+    """Up to ``ROWS_PER_BLOCK`` rows of one class, as a column of bins for each feature."""
+
+    label: int
+    columns: np.ndarray
+    _sets: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
+
+    def above(self, feature: int, cut: int) -> np.ndarray:
+        """The set of rows beyond a cut, with a bit for each row. It is made once for all trees."""
+        if (feature, cut) not in self._sets:
+            self._sets[feature, cut] = np.packbits(self.columns[feature] > cut)
+        return self._sets[feature, cut]
+
+
+class Fork(NamedTuple):
+    """A split, with the numbers of the sets that take the rows on its two sides. A finished side has -1."""
+
+    feature: int
+    cut: int
+    low: int
+    high: int
+
+
+def _holders(sets: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in some disjoint sets, and the number of the set that holds each. Merging halves gives its digits."""
+    holder = np.zeros(n_rows, np.min_scalar_type(len(sets) - 1))
+    for digit in reversed(range((len(sets) - 1).bit_length())):
+        sets, upper = sets[: 1 << digit], sets[1 << digit :]
+        sets[: len(upper)] |= upper
+        holder += holder
+        holder += np.unpackbits(np.bitwise_or.reduce(upper), count=n_rows)
+    rows = np.flatnonzero(np.unpackbits(sets[0], count=n_rows).view(bool))
+    return rows, _pick(holder, rows)
+
+
+def _divide(block: ClassBlock, wanted: np.ndarray, forks: Iterable[Fork], room: np.ndarray) -> np.ndarray:
+    """The sets into which the forks divide the ``wanted`` rows. The last one in ``room`` takes the finished sides."""
+    everything = np.packbits(wanted)
+    room = room[:, : len(everything)]
+    room[0], sets = everything, list(room)
+    for feature, cut, low, high in forks:
+        if low < 0:
+            sets[high] &= block.above(feature, cut)
+        else:
+            sets[low] ^= np.bitwise_and(sets[low], block.above(feature, cut), out=sets[high])
+    return room[:-1]
+
+
 @dataclass(frozen=True)
 class Routes:
     """The way of a row through a tree.
@@ -56,8 +111,12 @@ class Routes:
     def leaves(self, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf of each of the ``rows``, which are positions in the features' ``columns`` of bins."""
         node = _pick(np.broadcast_to(self._descend(columns, 0, TOP_LEVELS), columns.shape[1]), rows).astype(np.intp)
+        return self.leaves_below(columns, rows, node, TOP_LEVELS)
+
+    def leaves_below(self, columns: np.ndarray, rows: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        """Like :meth:`leaves`, given the node that each row has reached after so many levels."""
         bins, offsets = columns.ravel(), self.tested * columns.shape[1]
-        for _ in range(TOP_LEVELS, self.depth):
+        for _ in range(level, self.depth):
             at = _pick(offsets, node)
             at += rows
             node = _pick(self.steps, node)
@@ -65,6 +124,31 @@ class Routes:
             node >>= 32
         return node
 
+    def forks(self, nodes: np.ndarray) -> tuple[list[Fork], np.ndarray]:
+        """The splits of the first ``SET_LEVELS`` that lead to any of the leaves ``nodes``, and where each set ends up.
+
+        Parents come first. A set passes its number on to the first side that is not finished, from 0 at the root.
+        """
+        leads, parents = np.zeros(len(self.left), bool), np.flatnonzero(self.left)
+        leads[nodes] = True
+        for _ in range(self.depth):
+            leads[parents] = leads[self.left[parents]] | leads[self.left[parents] + 1]
+        forks, ends = [], []
+
+        def number(node: int, level: int) -> int:
+            if not leads[node]:
+                return -1
+            first, left = len(ends), self.left.item(node)
+            if left and level < SET_LEVELS:
+                low, high = number(left, level + 1), number(left + 1, level + 1)
+                forks.append(Fork(self.tested.item(node), self.cut.item(node), low, high))
+            else:
+                ends.append(node)
+            return first
+
+        number(0, 0)
+        return forks[::-1], np.array(ends, np.intp)
+
 
 @dataclass(frozen=True)
 class Frontier:
@@ -84,28 +168,38 @@ class Frontier:
         widths = self.n_bins[self.drawn].ravel()
         return widths.cumsum() - widths, widths
 
-    def histogram(self, samples: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Count blocks of rows, each with how often its rows were drawn. The last of the columns is the class."""
-        starts, widths = self._columns()
-        starts, n_columns = starts.reshape(self.drawn.shape).T.copy(), widths.sum()
-        counts, places = np.zeros(self.n_classes * n_columns, np.int32), np.full(len(self.routes.steps), -1)
+    def _arrivals(
+        self, samples: Iterable[tuple[ClassBlock, np.ndarray]]
+    ) -> Iterator[tuple[ClassBlock, np.ndarray, np.ndarray, np.ndarray]]:
+        """A step at a time: a block, its drawn rows that reach one of the nodes, that node's place, and the copies."""
+        (forks, ends), places = self.routes.forks(self.nodes), np.full(len(self.routes.steps), -1)
         places[self.nodes] = np.arange(len(self.nodes))
-        drawn = self.drawn.T.astype(np.intp, order="C")
-        for columns, copies in samples:
-            bins, rows = columns.ravel(), np.flatnonzero(copies > 0)
-            place = _pick(places, self.routes.leaves(columns, rows))
-            if not (is_growing := place >= 0).all():
-                arrived = np.flatnonzero(is_growing)
-                rows, place = _pick(rows, arrived), _pick(place, arrived)
-            weights = _pick(copies, rows).astype(counts.dtype)
-            by_class = _pick(columns[-1], rows) * n_columns
-            for offsets, start in zip(drawn * columns.shape[1], starts):
-                at, cells = _pick(offsets, place), _pick(start, place)
+        room = np.empty((len(ends) + 1, ROWS_PER_BLOCK // 8), np.uint8)
+        for block, copies in samples:
+            remaining, holders = _holders(_divide(block, copies > 0, forks, room), len(copies))
+            for step in (slice(at, at + ROWS_PER_STEP) for at in range(0, len(remaining), ROWS_PER_STEP)):
+                rows, holder = remaining[step], holders[step].astype(np.intp)
+                if self.routes.depth <= SET_LEVELS:
+                    place = _pick(places[ends], holder)
+                else:
+                    leaf = self.routes.leaves_below(block.columns, rows, _pick(ends, holder), SET_LEVELS)
+                    arrived = np.flatnonzero((place := _pick(places, leaf)) >= 0)
+                    rows, place = _pick(rows, arrived), _pick(place, arrived)
+                yield block, rows, place, _pick(copies, rows)
+
+    def histogram(self, samples: Iterable[tuple[ClassBlock, np.ndarray]]) -> np.ndarray:
+        """Count blocks of rows, each with how often its rows were drawn."""
+        drawn, bits = self.drawn.T.astype(np.intp, order="C"), int(self.n_bins.max() - 1).bit_length()
+        # With the same room for every feature, a row's place gives one start for all its drawn features.
+        counts = np.zeros((self.n_classes, len(drawn), len(self.nodes) << bits), np.int32)
+        for block, rows, place, copies in self._arrivals(samples):
+            bins, start, weights = block.columns.ravel(), place << bits, copies.astype(counts.dtype)
+            for offsets, cells in zip(drawn * block.columns.shape[1], counts[block.label]):
+                at = _pick(offsets, place)
                 at += rows
-                cells += by_class
-                cells += _pick(bins, at)
-                np.add.at(counts, cells, weights)
-        return counts
+                np.add.at(cells, np.add(start, _pick(bins, at), out=at), weights)
+        by_node = counts.reshape(self.n_classes, len(drawn), -1, 1 << bits).swapaxes(1, 2).reshape(self.n_classes, -1)
+        return by_node.compress((np.arange(1 << bits) < self.n_bins[self.drawn, None]).ravel(), axis=1).ravel()
 
     def best_splits(self, histogram: np.ndarray, min_child_rows: int) -> np.ndarray:
         """A row for each node: feature, last bin on the left, and the class counts on the left and on the right.

@@ -179,3 +179,41 @@ def test_forests_of_several_depths_share_their_passes_and_equal_those_grown_alon
     assert len(passes) == 4 and forests[1].settings == alone.settings
     assert [max(tree.depth for tree in grown.model.trees) for grown in forests] == [1, 3, 4]
     np.testing.assert_equal(*([vars(tree) for tree in grown.model.trees] for grown in (forests[1], alone)))
+
+
+def _packed_rows(block):
+    batch = pa.record_batch({"block": [block.tobytes()], "tickets": [np.arange(len(block), dtype=np.uint64).tobytes()]})
+    return list(large_forest._unpack([batch], block.dtype))
+
+
+@pytest.mark.parametrize("n_bins", [(128, 7, 40), (1000, 2, 300)])
+def test_histograms_count_exactly_the_drawn_rows_of_each_growing_node(monkeypatch, n_bins):
+    monkeypatch.setattr(trees, "ROWS_PER_STEP", 100)
+    monkeypatch.setattr(large_forest, "ROWS_PER_BLOCK", 1000)
+    random, tree, nodes, n_bins = np.random.default_rng(5), trees.Tree.root(4), np.zeros(1, np.intp), np.array(n_bins)
+    block = random.integers([*n_bins, 3], size=(5003, 4)).astype(np.min_scalar_type(n_bins.max()))
+    copies, reached = random.poisson(size=len(block)).astype(np.uint8), np.zeros(len(block), int)
+    samples = [(part, copies[tickets]) for part, tickets in _packed_rows(block)]
+    for _ in range(12):
+        frontier = tree.frontier(nodes, n_bins, 2, random)
+        expected = [
+            np.bincount(block[:, feature], copies * (reached == node) * (block[:, -1] == label), n_bins[feature])
+            for label in range(4) for node, drawn in zip(nodes, frontier.drawn) for feature in drawn
+        ]
+        histogram = frontier.histogram(samples)
+        np.testing.assert_array_equal(histogram, np.concatenate(expected))
+        tree, nodes = tree.deepened(nodes, frontier.best_splits(histogram.astype(np.int64), 5), 5)
+        child = tree.left[reached] + (block[np.arange(len(block)), tree.feature[reached]] > tree.cut[reached])
+        reached = np.where(tree.left[reached] > 0, child, reached)
+
+
+def test_rows_of_branches_that_finish_early_are_never_looked_up(monkeypatch):
+    tree, nodes = trees.Tree.root(2), np.zeros(1, np.intp)
+    for cut in range(89, 99):
+        tree, nodes = tree.deepened(nodes, np.array([0, cut, 9, 0, 9, 9]), 1)
+    block = np.column_stack([np.arange(1000) % 100, np.zeros(1000)]).astype(np.uint8)
+    frontier = tree.frontier(nodes, np.array([100]), 1, np.random.default_rng(0))
+    lookups = record_calls(monkeypatch, trees, "_pick")
+    histogram = frontier.histogram((part, np.ones(len(tickets), np.uint8)) for part, tickets in _packed_rows(block))
+    assert histogram[99] == histogram.sum() == 10
+    assert max(len(positions) for _, positions in lookups) < 100
