@@ -41,13 +41,16 @@ def _fields_by_name(spark: SparkSession, path: str) -> DataFrame:
     names = reader(header=True).csv(path).columns
     slots = [f"_{at}" for at in range(len(names))]
     records = reader().schema(", ".join(f"{slot} string" for slot in slots)).csv(path)
-    records = records.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
-    is_header = F.get("fields", 0).isin(names).eqNullSafe(True) & (F.sort_array("fields") == F.lit(sorted(names)))
-    places = F.array(*(F.array_position("fields", name).cast("int") for name in names)).alias("places")
+    records, fields = records.select(F.col("_metadata.file_path").alias("file"), *slots), F.array(*slots)
+    # The parser applies a plain test of the first field itself, and then converts no other field of a data record.
+    is_header = F.col(slots[0]).isin(names) & (F.sort_array(fields) == F.lit(sorted(names)))
+    places = F.transform(F.lit(names), lambda name: F.array_position(fields, name).cast("int")).alias("places")
     layouts = records.where(is_header).select("file", places).distinct()
-    placed = lookup_join(records.where(~is_header), layouts, ["file"], "left")
+    placed = lookup_join(records.where(F.isnull(slots[0]) | ~is_header), layouts, ["file"], "left")
     known = F.coalesce("places", F.raise_error(F.concat(F.lit("The columns differ from the other files' in "), "file")))
-    return placed.select(*(F.element_at("fields", known[at]).alias(name) for at, name in enumerate(names)))
+    # One loop. An expression per column would generate a method too long for the JVM to compile.
+    ordered = placed.select(F.transform(known, lambda place: F.elt(place, *slots)).alias("fields"))
+    return ordered.select(*(F.get("fields", at).alias(name) for at, name in enumerate(names)))
 
 
 def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

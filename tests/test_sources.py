@@ -9,11 +9,11 @@ from emberline.operators import joins
 from emberline.plans.stages import prepare_export_all_columns
 from emberline.runtime.frames import local_table
 from emberline.runtime.scratch import checkpoint
-from emberline.sources import exports
+from emberline.sources import csv_tables, exports
 from emberline.sources.csv_tables import write_csv
 from emberline.sources.tables import SCHEMAS, read_table, write_table
 from tests.awkward_tables import REMARKS, write_folder
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, record_calls, rows
 
 
 @pytest.fixture
@@ -127,3 +127,14 @@ def test_a_table_is_never_written_over_other_files(spark, tmp_path, write):
         with pytest.raises(FileExistsError):
             write(spark.range(1), str(path))
     assert download.read_text() == "frp\n1\n"
+
+
+def test_csv_headers_are_found_in_the_scan_and_each_record_is_put_in_order_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "one.csv").write_text("a,b,c\n,x,1\nb,a,2\n,,\n")
+    (tmp_path / "other.csv").write_text("c,a,b\n3,y,z\n,a,b\n")
+    lookups = record_calls(monkeypatch, csv_tables, "lookup_join")
+    table = csv_tables.read_csv_by_name(spark, str(tmp_path), {"a": "string", "b": "string", "c": "int"})
+    expected = [(None, "x", 1), ("b", "a", 2), (None, None, None), ("y", "z", 3), ("a", "b", None)]
+    assert physical_plan(table).count("raise_error") == 1
+    assert "In(_0, [a,b,c])" in physical_plan(lookups[0][1])
+    assert sorted(rows(table), key=str) == sorted(expected, key=str)
