@@ -10,10 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators.cleaning import with_copy_ids
+from emberline.operators.cleaning import spill_with_copy_ids
 from emberline.runtime.frames import local_table
 from emberline.runtime.parallel import side_by_side
-from emberline.runtime.scratch import spill
 from emberline.schema import PREPARED_TYPES
 from emberline.sources.csv_tables import read_csv_by_name
 from emberline.sources.files import exists, read_document, write_document
@@ -54,7 +53,7 @@ class RunFolder:
         """The prepared table. CSV is parsed once, into the shared folder, and every row of it gets an id."""
         if self.prepared_csv is None:
             return self.read("prepare", "detections")
-        return spill(with_copy_ids(read_csv_by_name(self.spark, self.prepared_csv, PREPARED_TYPES)))
+        return spill_with_copy_ids(read_csv_by_name(self.spark, self.prepared_csv, PREPARED_TYPES))
 
     def write(self, stage: str, table: str, df: DataFrame) -> DataFrame:
         """Store a table in place of an earlier one, and return it as stored."""

@@ -16,9 +16,12 @@ from emberline.operators.frequencies import frequencies
 from emberline.operators.quantiles import exact_quantiles
 from emberline.runtime.frames import named, present, quoted
 from emberline.runtime.parallel import side_by_side
-from emberline.runtime.scratch import cached
+from emberline.runtime.scratch import cached, spill
 from emberline.schema import ID, NUMERIC, TEXT
 
+# If more different rows than this have copies, the whole table is shuffled to number them.
+MAX_BROADCAST_REPEATS = 200_000
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_columns`` and ``column_names``."""
@@ -74,6 +77,25 @@ def with_copy_ids(df: DataFrame) -> DataFrame:
     return copies.select(F.concat_ws("-", _content_digest(df), "_copy").alias(ID), *map(named, df.columns))
 
 
+def spill_with_copy_ids(df: DataFrame) -> DataFrame:
+    """The rows of :func:`with_copy_ids`, stored in the shared folder. The input is read once.
+
+    Every row is stored as a first copy. Hashes then tell which rows may have more, and only those are numbered anew.
+    """
+    if ID in df.columns:
+        return spill(df)
+    floats = {field.name: field.dataType for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)}
+    # Adding zero turns -0.0 into 0.0, as grouping does, so that equal rows have equal digests.
+    rows = df.withColumns({name: named(name) + F.lit(0).cast(kind) for name, kind in floats.items()})
+    firsts = rows.select(F.concat_ws("-", _content_digest(df), F.lit(1)).alias(ID), "*")
+    stored = spill(firsts.withColumn("_id_hash", F.xxhash64(ID)))
+    repeats = spill(stored.groupBy("_id_hash").count().where("count > 1").drop("count"))
+    if repeats.count() > MAX_BROADCAST_REPEATS:
+        return spill(with_copy_ids(stored.drop(ID, "_id_hash")))
+    lone, repeated = (stored.join(F.broadcast(repeats), "_id_hash", how).drop("_id_hash") for how in ("anti", "semi"))
+    return lone.union(spill(with_copy_ids(repeated.drop(ID))))
+
+
 def _id_runs(df: DataFrame, id_column: str) -> DataFrame:
     """Count the rows, ``_listed`` and ``_distinct``, that agree in all but the last six bits of their id.
 

@@ -7,6 +7,7 @@ several of them can make that table once, with all the columns and groups that t
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from emberline.schema import ID, RISK, RISK_LEVELS, SENSOR_READINGS, SUMMARY_REA
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
+
+# A pair's correlation keeps 15 running values, and Spark compiles an aggregate into its scan only up to 100.
+PAIRS_PER_AGGREGATE = 6
 NEGLIGIBLE_DENSITY = 1e-12
 
 # Beyond this many bandwidths the normal density is zero in double precision.
@@ -197,6 +201,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = SENSOR_READINGS)
         return f"struct('{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, if({varied}, {pearson}, NULL) AS r)"
 
     columns = present(df, columns)
-    pairs = ", ".join(measured(a, b) for b, a in itertools.combinations(columns, 2))
+    pairs = (measured(a, b) for b, a in itertools.combinations(columns, 2))
+    groups = [", ".join(group) for group in itertools.batched(pairs, PAIRS_PER_AGGREGATE)] or [""]
     values = df.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    return values.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    aggregates = (values.selectExpr(f"array({group}) AS pairs") for group in groups)
+    return reduce(DataFrame.union, aggregates).selectExpr("inline(pairs)")

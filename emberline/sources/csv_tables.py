@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from emberline.functions.csv_fields import number_value
 from emberline.operators.joins import lookup_join
 from emberline.runtime.frames import named
+from emberline.runtime.scratch import cached
 from emberline.sources.files import require_replaceable
 
 # Quotes are doubled, backslashes are ordinary characters, and nothing is trimmed.
@@ -45,8 +46,12 @@ def _fields_by_name(spark: SparkSession, path: str) -> DataFrame:
     # The parser applies a plain test of the first field itself, and then converts no other field of a data record.
     is_header = F.col(slots[0]).isin(names) & (F.sort_array(fields) == F.lit(sorted(names)))
     places = F.transform(F.lit(names), lambda name: F.array_position(fields, name).cast("int")).alias("places")
-    layouts = records.where(is_header).select("file", places).distinct()
-    placed = lookup_join(records.where(F.isnull(slots[0]) | ~is_header), layouts, ["file"], "left")
+    body, in_order = records.where(F.isnull(slots[0]) | ~is_header), F.expr(f"places = sequence(1, {len(names)})")
+    with cached(records.where(is_header).select("file", places).distinct()) as layouts:
+        n_layouts, n_in_order = layouts.agg(F.count("*"), F.count_if(in_order)).first()
+        if n_layouts == n_in_order == len(records.inputFiles()):
+            return body.select(*slots).toDF(*names)
+        placed = lookup_join(body, layouts, ["file"], "left")
     known = F.coalesce("places", F.raise_error(F.concat(F.lit("The columns differ from the other files' in "), "file")))
     # One loop. An expression per column would generate a method too long for the JVM to compile.
     ordered = placed.select(F.transform(known, lambda place: F.elt(place, *slots)).alias("fields"))

@@ -5,7 +5,7 @@ import pytest
 
 from emberline.jobs.prepare import prepare_exports
 from emberline.jobs.run_folder import RunFolder
-from emberline.operators import joins
+from emberline.operators import cleaning, joins
 from emberline.plans.stages import prepare_export_all_columns
 from emberline.runtime.frames import local_table
 from emberline.runtime.scratch import checkpoint
@@ -138,3 +138,37 @@ def test_csv_headers_are_found_in_the_scan_and_each_record_is_put_in_order_once(
     assert physical_plan(table).count("raise_error") == 1
     assert "In(_0, [a,b,c])" in physical_plan(lookups[0][1])
     assert sorted(rows(table), key=str) == sorted(expected, key=str)
+
+
+def test_csv_files_with_one_column_order_are_read_without_a_join(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b,c\n,x,1\na,b,c\nb,a,2\n")
+    (tmp_path / "other.csv").write_text("a,b,c\n,,\n")
+    (tmp_path / "bare.csv").write_text("a,b,c\n")
+    table = csv_tables.read_csv_by_name(spark, str(tmp_path), {"a": "string", "b": "string", "c": "int"})
+    assert "Join" not in physical_plan(table)
+    assert rows(table) == [("b", "a", 2), (None, "x", 1), (None, None, None)]
+
+
+@pytest.fixture
+def run_with_copies(spark, tmp_path):
+    """A run from a prepared CSV in which seven rows have copies, and its rows as numbering all of them gives."""
+    # Made-up rows of a prepared table.
+    records = [(at + 0.5, 1) for at in range(50)] + [(2.0, 8)] * 3 + [(None, 8)] * 2 + [(0.0, 8), (-0.0, 8), (-0.0, 9)]
+    table = local_table(spark, records, "frp double, mes int")
+    write_csv(table.repartition(3), str(tmp_path / "prepared"))
+    run = RunFolder(spark, str(tmp_path / "out"), prepared_csv=str(tmp_path / "prepared"))
+    return run, rows(cleaning.with_copy_ids(table))
+
+
+def test_only_the_repeated_rows_of_a_prepared_csv_are_shuffled_for_their_ids(run_with_copies, monkeypatch):
+    (run, expected), numbered = run_with_copies, record_calls(monkeypatch, cleaning, "with_copy_ids")
+    assert rows(run.read_prepared()) == expected
+    assert [shuffled.count() for (shuffled,) in numbered] == [7]
+
+
+def test_a_prepared_csv_with_too_many_repeats_to_broadcast_gets_the_same_ids(run_with_copies, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_BROADCAST_REPEATS", 2)
+    run, expected = run_with_copies
+    prepared = run.read_prepared()
+    assert "Broadcast" not in physical_plan(prepared)
+    assert rows(prepared) == expected

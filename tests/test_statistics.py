@@ -60,6 +60,16 @@ def test_correlations_are_aggregated_before_they_become_rows(spark):
     assert plan.count("Generate (") == 1 and plan.index("Generate") < plan.index("HashAggregate")
 
 
+def test_the_correlations_of_six_columns_are_all_aggregated_in_compiled_code(spark, capsys):
+    table = spark.range(50, numPartitions=1).selectExpr(*(f"id % {at + 2} AS c{at}" for at in range(6)))
+    matrix, expected = distributions.correlation_matrix(table, table.columns), table.toPandas().corr()
+    assert_same_rows(matrix.collect(), [(a, b, 50, expected[a][b]) for a in expected for b in expected if a > b])
+    matrix.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    aggregates = [line for line in executed.splitlines() if "HashAggregate" in line]
+    assert aggregates and all("*(" in line for line in aggregates)
+
+
 @pytest.mark.parametrize("chart", ["summary_stats", "histogram", "kernel_density", "box_stats", "upper_quantile"])
 def test_a_shared_frequency_table_spares_the_scan(spark, chart):
     build = getattr(distributions, chart)
