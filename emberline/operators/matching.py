match_sensor_detections: shuffle the archive once

Symptom: Matching 46 MB of detections wrote and read 594 MB of shuffle.
Evidence: The coarsest grid level shuffled the whole archive to merge equal positions (63 MB), build bounding boxes (138 MB), pick out crowded cells (122 MB) and meet the detections (85 MB), and sent every detection to eight cells (101 MB).
Fix: That level now only counts its cells, which are twice as wide, and one join finds both the pairs and the crowded cells' rows. Boxes and merged positions are left to crowded cells, of which the 10,000 busiest skip the join so that no hot cell lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 697 s, shuffle 7.34 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 3633 -> 2553 s, shuffle 52.06 -> 21.63 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 906 -> 386 MB; with hot keys, at 1 GB of input CPU 903 -> 678 s, shuffle 7.34 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 243 MB.

@@ -1,9 +1,9 @@
 """The nearest archive detection of the same day, found by descending a grid instead of pairing all neighbours.
 
-Positions become points in space, so the poles and the date line need no special care. A detection starts in the eight
-coarse cells that its search radius can reach. At each level it keeps only the cells whose bounding box could hold its
-nearest site, compares itself with the sites of those that hold few, and descends into the children of the others. So
-a crowded day or place adds levels, not pairs.
+Positions become points in space, so the poles and the date line need no special care. A detection starts in the coarse
+cells that its search radius can reach. At each level it compares itself with the sites of the cells that hold few, and
+descends into those children of the others whose bounding box could hold its nearest site. So a crowded day or place
+adds levels, not pairs, and only its own sites are shuffled more than once.
 """
 
 import itertools
@@ -17,15 +17,19 @@ from emberline.operators.joins import salted_join
 from emberline.runtime.scratch import checkpoint
 from emberline.schema import ID
 
+# A search reaches about three cells that are four radii wide, but always eight that are two wide.
+RADII_PER_COARSE_CELL = 4
 SITES_PER_LEAF = 48
 CHILDREN_PER_AXIS = 4
+MAX_BROADCAST_CELLS = 10_000
 TIE_KM = 1e-6
 
 _AXES = ("x", "y", "z")
+_CELL, _PARENT = (["day", *(f"{grid}_{axis}" for axis in _AXES)] for grid in ("cell", "parent"))
 
 
-def _cell(width: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
-    return F.array(*(F.floor(F.col(axis) / width + shift) for axis, shift in zip(_AXES, shifts)))
+def _cell(width: float, grid: str = "cell") -> dict[str, Column]:
+    return {f"{grid}_{axis}": F.floor(F.col(axis) / width) for axis in _AXES}
 
 
 def _length(component: str) -> Column:
@@ -33,36 +37,80 @@ def _length(component: str) -> Column:
     return F.expr(f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})")
 
 
-def _candidate_pairs(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """Rows ``(id, chord, site)`` that include each probe's nearest site within the radius, and all that tie with it."""
-    reach = radius_km + 2 * TIE_KM
-    width = parent_width = 2 * reach
-    corners = F.array(*(_cell(width, shifts) for shifts in itertools.product((-0.5, 0.5), repeat=3)))
-    visits, pairs = probes.withColumn("parent", F.explode(corners)), []
+def _coarse_cells(probes: DataFrame, sites: DataFrame, width: float, reach: float) -> DataFrame:
+    """Each probe with every cell in its ``reach`` that holds any sites, and their number ``n``.
+
+    The cells are only counted: where sites are few, a bounding box weighs as much as they do.
+    """
+    visits = probes
+    for axis in _AXES:
+        ends = (F.floor((F.col(axis) + shift) / width) for shift in (-reach, reach))
+        visits = visits.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
+    sizes = sites.withColumns(_cell(width)).groupBy(*_CELL).agg(F.count("*").alias("n"))
+    return salted_join(visits, sizes, _CELL).withColumn("reach", F.lit(reach))
+
+
+def _finer_cells(crowded: DataFrame, sites: DataFrame, width: float) -> DataFrame:
+    """Each probe with those children of its crowded cells that could hold its nearest site, and their ``n``.
+
+    A box holds a site no farther away than its farthest corner, so the probe's ``reach`` shrinks to that.
+    """
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
     nearest = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
     farthest = _length("greatest({0} - min_{0}, max_{0} - {0})")
+    placed = sites.withColumns(_cell(width) | _cell(width * CHILDREN_PER_AXIS, "parent"))
+    boxes = placed.groupBy(*_PARENT, *_CELL[1:]).agg(F.count("*").alias("n"), *bounds)
+    visits = crowded.drop("n").withColumnsRenamed(dict(zip(_CELL, _PARENT)))
+    return (
+        salted_join(visits, boxes, _PARENT)
+        .withColumn("nearest", nearest)
+        .where("nearest <= reach")
+        .withColumn("reach", F.least("reach", F.min(farthest).over(Window.partitionBy(ID)) + 2 * TIE_KM))
+        .where("nearest <= reach")
+    )
+
+
+def _open_cells(leaves: DataFrame, crowded: DataFrame, sites: DataFrame, width: float) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``(id, chord, site)`` in reach within the visited leaves, and the sites of the visited crowded cells.
+
+    One join finds both, so no site is shuffled twice. The busiest cells, of which there is a bounded number to
+    broadcast, hand over their sites without it, since each would land in a single task.
+    """
+    crowded_cells = crowded.select(*_CELL, "n", "is_leaf").distinct()
+    busiest = checkpoint(crowded_cells.orderBy(F.desc("n")).limit(MAX_BROADCAST_CELLS).select(*_CELL))
+    residents = sites.withColumns(_cell(width)).withColumnsRenamed({axis: f"site_{axis}" for axis in _AXES})
+    in_busiest, elsewhere = (residents.join(F.broadcast(busiest), _CELL, how) for how in ("semi", "anti"))
+
+    wanted = leaves.unionByName(crowded_cells, allowMissingColumns=True).drop("n")
+    met = salted_join(wanted, elsewhere, _CELL).withColumn("chord", _length("{0} - site_{0}"))
+    met = checkpoint(met.where("NOT is_leaf OR chord <= reach").drop(*_CELL[1:], *_AXES, "reach"))
+    as_site = ["day", "site", *(f"site_{axis} AS {axis}" for axis in _AXES)]
+    crowded_sites = in_busiest.selectExpr(*as_site).union(met.where("NOT is_leaf").selectExpr(*as_site))
+    return met.where("is_leaf").select(ID, "chord", "site"), crowded_sites
+
+
+def _candidate_pairs(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Rows ``(id, chord, site)`` that include each probe's nearest site within the radius, and all that tie with it.
+
+    Of several sites at the very same position, only the smallest is sure to be among them.
+    """
+    reach = radius_km + 2 * TIE_KM
+    width = coarse_width = RADII_PER_COARSE_CELL * reach
+    cells, pairs = _coarse_cells(probes, sites, width, reach), []
     while True:
-        placed = sites.withColumns({"cell": _cell(width), "parent": _cell(parent_width)})
-        boxes = placed.groupBy("day", "parent", "cell").agg(F.count("*").alias("n"), *bounds)
         is_leaf = (F.col("n") <= SITES_PER_LEAF) | F.lit(width < TIE_KM)
-        hopeful = checkpoint(
-            salted_join(visits, boxes, ["day", "parent"])
-            .where(nearest <= reach)
-            .withColumn("assured", F.min(farthest).over(Window.partitionBy(ID)))
-            .where(nearest <= F.col("assured") + 2 * TIE_KM)
-            .select(*probes.columns, "cell", is_leaf.alias("is_leaf"))
-        )
-        residents = placed.selectExpr("day", "cell", "site", *(f"{axis} AS site_{axis}" for axis in _AXES))
-        met = salted_join(hopeful.where("is_leaf"), residents, ["day", "cell"])
-        pairs.append(met.select(ID, _length("{0} - site_{0}").alias("chord"), "site"))
-
+        hopeful = checkpoint(cells.select(ID, *_AXES, "reach", *_CELL, "n", is_leaf.alias("is_leaf")))
         crowded = hopeful.where("NOT is_leaf")
+        found, sites = _open_cells(hopeful.where("is_leaf"), crowded, sites, width)
+        pairs.append(found)
         if crowded.isEmpty():
             return reduce(DataFrame.union, pairs)
-        visits = crowded.select(*probes.columns, F.col("cell").alias("parent"))
-        sites = checkpoint(salted_join(placed, crowded.select("day", "cell").distinct(), ["day", "cell"]))
-        width, parent_width = width / CHILDREN_PER_AXIS, width
+
+        if width == coarse_width:
+            # No finer grid would part the sites that share a position.
+            sites = sites.groupBy("day", *_AXES).agg(F.min("site").alias("site"))
+        sites, width = checkpoint(sites), width / CHILDREN_PER_AXIS
+        cells = _finer_cells(crowded, sites, width)
 
 
 def match_nearest(detections: DataFrame, archive: DataFrame, radius_km: float = 5.0) -> DataFrame:
@@ -74,8 +122,8 @@ def match_nearest(detections: DataFrame, archive: DataFrame, radius_km: float =
     """
     usable = F.isnotnull("day") & on_earth()
     carried = [name for name in archive.columns if name not in (ID, "day", "latitude", "longitude")]
-    first_there = F.min(F.struct(F.col(ID).alias("archive_id"), *carried)).alias("site")
-    sites = checkpoint(archive.where(usable).groupBy("day", *position_in_space()).agg(first_there))
+    site = F.struct(F.col(ID).alias("archive_id"), *carried).alias("site")
+    sites = checkpoint(archive.where(usable).select("day", *position_in_space(), site))
     listed = checkpoint(detections.select(ID, "day", *position_in_space(), usable.alias("usable")))
 
     arc = 2 * EARTH_RADIUS_KM * F.asin(F.col("chord") / (2 * EARTH_RADIUS_KM))
