@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from emberline.operators.cleaning import deduplicate
 from emberline.operators.versions import VERSION, latest_deliveries, newer_deliveries
-from emberline.runtime.scratch import checkpoint
+from emberline.runtime.scratch import cached, checkpoint
 from emberline.schema import DETECTION_COLUMNS, DETECTION_TYPES, ID
 from emberline.sources.tables import SCHEMAS
 from emberline.sources.updatable import KeyedTable, id_blocks
@@ -36,8 +36,9 @@ class Archive:
     def create(self, detections: DataFrame) -> None:
         """Store the listed detections without their repeats, in place of any earlier archive."""
         untouched = "NULL::timestamp_ntz AS received_at", "NULL::bigint AS delivery_id", f"NULL::{_RECORD} AS original"
-        rows = deduplicate(detections.select(ID, *DETECTION_COLUMNS)).selectExpr("*", *untouched)
-        replace(self.table, partitioning=_id_ranges(detections)).create(rows)
+        # Writing the table caches its rows anyway, so the id ranges come from that cache and not from a second scan.
+        with cached(deduplicate(detections.select(ID, *DETECTION_COLUMNS)).selectExpr("*", *untouched)) as rows:
+            replace(self.table, partitioning=_id_ranges(rows)).create(rows)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert the feed's new detections and apply its corrections. Only those rows are written."""

@@ -165,7 +165,8 @@ class KeyedTable:
     def _add_runs(self, rows: DataFrame, version: Manifest, taken: Runs) -> dict[int, Run]:
         """Write the rows as one run in each of their partitions, into folders that are not taken."""
         tags = f"{version.version}L AS _version", f"bigint({version.partitioning}) AS part"
-        with cached(rows.selectExpr(*self.schema.names, *tags)) as tagged:
+        with cached(rows):
+            tagged = rows.selectExpr(*self.schema.names, *tags)
             sizes = collect_small(tagged.groupBy("part").count(), "partitions")
             added = {part: Run(_free_slot(taken.get(part, [])), size) for part, size in sizes}
             if added:

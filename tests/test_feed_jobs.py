@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.jobs.archive import Archive
 from emberline.jobs.monthly_risk import MonthlyRiskCounts
@@ -35,6 +36,27 @@ def test_a_merge_writes_the_delivered_rows_once_and_a_repeat_writes_none(spark,
         assert written == scattered.select("detection_id").distinct().count()
 
 
+@pytest.mark.concurrent
+def test_creating_an_archive_reads_each_listed_row_once(spark, listed, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(detection_id):
+        reads.add(1)
+        return detection_id
+
+    Archive(spark, str(tmp_path)).create(listed.withColumn("detection_id", counted("detection_id")))
+    assert reads.value == listed.count()
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("kind", ["awkward", "hollow", "empty"])
+def test_a_new_archive_holds_repeated_and_null_rows_once(spark, folders, tmp_path, kind):
+    archive, detections = Archive(spark, str(tmp_path)), read_table(spark, folders[kind], "detections")
+    archive.create(detections.union(detections))
+    assert rows(archive.read().select(detections.columns)) == rows(detections.distinct())
+
+
 @pytest.mark.parametrize("rows_written", [3, 10**6])
 def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, listed, feed, tmp_path, monkeypatch, rows_written):
     archive = Archive(spark, str(tmp_path))
