@@ -21,12 +21,13 @@ def _prepare(run: RunFolder, raw: DataFrame, date_formats: Sequence[str], **sour
         raise ValueError("The input has no columns.")
     # Removing repeats by counting them also tells how many rows were read, without reading them again.
     with cached(nan_to_null(raw).groupBy(*map(named, raw.columns)).agg(F.count("*").alias("_listed"))) as counted:
+        # This fills the cache. Fitting scans it twice at once, and each of those scans would start to fill it.
+        rows_read, rows_written = counted.selectExpr("coalesce(sum(_listed), 0)", "count(*)").first()
         rows = with_content_ids(counted.drop("_listed"))
         preparation = Preparation.fit(rows, date_formats)
-        prepared, _, (rows_read, rows_written) = side_by_side(run.spark, [
+        prepared, _ = side_by_side(run.spark, [
             lambda: run.write("prepare", "detections", preparation.transform(rows)),
             lambda: preparation.save(run.model("preparation")),
-            counted.selectExpr("coalesce(sum(_listed), 0)", "count(*)").first,
         ])
     run.report(
         "prepare",

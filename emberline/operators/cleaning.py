@@ -15,7 +15,6 @@ from emberline.functions.geo import has_position, in_view
 from emberline.operators.frequencies import frequencies
 from emberline.operators.quantiles import exact_quantiles
 from emberline.runtime.frames import named, present, quoted
-from emberline.runtime.parallel import side_by_side
 from emberline.runtime.scratch import cached, spill
 from emberline.schema import ID, NUMERIC, TEXT
 
@@ -205,9 +204,9 @@ def profiles_from_census(counts: DataFrame, kinds: Mapping[str, str]) -> dict[st
         F.min("value"),
         F.max("value"),
     )
-    rows, medians = side_by_side(
-        counts.sparkSession, [overview.collect, lambda: exact_quantiles(counts, [0.5], ["column_name"])]
-    )
+    # One after the other: jobs that start together on a cache that is still empty each compute it.
+    rows = overview.collect()
+    medians = exact_quantiles(counts, [0.5], ["column_name"])
     profiles = {name: ColumnProfile(kind) for name, kind in kinds.items()}
     for name, n_null, commonest, minimum, maximum in rows:
         (fill,) = medians.get((name,), [commonest])
